@@ -1,0 +1,147 @@
+"""Inputs and SQL fragments that several queries share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starhouse.model import DIMENSION_TABLES, DIMENSIONS, FACT_SALES
+from starhouse.operators.dimensions import Dimension
+from starhouse.operators.facts import Dimensions
+from starhouse.plans import publishing, star
+from starhouse.sources import feeds
+from starhouse.sources.warehouse import Table, Warehouse
+
+GOLD_TABLES = (*DIMENSION_TABLES.values(), FACT_SALES)
+
+
+def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read(spark, data_dir, "bronze_sales")
+
+
+def dealer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read(spark, data_dir, "dealer_changes")
+
+
+def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read(spark, data_dir, "stored_fact_sales")
+
+
+def stored_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    return feeds.read(spark, data_dir, f"stored_dim_{dimension.name}")
+
+
+def stored_dimensions(spark: SparkSession, data_dir: str, *only: Dimension) -> Dimensions:
+    return {dimension: stored_dimension(spark, data_dir, dimension) for dimension in only or DIMENSIONS}
+
+
+def warehouse_with(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A temporary warehouse that starts with copies of the given stored gold tables."""
+    warehouse = Warehouse.temporary(spark)
+    locations = {table: feeds.location(data_dir, f"stored_{table.name}") for table in tables}
+    star.adopt(warehouse, locations, {table: feeds.SCHEMAS[f"stored_{table.name}"] for table in tables})
+    return warehouse
+
+
+def published(table: Table, rows: DataFrame) -> DataFrame:
+    """Write the rows as a table of a temporary warehouse, and read them back by name."""
+    warehouse = Warehouse.temporary(rows.sparkSession)
+    publishing.publish(warehouse, {table: rows})
+    return warehouse.read(table)
+
+
+CATEGORY = "CASE WHEN model_id IS NOT NULL THEN split_part(model_id, '-', 1) END"
+UNIT_PRICE = "revenue / nullif(units_sold, 0)"
+SUMS = "sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold"
+TOTALS = "coalesce(sum(revenue), 0)::BIGINT AS revenue, coalesce(sum(units_sold), 0)::BIGINT AS units_sold"
+IDS = "branch_id, dealer_id, date_id, model_id"
+KEYS = "dim_branch_id, dim_dealer_id, dim_date_id, dim_model_id"
+NORMALISED_NAME = """nullif(trim(regexp_replace(
+    translate(dealername, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' '), '')"""
+
+SILVER = f"(SELECT *, {CATEGORY} AS model_category, {UNIT_PRICE} AS revperunit FROM bronze_sales)"
+LATEST_SALES = f"(SELECT * FROM {SILVER} QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY batch_no DESC) = 1)"
+DECIDING_CHANGES = """(
+    SELECT * FROM dealer_changes WHERE dealer_id IS NOT NULL AND changed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dealer_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+
+def for_each_dimension(template: str, separator: str = " UNION ALL ") -> str:
+    """SQL repeated for the dimensions, with ``{name}``, ``{key}``, ``{attribute}`` and ``{surrogate_key}`` filled in."""
+    return separator.join(
+        template.format(
+            name=dimension.name,
+            key=dimension.key,
+            attribute=(*dimension.attributes, "NULL::VARCHAR")[0],
+            surrogate_key=dimension.surrogate_key,
+        )
+        for dimension in DIMENSIONS
+    )
+
+
+def members_of(sales: str) -> str:
+    """Every non-null id in the sales with the greatest attribute of its highest batch."""
+    pairs = for_each_dimension(
+        "SELECT '{name}' AS dimension_name, {key} AS business_key, {attribute} AS attribute, batch_no FROM sales"
+    )
+    return f"""(
+        WITH sales AS (SELECT * FROM {sales})
+        SELECT dimension_name, business_key, attribute FROM ({pairs}) WHERE business_key IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY dimension_name, business_key ORDER BY batch_no DESC, attribute DESC NULLS LAST) = 1)"""
+
+
+def restated(sales: str, grain: str) -> str:
+    """Per grain, the summed measures of its highest batch."""
+    return f"""(
+        SELECT *, {UNIT_PRICE} AS revperunit FROM (
+            SELECT {grain}, {SUMS}
+            FROM (SELECT * FROM {sales} QUALIFY batch_no = max(batch_no) OVER (PARTITION BY {grain}))
+            GROUP BY {grain}))"""
+
+
+def with_stored_keys(sales: str) -> str:
+    """The sales with the lowest stored surrogate key of each id."""
+    joins = for_each_dimension(
+        "LEFT JOIN (SELECT {key}, min({surrogate_key}) AS {surrogate_key} FROM stored_dim_{name} GROUP BY 1) USING ({key})",
+        separator=" ",
+    )
+    return f"(SELECT * FROM {sales} {joins})"
+
+
+def star_of(sales: str) -> str:
+    """The business content of a star that was loaded with the sales and nothing else."""
+    return f"""
+        WITH members AS {members_of(sales)}
+        SELECT {IDS}, b.attribute AS branchname, d.attribute AS dealername, {CATEGORY} AS model_category,
+               revenue, units_sold, revperunit
+        FROM {restated(sales, IDS)}
+        LEFT JOIN members b ON b.dimension_name = 'branch' AND b.business_key = branch_id
+        LEFT JOIN members d ON d.dimension_name = 'dealer' AND d.business_key = dealer_id"""
+
+
+def history_of(changes: str, attributes: str, entity: str = "dealer_id") -> str:
+    """The Type 2 versions that dealer changes describe."""
+    return f"""(
+        SELECT {entity}, valid_from, valid_to, valid_to IS NULL AS is_current, {attributes} FROM (
+            SELECT *, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY {entity} ORDER BY changed_at) AS valid_to
+            FROM (
+                SELECT * FROM (
+                    SELECT *, change_type IS NOT DISTINCT FROM 'delete' AS deleted
+                    FROM {changes} WHERE dealer_id IS NOT NULL AND changed_at IS NOT NULL
+                    QUALIFY row_number() OVER (PARTITION BY {entity}, changed_at ORDER BY change_id DESC) = 1)
+                WINDOW in_order AS (PARTITION BY {entity} ORDER BY changed_at)
+                QUALIFY deleted OR lag(deleted, 1, true) OVER in_order
+                     OR [{attributes}] IS DISTINCT FROM lag([{attributes}]) OVER in_order))
+        WHERE NOT deleted)"""
+
+
+STORED_MEMBERS = "({})".format(
+    for_each_dimension(
+        "SELECT '{name}' AS dimension_name, {key} AS business_key, {attribute} AS attribute,"
+        " {surrogate_key} AS surrogate_key FROM stored_dim_{name}"
+    )
+)
+STORED_FACT_KEYS = "({})".format(
+    for_each_dimension("SELECT '{name}' AS dimension_name, {surrogate_key} AS surrogate_key, revenue FROM stored_fact_sales")
+)
+STORED_WIDE = "(SELECT * FROM stored_fact_sales {})".format(
+    for_each_dimension("LEFT JOIN stored_dim_{name} USING ({surrogate_key})", separator=" ")
+)

@@ -1,0 +1,33 @@
+"""Exports for outside tools, as numbered editions under one folder.
+
+A new edition replaces the earlier ones the moment it is complete, so a tool never reads half an export.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from starhouse.sources import files
+
+COMPLETE = "_COMPLETE"
+
+
+@contextmanager
+def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield the folder to write to, and make it the current edition if the block ends without an error."""
+    folder = f"{root}/{max(map(int, _editions(spark, root)), default=0) + 1:06d}"
+    yield folder
+    files.create_text(spark, f"{folder}/{COMPLETE}", "")
+
+
+def current_edition(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete edition."""
+    for name in reversed(_editions(spark, root)):
+        if files.exists(spark, f"{root}/{name}/{COMPLETE}"):
+            return f"{root}/{name}"
+    raise FileNotFoundError(f"no complete export under {root}")
+
+
+def _editions(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in files.names_in(spark, root) if name.isdecimal()]
