@@ -115,7 +115,8 @@ def dim_dealer_add_territory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIM_DEALER_ADD_TERRITORY_SQL = f"""
-SELECT stored.*, territory FROM stored_dim_dealer stored LEFT JOIN {DECIDING_CHANGES} USING (dealer_id)
+SELECT dim_dealer_id, dealer_id, stored.dealername, territory
+FROM stored_dim_dealer stored LEFT JOIN {DECIDING_CHANGES} USING (dealer_id)
 """
 
 

@@ -134,6 +134,26 @@ class Warehouse:
             elif key in registered:
                 self.external(key).drop()
 
+    def expired_folders(self, keep: int) -> list[str]:
+        """Data folders that none of the last ``keep`` releases reads, those left by failed jobs included.
+
+        Nothing is removed here: when readers are done with old data is for a retention job to decide.
+        """
+        if keep < 1:
+            raise ValueError("the current release must be kept")
+        oldest = max(self.current.number - keep + 1, 1)
+        kept = [self.snapshot(number) for number in range(oldest, self.current.number + 1)]
+        in_use = {folder for each in kept for layout in each.layouts.values() for folder in layout.folders.values()}
+        expired = []
+        for home in sorted({self.external(key).home for each in kept for key in each.layouts}):
+            for name in files.names_in(self.spark, home):
+                # A folder numbered beyond the current release belongs to a job that may still be running.
+                written_for = name.split("_")[0]
+                if written_for.isdecimal() and int(written_for) <= self.current.number:
+                    pieces = _bucket_folders(self.spark, f"{home}/{name}").values() or [f"{home}/{name}"]
+                    expired += [folder for folder in pieces if folder not in in_use]
+        return expired
+
     def external(self, key: str) -> ExternalTable:
         return ExternalTable(self.spark, self.schema_prefix + key, f"{self.root}/{key.replace('.', '/')}")
 
@@ -250,8 +270,12 @@ class Release:
             return Layout(schema, {0: folder})
         # Rebalancing gathers each bucket into few files, yet splits a hot bucket over many tasks.
         rows.withColumn(PART, table.bucket(buckets)).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
-        names = [name for name in files.names_in(self.spark, folder) if name.startswith(f"{PART}=")]
-        return Layout(schema, {int(name.split("=")[1]): f"{folder}/{name}" for name in names}, True, buckets)
+        return Layout(schema, _bucket_folders(self.spark, folder), partitioned=True, buckets=buckets)
+
+
+def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    names = [name for name in files.names_in(spark, folder) if name.startswith(f"{PART}=")]
+    return {int(name.split("=")[1]): f"{folder}/{name}" for name in names}
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -64,7 +64,8 @@ def database(data_dir):
 def assert_matches_sql(result, sql, data_dir):
     with database(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, SQL_TYPES.get(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        columns = [(name, SQL_TYPES.get(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == columns, f"{result.dtypes} differs from {columns}"
         assert_same_rows(result, expected.fetchall())
 
 
