@@ -25,7 +25,7 @@ def parse_integer(text: Column, max_digits: int = 18) -> Column:
 
 def parse_cents(text: Column) -> Column:
     """An amount such as ``45,542.5`` in whole cents, without passing through floating point."""
-    amount = F.translate(text, ",", "").try_cast("decimal(17,2)")
+    amount = F.replace(text, F.lit(",")).try_cast("decimal(17,2)")
     return F.when(matches_whole(text, AMOUNT), (amount * 100).cast("bigint"))
 
 

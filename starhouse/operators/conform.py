@@ -30,13 +30,14 @@ def conform(rows: DataFrame, schema: StructType, mapping: Mapping[str, FieldRule
     unknown = mapping.keys() - set(schema.names)
     if unknown:
         raise ValueError(f"rules for fields that the schema lacks: {', '.join(sorted(unknown))}")
-    fields, failed = [], F.lit(0)
-    for field in schema:
+    given, converted, fields, failed = {}, {}, [], F.lit(0)
+    for position, field in enumerate(schema):
         rule = mapping.get(field.name, FieldRule(field.name))
-        given = F.col(quoted(rule.source))
-        if isinstance(rows.select(given).schema[0].dataType, StringType):
-            given = stripped(given)
-        value = (rule.convert(given) if rule.convert else given).try_cast(field.dataType)
-        failed += (given.isNotNull() & value.isNull()).cast("int")
-        fields.append(F.coalesce(value, F.lit(rule.default).cast(field.dataType)).alias(field.name))
-    return rows.select(*fields, failed.alias("failed_fields"))
+        source, before, after = F.col(quoted(rule.source)), f"_given_{position}", f"_converted_{position}"
+        is_text = isinstance(rows.select(source).schema[0].dataType, StringType)
+        given[before] = stripped(source) if is_text else source
+        converted[after] = (rule.convert(F.col(before)) if rule.convert else F.col(before)).try_cast(field.dataType)
+        failed += F.expr(f"int({before} IS NOT NULL AND {after} IS NULL)")
+        fields.append(F.coalesce(after, F.lit(rule.default).cast(field.dataType)).alias(field.name))
+    # In three steps, so that each value is stripped and converted once however often the next step refers to it.
+    return rows.withColumns(given).withColumns(converted).select(*fields, failed.alias("failed_fields"))

@@ -1,6 +1,7 @@
 """Dimensions of Type 1: members, stable surrogate keys and attributes that are overwritten in place."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import filled, lacking_key, lookup
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.ordering import number_rows
-from starhouse.sources.scratch import checkpoint
+from starhouse.session import run_together
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,12 @@ def new_members(incoming: DataFrame, stored: DataFrame, dimension: Dimension, ab
 
     The keys follow the highest stored one, or ``above`` if that is higher.
     """
-    highest = highest_key(stored, dimension.surrogate_key)
+    key = dimension.surrogate_key
     unknown = lacking_key(incoming, key_map(stored, dimension), [dimension.key])
-    start = 1 + (highest if above is None else max(highest, above))
-    return number_rows(unknown, [dimension.key], dimension.surrogate_key, start)
+    highest, numbered = run_together(
+        incoming.sparkSession, [partial(highest_key, stored, key), partial(number_rows, unknown, [dimension.key], key)]
+    )
+    return numbered.withColumn(key, F.col(key) + (highest if above is None else max(highest, above)))
 
 
 def no_members(incoming: DataFrame, dimension: Dimension) -> DataFrame:
@@ -71,12 +74,11 @@ def no_members(incoming: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def refresh(stored: DataFrame, incoming: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
-    """The dimension after a load of ``members``.
+    """The dimension after a load of ``members``, which are read twice and so should be checkpointed.
 
     Every stored row keeps its surrogate key and any columns the source does not supply. Rows of an incoming member
     take its attributes, even null ones; absent members stay as they are; unknown members are added.
     """
-    incoming = checkpoint(incoming)
     kept = stored
     if dimension.attributes:
         updates = incoming.select(dimension.key, F.struct(*dimension.attributes).alias("_update"))

@@ -1,16 +1,14 @@
 """An exact join of texts that are at most two edits apart.
 
-A known text is cut into ``SEGMENTS`` pieces. Two edits damage at most two of them, so a mistyped text agrees with
-it outside two gaps, each of which may have grown or shrunk. Hashing what lies outside every possible choice of gaps
-gives *blocks*, and two texts can only match if they share one. Since a block fixes two thirds of the text, a common
-word such as "Motors" does not bring texts together.
+A known text is cut into segments. Two edits damage at most two of them, so a mistyped text agrees with it outside
+two gaps, each of which may have grown or shrunk by a character. Hashing what lies outside every possible choice of
+gaps gives *blocks*, and two texts can only match if they share one. Since a block fixes two thirds of the text, a
+common word such as "Motors" does not bring texts together.
 
 Texts that share long boilerplate can still crowd into one block. Such a block is not compared pair by pair: its
-texts differ only inside the gaps, so the same cut is applied to the gaps' contents, until the blocks are small.
+gaps are halved, which splits it into four finer ones, until it is small or its gaps are single characters.
 """
 
-from itertools import combinations, product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,69 +18,76 @@ from starhouse.session import tuning
 from starhouse.sources.scratch import checkpoint, checkpoint_measured
 
 MAX_EDITS = 2
-SEGMENTS = 6
+FIRST_SEGMENTS = 6
 CROWDED_BLOCK_TEXTS = 500
 
-# Two gaps, each as (first cut, last cut, growth). Neighbouring segments form one gap that takes both edits.
-GAPS = [
-    *[(i, i + 2, growth, i + 2, i + 2, 0) for i in range(SEGMENTS - 1) for growth in range(-2, 3)],
-    *[
-        (i, i + 1, first, j, j + 1, second)
-        for i, j in combinations(range(SEGMENTS), 2)
-        if j > i + 1
-        for first, second in product((-1, 0, 1), repeat=2)
-    ],
-]
-UNCHANGED_GAPS = [gaps for gaps in GAPS if gaps[2] == gaps[5] == 0]
-
 
 def near_matches(probes: DataFrame, known: DataFrame) -> DataFrame:
     """All distinct (``probe``, ``known``, ``distance``) within two edits, for two frames of one text column each."""
-    probes, known = _whole_texts(probes, "probe"), _whole_texts(known, "known")
     limit = tuning(probes.sparkSession, "crowdedBlockTexts", CROWDED_BLOCK_TEXTS)
-    candidates = []
+    probes, known = _with_gaps(probes, growths=[-1, 0, 1]), _with_gaps(known, growths=[0])
+    segments, candidates = FIRST_SEGMENTS, []
     while True:
-        probes, known = _blocks(probes, GAPS), _blocks(known, UNCHANGED_GAPS)
-        # Where the gaps hold no more than two characters, nothing is left to tell the texts of a block apart.
-        sizes = known.where(F.length("rest") > MAX_EDITS).groupBy("block").count()
+        probes, known = _with_block(probes, segments), _with_block(known, segments)
+        sizes = known.where(F.col("known_size") > segments).groupBy("block").count()
         crowded, found = checkpoint_measured(sizes.where(F.col("count") > limit).select("block"), blocks=F.count("*"))
-        roomy = lacking_key(known, crowded, ["block"]) if found["blocks"] else known
-        candidates.append(probes.select("probe", "block").join(roomy.select("known", "block"), "block"))
         if not found["blocks"]:
+            candidates.append(_sharing_a_block(probes, known))
             break
+        candidates.append(_sharing_a_block(probes, lacking_key(known, crowded, ["block"])))
         probes = checkpoint(having_key(probes, crowded, ["block"]))
         known = checkpoint(having_key(known, probes.select("block").distinct(), ["block"]))
-    distance = F.levenshtein("probe", "known", MAX_EDITS).alias("distance")
-    return union_all(candidates).select("probe", "known", distance).where("distance >= 0").distinct()
+        probes, known, segments = _halve_gaps(probes), _halve_gaps(known), segments * 2
+    distance = F.levenshtein("probe", "known", MAX_EDITS)
+    return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _whole_texts(texts: DataFrame, name: str) -> DataFrame:
-    distinct = filled(texts.toDF(name), [name]).distinct()
-    # A text expands into up to a hundred rows, so it is spread wider than its size alone would suggest.
+def _with_gaps(texts: DataFrame, growths: list[int]) -> DataFrame:
+    """One row per distinct text, segment of the first and of the second edit, and growth that each edit caused."""
+    distinct = filled(texts.toDF("text"), ["text"]).distinct()
+    # A text expands into up to two hundred rows, so it is spread wider than its size alone would suggest.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(distinct.repartition(tasks)).selectExpr(name, "0L AS block", f"{name} AS rest")
+    last_segment = F.lit(FIRST_SEGMENTS - 1)
+    return (
+        checkpoint(distinct.repartition(tasks))
+        .withColumn("growth1", F.explode(F.lit(growths)))
+        .withColumn("growth2", F.explode(F.lit(growths)))
+        .withColumn("known_size", F.expr("bigint(length(text)) - growth1 - growth2"))
+        .where("known_size >= 0")
+        .withColumn("gap1", F.explode(F.sequence(F.lit(0), last_segment)))
+        .withColumn("gap2", F.explode(F.sequence("gap1", last_segment)))
+    )
 
 
-def _blocks(texts: DataFrame, choices: list[tuple[int, ...]]) -> DataFrame:
-    """One row per text and choice of gaps: a finer ``block``, and as the new ``rest`` what lies in the gaps."""
-    listed = ", ".join(f"struct{choice}" for choice in choices)
-    text = texts.columns[0]
+def _halve_gaps(texts: DataFrame) -> DataFrame:
+    """With twice as many segments, each edit lies in one of the two halves of its gap."""
+    for gap in ("gap1", "gap2"):
+        texts = texts.withColumn(gap, F.explode(F.array(F.col(gap) * 2, F.col(gap) * 2 + 1)))
+    return texts.where("gap1 <= gap2")
+
+
+def _with_block(texts: DataFrame, segments: int) -> DataFrame:
+    """Set ``block`` to a hash of the gaps' places and of the text before, between and after them."""
+    edges = {
+        "start1": F.expr(f"int(gap1 * known_size div {segments})"),
+        "end1": F.expr(f"int((gap1 + 1) * known_size div {segments}) + growth1"),
+        "start2": F.expr(f"int(gap2 * known_size div {segments}) + growth1"),
+        "end2": F.expr(f"int((gap2 + 1) * known_size div {segments}) + growth1 + growth2"),
+    }
+    outside = [
+        F.expr("left(text, start1)"),
+        F.expr("substr(text, end1 + 1, greatest(start2 - end1, 0))"),
+        F.expr("substr(text, end2 + 1)"),
+    ]
     return (
-        texts.selectExpr("*", "length(rest) AS size")
-        .selectExpr("*", f"inline(array({listed})) AS (from1, to1, growth1, from2, to2, growth2)")
-        .withColumn("known_size", F.expr("size - growth1 - growth2"))
-        .selectExpr(
-            "*",
-            f"int(from1 * known_size div {SEGMENTS}) AS start1",
-            f"int(to1 * known_size div {SEGMENTS}) + growth1 AS end1",
-            f"int(from2 * known_size div {SEGMENTS}) + growth1 AS start2",
-            f"int(to2 * known_size div {SEGMENTS}) + growth1 + growth2 AS end2",
-        )
-        .where("known_size >= 0 AND end1 >= start1 AND end2 >= start2")
-        .selectExpr(
-            text,
-            "xxhash64(block, known_size, from1, from2, to2, substr(rest, 1, start1),"
-            " substr(rest, end1 + 1, start2 - end1), substr(rest, end2 + 1)) AS block",
-            "concat(substr(rest, start1 + 1, end1 - start1), substr(rest, start2 + 1, end2 - start2)) AS rest",
-        )
+        texts.withColumns(edges)
+        .where("if(gap1 = gap2, start1 <= end2, start1 <= end1 AND start2 <= end2)")
+        .withColumn("block", F.xxhash64("known_size", "gap1", "gap2", *outside))
+        .drop(*edges)
     )
+
+
+def _sharing_a_block(probes: DataFrame, known: DataFrame) -> DataFrame:
+    # Spark's size estimate ignores the expansion into blocks, so left to itself it would broadcast far too much.
+    known = known.selectExpr("block", "text AS known").hint("merge")
+    return probes.selectExpr("block", "text AS probe").join(known, "block").drop("block")

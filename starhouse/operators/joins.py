@@ -1,18 +1,22 @@
 """Joins against a table that has one row per key, shaped so that a hot key is spread over many tasks.
 
-No side is forced into a broadcast: Spark broadcasts the table while its size is under the session's threshold,
-and shuffles beyond it. Adaptive execution then splits a hot key's partition, but only if both sides come straight
-from a shuffle. A table that was just aggregated by the join key does not: Spark would reuse its partitioning and
-leave the hot key in one task. Null-safe equality hashes the keys differently, which gives the join shuffles of its
-own, so it is used throughout. Where nulls must not match, they are taken out of the table first.
+The table is broadcast only behind a check of its size: Spark's own threshold, or a measurement taken by
+``checkpoint_for_join``. Beyond that both sides are shuffled, and adaptive execution splits a hot key's partition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from starhouse.functions.names import quoted
+from starhouse.session import tuning
+from starhouse.sources.scratch import checkpoint_measured
+
+BROADCAST_BYTES = 32 << 20
+WORD_BYTES = 8
+FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
@@ -35,8 +39,35 @@ def filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
 
 
+def checkpoint_for_join(table: DataFrame) -> DataFrame:
+    """Compute a derived table once, and let its measured size decide how it is joined.
+
+    Spark can only guess the size of a filtered or aggregated table, and by the time that adaptive execution knows
+    better, the large side has been shuffled.
+    """
+    stored, found = checkpoint_measured(table, size=byte_size(table))
+    return with_join_hint(stored, found["size"])
+
+
+def byte_size(table: DataFrame) -> Column:
+    """An aggregate for the memory that a table's columns take: a word per row and per value, plus all text."""
+    texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, FIXED_WIDTH_TYPES)]
+    lengths = "".join(f" + coalesce(octet_length(string({name})), 0)" for name in texts)
+    return F.expr(f"coalesce(sum({WORD_BYTES * (len(table.columns) + 1)}L{lengths}), 0)")
+
+
+def with_join_hint(table: DataFrame, size: int) -> DataFrame:
+    """Broadcast a table of ``size`` bytes if that is small and the session allows broadcasts; else sort and merge."""
+    spark = table.sparkSession
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table.hint("broadcast" if allowed and size <= tuning(spark, "broadcastBytes", BROADCAST_BYTES) else "merge")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    # Spark does not split a hot partition if the join shares its shuffle with an aggregate or a window on the same
+    # key. Comparing expressions instead of bare columns gives the join its own shuffles; greatest(k, k) is just k.
+    comparison = "{0} <=> {1}" if match_nulls else "greatest({0}, {0}) = greatest({1}, {1})"
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    condition = " AND ".join(comparison.format(quoted(key), alias) for key, alias in aliases.items())
     table = (table if match_nulls else filled(table, keys)).withColumnsRenamed(aliases)
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return rows.join(table, F.expr(condition), how).drop(*aliases.values())

@@ -17,7 +17,8 @@ from starhouse.operators.ordering import POSITION, SLICE, in_slices
 from starhouse.session import tuning
 from starhouse.sources.scratch import checkpoint_measured
 
-HOT_KEY_ROWS = 50_000
+# A window over this many rows takes about a second, which is what slicing them would cost.
+HOT_KEY_ROWS = 250_000
 MAX_BROADCAST_KEYS = 200_000
 
 

@@ -1,22 +1,27 @@
 """Checks to run before a load and reconciliations to run after it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.measures import total
 from starhouse.functions.names import quoted
+from starhouse.functions.text import ascii_upper, stripped
 from starhouse.model import BRANCH, BUSINESS_GRAIN, DATE, DEALER, DIMENSIONS, MEASURES
 from starhouse.operators.dimensions import Dimension, compare, members, new_members
 from starhouse.operators.facts import Dimensions, sum_by, with_members
-from starhouse.operators.joins import having_key
+from starhouse.operators.joins import having_key, lookup
 from starhouse.operators.merge import DuplicateKeyError, union_all
 from starhouse.plans.loading import upsert_table
 from starhouse.plans.silver import latest_versions
 from starhouse.session import run_together
+from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Table, Warehouse
 
 LATE_AFTER_DAYS = 30
+DELAY_PERCENTILES = (50, 95, 99)
 BATCH_GRAIN = ["batch_no", *BUSINESS_GRAIN]
 BATCH_MEASURES = Table("silver", "batch_measures", bucket_by="batch_no, date_id")
 
@@ -24,11 +29,11 @@ BATCH_MEASURES = Table("silver", "batch_measures", bucket_by="batch_no, date_id"
 def per_dimension(spark: SparkSession, report: Callable[[Dimension], DataFrame]) -> DataFrame:
     """A report for each dimension, stacked under ``dimension_name``, ``business_key`` and ``surrogate_key``."""
 
-    def labelled(dimension: Dimension) -> Callable[[], DataFrame]:
+    def labelled(dimension: Dimension) -> DataFrame:
         names = {dimension.key: "business_key", dimension.surrogate_key: "surrogate_key"}
-        return lambda: report(dimension).withColumnsRenamed(names).selectExpr(f"'{dimension.name}' AS dimension_name", "*")
+        return report(dimension).withColumnsRenamed(names).selectExpr(f"'{dimension.name}' AS dimension_name", "*")
 
-    return union_all(run_together(spark, map(labelled, DIMENSIONS)))
+    return union_all(run_together(spark, [partial(labelled, dimension) for dimension in DIMENSIONS]))
 
 
 def attribute_of(dimension: Dimension, prefix: str = "") -> Column:
@@ -90,6 +95,41 @@ def name_conflicts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def key_variants(bronze: DataFrame) -> DataFrame:
+    """The ids that differ from a commoner ``usual_key`` only in case or padding, with the rows that carry them.
+
+    Ids compare exactly in every load, so each of these becomes a member of its own and splits that member's sales.
+    """
+
+    def report(dimension: Dimension) -> DataFrame:
+        key = dimension.key
+        spellings = bronze.groupBy(key).agg(F.count("*").alias("row_count"), total("revenue").alias("revenue"))
+        spellings = checkpoint(spellings.withColumn("tidied", ascii_upper(stripped(key))))
+        usual = spellings.groupBy("tidied").agg(F.expr(f"min_by({key}, struct(-row_count, {key})) AS usual_key"))
+        variants = lookup(spellings, usual, ["tidied"]).where(f"{key} != usual_key")
+        return variants.select(key, "usual_key", "row_count", "revenue")
+
+    return per_dimension(bronze.sparkSession, report)
+
+
+def landing_delays(bronze: DataFrame) -> DataFrame:
+    """Per batch and source system, exact percentiles of the days between a sale and its landing.
+
+    They show how long a period has to stay open. Rows are counted per delay first, so a window holds only delays.
+    """
+    feed = Window.partitionBy("batch_no", "source_system")
+    days = F.datediff(F.col("ingested_at").cast("date"), "sale_date").alias("days")
+    percentiles = [f"min(if(reached * 100 >= dated_rows * {n}, days, NULL)) AS p{n}_days" for n in DELAY_PERCENTILES]
+    return (
+        bronze.where("sale_date IS NOT NULL")
+        .groupBy("batch_no", "source_system", days)
+        .count()
+        .withColumns({"dated_rows": F.sum("count").over(feed), "reached": F.sum("count").over(feed.orderBy("days"))})
+        .groupBy("batch_no", "source_system", "dated_rows")
+        .agg(*map(F.expr, percentiles), F.max("days").alias("max_days"))
+    )
+
+
 def upsert_unless_ambiguous(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Upsert each batch's measures row by row, or leave the table as it is and return the grains in the way."""
     measures = bronze.select(*BATCH_GRAIN, *MEASURES)

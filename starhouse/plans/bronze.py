@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.operators.joins import lacking_key
-from starhouse.session import run_together
+from starhouse.session import run_together, spread
 from starhouse.sources.csv_files import parse_lines
 from starhouse.sources.json_messages import parse_strictly
 from starhouse.sources.scratch import checkpoint
@@ -33,9 +33,11 @@ def ingest_csv(warehouse: Warehouse, lines: DataFrame) -> None:
     record = StructType.fromDDL(CSV_RECORD)
     origin = ["line_id", "file_name", "ingested_at"]
     with warehouse.release() as release:
-        fresh = lacking_key(lines, release.read(CSV_FILES, like=lines.select("file_name")), ["file_name"])
-        records = fresh.where((F.col("raw_line") != "") & ~F.col("raw_line").startswith(f"{record.names[0]},"))
-        parsed = parse_lines(records, "raw_line", record)
+        seen = release.read(CSV_FILES, like=lines.select("file_name"))
+        new_files = lacking_key(lines.select("file_name").distinct(), seen, ["file_name"])
+        is_record = (F.col("raw_line") != "") & ~F.col("raw_line").startswith(f"{record.names[0]},")
+        parsed = parse_lines(lacking_key(spread(lines), seen, ["file_name"]).where(is_record), "raw_line", record)
+        parsed = checkpoint(parsed.withColumn("raw_line", F.expr("if(outcome = 'loaded', NULL, raw_line)")))
         loaded = parsed.where("outcome = 'loaded'").select(*origin, *record.names)
         refused = parsed.where("outcome != 'loaded'").select(*origin, "raw_line", "outcome")
         run_together(
@@ -43,7 +45,7 @@ def ingest_csv(warehouse: Warehouse, lines: DataFrame) -> None:
             [
                 lambda: release.append(CSV_SALES, loaded),
                 lambda: release.append(CSV_QUARANTINE, refused),
-                lambda: release.append(CSV_FILES, fresh.select("file_name").distinct()),
+                lambda: release.append(CSV_FILES, new_files),
             ],
         )
 

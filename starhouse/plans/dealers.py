@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import normalised_name
+from starhouse.model import MEASURES
 from starhouse.operators import history
 from starhouse.operators.clusters import clusters_by_shared_value
 from starhouse.operators.facts import sum_by
 from starhouse.operators.hierarchy import roll_up
 from starhouse.operators.history import Tracking
-from starhouse.operators.joins import filled, having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
 from starhouse.operators.merge import latest
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
@@ -29,12 +30,14 @@ MASTER = Table("silver", "dealer_master", bucket_by="dealer_id")
 KNOWN_DEALERS = Table("silver", "known_dealers")
 HELD_SALES = Table("silver", "sales_held")
 RELEASED_SALES = Table("silver", "sales_with_dealer")
+SALES_BY_VERSION = Table("gold", "sales_by_dealer_version")
 
 IS_DELETE = "change_type <=> 'delete'"
 MASTER_COLUMNS = ["dealer_id", "dealername", "territory", "parent_dealer_id", "changed_at", "change_id"]
 
 
 def tracking(*attributes: str) -> Tracking:
+    """The change feed, read as a history of the given attributes."""
     return Tracking(["dealer_id"], attributes, changed_at="changed_at", sequence="change_id", deletes=IS_DELETE)
 
 
@@ -57,11 +60,16 @@ def build_history(warehouse: Warehouse, changes: DataFrame) -> None:
 
 
 def merge_into_history(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Continue a stored history. Versions are closed and opened in the same release."""
+    """Continue a stored history, closing and opening versions in one release, and quarantine what does not fit."""
     with warehouse.release() as release:
         merged, set_aside = history.merge_changes(release.read(HISTORY), changes, tracking("dealername", "territory"))
+        quarantined = release.read(SET_ASIDE, like=set_aside).select("change_id").distinct()
         run_together(
-            warehouse.spark, [partial(release.replace, HISTORY, merged), partial(release.replace, SET_ASIDE, set_aside)]
+            warehouse.spark,
+            [
+                partial(release.replace, HISTORY, merged),
+                partial(release.append, SET_ASIDE, lacking_key(set_aside, quarantined, ["change_id"])),
+            ],
         )
 
 
@@ -77,12 +85,11 @@ def absorb_changes(release: Release, table: Table, changes: DataFrame, attribute
     A history forgets the changes that changed nothing, and a late change can make them matter again. So the
     changes are kept in a log beside it, and the dealers concerned are recomputed from there.
     """
-    log = Table(table.layer, f"{table.name}_changes", table.bucket_by)
-    changes = filled(changes, ["dealer_id", "changed_at"])
-    changes = changes.select("dealer_id", "changed_at", "change_id", "change_type", attribute)
-    concerned = changes.select("dealer_id").distinct()
-    logged = release.rewrite(log, changes, lambda stored: stored.unionByName(changes))
-    after = history.versions(having_key(logged, concerned, ["dealer_id"]), tracking(attribute))
+    log = Table(table.layer, f"{table.name}_changes")
+    usable = filled(changes, ["dealer_id", "changed_at"])
+    changes = release.append(log, usable.select("dealer_id", "changed_at", "change_id", "change_type", attribute))
+    concerned = checkpoint_for_join(changes.select("dealer_id").distinct())
+    after = history.versions(having_key(release.read(log), concerned, ["dealer_id"]), tracking(attribute))
     if not release.layout(table):
         return after.limit(0), release.replace(table, after)
     before = release.near(table, changes)
@@ -102,6 +109,7 @@ def keep_territory_history(warehouse: Warehouse, changes: DataFrame) -> None:
 
 
 def keep_master(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Keep the Type 1 master current with the batches of inserts, updates and deletes that it has not seen."""
     apply_batches(warehouse, MASTER.name, lambda release, _, rows: apply_to_master(release, rows), changes)
 
 
@@ -114,19 +122,21 @@ def apply_to_master(release: Release, changes: DataFrame) -> None:
 
 def release_sales_with_dealer(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) -> None:
     """Pass on each batch's sales whose dealer is known, hold the others, and retry those with every batch."""
-    apply_batches(warehouse, HELD_SALES.name, _release_sales, bronze, changes)
+    apply_batches(warehouse, HELD_SALES.name, _release_sales, bronze, changes, prepare=lambda rows: rows.distinct())
 
 
 def _release_sales(release: Release, batch_no: int, sales: DataFrame, changes: DataFrame) -> None:
     announced = filled(changes, ["dealer_id"]).select("dealer_id").distinct()
     known = release.read(KNOWN_DEALERS, like=announced)
-    newcomers = release.append(KNOWN_DEALERS, lacking_key(announced, known, ["dealer_id"]))
-    waiting = sales.distinct().unionByName(release.read(HELD_SALES, like=sales))
-    judged = checkpoint(lookup(waiting, known.union(newcomers).withColumn("_known", F.lit(True)), ["dealer_id"]))
-    ready = enrich(judged.where("_known").drop("_known"))
+    release.append(KNOWN_DEALERS, lacking_key(announced, known, ["dealer_id"]))
+
+    known, waiting = release.read(KNOWN_DEALERS), sales.unionByName(release.read(HELD_SALES, like=sales))
+    ready = enrich(having_key(waiting, known, ["dealer_id"]))
     ready = ready.withColumn("released_batch_no", F.when(F.col("batch_no") < batch_no, batch_no))
-    held = judged.where("_known IS NULL").drop("_known")
-    run_together(release.spark, [partial(release.append, RELEASED_SALES, ready), partial(release.replace, HELD_SALES, held)])
+    held = lacking_key(waiting, known, ["dealer_id"])
+    run_together(
+        release.spark, [partial(release.append, RELEASED_SALES, ready), partial(release.replace, HELD_SALES, held)]
+    )
 
 
 def sales_with_dealer_of_the_day(bronze: DataFrame, changes: DataFrame) -> DataFrame:
@@ -147,13 +157,33 @@ def sales_with_dealer_of_the_day(bronze: DataFrame, changes: DataFrame) -> DataF
     )
 
 
+def key_sales_to_versions(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Write each sale with the ``version_id`` that its dealer had at the end of the day of the sale, or null.
+
+    Reports can then join the history on that one key, instead of searching its intervals every time.
+    """
+    sales = checkpoint(latest_versions(bronze, "dealer_id", "sale_date", *MEASURES).drop("batch_no"))
+    with warehouse.release() as release:
+        starts = release.read(HISTORY).selectExpr(
+            "dealer_id", "CAST(valid_from AS DATE) AS sale_date", "valid_from", "version_id", "valid_to"
+        )
+        keyed = as_of(sales, starts, ["dealer_id"], "sale_date", ["sale_id"], "begun").selectExpr(
+            *sales.columns, "if(CAST(begun.valid_to AS DATE) <= sale_date, NULL, begun.version_id) AS version_id"
+        )
+        release.replace(SALES_BY_VERSION, keyed)
+
+
 def ownership_groups(changes: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each current dealer with its ultimate owner, its own revenue and that of everything it owns."""
     current = deciding_changes(changes, ["parent_dealer_id", "change_type"]).where(f"NOT {IS_DELETE}")
     earned = sum_by(latest_versions(bronze, "dealer_id", "revenue"), ["dealer_id"], ["revenue"])
     dealers = current.join(earned, "dealer_id", "left").withColumn("own_revenue", F.coalesce("revenue", F.lit(0)))
     return roll_up(dealers, "dealer_id", "parent_dealer_id", "own_revenue").selectExpr(
-        "dealer_id", "root AS root_dealer_id", "depth AS levels_below_root", "own_revenue", "subtree_total AS group_revenue"
+        "dealer_id",
+        "root AS root_dealer_id",
+        "depth AS levels_below_root",
+        "own_revenue",
+        "subtree_total AS group_revenue",
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starhouse.model import BUSINESS_GRAIN, MEASURES, SALE_RANGE, model_category, with_unit_price
 from starhouse.operators.facts import sum_by
-from starhouse.operators.joins import having_key, lookup
-from starhouse.operators.merge import union_all, upsert
+from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key
+from starhouse.operators.merge import union_all
 from starhouse.plans.loading import apply_batches
 from starhouse.session import run_together
 from starhouse.sources.scratch import checkpoint
@@ -19,6 +19,7 @@ SALES_CHANGES = Table("gold", "sales_changes")
 MONTHLY_SUMMARY = Table("gold", "monthly_category_sales")
 SUMMARY_LEDGER = Table("silver", "monthly_category_ledger", bucket_by=SALE_RANGE)
 
+OLD_MEASURES = [f"old_{measure}" for measure in MEASURES]
 SUMMARY_GROUPS = ["sale_month", "model_category"]
 SUMMARY_AMOUNTS = ["sale_count", *MEASURES]
 
@@ -29,48 +30,60 @@ def keep_change_feed(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def publish_changes(release: Release, batch_no: int, rows: DataFrame) -> None:
+    """Upsert one batch. A single aggregate sums the batch and pairs it with the stored measures, without a join."""
     rows = rows.select(*BUSINESS_GRAIN, *MEASURES)
-    stored = release.near(SALES_BY_GRAIN, rows).select(*BUSINESS_GRAIN, F.struct(*MEASURES).alias("old"))
-    changes = (
-        lookup(sum_by(rows, BUSINESS_GRAIN, MEASURES), stored, BUSINESS_GRAIN, match_nulls=True)
-        .where(~F.struct(*MEASURES).eqNullSafe(F.col("old")))
-        .selectExpr(
-            f"{batch_no} AS batch_no",
-            *BUSINESS_GRAIN,
-            "if(old IS NULL, 'insert', 'update') AS change_kind",
-            *[f"old.{measure} AS old_{measure}" for measure in MEASURES],
-            *MEASURES,
-        )
+    stored = release.near(SALES_BY_GRAIN, rows).withColumnsRenamed(dict(zip(MEASURES, OLD_MEASURES)))
+    sides = union_all([rows.withColumn("new_rows", F.lit(1)), stored.withColumn("old_rows", F.lit(1))])
+    paired = checkpoint(sum_by(sides, BUSINESS_GRAIN, ["old_rows", *OLD_MEASURES, "new_rows", *MEASURES]))
+
+    restated = " OR ".join(f"NOT {measure} <=> old_{measure}" for measure in MEASURES)
+    changes = paired.where(f"new_rows IS NOT NULL AND (old_rows IS NULL OR {restated})").selectExpr(
+        f"{batch_no} AS batch_no",
+        *BUSINESS_GRAIN,
+        "if(old_rows IS NULL, 'insert', 'update') AS change_kind",
+        *OLD_MEASURES,
+        *MEASURES,
+    )
+    standing = [f"if(new_rows IS NULL, old_{measure}, {measure}) AS {measure}" for measure in MEASURES]
+    run_together(
+        release.spark,
+        [
+            partial(release.append, SALES_CHANGES, changes),
+            partial(release.rewrite, SALES_BY_GRAIN, rows, lambda _: paired.selectExpr(*BUSINESS_GRAIN, *standing)),
+        ],
     )
-    # The fact is updated from the published changes, so the two cannot disagree.
-    changed = release.append(SALES_CHANGES, changes).select(*rows.columns)
-    release.rewrite(SALES_BY_GRAIN, changed, lambda near: upsert(near, changed, BUSINESS_GRAIN, match_nulls=True))
 
 
 def keep_monthly_summary(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Keep sales per month and category current, counting every sale in its latest version."""
-    apply_batches(warehouse, MONTHLY_SUMMARY.name, lambda release, _, rows: refresh_summary(release, rows), bronze)
-
-
-def refresh_summary(release: Release, rows: DataFrame) -> None:
-    """Add one batch to the summary. A ledger remembers what each sale contributed, so that it can be backed out."""
-    entries = checkpoint(
-        rows.select(
-            "sale_id",
-            F.trunc("sale_date", "month").alias("sale_month"),
-            model_category().alias("model_category"),
-            F.lit(1).alias("sale_count"),
-            *[F.coalesce(measure, F.lit(0)).alias(measure) for measure in MEASURES],
-        ).distinct()
-    )
-    superseded = having_key(release.near(SUMMARY_LEDGER, entries), entries, ["sale_id"])
+    apply_batches(warehouse, MONTHLY_SUMMARY.name, _refresh_summary, bronze, prepare=_ledger_entries)
+
+
+def _ledger_entries(rows: DataFrame) -> DataFrame:
+    """What each sale of a batch contributes to the summary."""
+    return rows.select(
+        "sale_id",
+        F.trunc("sale_date", "month").alias("sale_month"),
+        model_category().alias("model_category"),
+        F.lit(1).alias("sale_count"),
+        *[F.coalesce(measure, F.lit(0)).alias(measure) for measure in MEASURES],
+    ).distinct()
+
+
+def _refresh_summary(release: Release, batch_no: int, entries: DataFrame) -> None:
+    """Add one batch to the summary. A ledger remembers each sale's entry, so that a correction can back it out."""
+    superseded = checkpoint_for_join(having_key(release.near(SUMMARY_LEDGER, entries), entries, ["sale_id"]))
     backed_out = superseded.selectExpr(*SUMMARY_GROUPS, *[f"-{amount} AS {amount}" for amount in SUMMARY_AMOUNTS])
     movements = union_all([release.read(MONTHLY_SUMMARY, like=entries), entries, backed_out])
     summary = with_unit_price(sum_by(movements, SUMMARY_GROUPS, SUMMARY_AMOUNTS).where("sale_count > 0"))
+
+    def corrected(ledger: DataFrame) -> DataFrame:
+        return lacking_key(ledger, superseded, ["sale_id"]).unionByName(entries)
+
     run_together(
         release.spark,
         [
             partial(release.replace, MONTHLY_SUMMARY, summary),
-            partial(release.rewrite, SUMMARY_LEDGER, entries, lambda near: upsert(near, entries, ["sale_id"])),
+            partial(release.rewrite, SUMMARY_LEDGER, entries, corrected),
         ],
     )

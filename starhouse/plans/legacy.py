@@ -13,6 +13,7 @@ from starhouse.functions.text import ascii_upper, is_missing, normalised_name
 from starhouse.operators.conform import FieldRule, conform
 from starhouse.operators.fuzzy import near_matches
 from starhouse.operators.joins import filled, lookup
+from starhouse.session import spread
 from starhouse.sources.warehouse import Table, Warehouse
 
 CONFORMED_SALES = Table("silver", "legacy_sales")
@@ -21,11 +22,12 @@ SALE_ENTITY = (
     "legacy_row_id bigint, branch_id string, dealer_id string, model_id string, dealername string, sale_date date,"
     " revenue bigint, units_sold bigint"
 )
+DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy")
 SALE_MAPPING = {
     "branch_id": FieldRule("outlet_code", ascii_upper),
     "dealer_id": FieldRule("dealer_id", ascii_upper),
     "dealername": FieldRule("dealername", default="Unknown"),
-    "sale_date": FieldRule("sold_on", partial(parse_date, layouts=["yyyy-MM-dd", "dd/MM/yyyy"], earliest=date(1900, 1, 1))),
+    "sale_date": FieldRule("sold_on", partial(parse_date, layouts=DATE_LAYOUTS, earliest=date(1900, 1, 1))),
     "revenue": FieldRule("amount", parse_cents),
     "units_sold": FieldRule("quantity", partial(parse_integer, max_digits=9)),
 }
@@ -36,7 +38,7 @@ def load_conformed(
 ) -> None:
     """Write the legacy rows to silver in the shape of the common sales entity."""
     with warehouse.release() as release:
-        release.replace(CONFORMED_SALES, conform(legacy, StructType.fromDDL(schema), mapping))
+        release.replace(CONFORMED_SALES, conform(spread(legacy), StructType.fromDDL(schema), mapping))
 
 
 def match_dealers(legacy: DataFrame, dealers: DataFrame) -> DataFrame:

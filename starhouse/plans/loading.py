@@ -2,12 +2,15 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.joins import byte_size
 from starhouse.operators.merge import require_unique, union_all, upsert
-from starhouse.sources.scratch import checkpoint
+from starhouse.session import running_ahead
+from starhouse.sources.scratch import checkpoint, checkpoint_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,25 +29,43 @@ def batch(feed: DataFrame, number: int) -> DataFrame:
     return feed.where(f"batch_no = {number:d}")
 
 
-def apply_once(warehouse: Warehouse, job: str, number: int, step: Callable[[Release], object]) -> None:
-    """Run step ``number`` of a job, unless the job is already past it.
+def apply_once(warehouse: Warehouse, job: str, number: int, step: Callable[..., object], *inputs: object) -> bool:
+    """Call ``step(release, *inputs)`` as step ``number`` of a job. Returns False if the job is already past it.
 
     The job's progress is published together with the step's tables, so a rerun can neither skip nor repeat it.
     """
     reached = warehouse.current.notes.get(job)
     if reached is not None and number <= reached:
         log.info("%s: step %d is already applied", job, number)
-        return
+        return False
     with warehouse.release() as release:
-        step(release)
+        step(release, *inputs)
         release.notes[job] = number
+    log.info("%s: applied step %d", job, number)
+    return True
+
 
+def apply_batches(
+    warehouse: Warehouse,
+    job: str,
+    step: Callable[..., object],
+    *feeds: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Call ``step(release, batch_no, one batch of each feed)`` for every load that the job has not applied yet.
 
-def apply_batches(warehouse: Warehouse, job: str, step: Callable[..., object], *feeds: DataFrame) -> None:
-    """Call ``step(release, batch_no, one batch of each feed)`` for every load that the job has not applied yet."""
-    for number in batch_numbers(*feeds, after=warehouse.current.notes.get(job)):
-        batches = [batch(feed, number) for feed in feeds]
-        apply_once(warehouse, job, number, lambda release: step(release, number, *batches))
+    ``prepare`` is work on the first feed's batch that needs no table, such as dropping copies. It is done and
+    checkpointed for the next batches while the current one is applied.
+    """
+
+    def inputs(number: int) -> list[DataFrame]:
+        first, *others = (batch(feed, number) for feed in feeds)
+        return [checkpoint(prepare(first)) if prepare else first, *others]
+
+    numbers = batch_numbers(*feeds, after=warehouse.current.notes.get(job))
+    with running_ahead(warehouse.spark, [partial(inputs, number) for number in numbers]) as prepared:
+        for number, batches in zip(numbers, prepared):
+            apply_once(warehouse, job, number, step, number, *batches)
 
 
 def upsert_table(
@@ -60,9 +81,10 @@ def upsert_table(
     A source that repeats a key is refused with ``DuplicateKeyError`` before anything is written. Pass
     ``known_unique`` to save that pass when the source was just grouped by the keys.
     """
-    exists = release.layout(table) is not None
-    if exists or not known_unique:
-        source = checkpoint(source)
     if not known_unique:
         require_unique(source, keys, match_nulls)
-    release.rewrite(table, source, lambda stored: upsert(stored, source, keys, match_nulls))
+    if not release.layout(table):
+        release.replace(table, source)
+        return
+    source, found = checkpoint_measured(source, key_bytes=byte_size(source.select(*keys)))
+    release.rewrite(table, source, lambda stored: upsert(stored, source, keys, match_nulls, found["key_bytes"]))

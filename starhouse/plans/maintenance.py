@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.model import BUSINESS_GRAIN, DATE, DEALER, DIMENSION_TABLES, DIMENSIONS, FACT_SALES, GRAIN, MEASURES
 from starhouse.operators.dimensions import Dimension, twins
-from starhouse.operators.joins import having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
 from starhouse.operators.merge import union_all
 from starhouse.plans import star
 from starhouse.plans.dealers import latest_territories
@@ -16,7 +16,7 @@ from starhouse.plans.silver import latest_versions
 from starhouse.session import run_together
 from starhouse.sources.partitioned import PartitionedTable
 from starhouse.sources.scratch import checkpoint
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources.warehouse import Table, Warehouse
 
 UNKNOWN_MEMBER = -1
 
@@ -29,8 +29,8 @@ def merge_twin_members(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.release() as release:
         stored = star.read_dimensions(release)
-        found = run_together(warehouse.spark, [partial(checkpoint, twins(rows, key)) for key, rows in stored.items()])
-        surplus = dict(zip(stored, found))
+        searches = [partial(checkpoint_for_join, twins(rows, dimension)) for dimension, rows in stored.items()]
+        surplus = dict(zip(stored, run_together(warehouse.spark, searches)))
         repaired = release.read(FACT_SALES).withColumn("was_moved", F.lit(False))
         for dimension, moves in surplus.items():
             key = dimension.surrogate_key
@@ -62,7 +62,8 @@ def add_placeholder_members(warehouse: Warehouse) -> DataFrame:
             usage = fact.groupBy(key).agg(F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue"))
             missing = checkpoint(lacking_key(usage, stored, [key]))
             release.replace(table, union_all([stored, missing.select(key)]))
-            return missing.select(F.lit(dimension.name).alias("dimension_name"), "*").withColumnRenamed(key, "surrogate_key")
+            labelled = missing.select(F.lit(dimension.name).alias("dimension_name"), "*")
+            return labelled.withColumnRenamed(key, "surrogate_key")
 
         added = run_together(warehouse.spark, [partial(complete, dimension) for dimension in DIMENSIONS])
         release.replace(FACT_SALES, fact, release.estimated_bytes(FACT_SALES))
@@ -83,7 +84,9 @@ def backfill_period(warehouse: Warehouse, bronze: DataFrame, first_date_id: str,
         newest = bronze.groupBy("sale_id").agg(F.max("batch_no").alias("newest"))
         current = candidates.join(newest, "sale_id").where("batch_no >= newest")
         rebuilt = star.fact_grains(having_key(current, period.select("date_id").distinct(), ["date_id"]), dimensions)
-        release.rewrite(FACT_SALES, period, lambda stored: lacking_key(stored, period, ["dim_date_id"]).unionByName(rebuilt))
+        release.rewrite(
+            FACT_SALES, period, lambda stored: lacking_key(stored, period, ["dim_date_id"]).unionByName(rebuilt)
+        )
 
 
 def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -93,6 +96,15 @@ def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
         release.replace(table, lookup(release.read(table).drop("territory"), latest_territories(changes), ["dealer_id"]))
 
 
+def consolidate(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table that has been appended to many times, one folder each, as one folder of well-sized files."""
+    with warehouse.release() as release:
+        rows = release.read(table)
+        if release.layout(table).buckets > 1:
+            raise ValueError(f"{warehouse.name(table)} is bucketed, and its upserts already keep its files in shape")
+        release.replace(table, rows.hint("rebalance"))
+
+
 def sales_by_month(warehouse: Warehouse) -> PartitionedTable:
     """The bronze sales in one folder per month of sale, for readers that filter by month."""
     place = warehouse.external("bronze.sales_by_month")

@@ -12,6 +12,8 @@ from starhouse.sources.scratch import checkpoint_measured
 
 TRAITS = ("sale_count", "units_per_sale", "revperunit")
 SEED = 1
+# A trait that varies by less than this is the same for all dealers, and tells none apart.
+ROUNDING_NOISE = 1e-12
 
 
 def dealer_traits(bronze: DataFrame) -> DataFrame:
@@ -30,14 +32,15 @@ def segment_dealers(bronze: DataFrame, segments: int = 5) -> DataFrame:
     """
     moments = {name: F.expr(f"struct(avg(ln({name})), stddev_pop(ln({name})))") for name in TRAITS}
     # The seeded start of k-means depends on the order of the rows, which a shuffle does not fix by itself.
-    traits, found = checkpoint_measured(dealer_traits(bronze).sortWithinPartitions("dealer_id"), dealers=F.count("*"), **moments)
-    if not found["dealers"]:
+    traits, found = checkpoint_measured(dealer_traits(bronze).sortWithinPartitions("dealer_id"), **moments)
+    scaled = {
+        f"scaled_{name}": (F.log(name) - mean) / deviation
+        for name, (mean, deviation) in found.items()
+        if (deviation or 0) > ROUNDING_NOISE
+    }
+    if not scaled:
         return traits.withColumn("segment_no", F.lit(1))
 
-    scaled = {}
-    for name in TRAITS:
-        mean, spread = found[name]
-        scaled[f"scaled_{name}"] = (F.log(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(traits.withColumns(scaled))
     model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import total
 from starhouse.functions.text import is_missing, labels_of
 from starhouse.model import BUSINESS_GRAIN, SALE_RANGE, SILVER_SALES, model_category, with_unit_price
-from starhouse.operators.joins import filled, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.quality import null_profile
 from starhouse.operators.timeline import as_of
@@ -46,8 +46,8 @@ def findings(silver: DataFrame) -> DataFrame:
 
 def report_checks(release: Release, silver: DataFrame) -> None:
     """Publish the three data checks: nulls per column, unnamed dealers, and branches named like their dealer."""
-    release.replace(NULL_PROFILE, null_profile(silver))
-    release.replace(FINDINGS, findings(silver))
+    reports = {NULL_PROFILE: null_profile(silver), FINDINGS: findings(silver)}
+    run_together(release.spark, [partial(release.replace, table, rows) for table, rows in reports.items()])
 
 
 def load(warehouse: Warehouse, bronze: DataFrame, with_checks: bool = True) -> str:
@@ -73,39 +73,36 @@ def broken_rules() -> Column:
 
 
 def validate(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Pass the valid rows to silver, and quarantine the others whole, with all their ``reasons``."""
+    """Replace the valid sales in silver, and the quarantine that holds the others whole with all their ``reasons``."""
     judged = bronze.withColumn("reasons", broken_rules())
     with warehouse.release() as release:
         run_together(
             warehouse.spark,
             [
-                partial(release.append, VALID_SALES, enrich(judged.where("reasons = ''").drop("reasons"))),
-                partial(release.append, QUARANTINE, judged.where("reasons != ''")),
+                partial(release.replace, VALID_SALES, enrich(judged.where("reasons = ''").drop("reasons"))),
+                partial(release.replace, QUARANTINE, judged.where("reasons != ''")),
             ],
         )
 
 
 def keep_current_sales(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Keep one row per sale: copies are dropped, and a later version replaces the earlier one whole."""
-    apply_batches(warehouse, CURRENT_SALES.name, _upsert_current_sales, bronze)
+    apply_batches(warehouse, CURRENT_SALES.name, _upsert_current_sales, bronze, prepare=lambda rows: rows.distinct())
 
 
 def _upsert_current_sales(release: Release, batch_no: int, rows: DataFrame) -> None:
-    incoming = rows.distinct().select("sale_id", F.struct("*").alias("new"))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        known = stored.select("sale_id", F.struct(*rows.columns).alias("old"), "version_count", "first_batch_no")
-        return (
-            known.join(incoming, "sale_id", "full")
-            .withColumn("sale", F.coalesce("new", "old"))
-            .selectExpr(
-                "sale.*",
-                "coalesce(version_count, 0) + int(new IS NOT NULL) AS version_count",
-                f"coalesce(first_batch_no, {batch_no}) AS first_batch_no",
-            )
-        )
-
-    release.rewrite(CURRENT_SALES, rows.selectExpr("*", "1 AS version_count", "batch_no AS first_batch_no"), merged)
+    """Few of a batch's sales are stored already. They are found by id first, so that no wide row is shuffled for it."""
+    incoming = rows.selectExpr("*", "1 AS version_count", f"{batch_no} AS first_batch_no")
+    known = release.near(CURRENT_SALES, incoming).selectExpr("sale_id", "struct(version_count, first_batch_no) AS old")
+    superseded = checkpoint_for_join(having_key(known, rows.select("sale_id"), ["sale_id"]))
+    continued = {
+        "version_count": F.expr("version_count + coalesce(old.version_count, 0)"),
+        "first_batch_no": F.coalesce("old.first_batch_no", "first_batch_no"),
+    }
+    versions = lookup(incoming, superseded, ["sale_id"]).withColumns(continued).drop("old")
+    release.rewrite(
+        CURRENT_SALES, incoming, lambda stored: lacking_key(stored, superseded, ["sale_id"]).unionByName(versions)
+    )
 
 
 def fill_dealer_names(bronze: DataFrame, dealers: DataFrame) -> DataFrame:
@@ -139,7 +136,11 @@ def archive_new_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
             if mark:
                 bronze = bronze.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
         appended = release.append(SALES_ARCHIVE, enrich(bronze)).selectExpr(
-            "0 AS run_no", "1 AS rows_appended", "ingested_at AS high_water", "1 AS silver_rows", "revenue AS silver_revenue"
+            "0 AS run_no",
+            "1 AS rows_appended",
+            "ingested_at AS high_water",
+            "1 AS silver_rows",
+            "revenue AS silver_revenue",
         )
         run = union_all([appended, *earlier]).agg(
             (total("run_no") + 1).cast("int").alias("run_no"),

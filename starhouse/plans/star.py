@@ -1,7 +1,13 @@
-"""Loading the star: bronze to silver, then the four dimensions, then the fact."""
+"""Loading the star: bronze to silver, then the four dimensions, then the fact.
+
+A load has three steps. *Staging* writes silver and its checks and finds the members, without looking at gold. The
+first release publishes those with the upserted dimensions, which the old fact still fits. The second publishes
+the fact with an entry in the load log. A load that stops anywhere can simply be run again.
+"""
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +32,9 @@ from starhouse.operators.merge import union_all
 from starhouse.operators.quality import row_changes
 from starhouse.plans import silver
 from starhouse.plans.loading import batch, batch_numbers, upsert_table
-from starhouse.session import run_together
+from starhouse.session import run_together, running_ahead
 from starhouse.sources import files
+from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,6 +54,15 @@ FACT_PENDING = "star.fact_pending"
 STAR_NOTES = (LAST_BATCH, KEY_FLOORS, BEFORE_LOAD, FACT_PENDING)
 
 
+@dataclass(frozen=True)
+class StagedLoad:
+    """A load's unpublished silver tables and its members. ``batch_no`` is None unless it is a single batch."""
+
+    batch_no: int | None
+    silver_tables: Release
+    members: Dimensions
+
+
 def run(
     spark: SparkSession,
     bronze_location: str,
@@ -66,23 +82,26 @@ def load(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -
 
     A grain's measures are replaced, not added to, so a batch must carry all rows of every grain it touches.
     """
-    load_dimensions(warehouse, bronze if batch_no is None else batch(bronze, batch_no))
-    with warehouse.release() as release:
-        _finish_load(release, batch_no)
+    _publish(warehouse, _stage(warehouse, bronze, batch_no))
 
 
 def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Load, one at a time, the batches after the last finished one. This also resumes a load that stopped."""
-    for batch_no in batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH)):
-        load(warehouse, bronze, batch_no)
+    """Load, one at a time, the batches after the last finished one. This also resumes a load that stopped.
+
+    While a batch is merged into gold, the next ones are already being staged.
+    """
+    numbers = batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
+    with running_ahead(warehouse.spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as loads:
+        for staged in loads:
+            _publish(warehouse, staged)
     if not warehouse.exists(LOAD_LOG):
         load(warehouse, bronze.limit(0))
 
 
-def load_dimensions(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """The first half of a load: publish silver, its checks and the dimensions. The old fact still fits them."""
+def load_dimensions(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -> None:
+    """Only the first half of a load: publish silver, its checks and the dimensions, and leave the fact pending."""
     with warehouse.release() as release:
-        _start_load(release, bronze)
+        _upsert_dimensions(release, _stage(warehouse, bronze, batch_no))
 
 
 def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -90,10 +109,9 @@ def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
     with warehouse.release(hiding=[FACT_SALES]) as release:
         for table in STAR_TABLES:
             release.restore(table, warehouse.snapshot(0))
-        release.notes.pop(KEY_FLOORS, None)
-        release.notes.pop(LAST_BATCH, None)
-        _start_load(release, bronze)
-        _finish_load(release, None)
+        release.notes.update({KEY_FLOORS: None, LAST_BATCH: None})
+        _upsert_dimensions(release, _stage(warehouse, bronze, None))
+        _upsert_fact(release, None)
 
 
 def undo_last_load(warehouse: Warehouse) -> None:
@@ -102,8 +120,7 @@ def undo_last_load(warehouse: Warehouse) -> None:
     with warehouse.release(hiding=[FACT_SALES]) as release:
         for table in STAR_TABLES:
             release.restore(table, before)
-        release.notes = {name: note for name, note in release.notes.items() if name not in STAR_NOTES}
-        release.notes |= {name: note for name, note in before.notes.items() if name in STAR_NOTES}
+        release.notes.update({name: before.notes.get(name) for name in STAR_NOTES})
 
 
 def effect_of_last_load(warehouse: Warehouse) -> DataFrame:
@@ -126,7 +143,7 @@ def adopt(warehouse: Warehouse, locations: Mapping[Table, str], schemas: Mapping
     with warehouse.release(hiding=[FACT_SALES]) as release:
         for table, location in locations.items():
             release.adopt(table, location, (schemas or {}).get(table))
-        release.notes.pop(KEY_FLOORS, None)
+        release.notes[KEY_FLOORS] = None
 
 
 def load_dimension(
@@ -135,8 +152,8 @@ def load_dimension(
     """Create or upsert one dimension from a silver folder, as a job of its own."""
     table = DIMENSION_TABLES[dimension]
     _check_flag(warehouse, table, incremental_flag)
+    incoming = _find_members(warehouse.spark.read.parquet(silver_location), dimension)
     with warehouse.release() as release:
-        incoming = members(warehouse.spark.read.parquet(silver_location), dimension, version="batch_no")
         upsert_dimension(release, table, dimension, incoming, key_floors(release))
 
 
@@ -148,13 +165,14 @@ def load_fact(warehouse: Warehouse, silver_location: str) -> None:
     sales, dimensions = warehouse.spark.read.parquet(silver_location), read_dimensions(warehouse)
     with warehouse.release() as release:
         if warehouse.exists(FACT_SALES):
-            merge_fact(release, fact_grains(sales, dimensions, version="batch_no"))
+            merge_fact(release, fact_grains(sales, dimensions, _version_column(sales)))
         else:
             rows = with_surrogate_keys(sales, dimensions).select(FACT_COLUMNS)
             release.replace(FACT_SALES, rows, expected_bytes=files.size(warehouse.spark, silver_location))
 
 
 def read_dimensions(source: Warehouse | Release) -> Dimensions:
+    """The four dimensions: by name from a warehouse, or with its pending writes from a release."""
     return {dimension: source.read(table) for dimension, table in DIMENSION_TABLES.items()}
 
 
@@ -178,6 +196,7 @@ def merge_fact(release: Release, grains: DataFrame) -> None:
 def upsert_dimension(
     release: Release, table: Table, dimension: Dimension, incoming: DataFrame, floors: Mapping[str, int]
 ) -> None:
+    """Create or upsert a dimension table with checkpointed members. New keys lie above the ``key_floors``."""
     stored = release.read(table, like=no_members(incoming, dimension))
     release.replace(table, refresh(stored, incoming, dimension, above=floors.get(dimension.surrogate_key, 0)))
 
@@ -187,7 +206,7 @@ def key_floors(release: Release) -> Mapping[str, int]:
 
     The fact is scanned once. Later loads only use keys that the dimensions hold.
     """
-    if KEY_FLOORS not in release.notes:
+    if release.notes.get(KEY_FLOORS) is None:
         highest = [f"greatest(max({key}), 0) AS {key}" for key in GRAIN]
         exists = release.layout(FACT_SALES)
         release.notes[KEY_FLOORS] = release.read(FACT_SALES).selectExpr(*highest).first().asDict() if exists else {}
@@ -200,33 +219,57 @@ def _before_last_load(warehouse: Warehouse) -> Snapshot:
     return warehouse.snapshot(warehouse.current.notes[BEFORE_LOAD])
 
 
-def _start_load(release: Release, bronze: DataFrame) -> None:
-    if not release.notes.get(FACT_PENDING):
-        release.notes |= {BEFORE_LOAD: release.number - 1, FACT_PENDING: True}
-    sales = release.replace(SILVER_SALES, silver.enrich(bronze))
-    floors = key_floors(release)
+def _version_column(sales: DataFrame) -> str | None:
+    """Sales whose source does not number its batches are one batch, in which no row restates another."""
+    return "batch_no" if "batch_no" in map(str.lower, sales.columns) else None
+
 
-    def update(dimension: Dimension) -> None:
-        incoming = members(sales, dimension, version="batch_no")
-        upsert_dimension(release, DIMENSION_TABLES[dimension], dimension, incoming, floors)
+def _find_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    return checkpoint(members(sales, dimension, _version_column(sales)))
 
-    updates = [partial(update, dimension) for dimension in DIMENSIONS]
-    run_together(release.spark, [*updates, partial(silver.report_checks, release, sales)])
+
+def _stage(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None) -> StagedLoad:
+    draft = warehouse.draft()
+    sales = draft.replace(SILVER_SALES, silver.enrich(bronze if batch_no is None else batch(bronze, batch_no)))
+    searches = [partial(_find_members, sales, dimension) for dimension in DIMENSIONS]
+    *found, _ = run_together(warehouse.spark, [*searches, partial(silver.report_checks, draft, sales)])
+    return StagedLoad(batch_no, draft, dict(zip(DIMENSIONS, found)))
+
+
+def _publish(warehouse: Warehouse, staged: StagedLoad) -> None:
+    with warehouse.release() as release:
+        _upsert_dimensions(release, staged)
+    with warehouse.release() as release:
+        _upsert_fact(release, staged.batch_no)
+    log.info("the star is loaded up to batch %s", warehouse.current.notes.get(LAST_BATCH))
+
+
+def _upsert_dimensions(release: Release, staged: StagedLoad) -> None:
+    if not release.notes.get(FACT_PENDING):
+        release.notes.update({BEFORE_LOAD: release.base.number, FACT_PENDING: True})
+    release.include(staged.silver_tables)
+    floors = key_floors(release)
+    upserts = [
+        partial(upsert_dimension, release, DIMENSION_TABLES[dimension], dimension, incoming, floors)
+        for dimension, incoming in staged.members.items()
+    ]
+    run_together(release.spark, upserts)
 
 
-def _finish_load(release: Release, batch_no: int | None) -> None:
-    sales = release.read(SILVER_SALES)
+def _upsert_fact(release: Release, batch_no: int | None) -> None:
+    sales, last_batch = release.read(SILVER_SALES), release.notes.get(LAST_BATCH)
     # Within a single batch nothing is restated, which saves the second shuffle.
-    grains = fact_grains(sales, read_dimensions(release), version="batch_no" if batch_no is None else None)
+    version = _version_column(sales) if batch_no is None else None
+    grains = fact_grains(sales, read_dimensions(release), version)
     if release.layout(FACT_SALES):
         merge_fact(release, grains)
     else:
         release.replace(FACT_SALES, grains, expected_bytes=release.estimated_bytes(SILVER_SALES))
     if batch_no is None:
-        (batch_no,) = sales.agg(F.max("batch_no")).first()
+        batch_no = sales.agg(F.max(version)).first()[0] if version else (last_batch or 0) + 1
     _log_load(release, batch_no)
-    finished = [number for number in (batch_no, release.notes.get(LAST_BATCH)) if number is not None]
-    release.notes |= {LAST_BATCH: max(finished, default=None), FACT_PENDING: False}
+    finished = [number for number in (batch_no, last_batch) if number is not None]
+    release.notes.update({LAST_BATCH: max(finished, default=None), FACT_PENDING: None})
 
 
 def _log_load(release: Release, batch_no: int | None) -> None:

@@ -69,6 +69,36 @@ WHERE business_key IS NOT NULL GROUP BY ALL HAVING name_count > 1
 """
 
 
+def business_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are only a padded or differently cased spelling of a commoner id."""
+    return audits.key_variants(bronze_sales(spark, data_dir))
+
+
+BUSINESS_KEY_VARIANTS_SQL = for_each_dimension("""
+    SELECT '{name}' AS dimension_name, {key} AS business_key,
+           first({key}) OVER (PARTITION BY tidied ORDER BY row_count DESC, {key}) AS usual_key, row_count, revenue
+    FROM (
+        SELECT {key}, translate(trim({key}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidied,
+               count(*) AS row_count, coalesce(sum(revenue), 0)::BIGINT AS revenue
+        FROM bronze_sales GROUP BY ALL)
+    WHERE tidied != '' QUALIFY business_key != usual_key""")
+
+
+def bronze_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the sale the rows of each batch and source system landed."""
+    return audits.landing_delays(bronze_sales(spark, data_dir))
+
+
+BRONZE_LANDING_DELAYS_SQL = """
+SELECT batch_no, source_system, len(days) AS dated_rows, days[(dated_rows * 50 + 99) // 100] AS p50_days,
+       days[(dated_rows * 95 + 99) // 100] AS p95_days, days[(dated_rows * 99 + 99) // 100] AS p99_days,
+       days[-1] AS max_days
+FROM (
+    SELECT batch_no, source_system, list_sort(list((ingested_at::DATE - sale_date)::INT)) AS days
+    FROM bronze_sales WHERE sale_date IS NOT NULL GROUP BY ALL)
+"""
+
+
 def surrogate_key_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored dimension's highest and next key, and the fact rows that are already beyond it."""
     return quality.key_high_water(stored_fact(spark, data_dir), stored_dimensions(spark, data_dir))

@@ -153,6 +153,23 @@ FROM {LATEST_SALES} s ASOF LEFT JOIN (
 """
 
 
+def fact_dealer_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored history up to date, and key every sale to the dealer version that held on its day."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    dealers.merge_into_history(warehouse, dealer_changes(spark, data_dir))
+    dealers.key_sales_to_versions(warehouse, bronze_sales(spark, data_dir))
+    return warehouse.read(dealers.SALES_BY_VERSION)
+
+
+FACT_DEALER_VERSION_KEYS_SQL = f"""
+SELECT sale_id, s.dealer_id, sale_date, revenue, units_sold,
+       if(valid_to::DATE <= sale_date, NULL, v.version_id) AS version_id
+FROM {LATEST_SALES} s
+LEFT JOIN ({DEALER_SCD2_MERGE_SQL}) v ON v.dealer_id = s.dealer_id AND valid_from::DATE <= sale_date
+QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY valid_from DESC, v.version_id DESC) = 1
+"""
+
+
 def dealer_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps, gaps, wrong flags and needless versions in the stored history."""
     stored = feeds.read(spark, data_dir, STORED_HISTORY)

@@ -7,7 +7,7 @@ from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, DIMENSIONS,
 from starhouse.operators.dimensions import Dimension
 from starhouse.operators.joins import lookup
 from starhouse.plans import audits, silver, star
-from starhouse.plans.loading import batch, batch_numbers
+from starhouse.plans.loading import batch_numbers
 from starhouse.queries.common import (
     GOLD_TABLES,
     IDS,
@@ -128,6 +128,24 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 DIM_DATE_SQL = _loaded_dimension(DATE, NO_MEMBERS)
 
 
+def incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealer dimension after an initial load of the first batch and an incremental load of all later ones."""
+    warehouse, bronze = Warehouse.temporary(spark), bronze_sales(spark, data_dir)
+    is_first = F.col("batch_no") == min(batch_numbers(bronze), default=0)
+    for flag, rows in ((star.INITIAL_LOAD, bronze.where(is_first)), ("1", bronze.where(~is_first))):
+        star.load_dimension(warehouse, DEALER, silver.load(warehouse, rows, with_checks=False), flag)
+    return warehouse.read(DIMENSION_TABLES[DEALER])
+
+
+INCREMENTAL_KEYS_SQL = f"""
+SELECT dealer_id, attribute AS dealername, row_number() OVER (ORDER BY came_later, dealer_id) AS dim_dealer_id
+FROM (
+    SELECT dealer_id, min(batch_no) > (SELECT min(batch_no) FROM bronze_sales) AS came_later
+    FROM bronze_sales GROUP BY dealer_id
+) JOIN {members_of(SILVER)} ON dimension_name = 'dealer' AND business_key = dealer_id
+"""
+
+
 def _load_fact(warehouse: Warehouse, data_dir: str) -> DataFrame:
     star.load_fact(warehouse, silver.load(warehouse, bronze_sales(warehouse.spark, data_dir), with_checks=False))
     return warehouse.read(FACT_SALES)
@@ -225,11 +243,9 @@ SELECT * FROM ({_merged_fact(f"(SELECT * FROM {SILVER} {LOADED_KEYS})")})
 def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the last batch between its dimensions and its fact, resume, and return the load log."""
     warehouse, bronze = Warehouse.temporary(spark), bronze_sales(spark, data_dir)
-    numbers = batch_numbers(bronze)
-    for number in numbers[:-1]:
-        star.load(warehouse, bronze, number)
-    for number in numbers[-1:]:
-        star.load_dimensions(warehouse, batch(bronze, number))
+    last = max(batch_numbers(bronze), default=0)
+    star.load_new_batches(warehouse, bronze.where(F.col("batch_no") < last))
+    star.load_dimensions(warehouse, bronze, last)
 
     resumed = warehouse.reopened()
     star.load_new_batches(resumed, bronze)

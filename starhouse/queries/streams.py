@@ -25,7 +25,8 @@ from starhouse.streaming.running import replay
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver folder that a stream of bronze rows leaves."""
     root = scratch.fresh_folder(spark, "silver_stream")
-    replay(bronze_sales(spark, data_dir), partial(sales.append_silver, folder=f"{root}/rows", progress=f"{root}/progress"))
+    job = partial(sales.append_silver, folder=f"{root}/rows", progress=f"{root}/progress")
+    replay(bronze_sales(spark, data_dir), job)
     return spark.read.parquet(f"{root}/rows")
 
 
@@ -44,9 +45,9 @@ STREAM_STAR_UPSERT_SQL = star_of(SILVER)
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of sales without its redelivered copies."""
-    root = scratch.fresh_folder(spark, "unique_sales")
-    replay(bronze_sales(spark, data_dir), partial(sales.drop_repeats, folder=f"{root}/rows", progress=f"{root}/progress"))
-    return spark.read.parquet(f"{root}/rows")
+    warehouse = Warehouse.temporary(spark)
+    replay(bronze_sales(spark, data_dir), partial(sales.drop_repeats, warehouse))
+    return warehouse.read(sales.UNIQUE_SALES)
 
 
 STREAM_DROP_REPEATS_SQL = "SELECT DISTINCT * FROM bronze_sales"

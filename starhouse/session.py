@@ -1,11 +1,12 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""Session settings, and ways to keep the cluster busy while single jobs are too small to fill it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -36,11 +37,30 @@ def tuning(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.starhouse.{name}", str(default)))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs at once, so that a small one does not leave the cluster idle.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of few splits out to all cores, ahead of work that costs far more per row than reading does.
+
+    A scan that already has a split per core is left alone, so large inputs are never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+@contextmanager
+def running_ahead(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 3) -> Iterator[Iterator[T]]:
+    """Run jobs in the background, a few at once, while the block takes their results in order.
+
+    Leaving the block drops the jobs that have not started and waits for the others.
     """
-    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        return [future.result() for future in [pool.submit(job) for job in jobs]]
+    pool = ThreadPoolExecutor(max_workers=at_once)
+    try:
+        yield pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs])
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent jobs side by side, and return their results in order or raise the first failure."""
+    jobs = list(jobs)
+    with running_ahead(spark, jobs, at_once=max(len(jobs), 1)) as results:
+        return list(results)

@@ -67,6 +67,10 @@ class ExternalTable:
             raise NameTakenError(f"{self.name} exists and does not belong to {self.home}")
         return properties.get(LAYOUT_PROPERTY, "incomplete")
 
+    def require_own_name(self) -> None:
+        """Raise ``NameTakenError`` unless the name is free or already belongs to this table."""
+        self.registered_layout()
+
     def register(self, layout: Layout) -> None:
         """Make the name point to a layout, whatever state an earlier run left it in."""
         registered = self.registered_layout()

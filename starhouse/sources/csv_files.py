@@ -2,16 +2,16 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from starhouse.functions.parsing import matches_whole
+from starhouse.functions.names import quoted
+from starhouse.functions.parsing import matches_whole, parse_integer
 
 # The quantifiers are possessive, so a long or broken line is matched in one pass without backtracking.
-TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-INTEGER_FIELD = r'(?:"(?:-?[0-9]{1,18})?"|(?:-?[0-9]{1,18})?)'
-FIELD_PATTERNS = {StringType(): TEXT_FIELD, LongType(): INTEGER_FIELD}
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+FIELD_READERS = {StringType(): lambda text: text, LongType(): parse_integer}
 
 EXPORT_DIALECT = {
     "header": "true",
@@ -32,22 +32,35 @@ def parse_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     unless the line is exactly the schema's fields, ``bad_number`` if a number does not read, and else ``loaded``.
     Only loaded lines get values. Spark's own CSV reader would guess at stray quotes instead of reporting them.
     """
-    line = F.col(column)
+    texts = {f"_text_{n}": F.expr(f"nullif(get(_fields, {n}), '')") for n in range(len(schema))}
+    values = {field.name: FIELD_READERS[field.dataType](F.col(text)) for field, text in zip(schema, texts)}
+    unreadable = " OR ".join(f"{text} IS NOT NULL AND {quoted(name)} IS NULL" for text, name in zip(texts, values))
     outcome = (
-        F.when(matches_whole(line, ",".join(FIELD_PATTERNS[field.dataType] for field in schema)), "loaded")
-        .when(matches_whole(line, ",".join([TEXT_FIELD] * len(schema))), "bad_number")
-        .otherwise("malformed")
+        F.when(F.expr(f"_fields IS NULL OR size(_fields) != {len(schema)}"), "malformed")
+        .when(F.expr(unreadable), "bad_number")
+        .otherwise("loaded")
     )
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({TEXT_FIELD}),"))
-    fields = {
-        field.name: F.expr(
-            f"nullif(if(startswith(_pieces[{n}], '\"'),"
-            f" replace(substr(_pieces[{n}], 2, length(_pieces[{n}]) - 2), '\"\"', '\"'), _pieces[{n}]), '')"
-        ).cast(field.dataType)
-        for n, field in enumerate(schema)
-    }
-    judged = lines.withColumn("outcome", outcome)
-    return judged.withColumn("_pieces", F.when(F.col("outcome") == "loaded", pieces)).withColumns(fields).drop("_pieces")
+    return (
+        lines.withColumn("_fields", _fields_of(F.col(column)))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("outcome", outcome)
+        .withColumns({name: F.expr(f"if(outcome = 'loaded', {quoted(name)}, NULL)") for name in values})
+        .drop("_fields", *texts)
+    )
+
+
+def _fields_of(line: Column) -> Column:
+    """A line's unquoted fields, or null if its quotes are out of place. Most lines have none and are just split."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    terminated = F.concat(line, F.lit(","))
+    quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({FIELD}),")), unquoted)
+    well_quoted = matches_whole(terminated, f"(?:{FIELD},)*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -55,8 +68,12 @@ def write_export(rows: DataFrame, folder: str) -> None:
     rows.write.options(**EXPORT_DIALECT, maxRecordsPerFile=EXPORT_ROWS_PER_FILE).csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    # Spark also nulls every value equal to its null marker. By default that is empty text, so it gets one that
-    # no value has.
-    reader = spark.read.schema(schema).options(**EXPORT_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_export`` wrote, with every text exactly as it was."""
+    lossless = {
+        # Spark nulls every value equal to its null marker, by default empty text. This is one that no value has.
+        "nullValue": uuid.uuid4().hex,
+        # By default a NUL character next to a quote is taken for an escape and dropped.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    return spark.read.schema(schema).options(**EXPORT_DIALECT, **lossless).csv(folder, multiLine=True, mode="FAILFAST")

@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.merge import union_all
+from starhouse.session import spread
 from starhouse.sources.scratch import checkpoint_measured
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 FIELD_NAME_OR_STRING = rf'("{STRING_BODY}"\s*+:)|("){STRING_BODY}(")'
@@ -31,11 +36,12 @@ def field_census(messages: DataFrame, identity: str, payload: str, seen_at: str)
     Only valid JSON objects count, each ``identity`` once. Messages are first reduced to their shape, with every
     string emptied and every number zeroed. A feed has few shapes, and only those are taken apart, level by level.
     """
-    objects = messages.where(F.col(payload).rlike(r"\A\s*\{") & F.try_parse_json(payload).isNotNull())
+    is_object = F.col(payload).rlike(r"\A\s*\{") & F.try_parse_json(payload).isNotNull()
     shape = F.regexp_replace(F.regexp_replace(payload, FIELD_NAME_OR_STRING, "$1$2$3"), UP_TO_NEXT_NUMBER, "$1 0")
     usage = F.struct(F.count("*").alias("messages"), F.min(seen_at).alias("first"), F.max(seen_at).alias("last"))
     containers = (
-        objects.select(identity, seen_at, shape.alias("shape"))
+        spread(messages)
+        .select(identity, seen_at, F.when(is_object, shape).otherwise("{}").alias("shape"))
         .distinct()
         .groupBy("shape")
         .agg(usage.alias("usage"))

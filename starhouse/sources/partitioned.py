@@ -1,12 +1,16 @@
 """A partitioned Parquet table that loads append to in place, and the compaction of its small files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.names import literal
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import checkpoint_for_join, lookup
+from starhouse.sources import files
 from starhouse.sources.scratch import checkpoint, unique_name
 
 ROWS_PER_FILE = 1_000_000
@@ -22,7 +26,10 @@ class PartitionedTable:
     column: str
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name, "parquet", "append", self.column, path=self.location)
+        """Add the rows. Rebalancing keeps every task from writing to every folder, and splits a hot value."""
+        rows.hint("rebalance", self.column).write.saveAsTable(
+            self.name, format="parquet", mode="append", partitionBy=self.column, path=self.location
+        )
 
     def read(self) -> DataFrame:
         """The rows, each with the ``data_file`` that holds it."""
@@ -31,37 +38,46 @@ class PartitionedTable:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         """Give every partition as few files as the limit allows, and return the partitions that needed it.
 
-        A row's place in its partition follows from the sizes of the files before its own, so nothing is sorted, and
-        a large partition is written by as many tasks as it gets files. The new files go to a fresh folder, and each
-        partition is switched to them in one catalog call: wherever the job stops, the table has every row once.
-        The old files stay behind, so read the table by name from then on.
+        The new files go to a fresh folder, and each partition is switched to them in one catalog call: wherever the
+        job stops, the table has every row once. The old files stay behind, so read the table by name from then on.
         """
-        by_file = Window.partitionBy(self.column).orderBy("data_file")
         sizes = checkpoint(self.read().groupBy(self.column, "data_file").agg(F.count("*").alias("held")))
         scattered = (
             sizes.groupBy(self.column)
-            .agg(F.count("*").alias("files"), F.max("held").alias("largest"), F.sum("held").alias("held"))
-            .where(f"largest > {rows_per_file} OR files > (held + {rows_per_file - 1}) div {rows_per_file}")
+            .agg(
+                F.expr(f"(sum(held) + {rows_per_file - 1}) div {rows_per_file} AS needed"),
+                F.count("*").alias("present"),
+                F.max("held").alias("largest"),
+            )
+            .where(f"present > needed OR largest > {rows_per_file}")
         )
-        partitions = sorted(row[self.column] for row in scattered.collect())
-        if not partitions:
+        files_needed = dict(sorted(scattered.select(self.column, "needed").collect()))
+        if not files_needed:
             return []
 
-        offsets = sizes.select("data_file", (F.sum("held").over(by_file) - F.col("held")).alias("_before"))
-        rows = self.spark.table(self.name).where(F.col(self.column).isin(partitions))
-        placed = lookup(
-            rows.selectExpr("*", "_metadata.file_path AS data_file", "_metadata.row_index AS _row"), offsets, ["data_file"]
-        )
         folder = f"{self.location}/{unique_name('_compacted')}"
-        (
-            placed.repartition(self.column, F.expr(f"(_before + _row) div {rows_per_file}"))
-            .select(*rows.drop(self.column).columns, F.hex(self.column).alias("partition"))
-            .write.option("maxRecordsPerFile", rows_per_file)
-            .parquet(folder, partitionBy="partition")
-        )
-        for value in partitions:
-            compacted = f"{folder}/partition={value.encode().hex().upper()}"
-            self.spark.sql(
-                f"ALTER TABLE {self.name} PARTITION ({self.column} = {literal(value)}) SET LOCATION {literal(compacted)}"
-            )
-        return partitions
+        regrouped = self._one_task_per_file(sizes, files_needed, rows_per_file)
+        regrouped.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=self.column)
+        for name in files.names_in(self.spark, folder):
+            if name.startswith(f"{self.column}="):
+                partition = f"{self.column} = {literal(unquote(name.split('=', 1)[1]))}"
+                location = literal(f"{folder}/{name}")
+                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({partition}) SET LOCATION {location}")
+        return list(files_needed)
+
+    def _one_task_per_file(self, sizes: DataFrame, files_needed: Mapping[str, int], rows_per_file: int) -> DataFrame:
+        """The partitions' rows, with each future file in a task of its own.
+
+        A row's place follows from its index in its old file and the sizes of the files before that, so nothing is
+        sorted, and a large partition is written by as many tasks as it gets files.
+        """
+        *first_files, total_files = accumulate(files_needed.values(), initial=0)
+        first_file = F.map_from_arrays(F.lit(list(files_needed)), F.lit(first_files))[F.col(self.column)]
+        rows_before = F.sum("held").over(Window.partitionBy(self.column).orderBy("data_file")) - F.col("held")
+        starts = sizes.select("data_file", (first_file.cast("bigint") * rows_per_file + rows_before).alias("_start"))
+
+        rows = self.spark.table(self.name).where(F.col(self.column).isin(list(files_needed)))
+        indexed = rows.selectExpr("*", "_metadata.file_path AS data_file", "_metadata.row_index AS _index")
+        placed = lookup(indexed, checkpoint_for_join(starts), ["data_file"])
+        new_file = F.expr(f"int((_start + _index) div {rows_per_file})")
+        return placed.select(*rows.columns, new_file.alias("_file")).repartitionById(total_files, "_file").drop("_file")

@@ -4,14 +4,20 @@ Spark cannot merge into a Parquet table, and overwriting a folder destroys it be
 So a job writes to fresh folders and then publishes them as a *release*: one small file that says where every
 table now lies, after which the catalog names are repointed. A job that fails before that file exists has changed
 nothing, and tables published together change together. Old folders are left alone, which makes undoing a load
-cheap. A warehouse has one writer at a time; a second one fails when it tries to publish.
+cheap.
+
+One application writes to a warehouse at a time; a second one fails when it tries to publish. Within that
+application, jobs that share the ``Warehouse`` object may run side by side as long as they write different tables.
 """
 
 import dataclasses
 import json
+import threading
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +31,12 @@ from starhouse.sources.catalog import PART, ExternalTable, Layout, empty
 BUCKET_COUNTS = (1, 8, 64, 512, 4096)
 BUCKET_BYTES = 64 << 20
 FOLDERS_TO_ESTIMATE_SIZE = 16
+# Data folders are named after the moment of their writing, in UTC.
+FOLDER_TIME = "%Y%m%dT%H%M%S"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job published a table while this one was writing it."""
 
 
 @dataclass(frozen=True)
@@ -63,6 +75,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.schema_prefix = schema_prefix
+        self._publishing = threading.Lock()
         published = [name for name in files.names_in(spark, f"{self.root}/_releases") if name.endswith(".json")]
         self.current = self.snapshot(int(published[-1].removesuffix(".json")) if published else 0)
         self._catch_up_catalog()
@@ -78,6 +91,7 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.schema_prefix)
 
     def name(self, table: Table) -> str:
+        """The table's qualified name in the catalog."""
         return self.schema_prefix + table.key
 
     def exists(self, table: Table) -> bool:
@@ -115,48 +129,66 @@ class Warehouse:
         """
         release = Release(self)
         yield release
-        layouts = {key: layout for key, layout in (self.current.layouts | release.staged).items() if layout}
-        after = Snapshot(release.number, layouts, release.notes)
-        for key in layouts.keys() - self.current.layouts.keys():
-            self.external(key).registered_layout()
-        saved = {"tables": {key: layout.to_dict() for key, layout in layouts.items()}, "notes": after.notes}
-        files.create_text(self.spark, self._release_file(after.number), json.dumps(saved))
-
-        registered, self.current = dict(self.current.layouts), after
-        for table in hiding:
-            if table.key in release.staged and registered.pop(table.key, None):
-                self.external(table.key).drop()
-        for key, layout in release.staged.items():
-            if layout and key in registered:
-                self.external(key).repoint(registered[key], layout)
-            elif layout:
-                self.external(key).register(layout)
-            elif key in registered:
-                self.external(key).drop()
+        with self._publishing:
+            before = self.current
+            self.current = self._record(release)
+            self._switch_names(before, release.staged, hiding)
+
+    def draft(self) -> "Release":
+        """Collect writes that are not published by themselves, for a later release to ``include``."""
+        return Release(self)
 
-    def expired_folders(self, keep: int) -> list[str]:
+    def expired_folders(self, keep: int, grace: timedelta = timedelta(days=7)) -> list[str]:
         """Data folders that none of the last ``keep`` releases reads, those left by failed jobs included.
 
-        Nothing is removed here: when readers are done with old data is for a retention job to decide.
+        A folder younger than ``grace`` may belong to a job that is still running, and is not listed. Nothing is
+        removed here: when readers are done with old data is for a retention job to decide.
         """
         if keep < 1:
             raise ValueError("the current release must be kept")
         oldest = max(self.current.number - keep + 1, 1)
         kept = [self.snapshot(number) for number in range(oldest, self.current.number + 1)]
         in_use = {folder for each in kept for layout in each.layouts.values() for folder in layout.folders.values()}
+        cutoff = (datetime.now(timezone.utc) - grace).strftime(FOLDER_TIME)
         expired = []
         for home in sorted({self.external(key).home for each in kept for key in each.layouts}):
             for name in files.names_in(self.spark, home):
-                # A folder numbered beyond the current release belongs to a job that may still be running.
-                written_for = name.split("_")[0]
-                if written_for.isdecimal() and int(written_for) <= self.current.number:
+                if name[0].isdigit() and name.split("_")[0] <= cutoff:
                     pieces = _bucket_folders(self.spark, f"{home}/{name}").values() or [f"{home}/{name}"]
                     expired += [folder for folder in pieces if folder not in in_use]
         return expired
 
     def external(self, key: str) -> ExternalTable:
+        """The catalog entry of the table ``<layer>.<name>``."""
         return ExternalTable(self.spark, self.schema_prefix + key, f"{self.root}/{key.replace('.', '/')}")
 
+    def _record(self, release: "Release") -> Snapshot:
+        """Write the release file. This is the one step that decides whether a job has happened."""
+        for key in release.staged:
+            if self.current.layouts.get(key) != release.base.layouts.get(key):
+                raise ConcurrentWriteError(f"{key} was changed by another job; run this one again")
+            if key not in self.current.layouts:
+                self.external(key).require_own_name()
+        layouts = {key: layout for key, layout in {**self.current.layouts, **release.staged}.items() if layout}
+        notes = {**self.current.notes, **release.new_notes}
+        notes = {name: note for name, note in notes.items() if note is not None}
+        saved = {"tables": {key: layout.to_dict() for key, layout in layouts.items()}, "notes": notes}
+        files.create_text(self.spark, self._release_file(self.current.number + 1), json.dumps(saved))
+        return Snapshot(self.current.number + 1, layouts, notes)
+
+    def _switch_names(self, before: Snapshot, staged: Mapping[str, Layout | None], hiding: Sequence[Table]) -> None:
+        registered = dict(before.layouts)
+        for table in hiding:
+            if table.key in staged and registered.pop(table.key, None):
+                self.external(table.key).drop()
+        for key, layout in staged.items():
+            if layout and key in registered:
+                self.external(key).repoint(registered[key], layout)
+            elif layout:
+                self.external(key).register(layout)
+            elif key in registered:
+                self.external(key).drop()
+
     def _catch_up_catalog(self) -> None:
         """Register what the catalog lacks: everything in a new session, or the rest of an interrupted release."""
         behind = {
@@ -174,17 +206,26 @@ class Warehouse:
 
 
 class Release:
-    """Writes that become visible together. Different tables may be written from different threads."""
+    """Writes that become visible together. Different tables may be written from different threads.
+
+    ``notes`` are small JSON values that are published with the tables. Setting one to None removes it.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.number = warehouse.current.number + 1
-        self.notes: dict[str, Any] = dict(warehouse.current.notes)
+        self.base = warehouse.current
         self.staged: dict[str, Layout | None] = {}
+        self.new_notes: dict[str, Any] = {}
+        self.notes = ChainMap(self.new_notes, dict(self.base.notes))
 
     def layout(self, table: Table) -> Layout | None:
-        return self.staged.get(table.key, self.warehouse.current.layouts.get(table.key))
+        """Where the table lies with this release's writes, or None if it does not exist."""
+        return self.staged.get(table.key, self.base.layouts.get(table.key))
+
+    def include(self, draft: "Release") -> None:
+        """Take over the tables that a draft has replaced."""
+        self.staged.update(draft.staged)
 
     def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         """The table's files with this release's writes; later releases do not affect the result.
@@ -221,21 +262,21 @@ class Release:
         return written.read(self.spark)
 
     def near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that the keys fall into; no rows of their shape if there is no table."""
-        stored = self.layout(table)
-        return self._touched(table, stored, keys).read(self.spark) if stored else keys.limit(0)
+        """The stored rows that an update of the keys rewrites; no rows of the keys' shape if there is no table.
+
+        These are the buckets that the keys fall into, or all of a table that has outgrown its buckets.
+        """
+        return self._touched(table, keys).read(self.spark) if self.layout(table) else keys.limit(0)
 
     def rewrite(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace ``near(table, keys)`` with ``edit`` of those rows, and return what was written.
 
-        ``edit`` may only add rows that fall into the keys' buckets. A table that has outgrown its buckets is
-        rewritten whole, once, into eight times as many.
+        ``edit`` may only add rows that fall into the keys' buckets.
         """
         stored = self.layout(table)
         if not stored:
             return self.replace(table, edit(keys.limit(0)))
-        buckets = max(stored.buckets, self._buckets_for(table, self.estimated_bytes(table)))
-        touched = self._touched(table, stored, keys) if buckets == stored.buckets else stored
+        buckets, touched = self._next_buckets(table), self._touched(table, keys)
         untouched = {part: folder for part, folder in stored.folders.items() if part not in touched.folders}
         written = self._write(table, edit(touched.read(self.spark)), buckets)
         if untouched.keys() & written.folders.keys():
@@ -250,8 +291,12 @@ class Release:
         measured = folders[:FOLDERS_TO_ESTIMATE_SIZE]
         return sum(files.size(self.spark, folder) for folder in measured) * len(folders) // max(len(measured), 1)
 
-    def _touched(self, table: Table, stored: Layout, keys: DataFrame) -> Layout:
-        if stored.buckets == 1:
+    def _next_buckets(self, table: Table) -> int:
+        return max(self.layout(table).buckets, self._buckets_for(table, self.estimated_bytes(table)))
+
+    def _touched(self, table: Table, keys: DataFrame) -> Layout:
+        stored = self.layout(table)
+        if stored.buckets == 1 or self._next_buckets(table) > stored.buckets:
             return stored
         wanted = set(keys.agg(F.collect_set(table.bucket(stored.buckets))).first()[0])
         return dataclasses.replace(stored, folders={n: folder for n, folder in stored.folders.items() if n in wanted})
@@ -263,7 +308,8 @@ class Release:
         return max(count for count in BUCKET_COUNTS if count <= worthwhile)
 
     def _write(self, table: Table, rows: DataFrame, buckets: int = 1) -> Layout:
-        folder = f"{self.warehouse.external(table.key).home}/{scratch.unique_name(f'{self.number:010d}')}"
+        name = scratch.unique_name(datetime.now(timezone.utc).strftime(FOLDER_TIME))
+        folder = f"{self.warehouse.external(table.key).home}/{name}"
         schema = rows.schema.toNullable()
         if buckets == 1:
             rows.write.parquet(folder)

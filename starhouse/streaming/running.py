@@ -1,7 +1,6 @@
 """Starting streams on a landing folder, and feeding their micro-batches to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,6 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land at or below a folder. A large backlog is taken in several micro-batches."""
@@ -49,36 +41,13 @@ def to_warehouse(
     """Apply each micro-batch in one release that also records its number, so a replayed one changes nothing."""
 
     def apply(rows: DataFrame, number: int) -> None:
-        delivery = _staged(warehouse.spark, rows)
-        apply_once(warehouse, job, number, lambda release: step(release, delivery))
+        if not apply_once(warehouse, job, number, step, rows):
+            # A stream that keeps state must compute even a skipped micro-batch, or its state would fall behind.
+            rows.write.format("noop").mode("overwrite").save()
 
     return writer.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{job}")
 
 
-def _staged(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """A micro-batch as ordinary files.
-
-    Stateful operators then run exactly once however often the step reads the rows, and also for a batch that is
-    skipped. The step also gets adaptive execution back, which the stream's own session turns off.
-    """
-    folder = scratch.fresh_folder(spark, "delivery")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session has chosen a store."""
-    unset = [name for name in ON_DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, ON_DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
     """Run a streaming job over a table at rest, to backfill it or to rehearse it.
 
@@ -88,7 +57,8 @@ def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliv
     spark = table.sparkSession
     root = scratch.fresh_folder(spark, "replay")
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.parquet(f"{root}/waiting", partitionBy="delivery")
+    # These files are read once, so building dictionaries for them would cost more than it saves.
+    dealt.write.option("parquet.enable.dictionary", "false").parquet(f"{root}/waiting", partitionBy="delivery")
     waiting = [name for name in files.names_in(spark, f"{root}/waiting") if name.startswith("delivery=")]
     if not waiting:
         waiting = ["empty"]

@@ -14,17 +14,23 @@ from starhouse.model import BUSINESS_GRAIN, MEASURES, model_category
 from starhouse.operators.dimensions import key_map
 from starhouse.operators.facts import sum_by
 from starhouse.operators.joins import filled, lacking_key
-from starhouse.operators.merge import union_all
+from starhouse.operators.merge import latest, union_all
 from starhouse.plans import silver, star
+from starhouse.plans.loading import batch_numbers
 from starhouse.session import run_together
+from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
-from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, state_on_disk, to_folder, to_warehouse
+from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, to_folder, to_warehouse
 
+UNIQUE_SALES = Table("bronze", "unique_sales")
 WEEK_TOTALS = Table("gold", "category_week_totals")
+SEEN_BY_WEEK_TOTALS = Table("silver", "category_week_sales_seen")
 DIVERTED_SALES = Table("audit", "sales_too_late_for_week")
 UNKNOWN_MEMBERS = Table("audit", "unknown_members")
 QUALITY_WINDOWS = Table("audit", "quality_windows")
 
+# Rows that agree in these columns are copies of one another.
+SALE_VERSION = ["sale_id", "batch_no"]
 MAX_DAYS_LATE = 14
 QUALITY_WINDOW_DAYS = 7
 QUALITY_CHECKS = {
@@ -41,36 +47,52 @@ def append_silver(sales: DataFrame, folder: str, progress: str, trigger: Trigger
     return to_folder(silver.enrich(sales), folder, progress, trigger)
 
 
-def first_occurrences(sales: DataFrame) -> DataFrame:
-    """Each version of a sale once. A copy may come any time later, so the state keeps the two numbers for good."""
-    return sales.dropDuplicates(["sale_id", "batch_no"])
+def first_occurrences(delivery: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row for each version of a sale that the delivery holds and ``seen`` does not.
 
+    A copy may come any time later, so the stream's own ``dropDuplicates`` would keep state for ever, and it would
+    send all copies of a row to one task. Here copies collapse before the shuffle, and the memory is a table of
+    which only the delivery's batches are read.
+    """
+    earlier = seen.select(*SALE_VERSION).where(F.col("batch_no").isin(batch_numbers(delivery)))
+    both = union_all([delivery.withColumn("_seen", F.lit(False)), earlier.withColumn("_seen", F.lit(True))])
+    return latest(both, SALE_VERSION, ["_seen"]).where("NOT _seen").drop("_seen")
 
-def drop_repeats(sales: DataFrame, folder: str, progress: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append the stream to a folder without its redelivered copies. Corrections pass."""
-    with state_on_disk(sales.sparkSession):
-        return to_folder(first_occurrences(sales), folder, progress, trigger)
 
+def drop_repeats(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Append the stream to a table without its redelivered copies. Corrections pass."""
 
-def keep_week_totals(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep totals per week of sale and category. Undated rows, and those that landed too late, are diverted."""
-    with state_on_disk(warehouse.spark):
-        return to_warehouse(first_occurrences(sales).writeStream, warehouse, WEEK_TOTALS.name, _add_to_weeks, trigger)
+    def step(release: Release, rows: DataFrame) -> None:
+        release.append(UNIQUE_SALES, first_occurrences(rows, release.read(UNIQUE_SALES, like=rows)))
+
+    return to_warehouse(sales.writeStream, warehouse, UNIQUE_SALES.name, step, trigger)
 
 
-def _add_to_weeks(release: Release, rows: DataFrame) -> None:
+def keep_week_totals(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Keep totals per week of sale and category. Undated rows, and those that landed too late, are diverted."""
     in_time = F.expr(f"(datediff(CAST(ingested_at AS DATE), sale_date) <= {MAX_DAYS_LATE}) IS TRUE")
-    amounts = rows.where(in_time).select(
+    entries = sales.select(
+        *SALE_VERSION,
         F.trunc("sale_date", "week").alias("week_start"),
         model_category().alias("model_category"),
-        F.lit(1).alias("sale_count"),
         *[F.coalesce(measure, F.lit(0)).alias(measure) for measure in MEASURES],
+        F.when(~in_time, F.struct("*")).alias("diverted"),
     )
-    movements = release.read(WEEK_TOTALS, like=amounts).unionByName(amounts)
-    totals = sum_by(movements, ["week_start", "model_category"], ["sale_count", *MEASURES])
+    return to_warehouse(entries.writeStream, warehouse, WEEK_TOTALS.name, _add_to_weeks, trigger)
+
+
+def _add_to_weeks(release: Release, entries: DataFrame) -> None:
+    fresh = checkpoint(first_occurrences(entries, release.read(SEEN_BY_WEEK_TOTALS, like=entries)))
+    groups, amounts = ["week_start", "model_category"], ["sale_count", *MEASURES]
+    counted = fresh.where("diverted IS NULL").selectExpr(*groups, "1 AS sale_count", *MEASURES)
+    totals = sum_by(release.read(WEEK_TOTALS, like=counted).unionByName(counted), groups, amounts)
     run_together(
         release.spark,
-        [partial(release.replace, WEEK_TOTALS, totals), partial(release.append, DIVERTED_SALES, rows.where(~in_time))],
+        [
+            partial(release.replace, WEEK_TOTALS, totals),
+            partial(release.append, DIVERTED_SALES, filled(fresh, ["diverted"]).select("diverted.*")),
+            partial(release.append, SEEN_BY_WEEK_TOTALS, fresh.select(*SALE_VERSION)),
+        ],
     )
 
 
@@ -116,7 +138,8 @@ def monitor_quality(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = U
     """
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in QUALITY_CHECKS.items()]
     daily = sales.groupBy(F.col("ingested_at").cast("date").alias("day"), "source_system").agg(*counts)
-    return to_warehouse(daily.writeStream.outputMode("complete"), warehouse, QUALITY_WINDOWS.name, _slide_windows, trigger)
+    writer = daily.writeStream.outputMode("complete")
+    return to_warehouse(writer, warehouse, QUALITY_WINDOWS.name, _slide_windows, trigger)
 
 
 def _slide_windows(release: Release, daily: DataFrame) -> None:

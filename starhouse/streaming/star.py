@@ -6,12 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.model import DIMENSION_TABLES, DIMENSIONS, FACT_COLUMNS, FACT_SALES, GRAIN, MEASURES, with_unit_price
+from starhouse.model import (
+    DIMENSION_TABLES,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_SALES,
+    GRAIN,
+    MEASURES,
+    WIDE_COLUMNS,
+    with_unit_price,
+)
 from starhouse.operators.dimensions import Dimension, members
 from starhouse.operators.facts import to_grain, with_surrogate_keys
 from starhouse.operators.merge import union_all
 from starhouse.plans import dealers, silver, star
 from starhouse.session import run_together
+from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
 from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, to_warehouse
 
@@ -26,19 +36,20 @@ def keep_star(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_C
     """
     if warehouse.exists(FACT_SALES) and "batch_no" not in warehouse.read(FACT_SALES).columns:
         raise ValueError(f"{warehouse.name(FACT_SALES)} was loaded in batches; a stream needs a star of its own")
-    return to_warehouse(sales.writeStream, warehouse, "star_stream", upsert_delivery, trigger)
+    enriched = silver.enrich(sales).select("batch_no", *WIDE_COLUMNS)
+    return to_warehouse(enriched.writeStream, warehouse, "star_stream", _upsert_delivery, trigger)
 
 
-def upsert_delivery(release: Release, delivery: DataFrame) -> None:
-    sales = silver.enrich(delivery)
+def _upsert_delivery(release: Release, sales: DataFrame) -> None:
     floors = star.key_floors(release)
 
     def update(dimension: Dimension) -> None:
         table = DIMENSION_TABLES[dimension]
-        versioned = replace(dimension, attributes=("batch_no", *dimension.attributes)) if dimension.attributes else dimension
-        columns = [versioned.key, *versioned.attributes]
+        if dimension.attributes:
+            dimension = replace(dimension, attributes=("batch_no", *dimension.attributes))
+        columns = [dimension.key, *dimension.attributes]
         descriptions = union_all([sales.select(columns), release.read(table, like=sales).select(columns)])
-        star.upsert_dimension(release, table, versioned, members(descriptions, versioned), floors)
+        star.upsert_dimension(release, table, dimension, checkpoint(members(descriptions, dimension)), floors)
 
     run_together(release.spark, [partial(update, dimension) for dimension in DIMENSIONS])
 
