@@ -2,75 +2,138 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.model import DIMENSIONS, FACT_SALES, SILVER_SALES
 from starhouse.operators.quality import integrity_report
-from starhouse.plans import maintenance, silver, star
+from starhouse.plans import bronze, dealers, incremental, legacy, maintenance, publishing, silver, star, unified
 from starhouse.queries.catalogue import all_queries
 from starhouse.session import build_session
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources import feeds
+from starhouse.sources.warehouse import Table, Warehouse
+from starhouse.streaming.running import UNTIL_CAUGHT_UP, landing_stream
+from starhouse.streaming.sales import drop_repeats, keep_week_totals, monitor_quality, watch_unknown_members
+from starhouse.streaming.star import keep_dealer_names, keep_star
 
 DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 ROWS_SHOWN = 50
 
+# Each takes the warehouse and the rows of one feed.
+FEED_JOBS = {
+    "ingest-csv": bronze.ingest_csv,
+    "ingest-json": bronze.ingest_json,
+    "conform-legacy": legacy.load_conformed,
+    "all-sources": unified.load,
+    "validate": silver.validate,
+    "current-sales": silver.keep_current_sales,
+    "archive": silver.archive_new_rows,
+    "change-feed": incremental.keep_change_feed,
+    "monthly-summary": incremental.keep_monthly_summary,
+    "dealer-history": dealers.build_history,
+    "dealer-history-merge": dealers.merge_into_history,
+    "territory-history": dealers.keep_territory_history,
+    "dealer-master": dealers.keep_master,
+    "dealer-territory": maintenance.add_dealer_territory,
+    "sales-by-version": dealers.key_sales_to_versions,
+}
+# Each takes the warehouse and a stream: of dealer changes for the last, of bronze sales for the others.
+STREAM_JOBS = {
+    "star": keep_star,
+    "drop-repeats": drop_repeats,
+    "week-totals": keep_week_totals,
+    "unknown-members": watch_unknown_members,
+    "quality": monitor_quality,
+    "dealer-names": keep_dealer_names,
+}
+
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="starhouse", description=__doc__)
     commands = top.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, bronze: bool = False, flag: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose)
-        options.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
-        options.add_argument("--schema-prefix", default="", help="put before the catalog schemas silver, gold and so on")
-        if bronze:
-            options.add_argument("--bronze", required=True, help="Parquet data of the raw sales")
-        if flag:
-            options.add_argument("--incremental-flag", default=star.INITIAL_LOAD, help="0 if a first load is expected")
-        return options
-
-    command("load", "load all of bronze into silver, the dimensions and the fact", bronze=True, flag=True)
-    command("catch-up", "load the unfinished batches one by one; also resumes a stopped load", bronze=True)
-    command("refresh", "rebuild the star from bronze with new keys", bronze=True)
-    command("silver", "only replace silver and publish its checks", bronze=True)
-    command("dimension", "only load one dimension from silver", flag=True).add_argument("name", choices=DIMENSIONS_BY_NAME)
-    command("fact", "only load the fact from silver")
-    backfill = command("backfill", "rebuild the fact for a range of date ids", bronze=True)
+    place, source, flag = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    place.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
+    place.add_argument("--schema-prefix", default="", help="put before the catalog schemas silver, gold and so on")
+    source.add_argument("--bronze", required=True, help="Parquet data of the raw sales")
+    flag.add_argument("--incremental-flag", default=star.INITIAL_LOAD, help="0 if a first load is expected")
+
+    def command(name: str, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return commands.add_parser(
+            name, help=purpose, description=purpose, parents=shared, formatter_class=argparse.RawTextHelpFormatter
+        )
+
+    command("load", "load all of bronze into silver, the dimensions and the fact", place, source, flag)
+    command("catch-up", "load the unfinished batches one by one; also resumes a stopped load", place, source)
+    command("refresh", "rebuild the star from bronze with new keys", place, source)
+    command("silver", "only replace silver and publish its checks", place, source)
+    dimension = command("dimension", "only load one dimension from silver", place, flag)
+    dimension.add_argument("name", choices=DIMENSIONS_BY_NAME)
+    command("fact", "only load the fact from silver", place)
+    backfill = command("backfill", "rebuild the fact for a range of date ids", place, source)
     backfill.add_argument("first_date_id")
     backfill.add_argument("last_date_id")
-    command("check", "count the star's integrity violations")
-    command("repair", "merge twin members and add placeholders for unknown ones")
-    command("diff", "count the rows that the latest load added and removed")
-    command("undo", "return the star to its state before the latest load")
-    expired = command("expired", "list the folders that the latest releases no longer need")
+
+    job = command("job", "run one of the other jobs on a feed", place)
+    _add_choice(job, FEED_JOBS)
+    job.add_argument("--input", required=True, help="Parquet data of the feed")
+    stream = command("stream", "keep tables current from the files that land in a folder", place)
+    _add_choice(stream, STREAM_JOBS)
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files land")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
+
+    command("check", "count the star's integrity violations", place)
+    command("repair", "merge twin members and add placeholders for unknown ones", place)
+    command("diff", "count the rows that the latest load added and removed", place)
+    command("undo", "return the star to its state before the latest load", place)
+    command("export", "export the star as flat CSV files", place).add_argument("--out", required=True)
+    consolidate = command("consolidate", "merge the many folders of an appended table", place)
+    consolidate.add_argument("table", help="<layer>.<name>")
+    expired = command("expired", "list the folders that the latest releases no longer need", place)
     expired.add_argument("--keep", type=int, default=10, help="number of releases that must stay readable")
+    expired.add_argument("--grace-days", type=float, default=7, help="younger folders are not listed")
 
-    query = commands.add_parser("query", help="run a query on a folder of input tables")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query = command("query", "run a query on a folder of input tables")
+    _add_choice(query, {name: found.run for name, found in all_queries().items()})
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
     return top
 
 
+def _add_choice(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    """A ``name`` argument whose help lists each job with the first line of its docstring."""
+    listed = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    command.add_argument("name", choices=jobs, metavar="name", help=listed.replace("%", "%%"))
+
+
 def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a parsed command, and return the rows to show, if it has any."""
-    if args.command == "query":
-        result = all_queries()[args.name].run(spark, args.data)
-        return result.write.parquet(args.out) if args.out else result
-    if args.command == "load":
-        return star.run(spark, args.bronze, args.warehouse, args.incremental_flag, args.schema_prefix).read(star.LOAD_LOG)
-
-    warehouse = Warehouse(spark, args.warehouse, args.schema_prefix)
-    bronze = spark.read.parquet(args.bronze) if "bronze" in args else None
+    if args.command != "query":
+        return _execute_on(Warehouse(spark, args.warehouse, args.schema_prefix), args)
+    result = all_queries()[args.name].run(spark, args.data)
+    if not args.out:
+        return result
+    result.write.parquet(args.out)
+    return None
+
+
+def _execute_on(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    spark = warehouse.spark
+    sales = spark.read.parquet(args.bronze) if "bronze" in args else None
     match args.command:
+        case "load":
+            loaded = star.run(spark, args.bronze, warehouse.root, args.incremental_flag, warehouse.schema_prefix)
+            return loaded.read(star.LOAD_LOG)
         case "catch-up":
-            star.load_new_batches(warehouse, bronze)
+            star.load_new_batches(warehouse, sales)
+            return warehouse.read(star.LOAD_LOG)
         case "refresh":
-            star.full_refresh(warehouse, bronze)
+            star.full_refresh(warehouse, sales)
+            return warehouse.read(star.LOAD_LOG)
         case "silver":
-            silver.load(warehouse, bronze)
+            silver.load(warehouse, sales)
             return warehouse.read(silver.NULL_PROFILE)
         case "dimension":
             dimension = DIMENSIONS_BY_NAME[args.name]
@@ -78,7 +141,14 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         case "fact":
             star.load_fact(warehouse, warehouse.location(SILVER_SALES))
         case "backfill":
-            maintenance.backfill_period(warehouse, bronze, args.first_date_id, args.last_date_id)
+            maintenance.backfill_period(warehouse, sales, args.first_date_id, args.last_date_id)
+        case "job":
+            FEED_JOBS[args.name](warehouse, spark.read.parquet(args.input))
+        case "stream":
+            job = STREAM_JOBS[args.name]
+            schema = feeds.SCHEMAS["dealer_changes" if job is keep_dealer_names else "bronze_sales"]
+            trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+            job(warehouse, landing_stream(spark, args.landing, schema), trigger).awaitTermination()
         case "check":
             return integrity_report(warehouse.read(FACT_SALES), star.read_dimensions(warehouse))
         case "repair":
@@ -88,8 +158,12 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             return star.effect_of_last_load(warehouse)
         case "undo":
             star.undo_last_load(warehouse)
+        case "export":
+            publishing.export_wide(warehouse.read(FACT_SALES), star.read_dimensions(warehouse), args.out)
+        case "consolidate":
+            maintenance.consolidate(warehouse, Table(*args.table.split(".", 1)))
         case "expired":
-            for folder in warehouse.expired_folders(args.keep):
+            for folder in warehouse.expired_folders(args.keep, timedelta(days=args.grace_days)):
                 print(folder)
     return None
 

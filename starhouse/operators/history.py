@@ -144,17 +144,17 @@ def repair(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame
     """
     usable = filled(history, [key]).where("valid_to IS NULL OR valid_to > valid_from")
     state = F.struct(*attributes)
-    continues = (F.col("_earlier.state") == state) & ~(F.col("_earlier.valid_to") < F.col("valid_from")).eqNullSafe(True)
-    goes_on = (F.col("_later.state") == state) & ~(F.col("valid_to") < F.col("_later.valid_from")).eqNullSafe(True)
+    continues = F.col("_earlier.state").eqNullSafe(state) & F.expr("(_earlier.valid_to < valid_from) IS NOT TRUE")
+    goes_on = F.col("_later.state").eqNullSafe(state) & F.expr("(valid_to < _later.valid_from) IS NOT TRUE")
     # The end of a run of equal versions, wrapped so that an open end is a value too.
-    end_of_run = F.when(~goes_on.eqNullSafe(True), F.struct(F.least("valid_to", "_later.valid_from").alias("at")))
+    end_of_run = F.when(~goes_on, F.struct(F.least("valid_to", "_later.valid_from").alias("at")))
     return (
         Timeline.of(usable, [key], ["valid_from"], tie_break=["version_id"])
         .with_previous("_earlier", F.struct("valid_to", state.alias("state")))
         .with_next("_later", F.struct("valid_from", state.alias("state")))
         .with_next("_later_end", end_of_run)
         .rows()
-        .where(~continues.eqNullSafe(True))
+        .where(~continues)
         .withColumn("valid_to", F.coalesce(end_of_run, F.col("_later_end"))["at"])
         .withColumn("is_current", F.isnull("valid_to"))
         .select(*history.columns)

@@ -4,13 +4,12 @@ Only earlier batches define what is normal, so a batch can be judged when it lan
 are in standard deviations.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import clipped
 from starhouse.functions.text import labels_of
-from starhouse.operators.joins import filled, lookup
-from starhouse.sources.scratch import checkpoint
+from starhouse.operators.joins import checkpoint_for_join, filled, lookup
 
 ALERT_SCORE = 4.0
 MIN_EARLIER_ROWS = 20
@@ -21,6 +20,11 @@ VOLUME_DRIFT = 0.15
 PRICE_DRIFT = 0.02
 GAP_DRIFT = 0.02
 
+# In log price. One amount in the wrong unit must not look like a new price level.
+MAX_DEVIATION = 0.3
+
+# What is summed per dealer and batch.
+AMOUNTS = ("row_count", "gaps", "priced", "price", "price_square")
 HAS_GAP = " OR ".join(
     f"{column} IS NULL" for column in ("branch_id", "model_id", "date_id", "dealername", "revenue", "units_sold")
 )
@@ -35,64 +39,47 @@ def score_batches(bronze: DataFrame) -> DataFrame:
 
     A score is null until there is enough history. ``alerts`` lists the scores that are out of bounds.
     """
-    earlier = Window.partitionBy("dealer_id").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    sums = {f"past_{name}": F.sum(name).over(earlier) for name in ("row_count", "gaps", "priced", "price", "price_square")}
-    scored = (
-        _with_silences(_per_dealer_and_batch(bronze), _batch_sizes(bronze))
-        .withColumns({**sums, "past_market": F.col("rows_before") - F.min("rows_before").over(earlier)})
-        .selectExpr(
-            "*",
-            f"past_row_count >= {MIN_EARLIER_ROWS} AS is_known",
-            "past_row_count / past_market * batch_rows AS expected_rows",
-            "try_divide(price, priced) AS level",
-            "try_divide(past_price, past_priced) AS past_level",
-            "greatest(try_divide(past_price_square, past_priced) - past_level * past_level, 0) AS price_variance",
-            "try_divide(gaps, row_count) AS gap_share",
-            "(past_gaps + 1) / (past_row_count + 2) AS expected_gap_share",
-            "(past_gaps + gaps + 1) / (past_row_count + row_count + 2) AS pooled",
-        )
-        .selectExpr(
-            "dealer_id",
-            "batch_no",
-            "row_count",
-            "expected_rows",
-            "exp(level) AS price_index",
-            "exp(past_level) AS expected_price_index",
-            "gap_share",
-            "expected_gap_share",
-            _score(
-                "volume", "row_count - expected_rows", "expected_rows * (1 + batch_rows / past_market)",
-                f"{VOLUME_DRIFT} * expected_rows", "is_known",
-            ),
-            _score(
-                "price", "level - past_level", "price_variance * (1 / priced + 1 / past_priced)",
-                PRICE_DRIFT, f"past_priced >= {MIN_EARLIER_ROWS} AND priced >= {MIN_PRICED_ROWS}",
-            ),
-            _score(
-                "gap", "gap_share - expected_gap_share", "pooled * (1 - pooled) * (1 / row_count + 1 / past_row_count)",
-                GAP_DRIFT, "is_known AND row_count > 0",
-            ),
-        )
-    )
+    batches = _batch_sizes(bronze)
+    activity = _with_silences(_per_dealer_and_batch(bronze), batches)
+    scored = _score_gaps(_score_price(_score_volume(_with_past(activity, batches))))
     alerts = {
         "volume": F.abs("volume_score") > ALERT_SCORE,
         "price": F.abs("price_score") > ALERT_SCORE,
         "gaps": F.col("gap_score") > ALERT_SCORE,
     }
-    return scored.withColumn("alerts", labels_of(alerts)).withColumn("is_anomalous", F.col("alerts") != "")
+    return scored.select(
+        "dealer_id",
+        "batch_no",
+        "row_count",
+        "expected_rows",
+        F.exp("level").alias("price_index"),
+        F.exp("past_level").alias("expected_price_index"),
+        "gap_share",
+        "expected_gap_share",
+        "volume_score",
+        "price_score",
+        "gap_score",
+        labels_of(alerts).alias("alerts"),
+    ).withColumn("is_anomalous", F.col("alerts") != "")
 
 
-def _score(name: str, departure: str, chance_variance: str, drift: float | str, possible: str) -> str:
-    return f"if({possible}, ({departure}) / sqrt({chance_variance} + pow({drift}, 2)), NULL) AS {name}_score"
+def _batch_sizes(bronze: DataFrame) -> DataFrame:
+    """One row per batch: its size, the rows before it and the batch after it."""
+    in_order = Window.orderBy("batch_no")
+    sizes = bronze.groupBy("batch_no").agg(F.count("*").alias("batch_rows"))
+    neighbours = {
+        "rows_before": F.sum("batch_rows").over(in_order) - F.col("batch_rows"),
+        "next_batch": F.lead("batch_no").over(in_order),
+    }
+    return checkpoint_for_join(sizes.withColumns(neighbours))
 
 
 def _per_dealer_and_batch(bronze: DataFrame) -> DataFrame:
     rows = bronze.withColumn("log_price", F.expr("if(revenue > 0 AND units_sold > 0, ln(revenue / units_sold), NULL)"))
     usual = rows.groupBy("batch_no", "model_id").agg(F.percentile_approx("log_price", 0.5, 1_000).alias("usual"))
-    # One amount in the wrong unit must not look like a new price level.
-    relative = clipped(F.col("log_price") - F.col("usual"), -0.3, 0.3)
+    relative = clipped(F.col("log_price") - F.col("usual"), -MAX_DEVIATION, MAX_DEVIATION)
     return (
-        lookup(filled(rows, ["dealer_id"]), usual, ["batch_no", "model_id"])
+        lookup(filled(rows, ["dealer_id"]), checkpoint_for_join(usual), ["batch_no", "model_id"])
         .groupBy("dealer_id", "batch_no")
         .agg(
             F.count("*").alias("row_count"),
@@ -104,18 +91,66 @@ def _per_dealer_and_batch(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _batch_sizes(bronze: DataFrame) -> DataFrame:
-    """One row per batch: its size, the rows before it and the batch after it."""
-    in_order = Window.orderBy("batch_no")
-    sizes = bronze.groupBy("batch_no").agg(F.count("*").alias("batch_rows"))
-    before = F.sum("batch_rows").over(in_order) - F.col("batch_rows")
-    return checkpoint(sizes.withColumns({"rows_before": before, "next_batch": F.lead("batch_no").over(in_order)}))
+def _with_silences(activity: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add a row of zeros where a dealer had sales in the batch before, but has none."""
+    doubled = lookup(activity, batches, ["batch_no"]).withColumn("judged", F.explode(F.array("batch_no", "next_batch")))
+    return (
+        filled(doubled, ["judged"])
+        .groupBy("dealer_id", "judged")
+        .agg(*[F.expr(f"sum(if(judged = batch_no, {name}, 0)) AS {name}") for name in AMOUNTS])
+        .withColumnRenamed("judged", "batch_no")
+    )
 
 
-def _with_silences(activity: DataFrame, batches: DataFrame) -> DataFrame:
-    successors = batches.select("batch_no", "next_batch")
-    amounts = activity.drop("dealer_id", "batch_no").columns
-    doubled = lookup(activity, successors, ["batch_no"]).withColumn("judged", F.explode(F.array("batch_no", "next_batch")))
-    completed = filled(doubled, ["judged"]).groupBy("dealer_id", "judged")
-    completed = completed.agg(*[F.expr(f"sum(if(judged = batch_no, {name}, 0)) AS {name}") for name in amounts])
-    return lookup(completed.withColumnRenamed("judged", "batch_no"), batches.drop("next_batch"), ["batch_no"])
+def _with_past(activity: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add the sums of the dealer's earlier batches, and the rows of all dealers since its first."""
+    earlier = Window.partitionBy("dealer_id").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"past_{name}": F.sum(name).over(earlier) for name in AMOUNTS}
+    past_market = F.col("rows_before") - F.min("rows_before").over(earlier)
+    return lookup(activity, batches, ["batch_no"]).withColumns({**sums, "past_market": past_market})
+
+
+def _score_volume(rows: DataFrame) -> DataFrame:
+    score = _score(
+        departure="row_count - expected_rows",
+        chance_variance="expected_rows * (1 + batch_rows / past_market)",
+        drift=F.col("expected_rows") * VOLUME_DRIFT,
+        provided=f"past_row_count >= {MIN_EARLIER_ROWS}",
+    )
+    expected_rows = F.expr("past_row_count / past_market * batch_rows")
+    return rows.withColumn("expected_rows", expected_rows).withColumn("volume_score", score)
+
+
+def _score_price(rows: DataFrame) -> DataFrame:
+    score = _score(
+        departure="level - past_level",
+        chance_variance="price_variance * (1 / priced + 1 / past_priced)",
+        drift=F.lit(PRICE_DRIFT),
+        provided=f"past_priced >= {MIN_EARLIER_ROWS} AND priced >= {MIN_PRICED_ROWS}",
+    )
+    return rows.selectExpr(
+        "*",
+        "try_divide(price, priced) AS level",
+        "try_divide(past_price, past_priced) AS past_level",
+        "greatest(try_divide(past_price_square, past_priced) - past_level * past_level, 0) AS price_variance",
+    ).withColumn("price_score", score)
+
+
+def _score_gaps(rows: DataFrame) -> DataFrame:
+    score = _score(
+        departure="gap_share - expected_gap_share",
+        chance_variance="pooled * (1 - pooled) * (1 / row_count + 1 / past_row_count)",
+        drift=F.lit(GAP_DRIFT),
+        provided=f"past_row_count >= {MIN_EARLIER_ROWS} AND row_count > 0",
+    )
+    return rows.selectExpr(
+        "*",
+        "try_divide(gaps, row_count) AS gap_share",
+        "(past_gaps + 1) / (past_row_count + 2) AS expected_gap_share",
+        "(past_gaps + gaps + 1) / (past_row_count + row_count + 2) AS pooled",
+    ).withColumn("gap_score", score)
+
+
+def _score(departure: str, chance_variance: str, drift: Column, provided: str) -> Column:
+    """A departure in units of what chance and normal drift explain together; null unless ``provided`` holds."""
+    return F.when(F.expr(provided), F.expr(departure) / F.sqrt(F.expr(chance_variance) + drift * drift))

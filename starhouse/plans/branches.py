@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import filled, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, lookup
 from starhouse.sources.warehouse import Table
 
 HISTORY = Table("silver", "branch_history")
@@ -14,16 +14,16 @@ def name_history(bronze: DataFrame) -> DataFrame:
 
     Sales are reduced to one row per branch and batch first, so a window holds no more rows than there are batches.
     """
-    observed = filled(bronze, ["branch_id"]).groupBy("branch_id", "batch_no").agg(F.max("branchname").alias("branchname"))
+    sightings = filled(bronze, ["branch_id"]).select("branch_id", "batch_no", "branchname").distinct()
+    observed = sightings.groupBy("branch_id", "batch_no").agg(F.max("branchname").alias("branchname"))
     batch_ends = bronze.groupBy("batch_no").agg(F.max("ingested_at").alias("valid_from"))
     by_batch = Window.partitionBy("branch_id").orderBy("batch_no")
+    # Wrapped, so that a first observation without a name still differs from having none before it.
     name = F.struct("branchname")
+    opened = observed.withColumn("renamed", ~name.eqNullSafe(F.lag(name).over(by_batch))).where("renamed")
     return (
-        lookup(observed, batch_ends, ["batch_no"])
-        .withColumn("renamed", ~name.eqNullSafe(F.lag(name).over(by_batch)))
-        .where("renamed")
+        lookup(opened, checkpoint_for_join(batch_ends), ["batch_no"])
         .withColumn("valid_to", F.lead("valid_from").over(by_batch))
-        .selectExpr(
-            "branch_id", "batch_no AS from_batch_no", "branchname", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
-        )
+        .selectExpr("branch_id", "batch_no AS from_batch_no", "branchname", "valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )

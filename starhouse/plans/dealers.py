@@ -13,15 +13,20 @@ from starhouse.operators.clusters import clusters_by_shared_value
 from starhouse.operators.facts import sum_by
 from starhouse.operators.hierarchy import roll_up
 from starhouse.operators.history import Tracking
-from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key
 from starhouse.operators.merge import latest
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.silver import enrich, latest_versions
 from starhouse.session import run_together
+from starhouse.sources import feeds
+from starhouse.sources.catalog import empty
 from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
+# Rebuilt from the feed alone by every run, so its versions have no keys that other tables could keep.
+FEED_HISTORY = Table("silver", "dealer_feed_history")
+# Continued from run to run; every version keeps its ``version_id``.
 HISTORY = Table("silver", "dealer_history")
 SET_ASIDE = Table("audit", "dealer_changes_set_aside")
 TERRITORY_HISTORY = Table("silver", "dealer_territory_history", bucket_by="dealer_id")
@@ -56,13 +61,14 @@ def latest_territories(changes: DataFrame) -> DataFrame:
 def build_history(warehouse: Warehouse, changes: DataFrame) -> None:
     """Replace the history of names and territories with the one that the whole feed describes."""
     with warehouse.release() as release:
-        release.replace(HISTORY, history.versions(changes, tracking("dealername", "territory")))
+        release.replace(FEED_HISTORY, history.versions(changes, tracking("dealername", "territory")))
 
 
 def merge_into_history(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Continue a stored history, closing and opening versions in one release, and quarantine what does not fit."""
+    """Start or continue the history, closing and opening versions together, and quarantine what does not fit."""
     with warehouse.release() as release:
-        merged, set_aside = history.merge_changes(release.read(HISTORY), changes, tracking("dealername", "territory"))
+        stored = release.read(HISTORY, like=empty(warehouse.spark, feeds.schema("stored_dealer_history")))
+        merged, set_aside = history.merge_changes(stored, changes, tracking("dealername", "territory"))
         quarantined = release.read(SET_ASIDE, like=set_aside).select("change_id").distinct()
         run_together(
             warehouse.spark,

@@ -34,8 +34,9 @@ def active_members(sketches: DataFrame) -> DataFrame:
     """Estimated dealers and branches per category, for each month and each year, from the monthly sketches alone."""
     year, month = F.year("sale_month"), F.month("sale_month")
     periods = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in SKETCHED]
-    return sketches.withColumn("sale_period", F.explode(periods)).groupBy("model_category", "sale_period").agg(*estimates)
+    estimates = [F.expr(f"hll_sketch_estimate(hll_union_agg({name}_sketch)) AS {name}_estimate") for name in SKETCHED]
+    by_period = sketches.withColumn("sale_period", F.explode(periods)).groupBy("model_category", "sale_period")
+    return by_period.agg(*estimates)
 
 
 def price_quantiles(bronze: DataFrame) -> DataFrame:

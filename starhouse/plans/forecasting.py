@@ -7,7 +7,7 @@ minimises the absolute error and ignores the odd fleet order.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.facts import sum_by
@@ -27,40 +27,53 @@ def forecast_units(bronze: DataFrame, first_month: date, months: int = 3) -> Dat
     if not 1 <= months <= YEAR:
         raise ValueError("the forecast covers between 1 and 12 months")
     start = F.lit(first_month.replace(day=1).isoformat()).cast("date")
-    sales = filled(latest_versions(bronze, "model_id", "sale_date", "units_sold"), ["model_id", "sale_date"])
-    # Month 0 is the first one forecast, so the history has negative months.
-    sales = sales.withColumn("month", F.months_between(F.trunc("sale_date", "month"), start).cast("int"))
-    monthly = checkpoint(sum_by(sales.where(f"units_sold > 0 AND month < {months}"), ["model_id", "month"], ["units_sold"]))
+    monthly = checkpoint(_monthly_units(bronze, start).where(F.col("month") < months))
 
-    recent = monthly.where(F.col("month").between(-HISTORY_MONTHS, -1))
-    market = dict(sum_by(recent, ["month"], ["units_sold"]).collect())
+    # One row per month of the history.
+    market = dict(sum_by(monthly.where(f"month BETWEEN {-HISTORY_MONTHS} AND -1"), ["month"], ["units_sold"]).collect())
     outlook = F.lit([float(_market_forecast(market, month)) for month in range(months)])
 
-    # A model launched within the history is judged by its months since, but by at least a year.
-    shares = [
-        f"if({month} >= least(launched, {-YEAR}), coalesce(sold[{month}], 0) / {units}, NULL)" for month, units in market.items()
-    ]
+    recent_month = F.when(F.col("month") >= -HISTORY_MONTHS, F.struct("month", "units_sold"))
+    models = monthly.groupBy("model_id").agg(
+        F.min("month").alias("launched"),
+        F.map_from_entries(F.collect_list(recent_month)).alias("sold"),
+        F.expr(f"sum(if(month BETWEEN {-YEAR} AND -1, units_sold, 0)) / {YEAR} AS baseline_units"),
+    )
     return (
-        monthly.groupBy("model_id")
-        .agg(
-            F.min("month").alias("launched"),
-            F.expr(f"map_from_entries(collect_list(if(month >= {-HISTORY_MONTHS}, (month, units_sold), NULL))) AS sold"),
-            F.expr(f"sum(if(month BETWEEN {-YEAR} AND -1, units_sold, 0)) / {YEAR} AS baseline_units"),
-        )
-        .where("launched < 0")
-        .withColumn("shares", F.expr(f"sort_array(array_compact(array({', '.join([*shares, 'double(NULL)'])})))"))
-        .withColumn("share", F.expr("(get(shares, int((size(shares) - 1) / 2)) + get(shares, int(size(shares) / 2))) / 2"))
+        models.where("launched < 0")
+        .withColumn("shares", _sorted_shares(market))
         .select("*", F.posexplode(outlook).alias("month", "market"))
         .select(
             "model_id",
             F.add_months(start, "month").alias("forecast_month"),
             F.expr("coalesce(sold[month], 0) AS actual_units"),
             "baseline_units",
-            F.expr("coalesce(share, 0) * market AS forecast_units"),
+            (F.coalesce(_median(F.col("shares")), F.lit(0)) * F.col("market")).alias("forecast_units"),
         )
     )
 
 
+def _monthly_units(bronze: DataFrame, start: Column) -> DataFrame:
+    """Units per model and ``month``. Month 0 is the first one forecast, so the history has negative months."""
+    sales = filled(latest_versions(bronze, "model_id", "sale_date", "units_sold"), ["model_id", "sale_date"])
+    month = F.months_between(F.trunc("sale_date", "month"), start).cast("int")
+    return sum_by(sales.where("units_sold > 0").withColumn("month", month), ["model_id", "month"], ["units_sold"])
+
+
+def _sorted_shares(market: dict[int, int]) -> Column:
+    """A model's share of the market in each month since its launch, but in at least the last year."""
+    shares = [
+        F.expr(f"if({month} >= least(launched, {-YEAR}), coalesce(sold[{month}], 0) / {units}, NULL)")
+        for month, units in market.items()
+    ]
+    return F.sort_array(F.array_compact(F.array(*shares).cast("array<double>")))
+
+
+def _median(ordered: Column) -> Column:
+    lower, upper = ((F.size(ordered) - 1) / 2).cast("int"), (F.size(ordered) / 2).cast("int")
+    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
+
+
 def _market_forecast(units: dict[int, int], month: int) -> float:
     """The same month a year earlier, grown as the other months grew; without that month, the last year's mean."""
     last_year = [past for past in range(-YEAR, 0) if past in units]

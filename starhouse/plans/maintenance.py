@@ -93,7 +93,8 @@ def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
     """Add or refresh the ``territory`` column of the dealer dimension, under the same name and with the same keys."""
     table = DIMENSION_TABLES[DEALER]
     with warehouse.release() as release:
-        release.replace(table, lookup(release.read(table).drop("territory"), latest_territories(changes), ["dealer_id"]))
+        stored = release.read(table).drop("territory")
+        release.replace(table, lookup(stored, latest_territories(changes), ["dealer_id"]))
 
 
 def consolidate(warehouse: Warehouse, table: Table) -> None:

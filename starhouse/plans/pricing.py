@@ -79,5 +79,6 @@ def _with_base(sales: DataFrame, medians: DataFrame) -> DataFrame:
 
 
 def _with_channel_effect(sales: DataFrame, channels: DataFrame) -> DataFrame:
-    effect = clipped(F.expr("coalesce(level, 0) + coalesce(slope * (day - middle_day), 0)"), -MAX_DEVIATION, MAX_DEVIATION)
+    on_the_day = F.expr("coalesce(level, 0) + coalesce(slope * (day - middle_day), 0)")
+    effect = clipped(on_the_day, -MAX_DEVIATION, MAX_DEVIATION)
     return lookup(sales, channels, ["source_system"], match_nulls=True).withColumn("channel_effect", effect)

@@ -116,7 +116,7 @@ def export_common_model(bronze: DataFrame, changes: DataFrame, root: str) -> Non
     spark, silver = bronze.sparkSession, enrich(bronze)
     registered = dealers.deciding_changes(changes, [*dealers.MASTER_COLUMNS, "change_type"])
     selling = members(silver, DEALER, version="batch_no").withColumnRenamed("dealername", "name_on_sales")
-    status = F.when(F.isnull("change_id"), "unregistered").when(F.expr(dealers.IS_DELETE), "deleted").otherwise("active")
+    status = F.expr(f"if(change_id IS NULL, 'unregistered', if({dealers.IS_DELETE}, 'deleted', 'active'))")
     content = {
         SALE: enrich(latest_versions(bronze, *bronze.drop("sale_id", "batch_no", "branchname", "dealername").columns)),
         BRANCH_ENTITY: members(silver, BRANCH, version="batch_no"),

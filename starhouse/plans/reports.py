@@ -91,7 +91,11 @@ def abc_classes(fact: DataFrame, dealers: DataFrame) -> DataFrame:
     ahead, whole = (F.col("reached") - F.col("revenue")).cast("decimal(24)") * 100, F.col("whole").cast("decimal(24)")
     abc_class = F.when(ahead < whole * CLASS_A_PERCENT, "A").when(ahead < whole * CLASS_B_PERCENT, "B").otherwise("C")
     return ranked.withColumn("whole", earners.agg(F.sum("revenue")).scalar()).select(
-        "dealer_id", "revenue", "revenue_rank", ratio("reached", "whole").alias("cumulative_share"), abc_class.alias("abc_class")
+        "dealer_id",
+        "revenue",
+        "revenue_rank",
+        ratio("reached", "whole").alias("cumulative_share"),
+        abc_class.alias("abc_class"),
     )
 
 
@@ -100,12 +104,14 @@ def monthly_growth(bronze: DataFrame) -> DataFrame:
     sales = filled(latest_versions(bronze, "model_id", "sale_date", "revenue"), ["model_id", "sale_date"])
     monthly = sales.groupBy(model_category().alias("model_category"), F.trunc("sale_date", "month").alias("sale_month"))
     by_month = Window.partitionBy("model_category").orderBy("sale_month")
-    months_to_next = F.coalesce(F.months_between(F.lead("sale_month").over(by_month), "sale_month").cast("int"), F.lit(1))
+    next_month_with_sales = F.lead("sale_month").over(by_month)
+    months_to_next = F.coalesce(F.months_between(next_month_with_sales, "sale_month").cast("int"), F.lit(1))
     gapless = (
         monthly.agg(total("revenue").alias("revenue"))
         .withColumn("months", months_to_next)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
-        .selectExpr("model_category", "add_months(sale_month, step) AS sale_month", "if(step = 0, revenue, 0) AS revenue")
+        .withColumns({"sale_month": F.add_months("sale_month", "step"), "revenue": F.expr("if(step = 0, revenue, 0)")})
+        .drop("months", "step")
     )
     return gapless.withColumns(
         {
@@ -129,7 +135,8 @@ def running_revenue(bronze: DataFrame) -> DataFrame:
 def units_by_quarter(bronze: DataFrame) -> DataFrame:
     """Each branch's units per year, one column per quarter; a quarter without sales is null."""
     sales = filled(latest_versions(bronze, "branch_id", "sale_date", "units_sold"), ["sale_date"])
-    columns = [F.expr(f"sum(if(quarter(sale_date) = {n}, coalesce(units_sold, 0), NULL)) AS q{n}_units") for n in QUARTERS]
+    units = F.coalesce("units_sold", F.lit(0))
+    columns = [F.sum(F.when(F.quarter("sale_date") == n, units)).alias(f"q{n}_units") for n in QUARTERS]
     sheet = sales.groupBy("branch_id", F.year("sale_date").alias("sale_year"))
     quarters = F.array(*[f"q{n}_units" for n in QUARTERS])
     best_quarter = F.array_position(quarters, F.array_max(quarters)).cast("int")
@@ -159,4 +166,5 @@ def price_outliers(bronze: DataFrame) -> DataFrame:
     price, median = F.col("revperunit"), F.col("median")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(price < median / OUTLIER_FACTOR, "low")
     compared = lookup(priced, usual, ["model_id"])
-    return filled(compared.select(*priced.columns, median.alias("median_revperunit"), direction.alias("direction")), ["direction"])
+    judged = compared.select(*priced.columns, median.alias("median_revperunit"), direction.alias("direction"))
+    return filled(judged, ["direction"])

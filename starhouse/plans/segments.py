@@ -17,7 +17,9 @@ ROUNDING_NOISE = 1e-12
 
 
 def dealer_traits(bronze: DataFrame) -> DataFrame:
-    sales = filled(latest_versions(bronze, "dealer_id", *MEASURES), ["dealer_id"]).where("revenue > 0 AND units_sold > 0")
+    """Each dealer's number of sales, order size and price level, leaving out returns and deposits."""
+    sales = latest_versions(bronze, "dealer_id", *MEASURES)
+    sales = filled(sales, ["dealer_id"]).where("revenue > 0 AND units_sold > 0")
     return sales.groupBy("dealer_id").agg(
         F.count("*").alias("sale_count"),
         F.expr("sum(units_sold) / count(*) AS units_per_sale"),

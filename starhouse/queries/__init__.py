@@ -1,5 +1,6 @@
 """Every job as a function of ``(spark, data_dir)`` that runs it on a folder of input tables and returns its result.
 
 Jobs that write do so in a temporary warehouse in the shared scratch folder; the inputs never change. Where SQL can
-state a result, the constant ``<NAME>_SQL`` beside the function does, in DuckDB's dialect, and the tests compare the two.
+state a result, the constant ``<NAME>_SQL`` beside the function does, in DuckDB's dialect, and the tests compare
+the two.
 """

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.model import BUSINESS_GRAIN, MEASURES
 from starhouse.operators import quality
 from starhouse.operators.sampling import stratified_sample
 from starhouse.plans import audits, silver
@@ -21,7 +22,7 @@ from starhouse.queries.common import (
 )
 from starhouse.sources.warehouse import Warehouse
 
-PROFILED_COLUMNS = ["branch_id", "dealer_id", "model_id", "date_id", "branchname", "dealername", "revenue", "units_sold"]
+PROFILED_COLUMNS = [*BUSINESS_GRAIN, "branchname", "dealername", *MEASURES]
 SAMPLE_ROWS = 50
 
 
@@ -38,7 +39,8 @@ MEMBERS_FROM_SILVER_FILES_SQL = f"WITH silver AS {SILVER} " + for_each_dimension
 
 def member_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of all sales would do to each member of the stored dimensions."""
-    return audits.preview_member_changes(silver.enrich(bronze_sales(spark, data_dir)), stored_dimensions(spark, data_dir))
+    sales = silver.enrich(bronze_sales(spark, data_dir))
+    return audits.preview_member_changes(sales, stored_dimensions(spark, data_dir))
 
 
 MEMBER_CHANGE_PREVIEW_SQL = f"""
@@ -118,7 +120,8 @@ def surrogate_keys_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SURROGATE_KEYS_REPEATABLE_SQL = for_each_dimension("""
     SELECT '{name}' AS dimension_name, {key} AS business_key,
-           row_number() OVER (ORDER BY {key}) + (SELECT coalesce(max({surrogate_key}), 0) FROM stored_dim_{name}) AS surrogate_key
+           row_number() OVER (ORDER BY {key})
+           + (SELECT coalesce(max({surrogate_key}), 0) FROM stored_dim_{name}) AS surrogate_key
     FROM (SELECT {key} FROM bronze_sales WHERE {key} IS NOT NULL EXCEPT SELECT {key} FROM stored_dim_{name})""")
 
 
@@ -141,9 +144,11 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEY_VIOLATIONS = for_each_dimension("""
-    SELECT '{name}' AS subject, 'null_business_key' AS check_name, count(*) - count({key}) AS violations FROM stored_dim_{name}
+    SELECT '{name}' AS subject, 'null_business_key' AS check_name, count(*) - count({key}) AS violations
+    FROM stored_dim_{name}
     UNION ALL SELECT '{name}', 'duplicate_business_key', count({key}) - count(DISTINCT {key}) FROM stored_dim_{name}
-    UNION ALL SELECT '{name}', 'unused_member', count(*) FROM stored_dim_{name} ANTI JOIN stored_fact_sales USING ({surrogate_key})
+    UNION ALL SELECT '{name}', 'unused_member', count(*)
+              FROM stored_dim_{name} ANTI JOIN stored_fact_sales USING ({surrogate_key})
     UNION ALL SELECT '{name}', 'null_foreign_key', count(*) - count({surrogate_key}) FROM stored_fact_sales
     UNION ALL SELECT '{name}', 'orphan_foreign_key', count({surrogate_key})
               FROM stored_fact_sales ANTI JOIN stored_dim_{name} USING ({surrogate_key})""")
@@ -191,7 +196,8 @@ GROUP BY batch_no
 
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact against the source sales, per dealer and day."""
-    return audits.reconcile(bronze_sales(spark, data_dir), stored_fact(spark, data_dir), stored_dimensions(spark, data_dir))
+    fact, dimensions = stored_fact(spark, data_dir), stored_dimensions(spark, data_dir)
+    return audits.reconcile(bronze_sales(spark, data_dir), fact, dimensions)
 
 
 BRONZE_GOLD_RECONCILIATION_SQL = f"""
@@ -207,4 +213,5 @@ FULL JOIN (SELECT dealer_id, date_id, {TOTALS} FROM {STORED_WIDE} GROUP BY ALL)
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of each batch and source system, for checking loads by eye."""
-    return stratified_sample(bronze_sales(spark, data_dir), ["batch_no", "source_system"], ["sale_id", "batch_no"], SAMPLE_ROWS)
+    strata, identity = ["batch_no", "source_system"], ["sale_id", "batch_no"]
+    return stratified_sample(bronze_sales(spark, data_dir), strata, identity, SAMPLE_ROWS)

@@ -66,7 +66,8 @@ WITH messages AS {JSON_OBJECTS}, lines AS (
         OR (json_type(v) IN ('BIGINT', 'UBIGINT') AND try_cast(v::VARCHAR AS BIGINT) IS NOT NULL)
         FOR v IN [json_extract(line, '$.revenue'), json_extract(line, '$.units_sold')]])) OVER (PARTITION BY message_id)
 )
-SELECT message_id, line_no, false AS is_rejected, body ->> '$.branch_id' AS branch_id, body ->> '$.dealer.id' AS dealer_id,
+SELECT message_id, line_no, false AS is_rejected,
+       body ->> '$.branch_id' AS branch_id, body ->> '$.dealer.id' AS dealer_id,
        line ->> '$.model_id' AS model_id, body ->> '$.date_id' AS date_id, body ->> '$.dealer.name' AS dealername,
        (line ->> '$.revenue')::BIGINT AS revenue, (line ->> '$.units_sold')::BIGINT AS units_sold
 FROM accepted

@@ -64,7 +64,7 @@ DECIDING_CHANGES = """(
 
 
 def for_each_dimension(template: str, separator: str = " UNION ALL ") -> str:
-    """SQL repeated for the dimensions, with ``{name}``, ``{key}``, ``{attribute}`` and ``{surrogate_key}`` filled in."""
+    """SQL repeated per dimension, with its ``{name}``, ``{key}``, ``{attribute}`` and ``{surrogate_key}``."""
     return separator.join(
         template.format(
             name=dimension.name,
@@ -100,7 +100,8 @@ def restated(sales: str, grain: str) -> str:
 def with_stored_keys(sales: str) -> str:
     """The sales with the lowest stored surrogate key of each id."""
     joins = for_each_dimension(
-        "LEFT JOIN (SELECT {key}, min({surrogate_key}) AS {surrogate_key} FROM stored_dim_{name} GROUP BY 1) USING ({key})",
+        "LEFT JOIN (SELECT {key}, min({surrogate_key}) AS {surrogate_key} FROM stored_dim_{name} GROUP BY 1)"
+        " USING ({key})",
         separator=" ",
     )
     return f"(SELECT * FROM {sales} {joins})"
@@ -121,7 +122,8 @@ def history_of(changes: str, attributes: str, entity: str = "dealer_id") -> str:
     """The Type 2 versions that dealer changes describe."""
     return f"""(
         SELECT {entity}, valid_from, valid_to, valid_to IS NULL AS is_current, {attributes} FROM (
-            SELECT *, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY {entity} ORDER BY changed_at) AS valid_to
+            SELECT *, changed_at AS valid_from,
+                   lead(changed_at) OVER (PARTITION BY {entity} ORDER BY changed_at) AS valid_to
             FROM (
                 SELECT * FROM (
                     SELECT *, change_type IS NOT DISTINCT FROM 'delete' AS deleted
@@ -140,7 +142,9 @@ STORED_MEMBERS = "({})".format(
     )
 )
 STORED_FACT_KEYS = "({})".format(
-    for_each_dimension("SELECT '{name}' AS dimension_name, {surrogate_key} AS surrogate_key, revenue FROM stored_fact_sales")
+    for_each_dimension(
+        "SELECT '{name}' AS dimension_name, {surrogate_key} AS surrogate_key, revenue FROM stored_fact_sales"
+    )
 )
 STORED_WIDE = "(SELECT * FROM stored_fact_sales {})".format(
     for_each_dimension("LEFT JOIN stored_dim_{name} USING ({surrogate_key})", separator=" ")

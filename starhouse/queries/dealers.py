@@ -28,7 +28,7 @@ def dealer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 history of dealer names and territories, built from the whole change feed."""
     warehouse = Warehouse.temporary(spark)
     dealers.build_history(warehouse, dealer_changes(spark, data_dir))
-    return warehouse.read(dealers.HISTORY)
+    return warehouse.read(dealers.FEED_HISTORY)
 
 
 DEALER_SCD2_HISTORY_SQL = f"SELECT * FROM {history_of('dealer_changes', 'dealername, territory')}"
@@ -83,13 +83,17 @@ def dealer_scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the territory history batch by batch, and return the versions that each inserted, updated or removed."""
     warehouse = Warehouse.temporary(spark)
     dealers.keep_territory_history(warehouse, dealer_changes(spark, data_dir))
-    shape = "batch_no int, dealer_id string, valid_from timestamp_ntz, effect string, territory string, valid_to timestamp_ntz"
+    shape = (
+        "batch_no int, dealer_id string, valid_from timestamp_ntz, effect string, territory string,"
+        " valid_to timestamp_ntz"
+    )
     return warehouse.read_or_empty(dealers.TERRITORY_EFFECTS, shape)
 
 
 DEALER_SCD2_LATE_CHANGES_SQL = f"""
 WITH loads AS (
-    SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS load_no FROM (SELECT DISTINCT batch_no FROM dealer_changes)
+    SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS load_no
+    FROM (SELECT DISTINCT batch_no FROM dealer_changes)
 ), so_far AS (
     SELECT load_no, c.* FROM loads JOIN dealer_changes c ON c.batch_no <= loads.batch_no
 ), later AS {history_of("so_far", "territory", entity="load_no, dealer_id")},
@@ -113,7 +117,8 @@ def branch_scd2_from_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 BRANCH_SCD2_FROM_LOADS_SQL = """
 WITH opened AS (
     SELECT * FROM (
-        SELECT branch_id, batch_no, max(branchname) AS branchname FROM bronze_sales WHERE branch_id IS NOT NULL GROUP BY ALL
+        SELECT branch_id, batch_no, max(branchname) AS branchname
+        FROM bronze_sales WHERE branch_id IS NOT NULL GROUP BY ALL
     ) JOIN (SELECT batch_no, max(ingested_at) AS valid_from FROM bronze_sales GROUP BY ALL) USING (batch_no)
     QUALIFY [branchname] IS DISTINCT FROM lag([branchname]) OVER (PARTITION BY branch_id ORDER BY batch_no)
 )
@@ -278,12 +283,14 @@ WITH RECURSIVE alive AS (
 ), rooted AS (
     SELECT dealer_id, [dealer_id] AS chain, own_revenue FROM dealers WHERE owner_id IS NULL
     UNION ALL
-    SELECT d.dealer_id, list_append(chain, d.dealer_id), d.own_revenue FROM dealers d JOIN rooted ON owner_id = rooted.dealer_id
+    SELECT d.dealer_id, list_append(chain, d.dealer_id), d.own_revenue
+    FROM dealers d JOIN rooted ON owner_id = rooted.dealer_id
 ), group_totals AS (
     SELECT dealer_id, sum(own_revenue)::BIGINT AS group_revenue
     FROM (SELECT unnest(chain) AS dealer_id, own_revenue FROM rooted) GROUP BY ALL
 )
-SELECT dealer_id, chain[1] AS root_dealer_id, (len(chain) - 1)::INT AS levels_below_root, dealers.own_revenue, group_revenue
+SELECT dealer_id, chain[1] AS root_dealer_id, (len(chain) - 1)::INT AS levels_below_root,
+       dealers.own_revenue, group_revenue
 FROM dealers LEFT JOIN rooted USING (dealer_id) LEFT JOIN group_totals USING (dealer_id)
 """
 

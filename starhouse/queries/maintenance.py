@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES
+from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES, GRAIN
 from starhouse.operators import quality
 from starhouse.plans import incremental, maintenance, star
 from starhouse.queries.audits import STAR_INTEGRITY_REPORT_SQL
@@ -37,14 +37,15 @@ def dim_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SURVIVORS = for_each_dimension(
-    "LEFT JOIN (SELECT {surrogate_key}, min({surrogate_key}) OVER (PARTITION BY {key}) AS {name}_survivor"
+    "LEFT JOIN (SELECT {surrogate_key}, min({surrogate_key}) OVER (PARTITION BY {key}) AS {surrogate_key}_survivor"
     " FROM stored_dim_{name} WHERE {key} IS NOT NULL) USING ({surrogate_key})",
     separator=" ",
 )
 
 DIM_DUPLICATE_REPAIR_SQL = f"""
-SELECT fact.* REPLACE ({for_each_dimension("coalesce({name}_survivor, fact.{surrogate_key}) AS {surrogate_key}", ", ")}),
-       ({for_each_dimension("{name}_survivor != fact.{surrogate_key}", " OR ")}) IS TRUE AS was_moved
+SELECT revenue, units_sold, revperunit,
+       {", ".join(f"coalesce({key}_survivor, fact.{key}) AS {key}" for key in GRAIN)},
+       ({for_each_dimension("{surrogate_key}_survivor != fact.{surrogate_key}", " OR ")}) IS TRUE AS was_moved
 FROM stored_fact_sales fact {SURVIVORS}
 """
 
@@ -56,7 +57,8 @@ def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FACT_UNKNOWN_MEMBERS_SQL = f"""
 SELECT * FROM (
-    SELECT dimension_name, coalesce(surrogate_key, -1) AS surrogate_key, count(*) AS fact_rows, sum(revenue)::BIGINT AS revenue
+    SELECT dimension_name, coalesce(surrogate_key, -1) AS surrogate_key,
+           count(*) AS fact_rows, sum(revenue)::BIGINT AS revenue
     FROM {STORED_FACT_KEYS} GROUP BY 1, 2
 ) ANTI JOIN {STORED_MEMBERS} USING (dimension_name, surrogate_key)
 """
@@ -144,7 +146,10 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Sales per month and category, kept current batch by batch as corrections come in."""
     warehouse = Warehouse.temporary(spark)
     incremental.keep_monthly_summary(warehouse, bronze_sales(spark, data_dir))
-    shape = "sale_month date, model_category string, sale_count bigint, revenue bigint, units_sold bigint, revperunit double"
+    shape = (
+        "sale_month date, model_category string, sale_count bigint, revenue bigint, units_sold bigint,"
+        " revperunit double"
+    )
     return warehouse.read_or_empty(incremental.MONTHLY_SUMMARY, shape)
 
 
@@ -160,9 +165,10 @@ def sales_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = maintenance.sales_by_month(Warehouse.temporary(spark))
     maintenance.append_batches_by_month(dataset, bronze_sales(spark, data_dir))
     dataset.compact()
-    per_file = dataset.read().groupBy("sale_month", "data_file").agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
-    return per_file.groupBy("sale_month").agg(
-        F.sum("rows").alias("row_count"), F.sum("revenue").alias("revenue"), F.count("*").cast("int").alias("file_count")
+    return dataset.read().groupBy("sale_month").agg(
+        F.count("*").alias("row_count"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct("data_file").cast("int").alias("file_count"),
     )
 
 

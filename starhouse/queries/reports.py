@@ -88,7 +88,8 @@ FROM (
 
 def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue, units and revenue per unit by model category, from the stored star."""
-    summary = reports.sales_by(stored_fact(spark, data_dir), stored_dimensions(spark, data_dir, MODEL), "model_category")
+    models = stored_dimensions(spark, data_dir, MODEL)
+    summary = reports.sales_by(stored_fact(spark, data_dir), models, "model_category")
     return published(reports.CATEGORY_SUMMARY, summary)
 
 
@@ -148,7 +149,8 @@ SELECT dealer_id, revenue, revenue_rank, reached / whole AS cumulative_share,
        CASE WHEN (reached - revenue) * 100 < whole * 80 THEN 'A' WHEN (reached - revenue) * 100 < whole * 95 THEN 'B'
             ELSE 'C' END AS abc_class
 FROM (
-    SELECT *, row_number() OVER best_first AS revenue_rank, sum(revenue) OVER best_first AS reached, sum(revenue) OVER () AS whole
+    SELECT *, row_number() OVER best_first AS revenue_rank,
+           sum(revenue) OVER best_first AS reached, sum(revenue) OVER () AS whole
     FROM (SELECT dealer_id, {SUMS} FROM {STORED_WIDE} GROUP BY ALL) WHERE dealer_id IS NOT NULL AND revenue > 0
     WINDOW best_first AS (ORDER BY revenue DESC, dealer_id))
 """
@@ -165,14 +167,18 @@ WITH sold AS (
     FROM {LATEST_SALES} WHERE sale_date IS NOT NULL AND model_id IS NOT NULL GROUP BY ALL
 ), gapless AS (
     SELECT model_category, sale_month, coalesce(revenue, 0) AS revenue FROM (
-        SELECT model_category, unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month
+        SELECT model_category,
+               unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month
         FROM sold GROUP BY model_category
     ) LEFT JOIN sold USING (model_category, sale_month)
 )
-SELECT now.*, (now.revenue - m.revenue) / m.revenue AS month_growth, (now.revenue - y.revenue) / y.revenue AS year_growth
+SELECT now.*, (now.revenue - m.revenue) / m.revenue AS month_growth,
+       (now.revenue - y.revenue) / y.revenue AS year_growth
 FROM gapless now
-LEFT JOIN gapless m ON m.model_category = now.model_category AND m.sale_month + INTERVAL 1 MONTH = now.sale_month AND m.revenue > 0
-LEFT JOIN gapless y ON y.model_category = now.model_category AND y.sale_month + INTERVAL 1 YEAR = now.sale_month AND y.revenue > 0
+LEFT JOIN gapless m
+    ON m.model_category = now.model_category AND m.sale_month + INTERVAL 1 MONTH = now.sale_month AND m.revenue > 0
+LEFT JOIN gapless y
+    ON y.model_category = now.model_category AND y.sale_month + INTERVAL 1 YEAR = now.sale_month AND y.revenue > 0
 """
 
 
@@ -183,7 +189,8 @@ def dealer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEALER_RUNNING_REVENUE_SQL = f"""
 SELECT dealer_id, sale_date, revenue,
-       sum(revenue) OVER (PARTITION BY dealer_id ORDER BY sale_date RANGE INTERVAL 27 DAYS PRECEDING)::BIGINT AS revenue_28d,
+       sum(revenue) OVER (
+           PARTITION BY dealer_id ORDER BY sale_date RANGE INTERVAL 27 DAYS PRECEDING)::BIGINT AS revenue_28d,
        sum(revenue) OVER (PARTITION BY dealer_id, year(sale_date) ORDER BY sale_date)::BIGINT AS revenue_ytd
 FROM (SELECT dealer_id, sale_date, {TOTALS} FROM {LATEST_SALES} GROUP BY ALL)
 WHERE dealer_id IS NOT NULL AND sale_date IS NOT NULL
@@ -212,7 +219,8 @@ def territory_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERRITORY_MARKET_SHARE_SQL = f"""
-SELECT *, units_sold / sum(units_sold) OVER market AS unit_share, rank() OVER (market ORDER BY units_sold DESC)::INT AS share_rank
+SELECT *, units_sold / sum(units_sold) OVER market AS unit_share,
+       rank() OVER (market ORDER BY units_sold DESC)::INT AS share_rank
 FROM (
     SELECT territory, year(sale_date)::INT AS sale_year, model_category, sum(units_sold)::BIGINT AS units_sold
     FROM {LATEST_SALES} LEFT JOIN {DECIDING_CHANGES} USING (dealer_id)
@@ -228,7 +236,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIT_PRICE_OUTLIERS_SQL = f"""
 SELECT sale_id, model_id, revperunit, quantile_disc(revperunit, 0.5) OVER model AS median_revperunit,
-       CASE WHEN revperunit > 4 * median_revperunit THEN 'high' WHEN revperunit < median_revperunit / 4 THEN 'low' END AS direction
+       CASE WHEN revperunit > 4 * median_revperunit THEN 'high'
+            WHEN revperunit < median_revperunit / 4 THEN 'low' END AS direction
 FROM {LATEST_SALES} WHERE model_id IS NOT NULL AND revenue > 0 AND units_sold > 0
 WINDOW model AS (PARTITION BY model_id) QUALIFY count(*) OVER model >= 5 AND direction IS NOT NULL
 """

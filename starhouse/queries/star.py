@@ -44,7 +44,8 @@ def _loaded_members(stored: str, used_keys: str, sales: str = SILVER) -> str:
         FROM stored LEFT JOIN incoming USING (dimension_name, business_key)
         UNION ALL
         SELECT *, row_number() OVER (PARTITION BY dimension_name ORDER BY business_key) + (
-            SELECT greatest(max(surrogate_key), 0) FROM {used_keys} used WHERE used.dimension_name = incoming.dimension_name)
+            SELECT greatest(max(surrogate_key), 0) FROM {used_keys} used
+            WHERE used.dimension_name = incoming.dimension_name)
         FROM incoming ANTI JOIN stored USING (dimension_name, business_key))"""
 
 

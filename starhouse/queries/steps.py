@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import ratio
 from starhouse.functions.names import quoted
 from starhouse.functions.text import labels_of
-from starhouse.model import BRANCH, BUSINESS_GRAIN, DEALER, FACT_COLUMNS, GRAIN, MEASURES, model_category, with_unit_price
+from starhouse.model import (
+    BRANCH,
+    BUSINESS_GRAIN,
+    DEALER,
+    FACT_COLUMNS,
+    GRAIN,
+    MEASURES,
+    model_category,
+    with_unit_price,
+)
 from starhouse.operators import dimensions, merge, quality
 from starhouse.operators.facts import with_surrogate_keys
 from starhouse.operators.joins import filled, having_key, lacking_key, lookup
@@ -164,7 +173,8 @@ def _selling_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELLING_DEALERS = f"""(
-    SELECT business_key AS dealer_id, attribute AS dealername FROM {members_of(SILVER)} WHERE dimension_name = 'dealer')"""
+    SELECT business_key AS dealer_id, attribute AS dealername
+    FROM {members_of(SILVER)} WHERE dimension_name = 'dealer')"""
 
 
 def empty_like(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,26 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
+# These only take effect when an application starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Shipping a dimension of this size costs far less than shuffling the sales to meet it.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats a few hundred generated classes with every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These give way to whatever the cluster or spark-submit has set.
+SQL_DEFAULTS = {
+    # Shipping a dimension of this size costs far less than shuffling the sales to meet it.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("starhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starhouse").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def tuning(spark: SparkSession, name: str, default: int) -> int:

@@ -40,7 +40,8 @@ DAYS += [date(2023, 9, 3), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 2
 CSV_FIELDS = ["", '""', "B1", " B1 ", '"a,b"', '"say ""hi"""', '""""', "\U0001f697", "x\ny", "\\", "#"]
 BROKEN_FIELDS = ['"open', 'mid"dle', '"a" ', '"a""', "a,b"]
 CSV_NUMBERS = ["", '""', "0", "-0", "007", "12", '"-5"', "9" * 18, "9" * 19, "1.5", " 1", "+1", "-", "٣", "1\n"]
-AMOUNTS = [None, "", " ", "1", "-0.5", " 45,542.00 ", "1,23", "1234,567", "1.234", ".5", "5.", "1e3", "n/a", "+1", "1\n"]
+AMOUNTS = [None, "", " ", "1", "-0.5", " 45,542.00 ", "1,23", "1234,567", "1.234", ".5", "5."]
+AMOUNTS += ["1e3", "n/a", "+1", "1\n"]
 AMOUNTS += ["9" * 15 + ".99", "9" * 16, "999,999,999,999,999", "1,000,000,000,000,000", "٣", "\t1", "0,001"]
 SOLD_ON = [None, "", " 2023-03-03 ", "29/02/2024", "29/02/2023", "2024-1-5", "1899-12-31", "01/01/1900", "0000-01-01"]
 SOLD_ON += ["9999-12-31", "2023-13-01", "03/09/2023", "2023-03-03\n", "2023-03-03 10:00", "2023/03/03", "pending"]
@@ -174,7 +175,8 @@ def _fact(draw, dimensions):
 
 
 def _history(draw):
-    days = [date(2019, 6, 1), date(2020, 1, 1), date(2020, 2, 1), date(2021, 5, 17), date(2022, 12, 1), date(2023, 1, 1)]
+    days = [date(2019, 6, 1), date(2020, 1, 1), date(2020, 2, 1)]
+    days += [date(2021, 5, 17), date(2022, 12, 1), date(2023, 1, 1)]
     return [
         (
             version_id,

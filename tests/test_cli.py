@@ -2,9 +2,11 @@ import pytest
 
 from starhouse import cli
 from starhouse.model import FACT_SALES
-from starhouse.sources import feeds
+from starhouse.plans.incremental import SALES_CHANGES
+from starhouse.sources import exports, feeds
+from starhouse.streaming.sales import UNIQUE_SALES
 from tests.odd_tables import write_tables
-from tests.sales import sale
+from tests.sales import sale, sales_frame
 from tests.support import assert_same_rows
 
 
@@ -23,11 +25,13 @@ def revenues(warehouse):
     return sorted(row.revenue for row in warehouse.reopened().read(FACT_SALES).collect())
 
 
-def test_catch_up_inspect_and_undo(run, warehouse, data_dir):
+def test_catch_up_inspect_export_and_undo(spark, run, warehouse, data_dir, tmp_path):
     run("catch-up", "--bronze", feeds.location(data_dir, "bronze_sales"))
     assert revenues(warehouse) == [7, 200]
     assert run("check").where("violations > 0").isEmpty()
     assert_same_rows(run("diff").where("rows_added > 0"), [("dim_date", 1, 1, 0), ("fact_sales", 1, 1, 0)])
+    run("export", "--out", str(tmp_path / "export"))
+    assert spark.read.csv(exports.current_edition(spark, str(tmp_path / "export")), header=True).count() == 2
     run("undo")
     assert revenues(warehouse) == [200]
 
@@ -44,3 +48,22 @@ def test_a_query_writes_its_result(spark, data_dir, tmp_path):
     out = str(tmp_path / "result")
     cli.execute(spark, cli.parser().parse_args(["query", "split_token", "--data", data_dir, "--out", out]))
     assert_same_rows(spark.read.parquet(out), [("Ara-M1", "Ara")])
+
+
+def test_a_feed_job_and_the_consolidation_of_its_table(run, warehouse, data_dir):
+    run("job", "change-feed", "--input", feeds.location(data_dir, "bronze_sales"))
+    run("consolidate", SALES_CHANGES.key)
+    assert_same_rows(warehouse.reopened().read(SALES_CHANGES).select("batch_no", "revenue"), [(1, 200), (2, 7)])
+
+
+def test_a_stream_stops_when_it_has_caught_up(spark, run, warehouse, tmp_path):
+    sales_frame(spark, [sale(1), sale(1)]).write.parquet(str(tmp_path / "landing"))
+    run("stream", "drop-repeats", "--landing", str(tmp_path / "landing"))
+    assert warehouse.reopened().read(UNIQUE_SALES).count() == 1
+
+
+@pytest.mark.parametrize(("command", "listed"), [("job", "ingest-csv"), ("stream", "quality"), ("query", "sales_cube")])
+def test_the_help_describes_every_job(capsys, command, listed):
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args([command, "--help"])
+    assert f"{listed}: " in capsys.readouterr().out

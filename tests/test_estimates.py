@@ -54,11 +54,15 @@ def test_active_members_are_within_five_percent(spark, data_dir):
 
 def test_sketches_stay_small_and_accurate_for_many_members(spark):
     sales = spark.range(300_000).selectExpr(
-        "'Ara' AS model_id", "make_date(2024, id % 3 + 1, 1) AS sale_date", "string(id) AS dealer_id", "string(id div 6) AS branch_id"
+        "'Ara' AS model_id",
+        "make_date(2024, id % 3 + 1, 1) AS sale_date",
+        "string(id) AS dealer_id",
+        "string(id div 6) AS branch_id",
     )
     sketches = member_sketches(sales)
     assert sketches.agg(F.max(F.length("dealer_sketch"))).first()[0] < 20_000
-    assert active_members(sketches).where("sale_period = '2024'").first()[2:] == pytest.approx((300_000, 50_000), rel=0.03)
+    whole_year = active_members(sketches).where("sale_period = '2024'").first()
+    assert whole_year[2:] == pytest.approx((300_000, 50_000), rel=0.03)
 
 
 def test_price_quantiles_are_real_prices_of_about_the_right_rank(spark, data_dir):
@@ -103,7 +107,8 @@ def test_a_sample_is_unbiased_and_ignores_order_and_copies(spark):
 
 
 def test_expected_revenue_beats_the_median_price_on_the_held_out_batch(spark, generated_dir):
-    sales = exact(generated_dir, f"SELECT sale_id, batch_no, model_id, revenue, units_sold FROM {LATEST_SALES} WHERE units_sold > 0")
+    columns = "sale_id, batch_no, model_id, revenue, units_sold"
+    sales = exact(generated_dir, f"SELECT {columns} FROM {LATEST_SALES} WHERE units_sold > 0")
     newest = max(row[1] for row in sales)
     prices = defaultdict(list)
     for _, batch_no, model, revenue, units in sales:
@@ -112,7 +117,7 @@ def test_expected_revenue_beats_the_median_price_on_the_held_out_batch(spark, ge
                 prices[group].append(revenue / units)
     medians = {model: statistics.median(held) for model, held in prices.items()}
 
-    predicted = {row.sale_id: row.expected_revenue for row in estimates.expected_revenue_model(spark, generated_dir).collect()}
+    predicted = dict(estimates.expected_revenue_model(spark, generated_dir).drop("revenue").collect())
     assert set(predicted) == {row[0] for row in sales if row[1] == newest}
     assert all(0 < value < math.inf for value in predicted.values())
     errors = [
@@ -156,7 +161,8 @@ def test_the_forecast_reports_exact_figures_and_does_not_look_ahead(spark, data_
     assert_same_rows(forecast.drop("forecast_units"), expected)
     assert all(0 <= row.forecast_units < math.inf for row in forecast.collect())
 
-    boom = bronze_sales(spark, data_dir).withColumn("units_sold", F.expr("if(sale_date >= '2024-10-01', 99, units_sold)"))
+    booming_units = F.expr("if(sale_date >= '2024-10-01', 99, units_sold)")
+    boom = bronze_sales(spark, data_dir).withColumn("units_sold", booming_units)
     unaware = forecasting.forecast_units(boom, date(2024, 10, 1))
     assert_same_rows(unaware.drop("actual_units"), forecast.drop("actual_units"))
 
@@ -205,7 +211,8 @@ def test_planted_faults_are_flagged_and_nothing_else(spark):
                 model = draw.choice([1, 2, 5])
                 revenue = int(model * 10_000 * draw.uniform(0.9, 1.1) * (1.25 if fault == "dear" else 1))
                 name = None if draw.random() < (0.6 if fault == "sloppy" else 0.05) else "Acme"
-                rows.append(sale(len(rows), batch_no, dealer_id=dealer, model_id=f"M{model}", revenue=revenue, dealername=name))
+                details = {"dealer_id": dealer, "model_id": f"M{model}", "revenue": revenue, "dealername": name}
+                rows.append(sale(len(rows), batch_no, **details))
     scored = anomalies.score_batches(sales_frame(spark, rows))
     assert_same_rows(
         scored.where("is_anomalous").select("dealer_id", "batch_no", "alerts"),

@@ -47,7 +47,8 @@ def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_
 def test_common_model_entities_have_unique_keys_and_no_dangling_ids(spark, tmp_path):
     tables = odd_tables(seed=4)
     data_dir, root = write_tables(tmp_path, tables), str(tmp_path / "model")
-    publishing.export_common_model(*[feeds.read(spark, data_dir, name) for name in ("bronze_sales", "dealer_changes")], root)
+    bronze, changes = (feeds.read(spark, data_dir, name) for name in ("bronze_sales", "dealer_changes"))
+    publishing.export_common_model(bronze, changes, root)
     folder = exports.current_edition(spark, root)
     entities = common_model.read_folder(spark, folder)
 
@@ -71,8 +72,9 @@ def scattered(spark, warehouse):
     """A hot month and a small one in many files, and a month that is already in one."""
     dataset = maintenance.sales_by_month(warehouse)
     dataset.append(spark.range(7, numPartitions=1).selectExpr("id", "'2023-12' AS sale_month"))
-    for _ in range(3):
-        dataset.append(spark.range(100, numPartitions=4).selectExpr("id", "if(id % 10 = 0, 'unknown', '2024-01') AS sale_month"))
+    for start in range(0, 300, 50):
+        rows = spark.range(start, start + 50)
+        dataset.append(rows.selectExpr("id", "if(id % 10 = 0, 'unknown', '2024-01') AS sale_month"))
     return dataset
 
 

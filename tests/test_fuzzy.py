@@ -51,11 +51,13 @@ def matches_by_comparing_all(data_dir):
 
     with database(data_dir) as connection:
         sales = connection.sql("SELECT legacy_row_id, dealer_id, dealername FROM legacy_sales").fetchall()
-        stored = connection.sql("SELECT dealer_id, dealername FROM stored_dim_dealer WHERE dealer_id IS NOT NULL").fetchall()
+        identified = "SELECT dealer_id, dealername FROM stored_dim_dealer WHERE dealer_id IS NOT NULL"
+        stored = connection.sql(identified).fetchall()
     dealers = [(dealer_id, normalised(name)) for dealer_id, name in stored if normalised(name)]
     for row_id, given_id, name in sales:
         if not (given_id or "").strip(" "):
-            distances = [(edits(normalised(name), known), dealer_id) for dealer_id, known in dealers if normalised(name)]
+            probe = normalised(name)
+            distances = [(edits(probe, known), dealer_id) for dealer_id, known in dealers if probe]
             near = [candidate for candidate in distances if candidate[0] <= 2]
             distance, dealer_id = min(near, default=(None, None))
             yield row_id, dealer_id, distance, len({dealer_id for _, dealer_id in near})
@@ -67,7 +69,8 @@ def test_dealer_match_on_generated_sales(spark, data_root):
 
 
 def test_dealer_match_counts_each_dealer_once(spark, tmp_path):
-    dealers = [("D2", "Acme"), ("D2", "Acne"), ("D2", "acme"), ("D1", "ACME "), (None, "Acme"), ("D3", "  "), ("D4", None)]
+    dealers = [("D2", "Acme"), ("D2", "Acne"), ("D2", "acme"), ("D1", "ACME ")]
+    dealers += [(None, "Acme"), ("D3", "  "), ("D4", None)]
     dealers += [("", "Éclair"), ("acme", "Bolt"), ("acme", "acmes"), *[(f"H{n}", "Bolt  Cars") for n in range(40)]]
     names = [None, "", " ", "a", "acme", "Acxe", " BOLT CAR", "éclair", "Bolt", "nothing like it"]
     sales = [{"dealer_id": given, "dealername": name} for name in names for given in (None, "", "  ", "\t", "D1")]

@@ -30,7 +30,8 @@ def test_roll_up_equals_walking_every_chain(spark):
         else (node, amounts[node], None, None, None)
         for node, path in paths.items()
     ]
-    nodes = spark.createDataFrame([(*link, amounts[link[0]]) for link in parents.items()], "id string, owner string, amount bigint")
+    rows = [(node, parent, amounts[node]) for node, parent in parents.items()]
+    nodes = spark.createDataFrame(rows, "id string, owner string, amount bigint")
     assert_same_rows(roll_up(nodes, "id", "owner", "amount"), expected)
 
 

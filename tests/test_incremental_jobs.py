@@ -21,7 +21,8 @@ def test_no_csv_file_is_taken_in_twice(warehouse, feed):
     lines = feed("landed_csv")
     for landed in (lines.where("file_name = 'export_1.csv'"), lines, lines):
         bronze.ingest_csv(warehouse, landed)
-    taken = warehouse.read(bronze.CSV_SALES).select("line_id").union(warehouse.read(bronze.CSV_QUARANTINE).select("line_id"))
+    loaded, refused = warehouse.read(bronze.CSV_SALES), warehouse.read(bronze.CSV_QUARANTINE)
+    taken = loaded.select("line_id").union(refused.select("line_id"))
     records = [(row.line_id,) for row in lines.collect() if row.raw_line and not row.raw_line.startswith("branch_id,")]
     assert_same_rows(taken, records)
     assert bag(warehouse.read(bronze.CSV_QUARANTINE).select(lines.columns)) <= bag(lines)
@@ -32,15 +33,18 @@ def test_no_message_is_appended_twice(warehouse, feed):
     for landed in (messages.where("message_id < 60"), messages, messages):
         bronze.ingest_json(warehouse, landed)
     rejected = warehouse.read(bronze.JSON_QUARANTINE)
-    taken = warehouse.read(bronze.JSON_SALES).where("line_no = 1").select("message_id").union(rejected.select("message_id"))
+    accepted = warehouse.read(bronze.JSON_SALES).where("line_no = 1")
+    taken = accepted.select("message_id").union(rejected.select("message_id"))
     assert_same_rows(taken, messages.select("message_id").distinct())
     assert bag(rejected) <= bag(messages)
 
 
 def test_validation_keeps_every_row_whole(warehouse, feed):
     sales = feed("bronze_sales")
-    silver.validate(warehouse, sales)
-    valid, quarantined = (warehouse.read(table).select(sales.columns) for table in (silver.VALID_SALES, silver.QUARANTINE))
+    for _ in range(2):
+        silver.validate(warehouse, sales)
+    valid = warehouse.read(silver.VALID_SALES).select(sales.columns)
+    quarantined = warehouse.read(silver.QUARANTINE).select(sales.columns)
     assert_same_rows(valid.union(quarantined), sales)
 
 
@@ -82,12 +86,14 @@ def test_replaying_the_change_feed_rebuilds_the_fact(warehouse, feed):
 
 
 def test_a_correction_empties_the_group_that_it_leaves(spark, warehouse):
-    incremental.keep_monthly_summary(warehouse, sales_frame(spark, [sale(1), sale(1, 2, model_id="Bex", sale_date=None)]))
+    correction = sale(1, batch_no=2, model_id="Bex", sale_date=None)
+    incremental.keep_monthly_summary(warehouse, sales_frame(spark, [sale(1), correction]))
     assert_same_rows(warehouse.read(incremental.MONTHLY_SUMMARY), [(None, "Bex", 1, 100, 1, 100.0)])
 
 
 def test_an_old_batch_does_not_revive_a_deleted_dealer(spark, warehouse):
-    changes = changes_frame(spark, [change(1, 1), change(2, 5, batch_no=2, change_type="delete"), change(3, 2, batch_no=3)])
+    delete = change(2, 5, batch_no=2, change_type="delete")
+    changes = changes_frame(spark, [change(1, 1), delete, change(3, 2, batch_no=3)])
     dealers.keep_master(warehouse, changes)
     with warehouse.release() as release:
         dealers.apply_to_master(release, batch(changes, 1))
@@ -104,14 +110,16 @@ def test_a_late_change_makes_a_forgotten_one_matter_again(spark, warehouse):
 
 
 def test_merging_changes_sets_aside_what_it_cannot_place_and_is_repeatable(spark, warehouse):
-    stored = spark.createDataFrame([(7, "D1", "Acme", "North", on(5), None, True)], feeds.SCHEMAS["stored_dealer_history"])
+    open_version = (7, "D1", "Acme", "North", on(5), None, True)
+    stored = spark.createDataFrame([open_version], feeds.SCHEMAS["stored_dealer_history"])
     changes = [change(1, 5), change(2, 6), change(3, 7, territory="South"), change(4, 8, dealer_id=None)]
     changes.append(change(5, 9, changed_at=None))
     with warehouse.release() as release:
         release.replace(dealers.HISTORY, stored)
     dealers.merge_into_history(warehouse, changes_frame(spark, changes))
     assert_same_rows(
-        warehouse.read(dealers.SET_ASIDE).select("change_id", "reason"), [(1, "already_settled"), (4, "no_key"), (5, "no_time")]
+        warehouse.read(dealers.SET_ASIDE).select("change_id", "reason"),
+        [(1, "already_settled"), (4, "no_key"), (5, "no_time")],
     )
     dealers.merge_into_history(warehouse, changes_frame(spark, changes))
     assert_same_rows(
@@ -120,6 +128,17 @@ def test_merging_changes_sets_aside_what_it_cannot_place_and_is_repeatable(spark
     )
 
 
+def test_a_history_can_start_from_nothing_and_its_quarantine_forgets_nothing(spark, warehouse):
+    undated = change(2, 2, changed_at=None)
+    for changes in ([change(1, 3), undated], [change(3, 1), change(4, 5, dealername="Bolt")], [undated]):
+        dealers.merge_into_history(warehouse, changes_frame(spark, changes))
+    assert_same_rows(warehouse.read(dealers.SET_ASIDE).select("change_id"), [(2,), (3,)])
+
+    dealers.key_sales_to_versions(warehouse, sales_frame(spark, [sale(n, sale_date=on(n).date()) for n in (2, 4, 5)]))
+    keyed = warehouse.read(dealers.SALES_BY_VERSION).select("sale_id", "version_id")
+    assert_same_rows(keyed, [(2, None), (4, 1), (5, 2)])
+
+
 def test_a_repaired_history_has_nothing_but_gaps(feed):
     attributes = ["dealername", "territory"]
     repaired = history.repair(feed("stored_dealer_history"), "dealer_id", attributes)
@@ -131,5 +150,6 @@ def test_every_sale_ends_loaded_once_or_still_held(warehouse, feed):
     sales = feed("bronze_sales")
     for _ in range(2):
         dealers.release_sales_with_dealer(warehouse, sales, feed("dealer_changes"))
-    loaded, held = (warehouse.read(table).select(sales.columns) for table in (dealers.RELEASED_SALES, dealers.HELD_SALES))
+    loaded = warehouse.read(dealers.RELEASED_SALES).select(sales.columns)
+    held = warehouse.read(dealers.HELD_SALES).select(sales.columns)
     assert_same_rows(loaded.union(held), sales.distinct())

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
 from starhouse.operators.merge import DuplicateKeyError, latest, require_unique, upsert
 from tests.support import assert_same_rows, executed_plan, settings
 
@@ -35,7 +35,8 @@ def test_latest_keeps_whole_rows_and_odd_column_names(spark):
 
 @pytest.mark.parametrize("join", [lookup, having_key, lacking_key])
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, join):
-    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load")
+    numbers = spark.range(30_000, numPartitions=6)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load")
     table = rows.groupBy("key").agg(F.count("*").alias("n"))
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,3 +46,19 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, join)
     }
     with settings(spark, tiny_partitions):
         assert "skew=true" in executed_plan(join(rows, table, ["key"]))
+
+
+@pytest.mark.parametrize(
+    ("text_length", "threshold", "join"),
+    [(1, "10m", "BroadcastHashJoin"), (1000, "10m", "SortMergeJoin"), (1, "-1", "SortMergeJoin")],
+    ids=["small", "few rows of long text", "broadcasts turned off"],
+)
+def test_the_measured_size_decides_a_broadcast(spark, text_length, threshold, join):
+    table = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text")
+    with settings(spark, {"spark.starhouse.broadcastBytes": "5000", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert join in executed_plan(lookup(spark.range(100), checkpoint_for_join(table), ["id"]))
+
+
+def test_an_upsert_of_few_keys_does_not_shuffle_the_target(spark):
+    target, source = spark.createDataFrame([("a", 1), ("b", 2)], PAIRS), spark.createDataFrame([("a", 3)], PAIRS)
+    assert "hashpartitioning" not in executed_plan(upsert(target, source, ["key"], key_bytes=17))

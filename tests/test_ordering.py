@@ -51,7 +51,8 @@ def test_neighbours_are_found_across_slices_and_runs_of_nulls(spark):
         before = max((held for when, held in others if when < at), default=None)
         after = min((held for when, held in others if when > at), default=None)
         expected.append((key, at, value, before, after))
-    assert_same_rows(timeline.with_previous("before", F.col("value")).with_next("after", F.col("value")).rows(), expected)
+    found = timeline.with_previous("before", F.col("value")).with_next("after", F.col("value"))
+    assert_same_rows(found.rows(), expected)
 
 
 def test_a_hot_key_is_spread_over_slices(spark):

@@ -42,7 +42,12 @@ def test_large_dimensions_are_not_broadcast(spark, data_dir, at_scale):
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(steps.silver_sales, 0), (dealers.scd2_history, 1), (dealers.dealer_history_audit, 1), (audits.bronze_column_profile, 2)],
+    [
+        (steps.silver_sales, 0),
+        (dealers.scd2_history, 1),
+        (dealers.dealer_history_audit, 1),
+        (audits.bronze_column_profile, 2),
+    ],
     ids=lambda value: getattr(value, "__name__", value),
 )
 def test_number_of_shuffles(spark, data_dir, query, shuffles):
@@ -51,7 +56,12 @@ def test_number_of_shuffles(spark, data_dir, query, shuffles):
 
 @pytest.mark.parametrize(
     "query",
-    [steps.assign_surrogate_keys, audits.surrogate_keys_repeatable, reports.unit_price_outliers, reports.top_models_per_dealer],
+    [
+        steps.assign_surrogate_keys,
+        audits.surrogate_keys_repeatable,
+        reports.unit_price_outliers,
+        reports.top_models_per_dealer,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_ordered_work_does_not_pass_through_one_task(spark, data_dir, at_scale, query):

@@ -34,7 +34,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
         "empty": (write_tables(tmp_path_factory.mktemp("empty"), {}), {}),
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max(1, os.cpu_count() // 2))
+    pool = ThreadPoolExecutor(max(1, os.cpu_count() * 3 // 4))
     yield {
         (case["name"], case["tables"]): pool.submit(check, spark.newSession(), case["name"], *inputs[case["tables"]])
         for case in selected

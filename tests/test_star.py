@@ -10,7 +10,7 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.sales import change, changes_frame, sale, sales_frame
 from tests.support import assert_same_rows, bag
 
-COLUMNS = ["batch_no", "branch_id", "branchname", "dealer_id", "dealername", "model_id", "date_id", "revenue", "units_sold"]
+COLUMNS = "batch_no branch_id branchname dealer_id dealername model_id date_id revenue units_sold".split()
 TWO_BATCHES = [
     (1, "B1", "North", "D1", "Acme", "Ara-M1", "T1", 100, 2),
     (1, "B1", "North", "D1", "Acme", "Ara-M1", "T1", 20, 1),
@@ -24,7 +24,13 @@ TWO_BATCHES = [
 AFTER_BOTH = {
     DIMENSION_TABLES[BRANCH]: [("B1", "Northgate", 1), ("B2", "South", 2), ("B3", "Eastside", 3)],
     DIMENSION_TABLES[DEALER]: [("D1", None, 1), ("D2", "Bolt", 2), ("D3", "South", 3), ("D4", "Core", 4)],
-    DIMENSION_TABLES[MODEL]: [("Ara-M1", "Ara", 1), ("Ara-M2-X", "Ara", 2), ("Bex", "Bex", 3), ("-M0", "", 4), ("Cyr-M9", "Cyr", 5)],
+    DIMENSION_TABLES[MODEL]: [
+        ("Ara-M1", "Ara", 1),
+        ("Ara-M2-X", "Ara", 2),
+        ("Bex", "Bex", 3),
+        ("-M0", "", 4),
+        ("Cyr-M9", "Cyr", 5),
+    ],
     DIMENSION_TABLES[DATE]: [("T1", 1), ("T2", 2), ("T3", 3)],
     FACT_SALES: [
         (150, 3, 50.0, 1, 1, 1, 1),
@@ -72,6 +78,19 @@ def test_two_batches_then_a_replay(warehouse, bronze):
     assert_same_rows(warehouse.read(star.LOAD_LOG), [(1, 4, 2, 3, 3, 2, 3, 280), (2, 4, 3, 4, 5, 3, 6, 460)])
 
 
+def test_bronze_needs_only_the_eight_business_columns_in_any_case(spark, warehouse, tmp_path):
+    schema = (
+        "Branch_ID string, BranchName string, Dealer_ID string, DealerName string, Model_ID string, Date_ID string,"
+        " Revenue int, Units_Sold int"
+    )
+    for number, flag in ((1, "0"), (2, "1")):
+        folder = str(tmp_path / f"bronze{number}")
+        spark.createDataFrame([row[1:] for row in TWO_BATCHES if row[0] == number], schema).write.parquet(folder)
+        loaded = star.run(spark, folder, warehouse.root, flag, warehouse.schema_prefix)
+    assert gold(loaded) == {table: bag(rows) for table, rows in AFTER_BOTH.items()}
+    assert_same_rows(loaded.read(star.LOAD_LOG).select("batch_no", "fact_rows"), [(1, 3), (2, 6)])
+
+
 def test_a_load_that_fails_at_the_fact_resumes_with_the_same_keys(warehouse, bronze, monkeypatch):
     star.load(warehouse, bronze, 1)
     first_fact = bag(warehouse.read(FACT_SALES))

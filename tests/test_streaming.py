@@ -1,14 +1,13 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starhouse.model import DEALER, DIMENSION_TABLES
+from starhouse.plans.loading import apply_once
 from starhouse.plans.star import load, wide_sales
 from starhouse.sources import feeds
 from starhouse.streaming import running, sales, star
 from tests.sales import change, on, sale, sales_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -26,6 +25,11 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+def apply_then_fail(*args):
+    apply_once(*args)
+    raise OSError("stopped before the stream saved its progress")
+
+
 def test_a_batch_adds_up_over_deliveries_and_a_lower_one_is_ignored(deliver):
     deliver(star.keep_star, [sale(1, 2, dealer_id="D2", dealername="Zed")])
     late = [sale(2, 2, dealer_id="D2", dealername="Able"), sale(3, 1, dealer_id="D2", dealername="Zzz"), sale(4, 1)]
@@ -42,12 +46,6 @@ def test_a_batch_adds_up_over_deliveries_and_a_lower_one_is_ignored(deliver):
     ids=["star", "week totals"],
 )
 def test_a_delivery_replayed_after_a_failure_counts_once(deliver, monkeypatch, job, result):
-    apply_once = running.apply_once
-
-    def apply_then_fail(*args):
-        apply_once(*args)
-        raise OSError("stopped before the stream saved its progress")
-
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(running, "apply_once", apply_then_fail)
         deliver(job, [sale(1)])
@@ -63,10 +61,43 @@ def test_copies_are_dropped_across_restarts_and_late_rows_are_diverted(deliver):
     assert_same_rows(warehouse.read(sales.DIVERTED_SALES).select("sale_id"), [(2,), (3,)])
 
 
-def test_the_memory_of_seen_sales_is_kept_on_disk_without_changing_the_session(spark, deliver):
-    warehouse = deliver(sales.keep_week_totals, [sale(1)])
-    assert list(Path(warehouse.root.removeprefix("file:")).rglob("*.changelog"))
-    assert all(spark.conf.get(name, None) is None for name in running.ON_DISK_STATE)
+def test_a_copy_is_dropped_however_late_it_comes_and_a_correction_passes(spark, deliver):
+    first, correction, unnamed = sale(1), sale(1, batch_no=2, revenue=90), sale(2, batch_no=3, dealername=None)
+    for rows in ([first] * 30, [correction], [unnamed, unnamed], [first, correction]):
+        warehouse = deliver(sales.drop_repeats, rows)
+    assert_same_rows(warehouse.read(sales.UNIQUE_SALES), sales_frame(spark, [first, correction, unnamed]))
+
+
+def test_a_replayed_delivery_still_reaches_the_state_of_the_quality_monitor(deliver, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(running, "apply_once", apply_then_fail)
+        deliver(sales.monitor_quality, [sale(1)])
+    warehouse = deliver(sales.monitor_quality, [sale(2, dealername=None)])
+    assert_same_rows(warehouse.read(sales.QUALITY_WINDOWS).select("row_count", "unnamed_dealer_rows"), [(2, 1)] * 7)
+
+
+def test_streams_that_write_different_tables_run_side_by_side(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "landing")
+    sales_frame(spark, [sale(1), sale(1), sale(2)]).write.parquet(folder)
+    stream = running.landing_stream(spark, folder, feeds.SCHEMAS["bronze_sales"])
+    queries = [job(warehouse, stream) for job in (sales.drop_repeats, sales.keep_week_totals, sales.monitor_quality)]
+    for query in queries:
+        query.awaitTermination()
+    tables = (sales.UNIQUE_SALES, sales.WEEK_TOTALS, sales.QUALITY_WINDOWS)
+    assert [warehouse.reopened().read(table).count() for table in tables] == [2, 1, 7]
+
+
+def test_a_micro_batch_is_planned_adaptively_so_that_its_hot_keys_are_split(deliver):
+    plans = []
+
+    def job(warehouse, stream):
+        def step(release, rows):
+            plans.append(executed_plan(rows.groupBy("dealer_id").count()))
+
+        return running.to_warehouse(stream.writeStream, warehouse, "job", step, running.UNTIL_CAUGHT_UP)
+
+    deliver(job, [sale(1)])
+    assert "AdaptiveSparkPlan" in plans[0]
 
 
 def test_a_late_name_splits_a_version(deliver):

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,13 +7,15 @@ from pyspark.errors import PySparkException
 
 from starhouse.operators.merge import DuplicateKeyError
 from starhouse.plans.loading import apply_once, upsert_table
+from starhouse.plans.maintenance import consolidate
 from starhouse.sources import scratch
 from starhouse.sources.catalog import ExternalTable, NameTakenError
-from starhouse.sources.warehouse import Table, Warehouse
+from starhouse.sources.warehouse import ConcurrentWriteError, Table, Warehouse
 from tests.support import assert_same_rows, settings
 
 NUMBERS = Table("gold", "numbers", bucket_by="id")
 OTHER = Table("silver", "other")
+AT_ONCE = timedelta(0)
 
 
 def fill(warehouse, table, rows):
@@ -60,6 +63,46 @@ def test_a_second_writer_fails_instead_of_overwriting(spark, warehouse):
     assert not warehouse.reopened().exists(OTHER)
 
 
+def test_overlapping_jobs_keep_each_others_tables_and_notes(spark, warehouse):
+    with warehouse.release() as slow:
+        slow.replace(NUMBERS, spark.range(2))
+        slow.notes["slow"] = 1
+        apply_once(warehouse, "quick", 5, lambda release: release.append(OTHER, spark.range(3)))
+    found = warehouse.reopened()
+    assert (found.read(NUMBERS).count(), found.read(OTHER).count()) == (2, 3)
+    assert found.current.notes == {"slow": 1, "quick": 5}
+
+
+def test_a_job_that_was_overtaken_on_its_table_fails(spark, warehouse):
+    with pytest.raises(ConcurrentWriteError), warehouse.release() as slow:
+        slow.append(OTHER, spark.range(2))
+        fill(warehouse, OTHER, spark.range(3))
+    assert warehouse.reopened().read(OTHER).count() == 3
+
+
+def test_a_draft_is_invisible_until_a_release_includes_it(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace(OTHER, spark.range(3))
+    fill(warehouse, OTHER, spark.range(1))
+    assert warehouse.reopened().read(OTHER).count() == 1
+    with warehouse.release() as release:
+        release.include(draft)
+    assert warehouse.read(OTHER).count() == 3
+
+
+def test_consolidating_keeps_the_rows_and_appends_go_on(spark, warehouse):
+    def append(number):
+        with warehouse.release() as release:
+            release.append(OTHER, spark.range(number, number + 1))
+
+    for number in range(3):
+        append(number)
+    consolidate(warehouse, OTHER)
+    assert len(warehouse.read(OTHER).inputFiles()) == 1
+    append(3)
+    assert_same_rows(warehouse.read(OTHER), spark.range(4))
+
+
 def test_a_name_that_belongs_to_another_warehouse_is_left_alone(spark, warehouse, tmp_path):
     fill(warehouse, NUMBERS, spark.range(2))
     with pytest.raises(NameTakenError):
@@ -104,7 +147,7 @@ def test_a_grown_table_is_bucketed_and_then_only_touched_buckets_are_rewritten(s
     assert len(first) == 8 and sum(first[bucket] != second[bucket] for bucket in first) == 1
     assert warehouse.read(NUMBERS).count() == 1000
     assert_same_rows(warehouse.read(NUMBERS).where("note = 'marked'").select("id"), [(1,), (2,)])
-    assert set(warehouse.expired_folders(keep=1)) - set(warehouse.expired_folders(keep=2)) == (
+    assert set(warehouse.expired_folders(1, AT_ONCE)) - set(warehouse.expired_folders(2, AT_ONCE)) == (
         set(first.values()) - set(second.values())
     )
 
@@ -119,8 +162,9 @@ def test_expired_folders_are_listed_but_not_removed(spark, warehouse):
     fill(warehouse, NUMBERS, spark.range(1))
     old = warehouse.location(NUMBERS)
     fill(warehouse, NUMBERS, spark.range(2))
-    assert warehouse.expired_folders(keep=2) == []
-    assert warehouse.expired_folders(keep=1) == [old]
+    assert warehouse.expired_folders(keep=2, grace=AT_ONCE) == []
+    assert warehouse.expired_folders(keep=1, grace=timedelta(hours=1)) == []
+    assert warehouse.expired_folders(keep=1, grace=AT_ONCE) == [old]
     assert Path(old.removeprefix("file:")).exists()
 
 
