@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import having_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, having_key, lookup
 
 
 def preview(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -37,5 +37,6 @@ def stratified_sample(
     tickets = rows.select(*keys).distinct()
     drawn = top_per_group(tickets, strata, [F.xxhash64(*identity, F.lit(seed)), *identity], size, "_draw")
     sizes = tickets.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    sample = having_key(rows, drawn, keys, match_nulls=True).dropDuplicates(keys)
-    return lookup(sample, sizes, strata, match_nulls=True)
+    winners = checkpoint_for_join(lookup(drawn.drop("_draw"), sizes, strata, match_nulls=True))
+    sample = having_key(rows, winners, keys, match_nulls=True).dropDuplicates(keys)
+    return lookup(sample, winners, keys, match_nulls=True)

@@ -2,30 +2,52 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import clipped
 from starhouse.model import MEASURES, model_category
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import checkpoint_for_join, lookup
 from starhouse.plans.silver import latest_versions
-from starhouse.sources.scratch import checkpoint, checkpoint_measured
+from starhouse.sources.scratch import checkpoint_measured
 
 # In log price. A sale further than this from its model's median, such as one entered in the wrong unit, is held here.
 MAX_DEVIATION = 0.3
 # An effect seen on this many sales is trusted by half.
 HALF_TRUST_SALES = 5
+# The rank of a median is off by at most one sale in this many.
+MEDIAN_ACCURACY = 1_000
+
+
+@dataclass(frozen=True)
+class BasePrices:
+    """The median log price of each model. An unseen model takes the median model of its category, or of all."""
+
+    models: DataFrame
+    categories: DataFrame
+    overall: float | None
+
+    @classmethod
+    def fit(cls, sales: DataFrame) -> "BasePrices":
+        models = checkpoint_for_join(sales.groupBy("model_id").agg(_median("log_price").alias("of_model")))
+        by_category = models.groupBy(model_category().alias("model_category"))
+        categories = checkpoint_for_join(by_category.agg(_median("of_model").alias("of_category")))
+        return cls(models, categories, models.agg(_median("of_model")).first()[0])
+
+    def attach(self, sales: DataFrame) -> DataFrame:
+        """Add each sale's ``base`` log price."""
+        placed = lookup(lookup(sales, self.models, ["model_id"], match_nulls=True), self.categories, ["model_category"])
+        return placed.withColumn("base", F.coalesce("of_model", "of_category", F.lit(self.overall)))
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Log price per unit as a sum: the model's median, a level and a trend per channel, and a markup per dealer.
+    """Log price per unit as a sum: the model's base price, a level and a trend per channel, and a markup per dealer.
 
-    The parameters are tables, as there is one for every model and dealer. An unseen model takes its category's
-    median and then the overall one; an unseen channel or dealer adds nothing.
+    The parameters are tables, as there is one for every model and dealer. An unseen channel or dealer adds nothing.
     """
 
-    medians: DataFrame
+    base: BasePrices
     channels: DataFrame
     markups: DataFrame
 
@@ -33,14 +55,10 @@ class PriceModel:
     def fit(cls, sales: DataFrame) -> "PriceModel":
         """Learn from sales with positive revenue and units, each part from what the parts before it left over."""
         sales = _with_features(sales).withColumn("log_price", F.log(F.col("revenue") / F.col("units_sold")))
-        medians = checkpoint(
-            sales.rollup("model_category", "model_id").agg(
-                F.grouping_id().alias("rolled_up"), F.percentile_approx("log_price", 0.5, 1_000).alias("median")
-            )
-        )
+        base = BasePrices.fit(sales)
         deviation = clipped(F.col("log_price") - F.col("base"), -MAX_DEVIATION, MAX_DEVIATION)
-        sales = _with_base(sales, medians).withColumn("deviation", deviation)
-        channels = checkpoint(
+        sales = base.attach(sales).withColumn("deviation", deviation)
+        channels = checkpoint_for_join(
             sales.groupBy("source_system").agg(
                 F.expr(f"sum(deviation) / (count(*) + {HALF_TRUST_SALES}) AS level"),
                 F.expr("try_divide(covar_pop(deviation, day), var_pop(day)) AS slope"),
@@ -48,11 +66,11 @@ class PriceModel:
             )
         )
         markup = F.expr(f"sum(deviation - channel_effect) / (count(*) + {HALF_TRUST_SALES}) AS markup")
-        return cls(medians, channels, _with_channel_effect(sales, channels).groupBy("dealer_id").agg(markup))
+        return cls(base, channels, _with_channel_effect(sales, channels).groupBy("dealer_id").agg(markup))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``expected_revenue``, which is null only if there was nothing to learn from."""
-        priced = _with_channel_effect(_with_base(_with_features(sales), self.medians), self.channels)
+        priced = _with_channel_effect(self.base.attach(_with_features(sales)), self.channels)
         expected = "units_sold * exp(base + channel_effect + coalesce(markup, 0)) AS expected_revenue"
         return lookup(priced, self.markups, ["dealer_id"]).selectExpr(*sales.columns, expected)
 
@@ -70,12 +88,8 @@ def _with_features(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"model_category": model_category(), "day": F.unix_date("sale_date")})
 
 
-def _with_base(sales: DataFrame, medians: DataFrame) -> DataFrame:
-    of_model = medians.where("rolled_up = 0").selectExpr("model_id", "median AS of_model")
-    of_category = medians.where("rolled_up = 1").selectExpr("model_category", "median AS of_category")
-    overall = medians.where("rolled_up = 3").select("median").scalar()
-    placed = lookup(lookup(sales, of_model, ["model_id"]), of_category, ["model_category"])
-    return placed.withColumn("base", F.coalesce("of_model", "of_category", overall))
+def _median(column: str) -> Column:
+    return F.percentile_approx(column, 0.5, MEDIAN_ACCURACY)
 
 
 def _with_channel_effect(sales: DataFrame, channels: DataFrame) -> DataFrame:

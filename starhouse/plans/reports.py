@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import growth, ratio, total
 from starhouse.model import DEALER, MEASURES, model_category, with_unit_price
 from starhouse.operators.facts import Dimensions, sum_by, summarize
-from starhouse.operators.joins import filled, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, lookup
 from starhouse.operators.ordering import lower_medians, running_totals
 from starhouse.operators.sampling import top_per_group
 from starhouse.plans.dealers import latest_territories
@@ -165,6 +165,6 @@ def price_outliers(bronze: DataFrame) -> DataFrame:
     usual = lower_medians(priced, ["model_id"], "revperunit").where(F.col("row_count") >= MIN_SALES_FOR_OUTLIERS)
     price, median = F.col("revperunit"), F.col("median")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(price < median / OUTLIER_FACTOR, "low")
-    compared = lookup(priced, usual, ["model_id"])
+    compared = lookup(priced, checkpoint_for_join(usual), ["model_id"])
     judged = compared.select(*priced.columns, median.alias("median_revperunit"), direction.alias("direction"))
     return filled(judged, ["direction"])

@@ -6,7 +6,8 @@ from starhouse.model import BUSINESS_GRAIN, MEASURES
 from starhouse.operators import quality
 from starhouse.operators.sampling import stratified_sample
 from starhouse.plans import audits, silver
-from starhouse.queries.common import (
+from starhouse.queries.inputs import bronze_sales, stored_dimensions, stored_fact
+from starhouse.queries.sql_fragments import (
     IDS,
     KEYS,
     LATEST_SALES,
@@ -14,11 +15,8 @@ from starhouse.queries.common import (
     STORED_MEMBERS,
     STORED_WIDE,
     TOTALS,
-    bronze_sales,
     for_each_dimension,
     members_of,
-    stored_dimensions,
-    stored_fact,
 )
 from starhouse.sources.warehouse import Warehouse
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starhouse.model import DEALER
 from starhouse.operators.merge import union_all
 from starhouse.plans import bronze, legacy, unified
-from starhouse.queries.common import CATEGORY, LATEST_SALES, UNIT_PRICE, bronze_sales, stored_dimension
+from starhouse.queries.inputs import bronze_sales, stored_dimension
+from starhouse.queries.sql_fragments import CATEGORY, LATEST_SALES, UNIT_PRICE
 from starhouse.sources import feeds
 from starhouse.sources.json_messages import field_census
 from starhouse.sources.warehouse import Warehouse

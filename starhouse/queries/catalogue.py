@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 import starhouse.queries
 
-HELPER_MODULES = ("catalogue", "common")
+HELPER_MODULES = ("catalogue", "inputs", "sql_fragments")
 
 
 class Query(NamedTuple):
+    """A query, and the SQL that states its result if any can."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, each with the constant ``<NAME>_SQL`` beside it."""
     found = {}
     for listed in pkgutil.iter_modules(starhouse.queries.__path__):
         if listed.name in HELPER_MODULES:

@@ -8,15 +8,8 @@ from starhouse.operators import history
 from starhouse.operators.joins import filled
 from starhouse.operators.merge import union_all
 from starhouse.plans import branches, dealers
-from starhouse.queries.common import (
-    DECIDING_CHANGES,
-    LATEST_SALES,
-    NORMALISED_NAME,
-    bronze_sales,
-    dealer_changes,
-    history_of,
-    published,
-)
+from starhouse.queries.inputs import bronze_sales, dealer_changes, published
+from starhouse.queries.sql_fragments import DECIDING_CHANGES, LATEST_SALES, NORMALISED_NAME, history_of
 from starhouse.sources import feeds
 from starhouse.sources.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.model import BUSINESS_GRAIN
 from starhouse.operators.quality import frequent_values
 from starhouse.plans import anomalies, estimates, forecasting, pricing, segments
-from starhouse.queries.common import bronze_sales, published
+from starhouse.queries.inputs import bronze_sales, published
 
 HOT_KEY_SHARE = 0.01
 FIRST_FORECAST_MONTH = date(2024, 10, 1)

@@ -7,9 +7,16 @@ from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES, GRAIN
 from starhouse.operators import quality
 from starhouse.plans import incremental, maintenance, star
 from starhouse.queries.audits import STAR_INTEGRITY_REPORT_SQL
-from starhouse.queries.common import (
-    DECIDING_CHANGES,
+from starhouse.queries.inputs import (
     GOLD_TABLES,
+    bronze_sales,
+    dealer_changes,
+    stored_dimensions,
+    stored_fact,
+    warehouse_with,
+)
+from starhouse.queries.sql_fragments import (
+    DECIDING_CHANGES,
     IDS,
     KEYS,
     LATEST_SALES,
@@ -18,12 +25,7 @@ from starhouse.queries.common import (
     SUMS,
     TOTALS,
     UNIT_PRICE,
-    bronze_sales,
-    dealer_changes,
     for_each_dimension,
-    stored_dimensions,
-    stored_fact,
-    warehouse_with,
     with_stored_keys,
 )
 from starhouse.sources.warehouse import Warehouse

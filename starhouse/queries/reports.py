@@ -6,15 +6,8 @@ from pyspark.sql import functions as F
 from starhouse.model import DEALER, MODEL, SILVER_SALES
 from starhouse.operators.merge import union_all
 from starhouse.plans import publishing, reports, silver
-from starhouse.queries.common import (
-    DECIDING_CHANGES,
+from starhouse.queries.inputs import (
     GOLD_TABLES,
-    IDS,
-    LATEST_SALES,
-    STORED_WIDE,
-    SUMS,
-    TOTALS,
-    UNIT_PRICE,
     bronze_sales,
     dealer_changes,
     published,
@@ -22,6 +15,7 @@ from starhouse.queries.common import (
     stored_dimensions,
     stored_fact,
 )
+from starhouse.queries.sql_fragments import DECIDING_CHANGES, IDS, LATEST_SALES, STORED_WIDE, SUMS, TOTALS, UNIT_PRICE
 from starhouse.sources import common_model, csv_files, exports, feeds, scratch
 from starhouse.sources.warehouse import Warehouse
 

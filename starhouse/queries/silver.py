@@ -7,7 +7,8 @@ from starhouse.model import DEALER, SILVER_SALES
 from starhouse.operators.quality import null_profile
 from starhouse.operators.sampling import preview
 from starhouse.plans import silver
-from starhouse.queries.common import SILVER, bronze_sales, stored_dimension
+from starhouse.queries.inputs import bronze_sales, stored_dimension
+from starhouse.queries.sql_fragments import SILVER
 from starhouse.sources import feeds
 from starhouse.sources.warehouse import Warehouse
 

@@ -1,51 +1,6 @@
-"""Inputs and SQL fragments that several queries share."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from starhouse.model import DIMENSION_TABLES, DIMENSIONS, FACT_SALES
-from starhouse.operators.dimensions import Dimension
-from starhouse.operators.facts import Dimensions
-from starhouse.plans import publishing, star
-from starhouse.sources import feeds
-from starhouse.sources.warehouse import Table, Warehouse
-
-GOLD_TABLES = (*DIMENSION_TABLES.values(), FACT_SALES)
-
-
-def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read(spark, data_dir, "bronze_sales")
-
-
-def dealer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read(spark, data_dir, "dealer_changes")
-
-
-def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read(spark, data_dir, "stored_fact_sales")
-
-
-def stored_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return feeds.read(spark, data_dir, f"stored_dim_{dimension.name}")
-
-
-def stored_dimensions(spark: SparkSession, data_dir: str, *only: Dimension) -> Dimensions:
-    return {dimension: stored_dimension(spark, data_dir, dimension) for dimension in only or DIMENSIONS}
-
-
-def warehouse_with(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A temporary warehouse that starts with copies of the given stored gold tables."""
-    warehouse = Warehouse.temporary(spark)
-    locations = {table: feeds.location(data_dir, f"stored_{table.name}") for table in tables}
-    star.adopt(warehouse, locations, {table: feeds.SCHEMAS[f"stored_{table.name}"] for table in tables})
-    return warehouse
-
-
-def published(table: Table, rows: DataFrame) -> DataFrame:
-    """Write the rows as a table of a temporary warehouse, and read them back by name."""
-    warehouse = Warehouse.temporary(rows.sparkSession)
-    publishing.publish(warehouse, {table: rows})
-    return warehouse.read(table)
+"""Pieces of DuckDB SQL that the statements of several queries share."""
 
+from starhouse.model import DIMENSIONS
 
 CATEGORY = "CASE WHEN model_id IS NOT NULL THEN split_part(model_id, '-', 1) END"
 UNIT_PRICE = "revenue / nullif(units_sold, 0)"

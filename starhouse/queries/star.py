@@ -8,19 +8,17 @@ from starhouse.operators.dimensions import Dimension
 from starhouse.operators.joins import lookup
 from starhouse.plans import audits, silver, star
 from starhouse.plans.loading import batch_numbers
-from starhouse.queries.common import (
-    GOLD_TABLES,
+from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, warehouse_with
+from starhouse.queries.sql_fragments import (
     IDS,
     KEYS,
     SILVER,
     STORED_FACT_KEYS,
     STORED_MEMBERS,
-    bronze_sales,
     for_each_dimension,
     members_of,
     restated,
     star_of,
-    warehouse_with,
     with_stored_keys,
 )
 from starhouse.sources import feeds

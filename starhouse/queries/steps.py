@@ -22,19 +22,15 @@ from starhouse.operators.joins import filled, having_key, lacking_key, lookup
 from starhouse.operators.ordering import number_rows
 from starhouse.operators.sampling import preview
 from starhouse.plans import audits, silver
-from starhouse.queries.common import (
+from starhouse.queries.inputs import bronze_sales, dealer_changes, stored_dimension, stored_dimensions, stored_fact
+from starhouse.queries.sql_fragments import (
     CATEGORY,
     IDS,
     KEYS,
     SILVER,
     UNIT_PRICE,
-    bronze_sales,
-    dealer_changes,
     for_each_dimension,
     members_of,
-    stored_dimension,
-    stored_dimensions,
-    stored_fact,
     with_stored_keys,
 )
 from starhouse.sources import feeds

@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.model import DIMENSION_TABLES, WIDE_COLUMNS
 from starhouse.plans.star import wide_sales
-from starhouse.queries.common import (
-    SILVER,
-    TOTALS,
-    bronze_sales,
-    dealer_changes,
-    for_each_dimension,
-    history_of,
-    star_of,
-    warehouse_with,
-)
+from starhouse.queries.inputs import bronze_sales, dealer_changes, warehouse_with
+from starhouse.queries.sql_fragments import SILVER, TOTALS, for_each_dimension, history_of, star_of
 from starhouse.sources import scratch
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import sales, star

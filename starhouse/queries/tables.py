@@ -7,21 +7,17 @@ from starhouse.operators.dimensions import Dimension, members
 from starhouse.operators.joins import filled, lookup
 from starhouse.plans import audits, dealers, publishing, silver, star
 from starhouse.plans.loading import apply_batches, upsert_table
-from starhouse.queries.common import (
+from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, dealer_changes, stored_fact, warehouse_with
+from starhouse.queries.sql_fragments import (
     DECIDING_CHANGES,
-    GOLD_TABLES,
     IDS,
     KEYS,
     LATEST_SALES,
     SILVER,
     SUMS,
     UNIT_PRICE,
-    bronze_sales,
-    dealer_changes,
     for_each_dimension,
     members_of,
-    stored_fact,
-    warehouse_with,
     with_stored_keys,
 )
 from starhouse.sources import feeds

@@ -1,6 +1,7 @@
 """Starting streams on a landing folder, and feeding their micro-batches to the warehouse exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 256 << 30
+SMALL_STATE_PARTITIONS = 8
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -48,6 +50,21 @@ def to_warehouse(
     return writer.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{job}")
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Start a stream whose state is small with few state stores, not one per shuffle partition of the cluster.
+
+    The stream copies the session's settings when it starts. Do not start other jobs while this block is open.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(partitions), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, partitions)
+
+
 def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
     """Run a streaming job over a table at rest, to backfill it or to rehearse it.
 

@@ -20,7 +20,7 @@ from starhouse.plans.loading import batch_numbers
 from starhouse.session import run_together
 from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
-from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, to_folder, to_warehouse
+from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, small_state, to_folder, to_warehouse
 
 UNIQUE_SALES = Table("bronze", "unique_sales")
 WEEK_TOTALS = Table("gold", "category_week_totals")
@@ -139,7 +139,8 @@ def monitor_quality(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = U
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in QUALITY_CHECKS.items()]
     daily = sales.groupBy(F.col("ingested_at").cast("date").alias("day"), "source_system").agg(*counts)
     writer = daily.writeStream.outputMode("complete")
-    return to_warehouse(writer, warehouse, QUALITY_WINDOWS.name, _slide_windows, trigger)
+    with small_state(sales.sparkSession):
+        return to_warehouse(writer, warehouse, QUALITY_WINDOWS.name, _slide_windows, trigger)
 
 
 def _slide_windows(release: Release, daily: DataFrame) -> None:

@@ -16,7 +16,8 @@ from starhouse.operators.sampling import stratified_sample
 from starhouse.plans import anomalies, forecasting, pricing, segments
 from starhouse.plans.estimates import PRICE_QUANTILES, active_members, member_sketches
 from starhouse.queries import audits, estimates
-from starhouse.queries.common import LATEST_SALES, SILVER, bronze_sales
+from starhouse.queries.inputs import bronze_sales
+from starhouse.queries.sql_fragments import LATEST_SALES, SILVER
 from tests.odd_tables import odd_tables, write_tables
 from tests.sales import sale, sales_frame
 from tests.support import assert_same_rows, bag, database

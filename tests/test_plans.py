@@ -6,7 +6,7 @@ import pytest
 
 from starhouse.plans.loading import batch
 from starhouse.queries import audits, dealers, reports, silver, steps
-from starhouse.queries.common import bronze_sales
+from starhouse.queries.inputs import bronze_sales
 from tests.support import executed_plan
 
 
