@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.joins import filled, having_key, lacking_key
 from starhouse.operators.merge import union_all
-from starhouse.session import tuning
+from starhouse.session import shuffle_partitions, tuning
 from starhouse.sources.scratch import checkpoint, checkpoint_measured
 
 MAX_EDITS = 2
@@ -45,11 +45,9 @@ def near_matches(probes: DataFrame, known: DataFrame) -> DataFrame:
 def _with_gaps(texts: DataFrame, growths: list[int]) -> DataFrame:
     """One row per distinct text, segment of the first and of the second edit, and growth that each edit caused."""
     distinct = filled(texts.toDF("text"), ["text"]).distinct()
-    # A text expands into up to two hundred rows, so it is spread wider than its size alone would suggest.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_segment = F.lit(FIRST_SEGMENTS - 1)
     return (
-        checkpoint(distinct.repartition(tasks))
+        checkpoint(distinct.repartition(shuffle_partitions(texts.sparkSession)))
         .withColumn("growth1", F.explode(F.lit(growths)))
         .withColumn("growth2", F.explode(F.lit(growths)))
         .withColumn("known_size", F.expr("bigint(length(text)) - growth1 - growth2"))

@@ -12,6 +12,7 @@ from starhouse.operators.joins import filled, lookup
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.ordering import number_rows
 from starhouse.operators.timeline import Timeline
+from starhouse.session import shuffle_partitions
 from starhouse.sources.scratch import checkpoint
 
 
@@ -176,7 +177,10 @@ def month_end_counts(history: DataFrame, key: str, attribute: str, first: date,
         f"greatest(year(valid_from) * 12 + month(valid_from) - 1, {first_month}) AS _first",
         f"least(year(valid_to) * 12 + month(valid_to) - 2, {last_month}) AS _last",
     )
-    months = spans.where("_first <= _last").withColumn("_month", F.explode(F.sequence("_first", "_last")))
+    # Of a key's versions that span the same months only the last can count, so even a hot key keeps few of them.
+    spans = latest(spans.where("_first <= _last"), [key, "_first", "_last"], ["valid_from", "version_id"])
+    spans = spans.repartition(shuffle_partitions(history.sparkSession), key)
+    months = spans.withColumn("_month", F.explode(F.sequence("_first", "_last")))
     in_force = latest(months.drop("_first", "_last"), [key, "_month"], ["valid_from", "version_id"])
     by_month = Window.partitionBy(key).orderBy("_month")
     stayed = F.lag("_month").over(by_month).eqNullSafe(F.col("_month") - 1) & (

@@ -4,12 +4,14 @@ The rows are cut into consecutive slices of similar size. Each slice is worked o
 what the slices before it hold, which takes one number per slice.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.joins import checkpoint_for_join, filled, lookup
 from starhouse.sources.scratch import checkpoint_measured
 
 SLICE = "_slice"
@@ -17,6 +19,8 @@ POSITION = "_position"
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 ROW_IN_PARTITION = (1 << 33) - 1
+# The values in one bin of a median's histogram differ by about 0.4%.
+BINS_PER_LOG_UNIT = 256
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -52,29 +56,37 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the exact ``median`` of the non-null values (the lower of two middle ones) and their ``row_count``.
+    """Per key, the exact ``median`` of the finite numbers (the lower of two middle ones) and their ``row_count``.
 
-    Spark's own exact percentile gathers all values of a key in one task; here a key may span many slices.
+    Spark's own exact percentile gathers all values of a key in one task. Here the median's rank is followed into
+    a bin of a histogram, then into a slice of that bin's values, then to the value. The rows are read twice, and
+    only those of the middle bins are sorted.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("weight"))
-    sliced, _ = in_slices(counts, [*keys, value])
-    per_key = Window.partitionBy(*keys)
-    spans = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.sum("weight").alias("held"))
-        .withColumn("row_count", F.sum("held").over(per_key))
-        .withColumn("before", F.sum("held").over(per_key.orderBy(SLICE)) - F.col("held"))
-        .withColumn("wanted", F.expr("(row_count + 1) div 2 - before"))
-        .where("wanted BETWEEN 1 AND held")
-        .select(F.struct(*keys, SLICE).alias("span"), "row_count", "wanted")
-    )
-    return (
-        sliced.withColumn("span", F.struct(*keys, SLICE))
-        .join(spans, "span")
-        .withColumn("reached", F.sum("weight").over(Window.partitionBy("span").orderBy(POSITION)))
-        .where("reached - weight < wanted AND wanted <= reached")
-        .select(*keys, F.col(value).alias("median"), "row_count")
+
+    def inside(candidates: DataFrame, middle: DataFrame, part: str) -> DataFrame:
+        return filled(lookup(candidates, middle, [*keys, part], match_nulls=True), ["wanted"])
+
+    histogram_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT)
+    binned = rows.where(F.abs(value) < math.inf).select(*keys, value, histogram_bin.alias("_bin"))
+    bins = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count("*").alias("held"))
+        .withColumn("row_count", F.sum("held").over(Window.partitionBy(*keys)))
+        .withColumn("wanted", F.expr("(row_count + 1) div 2"))
     )
+    in_bin = inside(binned, checkpoint_for_join(_holding_wanted(bins, keys, "_bin")), "_bin")
+
+    sought = [*keys, "row_count", "wanted"]
+    values, _ = in_slices(in_bin.groupBy(*sought, value).agg(F.count("*").alias("held")), [*keys, value])
+    slices = values.groupBy(*sought, SLICE).agg(F.sum("held").alias("held"))
+    in_slice = inside(values.drop("row_count", "wanted"), _holding_wanted(slices, keys, SLICE), SLICE)
+    return _holding_wanted(in_slice, keys, POSITION).select(*keys, F.col(value).alias("median"), "row_count")
+
+
+def _holding_wanted(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Of each key's parts of ``held`` rows, the one that holds the ``wanted`` rank, which becomes the rank in it."""
+    before = F.sum("held").over(Window.partitionBy(*keys).orderBy(order)) - F.col("held")
+    return parts.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND held").drop("held")
 
 
 def _sum_of_earlier_slices(sliced: DataFrame, slices: int, amount: Column, start: int = 0) -> Column:

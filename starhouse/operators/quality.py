@@ -1,5 +1,6 @@
 """Profiles and checks for any table. They report; none of them repairs or removes a row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,10 @@ from starhouse.functions.names import quoted
 from starhouse.operators.dimensions import Dimension
 from starhouse.operators.facts import Dimensions
 from starhouse.operators.merge import union_all
-from starhouse.sources.scratch import checkpoint
+
+# A sketch overstates a count by at most 3.5 / counters of the rows: with these, a sixth of the share sought.
+COUNTERS_PER_FREQUENT_VALUE = 21
+SKETCH_MERGE_GROUPS = 256
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -58,26 +62,29 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values that fill at least ``share`` of the rows: ``column_name``, ``value`` and ``row_count``.
+    """The non-null values that fill at least ``share`` of the rows, as text, with their ``estimated_rows``.
 
-    A first pass keeps a fixed number of counters per column, which cannot miss such a value. A second pass counts
-    those candidates exactly. Neither shuffles the long tail of rare values.
+    One pass keeps a fixed number of counters per column, so the long tail of rare values is never shuffled. An
+    estimate is never too low, and too high by at most a sixth of ``share``: no frequent value is missed, and one
+    just below the share may be reported too.
     """
-    cells = rows.select(*[F.col(quoted(name)).cast("string").alias(name) for name in columns])
-    sketched = cells.freqItems(list(columns), share / 2).toDF(*columns)
-    # At most 2 / share values per column.
-    candidates = checkpoint(
-        sketched.unpivot([], list(columns), "column_name", "values").select(
-            "column_name", F.explode("values").alias("value")
-        )
-    )
+    most = math.ceil(1 / share) + 1
+    counters = most * COUNTERS_PER_FREQUENT_VALUE
+    names = [quoted(name) for name in columns]
+    sketches = [F.expr(f"approx_top_k_accumulate(string({name}), {counters}) AS {name}") for name in names]
+    merged = [F.expr(f"approx_top_k_combine({name}, {counters}) AS {name}") for name in names]
+    # Merged in two steps, so that no task receives a sketch from every split of the input. The second is grouped
+    # by a constant because a global merge fails on an empty partition.
     return (
-        cells.unpivot([], list(columns), "column_name", "value")
-        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
-        .where(F.col("row_count") / F.col("total_rows") >= share)
+        rows.withColumn("_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total_rows").alias("total_rows"), *merged)
+        .selectExpr("total_rows", *[f"approx_top_k_estimate({name}, {most}) AS {name}" for name in names])
+        .unpivot(["total_rows"], names, "column_name", "top")
+        .selectExpr("column_name", "inline(top) AS (value, estimated_rows)", "total_rows")
+        .where(F.col("value").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
     )
 
 

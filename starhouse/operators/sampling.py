@@ -1,18 +1,19 @@
 """Bounded, repeatable selections of rows for people to look at."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import checkpoint_for_join, having_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, lookup
+from starhouse.session import shuffle_partitions
 
 
 def preview(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first rows in an order, numbered by ``row_no``."""
     # Every partition forwards its own first rows, so a scan of very many files is narrowed to one task per core.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
     first = rows.coalesce(tasks).orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
@@ -30,13 +31,15 @@ def stratified_sample(
 ) -> DataFrame:
     """``size`` distinct rows of each stratum, drawn with equal chances, with the exact ``stratum_rows``.
 
-    Rows that agree in ``identity`` are copies. A hash of it decides the draw, so that row order and the split into
-    files play no part. Only the identifying columns are shuffled; the whole rows are fetched for the winners.
+    Rows that agree in ``identity`` are copies. A hash of it is the row's ticket and the lowest tickets win, so row
+    order and the split into files play no part.
     """
-    keys = list(dict.fromkeys([*strata, *identity]))
-    tickets = rows.select(*keys).distinct()
-    drawn = top_per_group(tickets, strata, [F.xxhash64(*identity, F.lit(seed)), *identity], size, "_draw")
-    sizes = tickets.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    winners = checkpoint_for_join(lookup(drawn.drop("_draw"), sizes, strata, match_nulls=True))
-    sample = having_key(rows, winners, keys, match_nulls=True).dropDuplicates(keys)
-    return lookup(sample, winners, keys, match_nulls=True)
+    distinct = rows.select(*dict.fromkeys([*strata, *identity])).distinct()
+    sizes = checkpoint_for_join(distinct.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    ticket = F.xxhash64(*identity, F.lit(seed))
+    # Tickets are uniform, so those that cannot win are not even sorted. With this many expected contenders, the
+    # chance that a stratum has fewer than it needs is below one in 10^20.
+    contenders = size + 10 * math.sqrt(size) + 50
+    can_win = ticket / 2.0**64 + 0.5 <= contenders / F.col("stratum_rows")
+    field = lookup(rows, sizes, strata, match_nulls=True).where(can_win).dropDuplicates([*distinct.columns])
+    return top_per_group(field, strata, [ticket, *identity], size, "_draw").drop("_draw")

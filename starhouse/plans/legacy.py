@@ -14,6 +14,7 @@ from starhouse.operators.conform import FieldRule, conform
 from starhouse.operators.fuzzy import near_matches
 from starhouse.operators.joins import filled, lookup
 from starhouse.session import spread
+from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Table, Warehouse
 
 CONFORMED_SALES = Table("silver", "legacy_sales")
@@ -47,8 +48,9 @@ def match_dealers(legacy: DataFrame, dealers: DataFrame) -> DataFrame:
     Distinct names are matched, not rows, so the cost does not depend on how often a name occurs on either side.
     """
     name = normalised_name("dealername")
-    unidentified = legacy.where(is_missing("dealer_id")).select("legacy_row_id", name.alias("probe"))
-    bearers = filled(dealers.select("dealer_id", name.alias("known")), ["dealer_id", "known"]).distinct()
+    unidentified = checkpoint(legacy.where(is_missing("dealer_id")).select("legacy_row_id", name.alias("probe")))
+    named = checkpoint(spread(dealers).select("dealer_id", name.alias("known")).distinct())
+    bearers = filled(named, ["dealer_id", "known"])
     matches = near_matches(unidentified.select("probe"), bearers.select("known"))
 
     # Dealers with a single name are counted as one party per name. A dealer with several names is a party of its

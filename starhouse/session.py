@@ -43,6 +43,11 @@ def tuning(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.starhouse.{name}", str(default)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The full width of a shuffle, for rows that are few in bytes but will expand, and so must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few splits out to all cores, ahead of work that costs far more per row than reading does.
 

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.model import BUSINESS_GRAIN
-from starhouse.operators.sampling import stratified_sample
+from starhouse.operators.quality import frequent_values
+from starhouse.operators.sampling import stratified_sample, top_per_group
 from starhouse.plans import anomalies, forecasting, pricing, segments
 from starhouse.plans.estimates import PRICE_QUANTILES, active_members, member_sketches
 from starhouse.queries import audits, estimates
@@ -91,6 +92,21 @@ def test_hot_keys_are_those_that_an_exact_count_finds(spark, data_dir):
     assert_same_rows(estimates.approx_hot_keys(spark, data_dir), expected)
 
 
+def test_frequent_values_stand_out_from_a_tail_longer_than_the_sketch(spark):
+    value = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'rare' WHEN id % 4 = 2 THEN NULL"
+    value += " WHEN id % 4 = 3 THEN '' ELSE string(id) END AS v"
+    rows = spark.range(300_000, numPartitions=12).selectExpr(value)
+    counts = dict(rows.groupBy("v").count().where("v IS NOT NULL AND count >= 3000").collect())
+    found = {row.value: row.estimated_rows for row in frequent_values(rows, ["v"], 0.01).collect()}
+    assert found.keys() == counts.keys() == {"just", ""}
+    assert all(0 <= found[value] - counts[value] <= 500 for value in counts)
+
+
+def test_a_column_of_nulls_has_no_frequent_value(spark):
+    rows = spark.range(10).selectExpr("string(NULL) AS nothing", "if(id < 5, 7, id + 10) AS `a.number`")
+    assert_same_rows(frequent_values(rows, rows.columns, 0.5), [("a.number", "7", 5, 10)])
+
+
 def test_the_audit_sample_fills_every_stratum_with_real_rows(spark, data_dir):
     distinct = set(exact(data_dir, "SELECT * FROM bronze_sales"))
     sizes = Counter(row[10:12] for row in distinct)
@@ -104,6 +120,8 @@ def test_a_sample_is_unbiased_and_ignores_order_and_copies(spark):
     rows = spark.range(20_000).selectExpr("id", "id % 20 AS stratum")
     sample = bag(stratified_sample(rows, ["stratum"], ["id"], 50))
     assert 400 < sum(row[0] < 10_000 for row in sample) < 600
+    of_all_tickets = top_per_group(rows, ["stratum"], [F.xxhash64("id", F.lit(0))], 50, "rank")
+    assert sample == bag(of_all_tickets.selectExpr("id", "stratum", "1000"))
     assert bag(stratified_sample(rows.union(rows.where("id < 5000")).repartition(7), ["stratum"], ["id"], 50)) == sample
 
 

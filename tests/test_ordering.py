@@ -32,6 +32,8 @@ def test_medians_are_exact_when_a_key_spans_slices(spark):
     draw = random.Random(2)
     rows = [(draw.choice(["hot"] * 5 + [None, "", "a", "b"]), float(draw.randint(1, 90))) for _ in range(600)]
     rows += [("single", 1.0), ("pair", 2.0), ("pair", 1.0), ("nothing", None), *[("flat", 3.0)] * 200]
+    rows += [("one bin", 1e6 + draw.random()) for _ in range(500)]
+    rows += [("signed", draw.uniform(-50, 20)) for _ in range(100)]
     values = defaultdict(list)
     for key, value in rows:
         if value is not None:
