@@ -13,7 +13,7 @@ from starhouse.plans import bronze, dealers, incremental, legacy, maintenance, p
 from starhouse.queries.catalogue import all_queries
 from starhouse.session import build_session
 from starhouse.sources import feeds
-from starhouse.sources.warehouse import Table, Warehouse
+from starhouse.sources.warehouse import NotLoadedError, Table, Warehouse
 from starhouse.streaming.running import UNTIL_CAUGHT_UP, landing_stream
 from starhouse.streaming.sales import drop_repeats, keep_week_totals, monitor_quality, watch_unknown_members
 from starhouse.streaming.star import keep_dealer_names, keep_star
@@ -51,6 +51,7 @@ STREAM_JOBS = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     top = argparse.ArgumentParser(prog="starhouse", description=__doc__)
     commands = top.add_subparsers(dest="command", required=True)
 
@@ -90,7 +91,7 @@ def parser() -> argparse.ArgumentParser:
     command("undo", "return the star to its state before the latest load", place)
     command("export", "export the star as flat CSV files", place).add_argument("--out", required=True)
     consolidate = command("consolidate", "merge the many folders of an appended table", place)
-    consolidate.add_argument("table", help="<layer>.<name>")
+    consolidate.add_argument("table", type=_table, help="<layer>.<name>")
     expired = command("expired", "list the folders that the latest releases no longer need", place)
     expired.add_argument("--keep", type=int, default=10, help="number of releases that must stay readable")
     expired.add_argument("--grace-days", type=float, default=7, help="younger folders are not listed")
@@ -102,6 +103,13 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
+def _table(text: str) -> Table:
+    layer, _, name = text.partition(".")
+    if not name:
+        raise argparse.ArgumentTypeError("name the layer too, as in gold.sales_changes")
+    return Table(layer, name)
+
+
 def _add_choice(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
     """A ``name`` argument whose help lists each job with the first line of its docstring."""
     listed = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
@@ -161,7 +169,7 @@ def _execute_on(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | N
         case "export":
             publishing.export_wide(warehouse.read(FACT_SALES), star.read_dimensions(warehouse), args.out)
         case "consolidate":
-            maintenance.consolidate(warehouse, Table(*args.table.split(".", 1)))
+            maintenance.consolidate(warehouse, args.table)
         case "expired":
             for folder in warehouse.expired_folders(args.keep, timedelta(days=args.grace_days)):
                 print(folder)
@@ -169,9 +177,13 @@ def _execute_on(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | N
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a new session and show its result."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starhouse").setLevel(logging.INFO)
-    shown = execute(build_session(), args)
+    try:
+        shown = execute(build_session(), args)
+    except NotLoadedError as error:
+        raise SystemExit(f"starhouse: {error}") from error
     if shown is not None:
         shown.show(ROWS_SHOWN, truncate=40)

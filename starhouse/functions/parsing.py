@@ -15,6 +15,7 @@ AMOUNT = r"-?(?:[0-9]{1,15}|[0-9]{1,3}(?:,[0-9]{3}){1,4})(?:\.[0-9]{1,2})?"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the pattern covers all of the text. Unlike ``$``, this does not let a final line break pass."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 

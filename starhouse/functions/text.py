@@ -23,6 +23,7 @@ def is_missing(text: Column | str) -> Column:
 
 
 def ascii_upper(text: Column | str) -> Column:
+    """The text with a to z in upper case; accented letters stay as they are."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 

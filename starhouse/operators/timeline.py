@@ -62,10 +62,12 @@ class Timeline:
         return self._with_neighbour(name, value, "lead", F.min_by)
 
     def where(self, condition: Column) -> "Timeline":
+        """Keep some rows; later looks at neighbours see only those."""
         hot = None if self.hot is None else self.hot.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
     def rows(self) -> DataFrame:
+        """The rows of all keys, hot or not, with the columns that were added."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE, POSITION))
 
     def _with_neighbour(self, name: str, value: Column, shift: str, at_edge) -> "Timeline":

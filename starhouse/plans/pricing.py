@@ -29,6 +29,7 @@ class BasePrices:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "BasePrices":
+        """Learn from sales that have a ``log_price``."""
         models = checkpoint_for_join(sales.groupBy("model_id").agg(_median("log_price").alias("of_model")))
         by_category = models.groupBy(model_category().alias("model_category"))
         categories = checkpoint_for_join(by_category.agg(_median("of_model").alias("of_category")))

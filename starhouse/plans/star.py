@@ -35,7 +35,7 @@ from starhouse.plans.loading import batch, batch_numbers, upsert_table
 from starhouse.session import run_together, running_ahead
 from starhouse.sources import files
 from starhouse.sources.scratch import checkpoint
-from starhouse.sources.warehouse import Release, Snapshot, Table, Warehouse
+from starhouse.sources.warehouse import NotLoadedError, Release, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -215,7 +215,7 @@ def key_floors(release: Release) -> Mapping[str, int]:
 
 def _before_last_load(warehouse: Warehouse) -> Snapshot:
     if BEFORE_LOAD not in warehouse.current.notes:
-        raise LookupError("the warehouse has had no load")
+        raise NotLoadedError(f"{warehouse.root} has had no load")
     return warehouse.snapshot(warehouse.current.notes[BEFORE_LOAD])
 
 

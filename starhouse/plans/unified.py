@@ -37,6 +37,7 @@ def as_sale_entity(rows: DataFrame, origin: str, record_id: str) -> DataFrame:
 
 
 def from_current_system(sales: DataFrame) -> DataFrame:
+    """The latest version of every bronze sale, in the common shape."""
     versions = latest_versions(sales, *BUSINESS_GRAIN, "dealername", "sale_date", *MEASURES)
     return as_sale_entity(versions, "current", "sale_id")
 

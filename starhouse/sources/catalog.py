@@ -35,6 +35,7 @@ class Layout:
     buckets: int = 1
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows in the folders, without going through the catalog."""
         if not self.folders:
             return empty(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*self.folders.values())
@@ -47,6 +48,7 @@ class Layout:
         return cls(**{**saved, "schema": StructType.fromJson(saved["schema"]), "folders": dict(saved["folders"])})
 
     def digest(self) -> str:
+        """A fingerprint that the catalog entry carries, to tell whether it points to this layout."""
         return hashlib.sha256(json.dumps(self.to_dict(), sort_keys=True).encode()).hexdigest()
 
 
@@ -98,6 +100,7 @@ class ExternalTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def create_schema(self) -> None:
+        """Create the schema of the table's layer if it is missing."""
         schema_name, layer_folder = self.name.rsplit(".", 1)[0], self.home.rsplit("/", 1)[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {literal(layer_folder)}")
 

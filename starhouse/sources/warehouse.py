@@ -29,12 +29,17 @@ from starhouse.sources import files, scratch
 from starhouse.sources.catalog import PART, ExternalTable, Layout, empty
 
 BUCKET_COUNTS = (1, 8, 64, 512, 4096)
-BUCKET_BYTES = 64 << 20
+# Bucketing costs a shuffle with every write, so it only pays for tables of several gigabytes.
+BUCKET_BYTES = 1 << 30
 FOLDERS_TO_ESTIMATE_SIZE = 16
 # Data folders are named after the moment of their writing, in UTC.
 FOLDER_TIME = "%Y%m%dT%H%M%S"
 
 
+class NotLoadedError(LookupError):
+    """The warehouse does not hold the data that a job needs."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was writing it."""
 
@@ -56,6 +61,7 @@ class Table:
         return f"{self.layer}.{self.name}"
 
     def bucket(self, buckets: int) -> Column:
+        """The number of the bucket that a row belongs to."""
         return F.expr(f"CAST(pmod(xxhash64({self.bucket_by}), {buckets}) AS INT)")
 
 
@@ -78,6 +84,8 @@ class Warehouse:
         self._publishing = threading.Lock()
         published = [name for name in files.names_in(spark, f"{self.root}/_releases") if name.endswith(".json")]
         self.current = self.snapshot(int(published[-1].removesuffix(".json")) if published else 0)
+        # The release that the catalog's names show; it lags behind ``current`` only after a catalog error.
+        self._in_catalog = self.snapshot(0)
         self._catch_up_catalog()
 
     @classmethod
@@ -95,11 +103,14 @@ class Warehouse:
         return self.schema_prefix + table.key
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has been published and the catalog knows its qualified name."""
         return table.key in self.current.layouts and self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table, by its qualified name."""
-        return self.spark.table(self.name(table)).drop(PART)
+        partitioned = self._layout(table).partitioned
+        rows = self.spark.table(self.name(table))
+        return rows.drop(PART) if partitioned else rows
 
     def read_or_empty(self, table: Table, schema: StructType | str) -> DataFrame:
         """The table, or no rows of the given shape if it has not been created yet."""
@@ -109,7 +120,7 @@ class Warehouse:
 
     def location(self, table: Table) -> str:
         """The folder of a table that was written in one piece."""
-        (folder,) = self.current.layouts[table.key].folders.values()
+        (folder,) = self._layout(table).folders.values()
         return folder
 
     def snapshot(self, number: int) -> Snapshot:
@@ -130,9 +141,10 @@ class Warehouse:
         release = Release(self)
         yield release
         with self._publishing:
-            before = self.current
+            if self._in_catalog is not self.current:
+                self._catch_up_catalog()
             self.current = self._record(release)
-            self._switch_names(before, release.staged, hiding)
+            self._switch_names(release.staged, hiding)
 
     def draft(self) -> "Release":
         """Collect writes that are not published by themselves, for a later release to ``include``."""
@@ -162,6 +174,11 @@ class Warehouse:
         """The catalog entry of the table ``<layer>.<name>``."""
         return ExternalTable(self.spark, self.schema_prefix + key, f"{self.root}/{key.replace('.', '/')}")
 
+    def _layout(self, table: Table) -> Layout:
+        if table.key not in self.current.layouts:
+            raise NotLoadedError(f"{table.key} has not been loaded into {self.root}")
+        return self.current.layouts[table.key]
+
     def _record(self, release: "Release") -> Snapshot:
         """Write the release file. This is the one step that decides whether a job has happened."""
         for key in release.staged:
@@ -176,8 +193,8 @@ class Warehouse:
         files.create_text(self.spark, self._release_file(self.current.number + 1), json.dumps(saved))
         return Snapshot(self.current.number + 1, layouts, notes)
 
-    def _switch_names(self, before: Snapshot, staged: Mapping[str, Layout | None], hiding: Sequence[Table]) -> None:
-        registered = dict(before.layouts)
+    def _switch_names(self, staged: Mapping[str, Layout | None], hiding: Sequence[Table]) -> None:
+        registered = dict(self._in_catalog.layouts)
         for table in hiding:
             if table.key in staged and registered.pop(table.key, None):
                 self.external(table.key).drop()
@@ -188,6 +205,7 @@ class Warehouse:
                 self.external(key).register(layout)
             elif key in registered:
                 self.external(key).drop()
+        self._in_catalog = self.current
 
     def _catch_up_catalog(self) -> None:
         """Register what the catalog lacks: everything in a new session, or the rest of an interrupted release."""
@@ -200,6 +218,7 @@ class Warehouse:
             external.drop()
         for external, layout in behind.items():
             external.register(layout)
+        self._in_catalog = self.current
 
     def _release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
@@ -236,7 +255,7 @@ class Release:
         if layout:
             return layout.read(self.spark)
         if like is None:
-            raise LookupError(f"{self.warehouse.name(table)} has not been loaded")
+            raise NotLoadedError(f"{table.key} has not been loaded into {self.warehouse.root}")
         return like.limit(0)
 
     def adopt(self, table: Table, location: str, schema: str | None = None) -> None:
@@ -246,7 +265,10 @@ class Release:
 
     def restore(self, table: Table, snapshot: Snapshot) -> None:
         """Return a table to its state in an earlier release, without reading or writing any rows."""
-        self.staged[table.key] = snapshot.layouts.get(table.key)
+        layout = snapshot.layouts.get(table.key)
+        if layout and not all(files.exists(self.spark, folder) for folder in layout.folders.values()):
+            raise NotLoadedError(f"the files that {table.key} had in release {snapshot.number} have been removed")
+        self.staged[table.key] = layout
 
     def replace(self, table: Table, rows: DataFrame, expected_bytes: int = 0) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from starhouse.operators.merge import DuplicateKeyError
 from starhouse.plans.loading import apply_once, upsert_table
 from starhouse.plans.maintenance import consolidate
-from starhouse.sources import scratch
+from starhouse.sources import files, scratch
 from starhouse.sources.catalog import ExternalTable, NameTakenError
-from starhouse.sources.warehouse import ConcurrentWriteError, Table, Warehouse
+from starhouse.sources.warehouse import ConcurrentWriteError, NotLoadedError, Table, Warehouse
 from tests.support import assert_same_rows, settings
 
 NUMBERS = Table("gold", "numbers", bucket_by="id")
@@ -55,6 +55,31 @@ def test_a_stop_between_publishing_and_repointing_is_finished_by_the_next_run(sp
     assert warehouse.reopened().read(NUMBERS).count() == 7
 
 
+def test_a_catalog_error_is_made_good_by_the_next_release(spark, warehouse, monkeypatch):
+    def append(number):
+        with warehouse.release() as release:
+            release.append(OTHER, spark.range(number, number + 1))
+
+    def unreachable(*_):
+        raise ConnectionError("the catalog does not answer")
+
+    append(0)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(ExternalTable, "repoint", unreachable)
+        append(1)
+    append(2)
+    assert_same_rows(warehouse.read(OTHER), spark.range(3))
+
+
+def test_a_state_whose_files_are_gone_is_not_restored(spark, warehouse, monkeypatch):
+    for size in (1, 2):
+        fill(warehouse, NUMBERS, spark.range(size))
+    monkeypatch.setattr(files, "exists", lambda *_: False)
+    with pytest.raises(NotLoadedError, match="removed"), warehouse.release() as release:
+        release.restore(NUMBERS, warehouse.snapshot(1))
+    assert warehouse.read(NUMBERS).count() == 2
+
+
 def test_a_second_writer_fails_instead_of_overwriting(spark, warehouse):
     rival = warehouse.reopened()
     fill(warehouse, NUMBERS, spark.range(2))
