@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.model import DIMENSIONS, FACT_SALES, SILVER_SALES
 from starhouse.operators.quality import integrity_report
-from starhouse.plans import bronze, dealers, incremental, legacy, maintenance, publishing, silver, star, unified
+from starhouse.plans import (
+    anomalies,
+    bronze,
+    dealers,
+    incremental,
+    legacy,
+    maintenance,
+    publishing,
+    segments,
+    silver,
+    star,
+    unified,
+)
 from starhouse.queries.catalogue import all_queries
 from starhouse.session import build_session
 from starhouse.sources import feeds
@@ -28,6 +40,8 @@ FEED_JOBS = {
     "conform-legacy": legacy.load_conformed,
     "all-sources": unified.load,
     "validate": silver.validate,
+    "screen": anomalies.screen,
+    "sales-by-month": maintenance.keep_sales_by_month,
     "current-sales": silver.keep_current_sales,
     "archive": silver.archive_new_rows,
     "change-feed": incremental.keep_change_feed,
@@ -37,6 +51,7 @@ FEED_JOBS = {
     "territory-history": dealers.keep_territory_history,
     "dealer-master": dealers.keep_master,
     "dealer-territory": maintenance.add_dealer_territory,
+    "dealer-segment": segments.add_dealer_segment,
     "sales-by-version": dealers.key_sales_to_versions,
 }
 # Each takes the warehouse and a stream: of dealer changes for the last, of bronze sales for the others.

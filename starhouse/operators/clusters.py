@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import filled, lookup
-from starhouse.sources.scratch import checkpoint, checkpoint_measured
+from starhouse.sources.scratch import checkpoint, save_pass
 
 
 def clusters_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _contract(links: DataFrame) -> DataFrame:
             .selectExpr("low AS high", "lowest AS low", "true AS moved")
         )
         rewired = kept.unionByName(handed_down).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, found = checkpoint_measured(rewired, moved=F.count_if("moved"))
+        links, found = save_pass(rewired, moved=F.count_if("moved"))
         links = links.drop("moved")
         if not found["moved"]:
             return links

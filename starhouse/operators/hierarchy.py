@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import filled, lookup
-from starhouse.sources.scratch import checkpoint, checkpoint_measured
+from starhouse.sources.scratch import checkpoint, save_pass
 
 
 def roll_up(nodes: DataFrame, node: str, parent: str, amount: str) -> DataFrame:
@@ -28,7 +28,7 @@ def roll_up(nodes: DataFrame, node: str, parent: str, amount: str) -> DataFrame:
     )
     reach, rooted = 1, 0
     while True:
-        state, found = checkpoint_measured(linked, rooted=F.count("root"), climbing=F.count("ancestor"))
+        state, found = save_pass(linked, rooted=F.count("root"), climbing=F.count("ancestor"))
         if not found["climbing"] or found["rooted"] == rooted:
             break
         linked = _double_reach(state, reach)

@@ -57,10 +57,9 @@ def byte_size(table: DataFrame) -> Column:
 
 
 def with_join_hint(table: DataFrame, size: int) -> DataFrame:
-    """Broadcast a table of ``size`` bytes if that is small and the session allows broadcasts; else sort and merge."""
-    spark = table.sparkSession
-    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return table.hint("broadcast" if allowed and size <= tuning(spark, "broadcastBytes", BROADCAST_BYTES) else "merge")
+    """Have a table of ``size`` bytes broadcast if that is small, and otherwise joined by sorting, which can spill."""
+    is_small = size <= tuning(table.sparkSession, "broadcastBytes", BROADCAST_BYTES)
+    return table.hint("broadcast" if is_small else "merge")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import filled, having_key, lacking_key
+from starhouse.operators.joins import byte_size, filled, having_key, lacking_key, with_join_hint
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.ordering import POSITION, SLICE, in_slices
 from starhouse.session import tuning
@@ -19,7 +19,6 @@ from starhouse.sources.scratch import checkpoint_measured
 
 # A window over this many rows takes about a second, which is what slicing them would cost.
 HOT_KEY_ROWS = 250_000
-MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -44,12 +43,11 @@ class Timeline:
             return latest(part, [*keys, *order], tie_break) if tie_break else part
 
         limit = tuning(rows.sparkSession, "hotKeyRows", HOT_KEY_ROWS)
-        crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        hot_keys, found = checkpoint_measured(crowded.select(*keys), keys=F.count("*"))
-        if not found["keys"]:
+        crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
+        crowded, found = checkpoint_measured(crowded, size=byte_size(crowded))
+        if not found["size"]:
             return cls(keys, order, untied(rows.repartition(*keys)), None)
-        if found["keys"] <= MAX_BROADCAST_KEYS:
-            hot_keys = F.broadcast(hot_keys)
+        hot_keys = with_join_hint(crowded, found["size"])
         hot, _ = in_slices(untied(having_key(rows, hot_keys, keys, match_nulls=True)), [*keys, *order])
         return cls(keys, order, untied(lacking_key(rows, hot_keys, keys, match_nulls=True).repartition(*keys)), hot)
 

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.measures import clipped
 from starhouse.functions.text import labels_of
-from starhouse.operators.joins import checkpoint_for_join, filled, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
+from starhouse.sources.warehouse import Table, Warehouse
+
+FEED_SCORES = Table("audit", "dealer_feed_scores")
+SUSPECT_SALES = Table("audit", "suspect_sales")
 
 ALERT_SCORE = 4.0
 MIN_EARLIER_ROWS = 20
@@ -30,6 +34,20 @@ HAS_GAP = " OR ".join(
 )
 
 
+def screen(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Publish the scores, and the sales of every dealer's batch that raised an alert.
+
+    Returns all other sales, for a load to take in place of bronze. The dealer is part of the fact's grain, so
+    holding a dealer's batch back never leaves half a grain.
+    """
+    delivery = ["dealer_id", "batch_no"]
+    with warehouse.release() as release:
+        scores = release.replace(FEED_SCORES, score_batches(bronze))
+        flagged = checkpoint_for_join(scores.where("is_anomalous").select(*delivery))
+        release.replace(SUSPECT_SALES, having_key(bronze, flagged, delivery))
+    return lacking_key(bronze, flagged, delivery)
+
+
 def score_batches(bronze: DataFrame) -> DataFrame:
     """One row per dealer and batch with sales, and for the first batch in which a dealer falls silent.
 

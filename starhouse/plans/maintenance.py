@@ -89,12 +89,18 @@ def backfill_period(warehouse: Warehouse, bronze: DataFrame, first_date_id: str,
         )
 
 
-def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add or refresh the ``territory`` column of the dealer dimension, under the same name and with the same keys."""
-    table = DIMENSION_TABLES[DEALER]
+def add_attributes(warehouse: Warehouse, dimension: Dimension, attributes: DataFrame) -> None:
+    """Add or refresh columns of a dimension from one row per business key. Its name, rows and keys stay."""
+    table = DIMENSION_TABLES[dimension]
     with warehouse.release() as release:
-        stored = release.read(table).drop("territory")
-        release.replace(table, lookup(stored, latest_territories(changes), ["dealer_id"]))
+        stored = release.read(table)
+        widened = lookup(stored.drop(*attributes.drop(dimension.key).columns), attributes, [dimension.key])
+        release.replace(table, widened.select(*dict.fromkeys([*stored.columns, *attributes.columns])))
+
+
+def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Give the dealer dimension each dealer's latest ``territory`` from the change feed."""
+    add_attributes(warehouse, DEALER, latest_territories(changes))
 
 
 def consolidate(warehouse: Warehouse, table: Table) -> None:
@@ -106,16 +112,16 @@ def consolidate(warehouse: Warehouse, table: Table) -> None:
         release.replace(table, rows.hint("rebalance"))
 
 
-def sales_by_month(warehouse: Warehouse) -> PartitionedTable:
-    """The bronze sales in one folder per month of sale, for readers that filter by month."""
+def keep_sales_by_month(warehouse: Warehouse, bronze: DataFrame) -> PartitionedTable:
+    """Keep bronze in one folder per month of sale: append the new batches, then compact their small files."""
+    dated = bronze.withColumn("sale_month", F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("unknown")))
     place = warehouse.external("bronze.sales_by_month")
     place.create_schema()
-    return PartitionedTable(warehouse.spark, place.name, place.home, "sale_month")
-
-
-def append_batches_by_month(dataset: PartitionedTable, bronze: DataFrame) -> None:
-    """Append each batch as a load of its own. Late rows leave small files in old months, for compaction to merge."""
-    month = F.expr("if(sale_date IS NULL, 'unknown', left(string(sale_date), length(string(sale_date)) - 3))")
-    dated = bronze.withColumn(dataset.column, month)
-    for rows in [batch(dated, number) for number in batch_numbers(bronze)] or [dated]:
-        dataset.append(rows)
+    dataset = PartitionedTable(warehouse.spark, place.name, place.home, "sale_month")
+    dataset.register(dated.schema)
+
+    (last_appended,) = dataset.read().agg(F.max("batch_no")).first()
+    for number in batch_numbers(bronze, after=last_appended):
+        dataset.append(batch(dated, number))
+    dataset.compact()
+    return dataset

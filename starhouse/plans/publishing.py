@@ -14,7 +14,7 @@ from starhouse.operators.merge import union_all
 from starhouse.plans import dealers
 from starhouse.plans.silver import enrich, latest_versions
 from starhouse.session import run_together
-from starhouse.sources import common_model, csv_files, exports
+from starhouse.sources import common_model, csv_files, editions
 from starhouse.sources.common_model import Attribute, Entity
 from starhouse.sources.warehouse import Table, Warehouse
 
@@ -107,7 +107,7 @@ def inventory(warehouse: Warehouse, layers: Sequence[str]) -> DataFrame:
 
 def export_wide(fact: DataFrame, dimensions: Dimensions, root: str) -> None:
     """Export the star as flat CSV files, one row per fact row, in place of the earlier export under ``root``."""
-    with exports.new_edition(fact.sparkSession, root) as folder:
+    with editions.new_edition(fact.sparkSession, root) as folder:
         csv_files.write_export(with_members(fact, dimensions).select(WIDE_COLUMNS), folder)
 
 
@@ -126,5 +126,5 @@ def export_common_model(bronze: DataFrame, changes: DataFrame, root: str) -> Non
         ),
         DEALER_VERSION: history.versions(changes, dealers.tracking("dealername", "territory")),
     }
-    with exports.new_edition(spark, root) as folder:
+    with editions.new_edition(spark, root) as folder:
         common_model.write_folder(spark, folder, "CarSales", content)

@@ -5,10 +5,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.model import MEASURES
+from starhouse.model import DEALER, MEASURES
 from starhouse.operators.joins import filled
+from starhouse.plans.maintenance import add_attributes
 from starhouse.plans.silver import latest_versions
 from starhouse.sources.scratch import checkpoint_measured
+from starhouse.sources.warehouse import Warehouse
 
 TRAITS = ("sale_count", "units_per_sale", "revperunit")
 SEED = 1
@@ -48,3 +50,8 @@ def segment_dealers(bronze: DataFrame, segments: int = 5) -> DataFrame:
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     return model.transform(points).select(*traits.columns, numbers[F.col("prediction")].alias("segment_no"))
+
+
+def add_dealer_segment(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Give the dealer dimension each dealer's ``segment_no``; it is null for a dealer without sales."""
+    add_attributes(warehouse, DEALER, segment_dealers(bronze).select("dealer_id", "segment_no"))

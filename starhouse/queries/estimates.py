@@ -8,6 +8,7 @@ from starhouse.model import BUSINESS_GRAIN
 from starhouse.operators.quality import frequent_values
 from starhouse.plans import anomalies, estimates, forecasting, pricing, segments
 from starhouse.queries.inputs import bronze_sales, published
+from starhouse.sources.warehouse import Warehouse
 
 HOT_KEY_SHARE = 0.01
 FIRST_FORECAST_MONTH = date(2024, 10, 1)
@@ -47,4 +48,6 @@ def dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dealer_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's batches, scored against its own earlier volume, prices and gaps."""
-    return anomalies.score_batches(bronze_sales(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    anomalies.screen(warehouse, bronze_sales(spark, data_dir))
+    return warehouse.read(anomalies.FEED_SCORES)

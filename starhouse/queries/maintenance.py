@@ -164,9 +164,7 @@ SELECT *, {UNIT_PRICE} AS revperunit FROM (
 
 def sales_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the batches to a dataset partitioned by month, compact it, and measure each month."""
-    dataset = maintenance.sales_by_month(Warehouse.temporary(spark))
-    maintenance.append_batches_by_month(dataset, bronze_sales(spark, data_dir))
-    dataset.compact()
+    dataset = maintenance.keep_sales_by_month(Warehouse.temporary(spark), bronze_sales(spark, data_dir))
     return dataset.read().groupBy("sale_month").agg(
         F.count("*").alias("row_count"),
         F.sum("revenue").alias("revenue"),

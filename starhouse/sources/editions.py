@@ -1,6 +1,6 @@
-"""Exports for outside tools, as numbered editions under one folder.
+"""Numbered editions under one folder, for exports and other data that is replaced as a whole.
 
-A new edition replaces the earlier ones the moment it is complete, so a tool never reads half an export.
+A new edition takes the place of the earlier ones the moment it is complete, so nobody reads half of one.
 """
 
 from collections.abc import Iterator
@@ -21,12 +21,18 @@ def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
     files.create_text(spark, f"{folder}/{COMPLETE}", "")
 
 
+def complete_editions(spark: SparkSession, root: str) -> list[str]:
+    """The folders of the editions that were finished, oldest first."""
+    folders = [f"{root}/{name}" for name in _editions(spark, root)]
+    return [folder for folder in folders if files.exists(spark, f"{folder}/{COMPLETE}")]
+
+
 def current_edition(spark: SparkSession, root: str) -> str:
     """The folder of the newest complete edition."""
-    for name in reversed(_editions(spark, root)):
-        if files.exists(spark, f"{root}/{name}/{COMPLETE}"):
-            return f"{root}/{name}"
-    raise FileNotFoundError(f"no complete export under {root}")
+    complete = complete_editions(spark, root)
+    if not complete:
+        raise FileNotFoundError(f"no complete edition under {root}")
+    return complete[-1]
 
 
 def _editions(spark: SparkSession, root: str) -> list[str]:

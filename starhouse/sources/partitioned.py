@@ -1,19 +1,21 @@
 """A partitioned Parquet table that loads append to in place, and the compaction of its small files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starhouse.functions.names import literal
 from starhouse.operators.joins import checkpoint_for_join, lookup
-from starhouse.sources import files
-from starhouse.sources.scratch import checkpoint, unique_name
+from starhouse.sources import editions, files
+from starhouse.sources.scratch import checkpoint
 
 ROWS_PER_FILE = 1_000_000
+COMPACTED = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,17 @@ class PartitionedTable:
     location: str
     column: str
 
+    def register(self, schema: StructType) -> None:
+        """Make the catalog show what is stored. Call this first in every run; it also finishes a stopped compaction."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"PARTITIONED BY ({self.column}) LOCATION {literal(self.location)}"
+            )
+            if files.exists(self.spark, self.location):
+                self.spark.catalog.recoverPartitions(self.name)
+        self._switch_to(editions.complete_editions(self.spark, f"{self.location}/{COMPACTED}"))
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows. Rebalancing keeps every task from writing to every folder, and splits a hot value."""
         rows.hint("rebalance", self.column).write.saveAsTable(
@@ -55,16 +68,25 @@ class PartitionedTable:
         if not files_needed:
             return []
 
-        folder = f"{self.location}/{unique_name('_compacted')}"
         regrouped = self._one_task_per_file(sizes, files_needed, rows_per_file)
-        regrouped.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=self.column)
-        for name in files.names_in(self.spark, folder):
-            if name.startswith(f"{self.column}="):
-                partition = f"{self.column} = {literal(unquote(name.split('=', 1)[1]))}"
-                location = literal(f"{folder}/{name}")
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({partition}) SET LOCATION {location}")
+        with editions.new_edition(self.spark, f"{self.location}/{COMPACTED}") as folder:
+            regrouped.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=self.column)
+        self._switch_to([folder])
         return list(files_needed)
 
+    def _switch_to(self, compactions: Sequence[str]) -> None:
+        """Point each partition to the last of the compactions that holds it."""
+        prefix = f"{self.column}="
+        locations = {
+            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
+            for folder in compactions
+            for name in files.names_in(self.spark, folder)
+            if name.startswith(prefix)
+        }
+        for value, location in locations.items():
+            partition = f"PARTITION ({self.column} = {literal(value)})"
+            self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {literal(location)}")
+
     def _one_task_per_file(self, sizes: DataFrame, files_needed: Mapping[str, int], rows_per_file: int) -> DataFrame:
         """The partitions' rows, with each future file in a task of its own.
 

@@ -13,6 +13,7 @@ AT_SCALE = {
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.starhouse.broadcastBytes": "-1",
     "spark.starhouse.hotKeyRows": "6",
     "spark.starhouse.bucketBytes": "1024",
     "spark.starhouse.crowdedBlockTexts": "3",

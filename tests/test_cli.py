@@ -3,7 +3,7 @@ import pytest
 from starhouse import cli
 from starhouse.model import FACT_SALES
 from starhouse.plans.incremental import SALES_CHANGES
-from starhouse.sources import exports, feeds
+from starhouse.sources import editions, feeds
 from starhouse.streaming.sales import UNIQUE_SALES
 from tests.odd_tables import write_tables
 from tests.sales import sale, sales_frame
@@ -31,7 +31,7 @@ def test_catch_up_inspect_export_and_undo(spark, run, warehouse, data_dir, tmp_p
     assert run("check").where("violations > 0").isEmpty()
     assert_same_rows(run("diff").where("rows_added > 0"), [("dim_date", 1, 1, 0), ("fact_sales", 1, 1, 0)])
     run("export", "--out", str(tmp_path / "export"))
-    assert spark.read.csv(exports.current_edition(spark, str(tmp_path / "export")), header=True).count() == 2
+    assert spark.read.csv(editions.current_edition(spark, str(tmp_path / "export")), header=True).count() == 2
     run("undo")
     assert revenues(warehouse) == [200]
 

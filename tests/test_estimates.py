@@ -220,7 +220,7 @@ def test_segments_of_very_few_dealers(spark, revenues):
     assert_tight_segments(segments.segment_dealers(sales_frame(spark, rows)).collect())
 
 
-def test_planted_faults_are_flagged_and_nothing_else(spark):
+def test_planted_faults_are_flagged_and_nothing_else(spark, warehouse):
     # A made-up steady feed with a busy fourth batch, and four dealers that go wrong in the fifth.
     draw, rows = random.Random(8), []
     for batch_no in range(1, 6):
@@ -232,8 +232,12 @@ def test_planted_faults_are_flagged_and_nothing_else(spark):
                 name = None if draw.random() < (0.6 if fault == "sloppy" else 0.05) else "Acme"
                 details = {"dealer_id": dealer, "model_id": f"M{model}", "revenue": revenue, "dealername": name}
                 rows.append(sale(len(rows), batch_no, **details))
-    scored = anomalies.score_batches(sales_frame(spark, rows))
+    bronze = sales_frame(spark, rows)
+    passed = anomalies.screen(warehouse, bronze)
     assert_same_rows(
-        scored.where("is_anomalous").select("dealer_id", "batch_no", "alerts"),
+        warehouse.read(anomalies.FEED_SCORES).where("is_anomalous").select("dealer_id", "batch_no", "alerts"),
         [("flood", 5, "volume"), ("silent", 5, "volume"), ("dear", 5, "price"), ("sloppy", 5, "gaps")],
     )
+    is_faulty = F.expr("batch_no = 5 AND dealer_id IN ('flood', 'silent', 'dear', 'sloppy')")
+    assert_same_rows(warehouse.read(anomalies.SUSPECT_SALES), bronze.where(is_faulty))
+    assert_same_rows(passed, bronze.where(~is_faulty))

@@ -6,11 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from starhouse.operators.joins import filled, lacking_key
 from starhouse.plans import maintenance, publishing
-from starhouse.sources import common_model, csv_files, exports, feeds
+from starhouse.sources import common_model, csv_files, editions, feeds
+from starhouse.sources.partitioned import PartitionedTable
+from starhouse.sources.scratch import unique_name
 from tests.odd_tables import odd_tables, write_tables
+from tests.sales import sale, sales_frame
 from tests.support import assert_same_rows, bag
 
 
@@ -28,13 +32,13 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_path):
     def export(size, fail=False):
-        with exports.new_edition(spark, str(tmp_path)) as folder:
+        with editions.new_edition(spark, str(tmp_path)) as folder:
             spark.range(size).write.parquet(folder)
             if fail:
                 raise OSError("stopped")
 
     def exported_rows():
-        return spark.read.parquet(exports.current_edition(spark, str(tmp_path))).count()
+        return spark.read.parquet(editions.current_edition(spark, str(tmp_path))).count()
 
     export(1)
     with pytest.raises(OSError):
@@ -49,7 +53,7 @@ def test_common_model_entities_have_unique_keys_and_no_dangling_ids(spark, tmp_p
     data_dir, root = write_tables(tmp_path, tables), str(tmp_path / "model")
     bronze, changes = (feeds.read(spark, data_dir, name) for name in ("bronze_sales", "dealer_changes"))
     publishing.export_common_model(bronze, changes, root)
-    folder = exports.current_edition(spark, root)
+    folder = editions.current_edition(spark, root)
     entities = common_model.read_folder(spark, folder)
 
     newest = {row[0]: row for row in sorted(tables["bronze_sales"], key=lambda row: row[11])}
@@ -68,9 +72,10 @@ def test_common_model_entities_have_unique_keys_and_no_dangling_ids(spark, tmp_p
 
 
 @pytest.fixture
-def scattered(spark, warehouse):
+def scattered(spark, tmp_path):
     """A hot month and a small one in many files, and a month that is already in one."""
-    dataset = maintenance.sales_by_month(warehouse)
+    dataset = PartitionedTable(spark, unique_name("scattered"), str(tmp_path / "by_month"), "sale_month")
+    dataset.register(StructType.fromDDL("id bigint, sale_month string"))
     dataset.append(spark.range(7, numPartitions=1).selectExpr("id", "'2023-12' AS sale_month"))
     for start in range(0, 300, 50):
         rows = spark.range(start, start + 50)
@@ -106,3 +111,20 @@ def test_a_stop_during_compaction_loses_and_doubles_no_row(scattered, monkeypatc
         scattered.compact()
     assert bag(scattered.read().drop("data_file")) == before
     assert scattered.compact() == ["unknown"]
+
+
+def test_rows_appended_after_a_compaction_are_found_again_when_the_catalog_is_lost(spark, scattered):
+    scattered.compact()
+    late = spark.range(-1, 0).selectExpr("id", "'unknown' AS sale_month")
+    scattered.append(late)
+    before = bag(scattered.read())
+    spark.sql(f"DROP TABLE {scattered.name}")
+    scattered.register(late.schema)
+    assert bag(scattered.read()) == before
+
+
+def test_no_batch_is_appended_to_the_monthly_folders_twice(spark, warehouse):
+    bronze = sales_frame(spark, [sale(1), sale(2, batch_no=2), sale(3, batch_no=2, sale_date=None)])
+    for landed in (bronze.where("batch_no = 1"), bronze, bronze):
+        dataset = maintenance.keep_sales_by_month(warehouse, landed)
+    assert_same_rows(dataset.read().select("sale_id", "sale_month"), [(1, "2024-01"), (2, "2024-01"), (3, "unknown")])

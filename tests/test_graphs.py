@@ -58,3 +58,14 @@ def test_clusters_equal_repeated_merging(spark, shuffled):
 
     found = clusters_by_shared_value(spark.createDataFrame(rows * 2, "id string, name string"), "id", "name")
     assert_same_rows(found, [(member, min(cluster), len(cluster)) for member, cluster in cluster_of.items()])
+
+
+def test_a_chain_of_twenty_thousand_owners_is_rolled_up(spark):
+    chain = spark.range(20_000).selectExpr("id", "id - 1 AS owner", "1L AS amount")
+    expected = chain.selectExpr("id", "amount", "0 AS root", "id AS depth", "20000 - id AS total")
+    assert_same_rows(roll_up(chain, "id", "owner", "amount"), expected)
+
+
+def test_a_chain_of_five_thousand_links_is_one_cluster(spark):
+    chain = spark.range(5_000).selectExpr("id", "explode(array(id, id + 1)) AS link")
+    assert_same_rows(clusters_by_shared_value(chain, "id", "link"), [(member, 0, 5_000) for member in range(5_000)])

@@ -49,13 +49,13 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, join)
 
 
 @pytest.mark.parametrize(
-    ("text_length", "threshold", "join"),
-    [(1, "10m", "BroadcastHashJoin"), (1000, "10m", "SortMergeJoin"), (1, "-1", "SortMergeJoin")],
+    ("text_length", "limit", "join"),
+    [(1, "5000", "BroadcastHashJoin"), (1000, "5000", "SortMergeJoin"), (1, "-1", "SortMergeJoin")],
     ids=["small", "few rows of long text", "broadcasts turned off"],
 )
-def test_the_measured_size_decides_a_broadcast(spark, text_length, threshold, join):
+def test_the_measured_size_decides_a_broadcast(spark, text_length, limit, join):
     table = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text")
-    with settings(spark, {"spark.starhouse.broadcastBytes": "5000", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with settings(spark, {"spark.starhouse.broadcastBytes": limit}):
         assert join in executed_plan(lookup(spark.range(100), checkpoint_for_join(table), ["id"]))
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, FACT_SALES, MODEL, SILVER_SALES
 from starhouse.operators.quality import integrity_report
-from starhouse.plans import maintenance, silver, star
+from starhouse.plans import maintenance, segments, silver, star
 from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, warehouse_with
 from starhouse.sources.catalog import ExternalTable
 from starhouse.sources.warehouse import Release
@@ -176,6 +176,17 @@ def test_an_added_column_survives_later_loads(spark, warehouse, bronze):
     )
 
 
+def test_refreshing_one_added_column_leaves_the_others_in_place(spark, warehouse, bronze):
+    star.load(warehouse, bronze, 1)
+    maintenance.add_dealer_territory(warehouse, changes_frame(spark, [change(1, day=1)]))
+    segments.add_dealer_segment(warehouse, sales_frame(spark, [sale(1)]))
+    maintenance.add_dealer_territory(warehouse, changes_frame(spark, [change(2, day=2, territory="East")]))
+    assert_same_rows(
+        warehouse.read(DIMENSION_TABLES[DEALER]),
+        [("D1", "Acme", 1, "East", 1), ("D2", None, 2, None, None), ("D3", "South", 3, None, None)],
+    )
+
+
 def test_repairs_and_backfills_change_nothing_the_second_time(spark, odd_dir, at_scale):
     warehouse = warehouse_with(spark, odd_dir, *GOLD_TABLES)
     states = []
