@@ -19,6 +19,7 @@ POSITION = "_position"
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 ROW_IN_PARTITION = (1 << 33) - 1
+WIDE_NUMBER = "decimal(38,0)"
 # The values in one bin of a median's histogram differ by about 0.4%.
 BINS_PER_LOG_UNIT = 256
 
@@ -40,19 +41,23 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive bigint numbers from ``start``. They depend on ``order`` alone, not on partitioning."""
     sliced, slices = in_slices(rows, order)
-    number = _sum_of_earlier_slices(sliced, slices, F.lit(1), start) + F.col(POSITION)
+    number = _sum_of_earlier_slices(sliced, slices, F.lit(1), "bigint") + F.col(POSITION) + start
     return sliced.withColumn(name, number).drop(SLICE, POSITION)
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
-    """Add, under each keyword, the sum of a whole-number amount over this row and all before it."""
+    """Add, under each keyword, the sum of a whole-number amount over this row and all before it.
+
+    The totals are decimals, since the sum over a whole table can outgrow a bigint.
+    """
     sliced, slices = in_slices(rows, order)
     so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: _sum_of_earlier_slices(sliced, slices, amount) + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-        for name, amount in amounts.items()
-    }
-    return sliced.withColumns(totals).drop(SLICE, POSITION)
+
+    def running_total(amount: Column) -> Column:
+        amount = F.coalesce(amount, F.lit(0)).cast(WIDE_NUMBER)
+        return _sum_of_earlier_slices(sliced, slices, amount, WIDE_NUMBER) + F.sum(amount).over(so_far)
+
+    return sliced.withColumns({name: running_total(amount) for name, amount in amounts.items()}).drop(SLICE, POSITION)
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -89,7 +94,7 @@ def _holding_wanted(parts: DataFrame, keys: Sequence[str], order: str) -> DataFr
     return parts.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND held").drop("held")
 
 
-def _sum_of_earlier_slices(sliced: DataFrame, slices: int, amount: Column, start: int = 0) -> Column:
+def _sum_of_earlier_slices(sliced: DataFrame, slices: int, amount: Column, data_type: str) -> Column:
     sums = dict(sliced.groupBy(SLICE).agg(F.sum(amount)).collect()) if slices > 1 else {}
-    offsets = accumulate((sums.get(number) or 0 for number in range(slices - 1)), initial=start)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
+    offsets = accumulate((int(sums.get(number, 0)) for number in range(slices - 1)), initial=0)
+    return F.expr(f"CAST(array({', '.join(map(str, offsets))}) AS ARRAY<{data_type}>)[{SLICE}]")

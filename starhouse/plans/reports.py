@@ -10,7 +10,7 @@ from starhouse.functions.measures import growth, ratio, total
 from starhouse.model import DEALER, MEASURES, model_category, with_unit_price
 from starhouse.operators.facts import Dimensions, sum_by, summarize
 from starhouse.operators.joins import checkpoint_for_join, filled, lookup
-from starhouse.operators.ordering import lower_medians, running_totals
+from starhouse.operators.ordering import WIDE_NUMBER, lower_medians, running_totals
 from starhouse.operators.sampling import top_per_group
 from starhouse.plans.dealers import latest_territories
 from starhouse.plans.silver import latest_versions
@@ -88,13 +88,13 @@ def abc_classes(fact: DataFrame, dealers: DataFrame) -> DataFrame:
     earners = checkpoint(earned.where("dealer_id IS NOT NULL AND revenue > 0").select("dealer_id", "revenue"))
     ranked = running_totals(earners, [F.desc("revenue"), "dealer_id"], revenue_rank=F.lit(1), reached=F.col("revenue"))
     # Compared in decimals, so that a dealer exactly on a boundary falls on the right side of it.
-    ahead, whole = (F.col("reached") - F.col("revenue")).cast("decimal(24)") * 100, F.col("whole").cast("decimal(24)")
+    ahead, whole = (F.col("reached") - F.col("revenue")) * 100, F.col("whole")
     abc_class = F.when(ahead < whole * CLASS_A_PERCENT, "A").when(ahead < whole * CLASS_B_PERCENT, "B").otherwise("C")
-    return ranked.withColumn("whole", earners.agg(F.sum("revenue")).scalar()).select(
+    return ranked.withColumn("whole", earners.agg(F.sum(F.col("revenue").cast(WIDE_NUMBER))).scalar()).select(
         "dealer_id",
         "revenue",
-        "revenue_rank",
-        ratio("reached", "whole").alias("cumulative_share"),
+        F.col("revenue_rank").cast("bigint"),
+        ratio(F.col("reached").cast("double"), "whole").alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.measures import total
 from starhouse.model import (
     BUSINESS_GRAIN,
     DIMENSION_TABLES,
@@ -280,7 +279,9 @@ def _log_load(release: Release, batch_no: int | None) -> None:
         release.read(FACT_SALES).selectExpr("1 AS fact_rows", "revenue AS fact_revenue"),
     ]
     number = F.lit(batch_no).cast("int")
-    entry = union_all(counted).agg(number.alias("batch_no"), *[total(name).alias(name) for name in LOG_COUNTS])
+    # A total beyond the range of a bigint is logged as null; it must not fail the load.
+    totals = [F.expr(f"if(count({name}) = 0, 0, try_sum({name})) AS {name}") for name in LOG_COUNTS]
+    entry = union_all(counted).agg(number.alias("batch_no"), *totals)
     others = release.read(LOAD_LOG, like=entry).where(~F.col("batch_no").eqNullSafe(number))
     release.replace(LOAD_LOG, others.unionByName(entry.where(number.isNotNull())).coalesce(1))
 

@@ -89,6 +89,21 @@ def odd_tables(seed: int) -> dict[str, list]:
     }
 
 
+def barest_tables() -> dict[str, list]:
+    """One row per table, in which everything that may be null is."""
+    landed = {"batch_no": 1, "ingested_at": datetime(2024, 1, 1)}
+    return {
+        "bronze_sales": [{"sale_id": 1, **landed}],
+        "dealer_changes": [{"change_id": 1, **landed}],
+        "legacy_sales": [{"legacy_row_id": 1, **landed}],
+        "landed_csv": [{"line_id": 1, "file_name": "", **landed}],
+        "landed_json": [{"message_id": 1, **landed}],
+        "stored_fact_sales": [{}],
+        "stored_dealer_history": [{"version_id": -2, "valid_from": datetime(2021, 1, 1), "is_current": False}],
+        **{f"stored_dim_{name}": [{f"dim_{name}_id": -2}] for name in ("branch", "dealer", "date", "model")},
+    }
+
+
 def _with_copies(draw, rows):
     rows = rows + draw.choices(rows, k=len(rows) // 8) + [draw.choice(rows)] * 20
     return draw.sample(rows, len(rows))

@@ -22,7 +22,7 @@ def test_numbers_are_gapless_and_independent_of_partitioning(spark, partitions):
 
 
 def test_running_totals_continue_across_slices(spark):
-    amounts = [None, *random.Random(1).choices([None, -4, 0, 9, 10**12], k=200)]
+    amounts = [None, *random.Random(1).choices([None, -4, 0, 9, 10**12, 2**62], k=200)]
     rows = spark.createDataFrame(list(enumerate(amounts)), "id int, amount bigint")
     expected = zip(range(len(amounts)), amounts, accumulate(amount or 0 for amount in amounts))
     assert_same_rows(running_totals(rows, ["id"], reached=F.col("amount")), list(expected))

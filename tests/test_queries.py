@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from starhouse.queries.catalogue import all_queries
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import barest_tables, odd_tables, write_tables
 from tests.support import AT_SCALE, assert_matches_sql, settings
 
 QUERIES = all_queries()
@@ -31,6 +31,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     inputs = {
         "generated": (str(data_root / "sf0.001"), {}),
         "odd": (write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)), AT_SCALE),
+        "barest": (write_tables(tmp_path_factory.mktemp("barest"), barest_tables()), {}),
         "empty": (write_tables(tmp_path_factory.mktemp("empty"), {}), {}),
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -42,7 +43,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["generated", "odd", "barest", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_and_equals_its_sql(outcomes, name, tables):
     outcomes[name, tables].result()

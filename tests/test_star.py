@@ -91,6 +91,11 @@ def test_bronze_needs_only_the_eight_business_columns_in_any_case(spark, warehou
     assert_same_rows(loaded.read(star.LOAD_LOG).select("batch_no", "fact_rows"), [(1, 3), (2, 6)])
 
 
+def test_a_revenue_total_beyond_a_bigint_does_not_fail_the_load(spark, warehouse):
+    star.load(warehouse, sales_frame(spark, [sale(number, date_id=f"T{number}", revenue=2**62) for number in range(3)]))
+    assert_same_rows(warehouse.read(star.LOAD_LOG).select("fact_rows", "fact_revenue"), [(3, None)])
+
+
 def test_a_load_that_fails_at_the_fact_resumes_with_the_same_keys(warehouse, bronze, monkeypatch):
     star.load(warehouse, bronze, 1)
     first_fact = bag(warehouse.read(FACT_SALES))
