@@ -6,7 +6,7 @@ the fact with an entry in the load log. A load that stops anywhere can simply be
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,13 +33,13 @@ from starhouse.plans import silver
 from starhouse.plans.loading import batch, batch_numbers, upsert_table
 from starhouse.session import run_together, running_ahead
 from starhouse.sources import files
-from starhouse.sources.scratch import checkpoint
+from starhouse.sources.scratch import checkpoint, observed
 from starhouse.sources.warehouse import NotLoadedError, Release, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 LOAD_LOG = Table("audit", "load_log")
-LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows", "fact_rows", "fact_revenue"]
+LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows"]
 STAR_TABLES = (SILVER_SALES, silver.NULL_PROFILE, silver.FINDINGS, *DIMENSION_TABLES.values(), FACT_SALES, LOAD_LOG)
 
 # The value of the incremental flag that announces a first load.
@@ -55,11 +55,23 @@ STAR_NOTES = (LAST_BATCH, KEY_FLOORS, BEFORE_LOAD, FACT_PENDING)
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load's unpublished silver tables and its members. ``batch_no`` is None unless it is a single batch."""
+    """What is known of a load before gold is looked at."""
 
-    batch_no: int | None
     silver_tables: Release
     members: Dimensions
+    rows: int
+    # None if the load has no rows, or its source does not number its batches.
+    first_batch: int | None = None
+    last_batch: int | None = None
+
+
+@dataclass(frozen=True)
+class KeyedLoad:
+    """A staged load with the release that holds its silver tables and upserted dimensions, and their row counts."""
+
+    staged: StagedLoad
+    release: Release
+    counts: Mapping[str, int]
 
 
 def run(
@@ -81,18 +93,21 @@ def load(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -
 
     A grain's measures are replaced, not added to, so a batch must carry all rows of every grain it touches.
     """
-    _publish(warehouse, _stage(warehouse, bronze, batch_no))
+    _publish(warehouse, _upsert_dimensions(warehouse.draft(), _stage(warehouse, bronze, batch_no)))
 
 
 def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Load, one at a time, the batches after the last finished one. This also resumes a load that stopped.
 
-    While a batch is merged into gold, the next ones are already being staged.
+    While a batch's fact is merged, silver and the dimensions of the next ones are already being written. They are
+    published strictly in order, so the result is that of calling ``load`` for each batch.
     """
-    numbers = batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
-    with running_ahead(warehouse.spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as loads:
-        for staged in loads:
-            _publish(warehouse, staged)
+    spark, numbers = warehouse.spark, batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
+    with running_ahead(spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as staged_loads:
+        in_turn = _upsert_dimensions_in_turn(warehouse, staged_loads)
+        with running_ahead(spark, [partial(next, in_turn) for _ in numbers], at_once=1) as keyed_loads:
+            for keyed in keyed_loads:
+                _publish(warehouse, keyed)
     if not warehouse.exists(LOAD_LOG):
         load(warehouse, bronze.limit(0))
 
@@ -101,6 +116,7 @@ def load_dimensions(warehouse: Warehouse, bronze: DataFrame, batch_no: int | Non
     """Only the first half of a load: publish silver, its checks and the dimensions, and leave the fact pending."""
     with warehouse.release() as release:
         _upsert_dimensions(release, _stage(warehouse, bronze, batch_no))
+        _note_start(release)
 
 
 def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -109,8 +125,8 @@ def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
         for table in STAR_TABLES:
             release.restore(table, warehouse.snapshot(0))
         release.notes.update({KEY_FLOORS: None, LAST_BATCH: None})
-        _upsert_dimensions(release, _stage(warehouse, bronze, None))
-        _upsert_fact(release, None)
+        _note_start(release)
+        _upsert_fact(release, _upsert_dimensions(release, _stage(warehouse, bronze, None)))
 
 
 def undo_last_load(warehouse: Warehouse) -> None:
@@ -194,10 +210,16 @@ def merge_fact(release: Release, grains: DataFrame) -> None:
 
 def upsert_dimension(
     release: Release, table: Table, dimension: Dimension, incoming: DataFrame, floors: Mapping[str, int]
-) -> None:
-    """Create or upsert a dimension table with checkpointed members. New keys lie above the ``key_floors``."""
+) -> int:
+    """Create or upsert a dimension table with checkpointed members, and return its number of rows.
+
+    New keys lie above the ``key_floors``.
+    """
     stored = release.read(table, like=no_members(incoming, dimension))
-    release.replace(table, refresh(stored, incoming, dimension, above=floors.get(dimension.surrogate_key, 0)))
+    refreshed = refresh(stored, incoming, dimension, above=floors.get(dimension.surrogate_key, 0))
+    refreshed, written = observed(refreshed, rows=F.count("*"))
+    release.replace(table, refreshed)
+    return written.get["rows"]
 
 
 def key_floors(release: Release) -> Mapping[str, int]:
@@ -228,60 +250,81 @@ def _find_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _stage(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None) -> StagedLoad:
+    enriched = silver.enrich(bronze if batch_no is None else batch(bronze, batch_no))
+    version = _version_column(enriched)
+    batches = {"first_batch": F.min(version), "last_batch": F.max(version)} if version else {}
+    enriched, written = observed(enriched, rows=F.count("*"), **batches)
     draft = warehouse.draft()
-    sales = draft.replace(SILVER_SALES, silver.enrich(bronze if batch_no is None else batch(bronze, batch_no)))
+    sales = draft.replace(SILVER_SALES, enriched)
+
     searches = [partial(_find_members, sales, dimension) for dimension in DIMENSIONS]
     *found, _ = run_together(warehouse.spark, [*searches, partial(silver.report_checks, draft, sales)])
-    return StagedLoad(batch_no, draft, dict(zip(DIMENSIONS, found)))
-
+    return StagedLoad(draft, dict(zip(DIMENSIONS, found)), **written.get)
 
-def _publish(warehouse: Warehouse, staged: StagedLoad) -> None:
-    with warehouse.release() as release:
-        _upsert_dimensions(release, staged)
-    with warehouse.release() as release:
-        _upsert_fact(release, staged.batch_no)
-    log.info("the star is loaded up to batch %s", warehouse.current.notes.get(LAST_BATCH))
 
-
-def _upsert_dimensions(release: Release, staged: StagedLoad) -> None:
-    if not release.notes.get(FACT_PENDING):
-        release.notes.update({BEFORE_LOAD: release.base.number, FACT_PENDING: True})
+def _upsert_dimensions(release: Release, staged: StagedLoad) -> KeyedLoad:
     release.include(staged.silver_tables)
     floors = key_floors(release)
     upserts = [
-        partial(upsert_dimension, release, DIMENSION_TABLES[dimension], dimension, incoming, floors)
-        for dimension, incoming in staged.members.items()
+        partial(upsert_dimension, release, DIMENSION_TABLES[dimension], dimension, staged.members[dimension], floors)
+        for dimension in DIMENSIONS
     ]
-    run_together(release.spark, upserts)
+    sizes = run_together(release.spark, upserts)
+    counts = {f"{dimension.name}_rows": size for dimension, size in zip(DIMENSIONS, sizes)}
+    return KeyedLoad(staged, release, {"batch_rows": staged.rows, **counts})
+
+
+def _upsert_dimensions_in_turn(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> Iterator[KeyedLoad]:
+    """Each load continues the dimensions of the one before it, whether or not those are published yet."""
+    release = None
+    for staged in loads:
+        release = warehouse.draft(after=release)
+        yield _upsert_dimensions(release, staged)
 
 
-def _upsert_fact(release: Release, batch_no: int | None) -> None:
-    sales, last_batch = release.read(SILVER_SALES), release.notes.get(LAST_BATCH)
+def _publish(warehouse: Warehouse, keyed: KeyedLoad) -> None:
+    _note_start(keyed.release)
+    warehouse.publish(keyed.release)
+    with warehouse.release() as release:
+        _upsert_fact(release, keyed)
+    log.info("the star is loaded up to batch %s", warehouse.current.notes.get(LAST_BATCH))
+
+
+def _note_start(release: Release) -> None:
+    """Remember the state to which an undo returns. A resumed load keeps the one from before its first attempt."""
+    current = release.warehouse.current
+    if not current.notes.get(FACT_PENDING):
+        release.notes.update({BEFORE_LOAD: current.number, FACT_PENDING: True})
+
+
+def _upsert_fact(release: Release, keyed: KeyedLoad) -> None:
+    staged = keyed.staged
     # Within a single batch nothing is restated, which saves the second shuffle.
-    version = _version_column(sales) if batch_no is None else None
-    grains = fact_grains(sales, read_dimensions(release), version)
+    version = None if staged.first_batch == staged.last_batch else "batch_no"
+    grains = fact_grains(release.read(SILVER_SALES), read_dimensions(release), version)
     if release.layout(FACT_SALES):
         merge_fact(release, grains)
     else:
         release.replace(FACT_SALES, grains, expected_bytes=release.estimated_bytes(SILVER_SALES))
-    if batch_no is None:
-        batch_no = sales.agg(F.max(version)).first()[0] if version else (last_batch or 0) + 1
-    _log_load(release, batch_no)
-    finished = [number for number in (batch_no, last_batch) if number is not None]
+
+    batch_no, previous = staged.last_batch, release.notes.get(LAST_BATCH)
+    if batch_no is None and staged.rows:
+        batch_no = (previous or 0) + 1
+    _log_load(release, batch_no, keyed.counts)
+    finished = [number for number in (batch_no, previous) if number is not None]
     release.notes.update({LAST_BATCH: max(finished, default=None), FACT_PENDING: None})
 
 
-def _log_load(release: Release, batch_no: int | None) -> None:
+def _log_load(release: Release, batch_no: int | None, counts: Mapping[str, int]) -> None:
     """Record control totals, measured on the tables as written. A load without rows gets no entry."""
-    counted = [
-        release.read(SILVER_SALES).selectExpr("1 AS batch_rows"),
-        *[rows.selectExpr(f"1 AS {dimension.name}_rows") for dimension, rows in read_dimensions(release).items()],
-        release.read(FACT_SALES).selectExpr("1 AS fact_rows", "revenue AS fact_revenue"),
-    ]
     number = F.lit(batch_no).cast("int")
-    # A total beyond the range of a bigint is logged as null; it must not fail the load.
-    totals = [F.expr(f"if(count({name}) = 0, 0, try_sum({name})) AS {name}") for name in LOG_COUNTS]
-    entry = union_all(counted).agg(number.alias("batch_no"), *totals)
+    entry = release.read(FACT_SALES).agg(
+        number.alias("batch_no"),
+        *[F.expr(f"{counts[name]}L AS {name}") for name in LOG_COUNTS],
+        F.count("*").alias("fact_rows"),
+        # A total beyond the range of a bigint is logged as null; it must not fail the load.
+        F.expr("if(count(revenue) = 0, 0, try_sum(revenue)) AS fact_revenue"),
+    )
     others = release.read(LOAD_LOG, like=entry).where(~F.col("batch_no").eqNullSafe(number))
     release.replace(LOAD_LOG, others.unionByName(entry.where(number.isNotNull())).coalesce(1))
 

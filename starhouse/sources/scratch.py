@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
 from functools import cache
 from typing import Any
 
@@ -41,24 +40,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take global aggregates over them in the same pass."""
-    observed, observation = _observed(rows, aggregates)
-    return checkpoint(observed), observation.get
+    rows, observation = observed(rows, **aggregates)
+    return checkpoint(rows), observation.get
 
 
-def save_pass(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def save_pass(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``checkpoint_measured``, but as Parquet files, for a loop that joins its result with itself.
 
     A checkpoint keeps Spark's size estimate, and every join multiplies estimates. After a dozen passes the number
     has millions of digits and planning never ends. Files are estimated by their real size.
     """
-    observed, observation = _observed(rows, aggregates)
+    rows, observation = observed(rows, **aggregates)
     folder = fresh_folder(rows.sparkSession, "pass")
-    observed.write.parquet(folder)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 
-def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that holds the aggregates once they have been written."""
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation

@@ -133,23 +133,27 @@ class Warehouse:
 
     @contextmanager
     def release(self, hiding: Sequence[Table] = ()) -> Iterator["Release"]:
-        """Collect writes, and publish them together if the block ends without an error.
+        """Collect writes, and ``publish`` them together if the block ends without an error."""
+        release = self.draft()
+        yield release
+        self.publish(release, hiding)
+
+    def draft(self, after: "Release | None" = None) -> "Release":
+        """An unpublished release that starts from the current tables, or from what another draft makes of them."""
+        return Release(self, after.applied_to(after.base) if after else self.current)
+
+    def publish(self, release: "Release", hiding: Sequence[Table] = ()) -> None:
+        """Make a release's tables current, unless one of them is no longer what the release started from.
 
         Catalog names switch one after the other, in the order of writing. The tables in ``hiding`` lose their
         name first, for when their old content must not be seen beside the new content of the others.
         """
-        release = Release(self)
-        yield release
         with self._publishing:
             if self._in_catalog is not self.current:
                 self._catch_up_catalog()
             self.current = self._record(release)
             self._switch_names(release.staged, hiding)
 
-    def draft(self) -> "Release":
-        """Collect writes that are not published by themselves, for a later release to ``include``."""
-        return Release(self)
-
     def expired_folders(self, keep: int, grace: timedelta = timedelta(days=7)) -> list[str]:
         """Data folders that none of the last ``keep`` releases reads, those left by failed jobs included.
 
@@ -186,12 +190,10 @@ class Warehouse:
                 raise ConcurrentWriteError(f"{key} was changed by another job; run this one again")
             if key not in self.current.layouts:
                 self.external(key).require_own_name()
-        layouts = {key: layout for key, layout in {**self.current.layouts, **release.staged}.items() if layout}
-        notes = {**self.current.notes, **release.new_notes}
-        notes = {name: note for name, note in notes.items() if note is not None}
-        saved = {"tables": {key: layout.to_dict() for key, layout in layouts.items()}, "notes": notes}
-        files.create_text(self.spark, self._release_file(self.current.number + 1), json.dumps(saved))
-        return Snapshot(self.current.number + 1, layouts, notes)
+        after = release.applied_to(self.current)
+        saved = {"tables": {key: layout.to_dict() for key, layout in after.layouts.items()}, "notes": after.notes}
+        files.create_text(self.spark, self._release_file(after.number), json.dumps(saved))
+        return after
 
     def _switch_names(self, staged: Mapping[str, Layout | None], hiding: Sequence[Table]) -> None:
         registered = dict(self._in_catalog.layouts)
@@ -230,10 +232,10 @@ class Release:
     ``notes`` are small JSON values that are published with the tables. Setting one to None removes it.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, base: Snapshot):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.base = warehouse.current
+        self.base = base
         self.staged: dict[str, Layout | None] = {}
         self.new_notes: dict[str, Any] = {}
         self.notes = ChainMap(self.new_notes, dict(self.base.notes))
@@ -242,6 +244,15 @@ class Release:
         """Where the table lies with this release's writes, or None if it does not exist."""
         return self.staged.get(table.key, self.base.layouts.get(table.key))
 
+    def applied_to(self, before: Snapshot) -> Snapshot:
+        """The state that publishing this release leads to."""
+        layouts, notes = {**before.layouts, **self.staged}, {**before.notes, **self.new_notes}
+        return Snapshot(
+            before.number + 1,
+            {key: layout for key, layout in layouts.items() if layout is not None},
+            {name: note for name, note in notes.items() if note is not None},
+        )
+
     def include(self, draft: "Release") -> None:
         """Take over the tables that a draft has replaced."""
         self.staged.update(draft.staged)

@@ -115,6 +115,13 @@ def test_a_load_that_fails_at_the_fact_resumes_with_the_same_keys(warehouse, bro
     assert resumed.read(DIMENSION_TABLES[BRANCH]).count() == 2
 
 
+def test_dimensions_written_ahead_stay_unpublished_when_an_earlier_fact_fails(warehouse, bronze, monkeypatch):
+    monkeypatch.setattr(Release, "_write", failing_on(FACT_SALES))
+    with pytest.raises(OSError):
+        star.load_new_batches(warehouse, bronze)
+    assert_same_rows(warehouse.reopened().read(DIMENSION_TABLES[BRANCH]), [("B1", "North", 1), ("B2", "South", 2)])
+
+
 def test_loads_are_undone_one_by_one_and_can_be_loaded_again(warehouse, bronze):
     star.load(warehouse, bronze, 1)
     after_first = gold(warehouse)

@@ -115,6 +115,18 @@ def test_a_draft_is_invisible_until_a_release_includes_it(spark, warehouse):
     assert warehouse.read(OTHER).count() == 3
 
 
+def test_a_draft_that_builds_on_another_cannot_be_published_before_it(spark, warehouse):
+    first = warehouse.draft()
+    first.append(OTHER, spark.range(1))
+    second = warehouse.draft(after=first)
+    second.append(OTHER, spark.range(1, 2))
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.publish(second)
+    for draft in (first, second):
+        warehouse.publish(draft)
+    assert_same_rows(warehouse.read(OTHER), spark.range(2))
+
+
 def test_consolidating_keeps_the_rows_and_appends_go_on(spark, warehouse):
     def append(number):
         with warehouse.release() as release:
