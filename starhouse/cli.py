@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.model import DIMENSIONS, FACT_SALES, SILVER_SALES
+from starhouse.model import DIMENSIONS, FACT_SALES, GOLD_TABLES, SILVER_SALES
 from starhouse.operators.quality import integrity_report
 from starhouse.plans import (
     anomalies,
@@ -31,6 +31,7 @@ from starhouse.streaming.sales import drop_repeats, keep_week_totals, monitor_qu
 from starhouse.streaming.star import keep_dealer_names, keep_star
 
 DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
+GOLD_TABLES_BY_NAME = {table.name: table for table in GOLD_TABLES}
 ROWS_SHOWN = 50
 
 # Each takes the warehouse and the rows of one feed.
@@ -88,6 +89,9 @@ def parser() -> argparse.ArgumentParser:
     dimension = command("dimension", "only load one dimension from silver", place, flag)
     dimension.add_argument("name", choices=DIMENSIONS_BY_NAME)
     command("fact", "only load the fact from silver", place)
+    adopt = command("adopt", "continue from a gold table that was written elsewhere; its files never change", place)
+    adopt.add_argument("name", choices=GOLD_TABLES_BY_NAME)
+    adopt.add_argument("location", help="Parquet data of the table")
     backfill = command("backfill", "rebuild the fact for a range of date ids", place, source)
     backfill.add_argument("first_date_id")
     backfill.add_argument("last_date_id")
@@ -163,6 +167,8 @@ def _execute_on(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | N
             star.load_dimension(warehouse, dimension, warehouse.location(SILVER_SALES), args.incremental_flag)
         case "fact":
             star.load_fact(warehouse, warehouse.location(SILVER_SALES))
+        case "adopt":
+            star.adopt(warehouse, {GOLD_TABLES_BY_NAME[args.name]: args.location})
         case "backfill":
             maintenance.backfill_period(warehouse, sales, args.first_date_id, args.last_date_id)
         case "job":

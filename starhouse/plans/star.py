@@ -19,6 +19,7 @@ from starhouse.model import (
     DIMENSIONS,
     FACT_COLUMNS,
     FACT_SALES,
+    GOLD_TABLES,
     GRAIN,
     MEASURES,
     SILVER_SALES,
@@ -40,7 +41,7 @@ log = logging.getLogger(__name__)
 
 LOAD_LOG = Table("audit", "load_log")
 LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows"]
-STAR_TABLES = (SILVER_SALES, silver.NULL_PROFILE, silver.FINDINGS, *DIMENSION_TABLES.values(), FACT_SALES, LOAD_LOG)
+STAR_TABLES = (SILVER_SALES, silver.NULL_PROFILE, silver.FINDINGS, *GOLD_TABLES, LOAD_LOG)
 
 # The value of the incremental flag that announces a first load.
 INITIAL_LOAD = "0"
@@ -104,11 +105,13 @@ def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
     """
     spark, numbers = warehouse.spark, batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
     with running_ahead(spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as staged_loads:
+        # One background thread steps through the loads, since each needs the keys that the one before it issued.
         in_turn = _upsert_dimensions_in_turn(warehouse, staged_loads)
         with running_ahead(spark, [partial(next, in_turn) for _ in numbers], at_once=1) as keyed_loads:
             for keyed in keyed_loads:
                 _publish(warehouse, keyed)
     if not warehouse.exists(LOAD_LOG):
+        # Even without any batch, readers should find the tables.
         load(warehouse, bronze.limit(0))
 
 
@@ -150,7 +153,7 @@ def effect_of_last_load(warehouse: Warehouse) -> DataFrame:
         then = before.layouts[table.key].read(warehouse.spark) if table.key in before.layouts else now.limit(0)
         return row_changes(then, now).select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(map(effect, [*DIMENSION_TABLES.values(), FACT_SALES]))
+    return union_all(map(effect, GOLD_TABLES))
 
 
 def adopt(warehouse: Warehouse, locations: Mapping[Table, str], schemas: Mapping[Table, str] | None = None) -> None:

@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES, GRAIN
+from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES, GOLD_TABLES, GRAIN
 from starhouse.operators import quality
 from starhouse.plans import incremental, maintenance, star
 from starhouse.queries.audits import STAR_INTEGRITY_REPORT_SQL
-from starhouse.queries.inputs import (
-    GOLD_TABLES,
-    bronze_sales,
-    dealer_changes,
-    stored_dimensions,
-    stored_fact,
-    warehouse_with,
-)
+from starhouse.queries.inputs import bronze_sales, dealer_changes, stored_dimensions, stored_fact, warehouse_with
 from starhouse.queries.sql_fragments import (
     DECIDING_CHANGES,
     IDS,

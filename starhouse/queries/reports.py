@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.model import DEALER, MODEL, SILVER_SALES
+from starhouse.model import DEALER, GOLD_TABLES, MODEL, SILVER_SALES
 from starhouse.operators.merge import union_all
 from starhouse.plans import publishing, reports, silver
 from starhouse.queries.inputs import (
-    GOLD_TABLES,
     bronze_sales,
     dealer_changes,
     published,

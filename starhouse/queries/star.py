@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, DIMENSIONS, FACT_SALES, MODEL, WIDE_COLUMNS
+from starhouse.model import (
+    BRANCH,
+    DATE,
+    DEALER,
+    DIMENSION_TABLES,
+    DIMENSIONS,
+    FACT_SALES,
+    GOLD_TABLES,
+    MODEL,
+    WIDE_COLUMNS,
+)
 from starhouse.operators.dimensions import Dimension
 from starhouse.operators.joins import lookup
 from starhouse.plans import audits, silver, star
 from starhouse.plans.loading import batch_numbers
-from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, warehouse_with
+from starhouse.queries.inputs import bronze_sales, warehouse_with
 from starhouse.queries.sql_fragments import (
     IDS,
     KEYS,

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.model import BUSINESS_GRAIN, DEALER, DIMENSION_TABLES, FACT_SALES, GRAIN, MEASURES, SILVER_SALES
+from starhouse.model import (
+    BUSINESS_GRAIN,
+    DEALER,
+    DIMENSION_TABLES,
+    FACT_SALES,
+    GOLD_TABLES,
+    GRAIN,
+    MEASURES,
+    SILVER_SALES,
+)
 from starhouse.operators.dimensions import Dimension, members
 from starhouse.operators.joins import filled, lookup
 from starhouse.plans import audits, dealers, publishing, silver, star
 from starhouse.plans.loading import apply_batches, upsert_table
-from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, dealer_changes, stored_fact, warehouse_with
+from starhouse.queries.inputs import bronze_sales, dealer_changes, stored_fact, warehouse_with
 from starhouse.queries.sql_fragments import (
     DECIDING_CHANGES,
     IDS,

@@ -15,6 +15,8 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Counts that are observed during a write arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats a few hundred generated classes with every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -70,7 +70,12 @@ def assert_matches_sql(result, sql, data_dir):
         assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows) -> str:
+    """The plan as it stands: after adaptive changes if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(rows) -> str:
     """Run the DataFrame and return its final physical plan."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)

@@ -1,7 +1,7 @@
 import pytest
 
 from starhouse import cli
-from starhouse.model import FACT_SALES
+from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES
 from starhouse.plans.incremental import SALES_CHANGES
 from starhouse.sources import editions, feeds
 from starhouse.streaming.sales import UNIQUE_SALES
@@ -44,6 +44,15 @@ def test_the_jobs_of_a_load_can_be_scheduled_one_by_one(run, warehouse, data_dir
     assert revenues(warehouse) == [7, 100, 100]
 
 
+def test_an_adopted_dimension_keeps_its_keys_and_its_files(spark, run, warehouse, data_dir, tmp_path):
+    stored, location = [("D1", "Old name", 40), ("D0", "Idle", 7)], str(tmp_path / "old_dealers")
+    spark.createDataFrame(stored, "Dealer_ID string, DealerName string, Dim_Dealer_ID bigint").write.parquet(location)
+    run("adopt", "dim_dealer", location)
+    run("load", "--bronze", feeds.location(data_dir, "bronze_sales"))
+    assert_same_rows(warehouse.reopened().read(DIMENSION_TABLES[DEALER]), [("D1", "Acme", 40), ("D0", "Idle", 7)])
+    assert_same_rows(spark.read.parquet(location), stored)
+
+
 def test_a_query_writes_its_result(spark, data_dir, tmp_path):
     out = str(tmp_path / "result")
     cli.execute(spark, cli.parser().parse_args(["query", "split_token", "--data", data_dir, "--out", out]))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from starhouse.operators.fuzzy import near_matches
 from starhouse.plans.loading import batch
 from starhouse.queries import audits, dealers, reports, silver, steps
 from starhouse.queries.inputs import bronze_sales
+from starhouse.streaming.sales import first_occurrences
 from tests.support import executed_plan
 
 
@@ -70,3 +72,15 @@ def test_ordered_work_does_not_pass_through_one_task(spark, data_dir, at_scale,
 
 def test_a_sample_is_trimmed_before_its_strata_are_gathered(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(audits.audit_sample(spark, data_dir)))
+
+
+def test_a_deliverys_copies_collapse_before_its_only_shuffle(spark, data_dir):
+    sales = bronze_sales(spark, data_dir)
+    _, before_shuffle = executed_plan(first_occurrences(batch(sales, 2), seen=sales)).split("Exchange ")
+    assert "partial_max_by" in before_shuffle
+    assert before_shuffle.count("EqualTo(batch_no,2)") == 2, "the memory of other batches was read too"
+
+
+def test_names_that_were_expanded_into_blocks_are_never_broadcast(spark, data_dir):
+    names = bronze_sales(spark, data_dir).select("dealername")
+    assert "Broadcast" not in executed_plan(near_matches(names, names))

@@ -5,13 +5,14 @@ mostly wait for small Spark jobs, so the selected ones are run a few at a time,
 """
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starhouse.queries.catalogue import all_queries
 from tests.odd_tables import barest_tables, odd_tables, write_tables
-from tests.support import AT_SCALE, assert_matches_sql, settings
+from tests.support import AT_SCALE, assert_matches_sql, physical_plan, settings
 
 QUERIES = all_queries()
 
@@ -24,6 +25,7 @@ def check(spark, name, data_dir, options):
             assert_matches_sql(result, query.sql, data_dir)
         else:
             result.collect()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @pytest.fixture(scope="module")

@@ -1,9 +1,9 @@
 import pytest
 
-from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, FACT_SALES, MODEL, SILVER_SALES
+from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, FACT_SALES, GOLD_TABLES, MODEL, SILVER_SALES
 from starhouse.operators.quality import integrity_report
 from starhouse.plans import maintenance, segments, silver, star
-from starhouse.queries.inputs import GOLD_TABLES, bronze_sales, warehouse_with
+from starhouse.queries.inputs import bronze_sales, warehouse_with
 from starhouse.sources.catalog import ExternalTable
 from starhouse.sources.warehouse import Release
 from tests.odd_tables import odd_tables, write_tables
