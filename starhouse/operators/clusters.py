@@ -16,7 +16,7 @@ def clusters_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFr
     holdings = checkpoint(filled(rows, [member]).select(F.col(member).alias("high"), value).distinct())
     lowest_holders = holdings.groupBy(value).agg(F.min("high").alias("low"))
     links = lookup(filled(holdings, [value]), lowest_holders, [value]).where("high > low").select("high", "low")
-    stars = _contract(links)
+    stars = contract_links(links)
     sizes = stars.groupBy(F.col("low").alias("lowest")).agg((F.count("*") + 1).alias("cluster_size"))
     placed = lookup(holdings.select("high").distinct(), stars, ["high"]).withColumn("lowest", F.coalesce("low", "high"))
     return lookup(placed, sizes, ["lowest"]).select(
@@ -24,7 +24,7 @@ def clusters_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFr
     )
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def contract_links(links: DataFrame) -> DataFrame:
     """Rewire ``high > low`` links until every node points straight at the lowest node of its component.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce

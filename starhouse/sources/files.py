@@ -55,12 +55,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create(spark, location, text.encode())
+
+
+def create(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises ``FileExistsError`` if it is already there."""
     draft = f"{location.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @cache
 def _local_folder() -> str:
@@ -40,6 +42,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint the small result of large shuffles, and have Spark free their files now instead of some time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    # A DataFrame takes this setting when it is made, so the session has it for no longer than that.
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        tidy = rows.select("*")
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+    return checkpoint(tidy)
+
+
 def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take global aggregates over them in the same pass."""
     rows, observation = observed(rows, **aggregates)
