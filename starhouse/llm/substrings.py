@@ -182,7 +182,7 @@ def _search_shards(window, shard_bytes, schema, shards_of, batches) -> Iterator[
         starts, stops = merge_intervals(np.flatnonzero(repeated), np.flatnonzero(repeated) + window)
         undecided = np.flatnonzero(is_open[passage] & ~repeated & (place + window <= words.counts[passage]))
         word = undecided - passage[undecided]
-        texts = [None] * len(starts) + words.passages(word, word + window)
+        texts = [None] * len(starts) + [b" ".join(text.split()) for text in words.passages(word, word + window)]
         starts, stops = np.concatenate([starts, undecided]), np.concatenate([stops, undecided + window])
         first = shard["first"].to_numpy()[passage[starts]] + place[starts]
         ids = shard.select(["doc", "row"]).take(passage[starts]).columns
