@@ -5,7 +5,7 @@ Every method answers a whole array of questions at once, so that the work stays
 
 import numpy as np
 
-from starhouse.llm.words import running_offsets
+from starhouse.llm.words import in_pieces, merge_intervals, running_offsets
 
 SEPARATOR = 0
 # A stream is searched in lanes of this many positions, which all advance together.
@@ -93,28 +93,45 @@ class FMIndex:
     def nbytes(self) -> int:
         return self._preceding.nbytes + self._owners.nbytes
 
-    def matching_statistics(self, stream: np.ndarray, readers: np.ndarray, enough: int) -> np.ndarray:
-        """For each position, the length of the longest match from there on in a document ranked before its reader.
+    def matching_statistics(
+        self, stream: np.ndarray, readers: np.ndarray, floors: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """For each ``stream[floor:end]``, the length of its longest suffix in a document ranked before its reader.
 
-        Lengths are exact up to ``enough``, and longer matches are reported as that long. A match grows to the left
-        by backward search; where it cannot, the search starts again from an earlier end.
+        Backward search narrows a range of suffixes by one more symbol at a time, until no earlier owner is left in it.
         """
-        lengths = np.zeros(len(stream), np.int64)
-        first = np.arange(0, len(stream), LANE)
-        end = np.minimum(first + LANE + enough - 1, len(stream))
-        at, ranges = end - 1, np.repeat(self._everything, len(first), axis=1)
-        while len(at):
+        lengths, growing = np.zeros(len(ends), np.int64), np.arange(len(ends))
+        ranges = np.repeat(self._everything, len(ends), axis=1)
+        while len(growing):
+            at = ends[growing] - lengths[growing] - 1
             symbols = stream[at]
             ranges = self._preceding.smaller[symbols] + self._preceding.rank(symbols, ranges)
             found = (symbols != SEPARATOR) & (ranges[0] < ranges[1])
             found[found] = self._owners.smallest(ranges.compress(found, 1)) < readers[at[found]]
-            np.maximum.at(lengths, at[found], (end - at)[found])
-            retry = np.where(symbols == SEPARATOR, at, np.minimum(end - 1, at + enough))
-            end, at = np.where(found, end, retry), np.where(found, at, retry) - 1
-            live = at >= first
-            ranges = np.where(found, ranges, self._everything).compress(live, 1)
-            first, end, at = first[live], end[live], at[live]
-        return np.minimum(lengths, enough)
+            lengths[growing] += found
+            found &= at > floors[growing]
+            growing, ranges = growing[found], ranges.compress(found, 1)
+        return lengths
+
+    def long_matches(self, stream: np.ndarray, readers: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+        """Intervals of the positions from which ``threshold`` symbols match in a document ranked before the reader.
+
+        One matching statistic decides many positions: a long one all that start within it, and a short one all that
+        would have to contain it and the symbol before. So it is taken at the end of each lane, and then in the middle
+        of whatever is still undecided.
+        """
+        closings = np.flatnonzero(stream == SEPARATOR)
+        firsts, stops = np.append(0, closings[:-1] + 1), closings - threshold + 1
+        _, low, high = in_pieces(firsts, stops, LANE)
+        probe, matches = high - 1, [(low[:0], high[:0])]
+        while len(probe):
+            start = probe + threshold - self.matching_statistics(stream, readers, low, probe + threshold)
+            matches.append((start[start <= probe], probe[start <= probe] + 1))
+            low = np.concatenate([low, np.maximum(start, probe + 1)])
+            high = np.concatenate([np.minimum(start, probe), high])
+            low, high = low[low < high], high[low < high]
+            probe = (low + high - 1) // 2
+        return merge_intervals(*map(np.concatenate, zip(*matches)))
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.fm_index import SEPARATOR, FMIndex
 from starhouse.llm.tasks import arrow_schema, column, slices, utf8, with_text_fields
-from starhouse.llm.words import Words, character_spans, expand, gram_hashes, hashes, merge_intervals
+from starhouse.llm.words import Words, character_spans, expand, gram_hashes, hashes, in_pieces, merge_intervals
 from starhouse.operators.joins import checkpoint_for_join, lookup
 from starhouse.session import shuffle_partitions
 from starhouse.sources.scratch import checkpoint_and_free, unique_name
@@ -130,11 +130,9 @@ def _passages(window: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch])
         text, home, first = text[opens], home[opens], first[opens]
         stop = np.minimum(stop[np.roll(opens, -1)], words.counts[text] - window + 1)
 
-        run, piece = expand(np.maximum(-((first - stop) // PASSAGE_WINDOWS), 0))
-        text, first = text[run], first[run] + piece * PASSAGE_WINDOWS
-        stop = np.minimum(first + PASSAGE_WINDOWS, stop[run]) + window - 1
-        passages = words.passages(words.bounds[text] + first, words.bounds[text] + stop)
-        ids = rows.select(["doc", "row"]).take(text).columns
+        run, first, stop = in_pieces(first, stop, PASSAGE_WINDOWS)
+        passages = words.passages(words.bounds[text[run]] + first, words.bounds[text[run]] + stop + window - 1)
+        ids = rows.select(["doc", "row"]).take(text[run]).columns
         yield pa.record_batch([home[run], *ids, first, passages], schema=schema)
 
 
@@ -176,17 +174,19 @@ def _search_shards(window, shard_bytes, schema, shards_of, batches) -> Iterator[
         symbols = np.insert(words.numbered()[0] + 1, words.bounds[1:], SEPARATOR)
         doc_ranks = np.unique(shard["doc"].to_numpy(), return_inverse=True)[1].astype(np.int32)
         owners = np.repeat(doc_ranks, words.counts + 1)
-        repeated = FMIndex(symbols, owners).matching_statistics(symbols, owners, window) == window
+        starts, stops = FMIndex(symbols, owners).long_matches(symbols, owners, window)
 
         passage, place = expand(words.counts + 1)
-        starts, stops = merge_intervals(np.flatnonzero(repeated), np.flatnonzero(repeated) + window)
-        undecided = np.flatnonzero(is_open[passage] & ~repeated & (place + window <= words.counts[passage]))
+        is_undecided = is_open[passage] & (place + window <= words.counts[passage])
+        match, step = expand(stops - starts)
+        is_undecided[starts[match] + step] = False
+        undecided = np.flatnonzero(is_undecided)
         word = undecided - passage[undecided]
         texts = [None] * len(starts) + [b" ".join(text.split()) for text in words.passages(word, word + window)]
-        starts, stops = np.concatenate([starts, undecided]), np.concatenate([stops, undecided + window])
+        starts, stops = np.concatenate([starts, undecided]), np.concatenate([stops, undecided + 1])
         first = shard["first"].to_numpy()[passage[starts]] + place[starts]
         ids = shard.select(["doc", "row"]).take(passage[starts]).columns
-        yield pa.record_batch([*ids, first, first + stops - starts, texts], schema=schema)
+        yield pa.record_batch([*ids, first, first + stops - starts + window - 1, texts], schema=schema)
 
 
 def _cut_out(texts: list[bytes], intervals: pa.Array) -> dict:

@@ -83,6 +83,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - running_offsets(counts)[index]
 
 
+def in_pieces(starts: np.ndarray, stops: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut intervals into pieces of at most ``size``. Returns each piece's interval number, start and stop."""
+    interval, piece = expand(np.maximum(-((starts - stops) // size), 0))
+    starts = starts[interval] + piece * size
+    return interval, starts, np.minimum(starts + size, stops[interval])
+
+
 def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open intervals, as ascending intervals that neither overlap nor touch."""
     order = np.argsort(starts, kind="stable")
