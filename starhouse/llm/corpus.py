@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.llm.tasks import ship_library
+from starhouse.llm.tasks import prepare_session
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
@@ -17,5 +17,5 @@ NEIGHBOURS = 10
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Open ``<table>.parquet``, and see to it that the executors can run the operators on it."""
-    ship_library(spark.sparkContext)
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")

@@ -24,6 +24,8 @@ from starhouse.sources.scratch import fresh_folder, unique_name
 SLICE_BYTES = 1 << 20
 # What a text weighs in a slice beyond its bytes, so that a slice of empty texts is bounded too.
 TEXT_OVERHEAD = 64
+# Several copies of a batch are alive at once, in the executor and in its worker, and all outside the Java heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 TextFunction = Callable[..., Mapping[str, Sequence]]
 
@@ -75,8 +77,15 @@ def distinct_sample(rows: DataFrame, size: int, population: int) -> DataFrame:
     return drawn.distinct().orderBy(draw).limit(size)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, and send them small batches unless the session has a size of its own."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Send this library to the executors, for applications that were started without ``--py-files``."""
     root = Path(starhouse.__file__).parent
     if not root.is_dir():
