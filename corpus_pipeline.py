@@ -13,7 +13,7 @@ from starhouse.llm.packing import pack_documents
 from starhouse.llm.quality import score_quality
 from starhouse.llm.simhash import drop_near_duplicates
 from starhouse.llm.substrings import remove_repeated_passages
-from starhouse.llm.tasks import ship_library
+from starhouse.llm.tasks import prepare_session
 from starhouse.llm.vocabulary import tokenizer_path
 from starhouse.sources.scratch import fresh_folder
 
@@ -35,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cut = remove_repeated_passages(_prepared(spark, docs), corpus.REPEAT_WORDS)
     untouched = F.col("n_removed") == 0
-    changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    changes = {name: F.when(untouched, F.col(name)).otherwise(new) for name, new in changes.items() if name in docs.columns}
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    changes = {name: F.when(untouched, F.col(name)).otherwise(new[name]) for name in new if name in docs.columns}
     return _restored(cut.where(untouched | (F.col("n_removed") < F.col("n_words"))).withColumns(changes), docs)
 
 
@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with their other columns renamed, so that no operator's results can take their place."""
-    ship_library(spark.sparkContext)
+    prepare_session(spark)
     return docs.toDF(*_safe_names(docs))
 
 
