@@ -1,20 +1,26 @@
-"""Token ids of many texts, with the ``tokenizers`` library asked only once for each distinct word."""
+"""Token ids of many texts, with each distinct word tokenized only once."""
 
+import json
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
+from starhouse.llm.vocabulary import unspelled
 from starhouse.llm.words import binary_array, numbered, running_offsets
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 40
 # ASCII control characters and the space, and the first UTF-8 bytes of all other white space in Unicode.
 MAYBE_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# How byte-level tokenizers split a text into pieces.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
@@ -22,20 +28,25 @@ class Encoder:
 
     A byte-level tokenizer always starts a new piece at a space that a visible character follows, and nothing on one
     side of that place changes the other. So texts are cut there, into what is called words here.
+
+    Plain words are merged by ``tiktoken``, which is several times faster. They hold no special token and no character
+    from U+0800 on, where the two libraries might follow different versions of Unicode.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        specials = bytes(added.content.encode()[0] for added in self._tokenizer.get_added_tokens_decoder().values())
         self._opens_word = np.ones(256, bool)
-        self._opens_word[MAYBE_WHITE_SPACE] = False
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(added.content.encode())
-            self._opens_word[added.content.encode()[0]] = False
+        self._opens_word[[*MAYBE_WHITE_SPACE, *specials]] = False
+        self._is_plain = re.compile(rb" (?![\x00-\x20\xC2])[^\xE0-\xFF%s]{1,200}" % re.escape(specials)).fullmatch
+
+        tokens = _in_merge_order(self._tokenizer, json.loads(definition)["model"])
+        ranks = {unspelled(token): rank for rank, token in enumerate(tokens)}
+        self._merger = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._id_of_rank = np.array(list(map(self._tokenizer.token_to_id, tokens)), ID)
+        self._bytes_of_rank = np.array(list(map(len, tokens)))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
@@ -64,18 +75,27 @@ class Encoder:
         return [ids or learned[word] for word, ids in zip(words, found)]
 
     def _ask(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Tokenize words in one string where they can follow any other, which the first word of a text cannot."""
-        chained, alone = [], []
-        opens_word = self._opens_word.tolist()
+        """Tokenize new words: the plain ones in one string, since each of them can follow any other."""
+        plain, others = [], []
         for word in words:
-            (chained if len(word) > 1 and word[0] == ord(" ") and opens_word[word[1]] else alone).append(word)
-        strings = [string.decode() for string in (b"".join(chained), *alone)]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        chain, *others = (np.array(encoding.ids, ID) for encoding in encodings)
-        bounds = np.searchsorted(running_offsets(self._token_bytes[chain]), running_offsets(list(map(len, chained))))
-        raw = chain.tobytes()
-        pieces = (raw[start:stop] for start, stop in pairwise((bounds * ID.itemsize).tolist()))
-        return dict(zip(chained, pieces)) | {word: ids.tobytes() for word, ids in zip(alone, others)}
+            (plain if self._is_plain(word) else others).append(word)
+        ranks = np.array(self._merger.encode_ordinary(b"".join(plain).decode()), np.int64)
+        bounds = np.searchsorted(running_offsets(self._bytes_of_rank[ranks]), running_offsets(list(map(len, plain))))
+        chain = self._id_of_rank[ranks].tobytes()
+        found = [chain[start:stop] for start, stop in pairwise((bounds * ID.itemsize).tolist())]
+        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        found += [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
+        return dict(zip(plain + others, found))
+
+
+def _in_merge_order(tokenizer: Tokenizer, model: dict) -> list[str]:
+    """The single bytes, and then the tokens that their own bytes merge into; no other token can ever come about.
+
+    Among these, merging by the rank of the result, as ``tiktoken`` does, is merging by the rank of the pair.
+    """
+    merged = dict.fromkeys("".join(pair).replace(" ", "") for pair in model["merges"])
+    singles = [token for token in model["vocab"] if len(token) == 1]
+    return singles + [token for token in merged if len(tokenizer.model.tokenize(token)) == 1]
 
 
 @lru_cache(1)

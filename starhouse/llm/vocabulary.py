@@ -12,6 +12,7 @@ MAX_FILE_BYTES = 64 << 20
 # Such vocabularies spell each byte as one visible character: printable Latin-1 as itself, the rest from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _RESPELLED = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+_ORIGINAL = {character: byte for byte, character in _RESPELLED.items()}
 
 
 def spelled(text: str) -> str:
@@ -19,6 +20,10 @@ def spelled(text: str) -> str:
     return text.encode().decode("latin-1").translate(_RESPELLED)
 
 
+def unspelled(token: str) -> bytes:
+    return token.translate(_ORIGINAL).encode("latin-1")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
