@@ -26,8 +26,8 @@ Template = Callable[[Sequence[Turn]], str]
 PROBES = "a", "b"
 BATCH_ROWS = 256
 
-SPAN = "struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>"
-FORMATTED = f"conv_id long, first_turn long, piece long, formatted string, spans array<{SPAN}>, rewrites_history boolean"
+SPANS = "array<struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"
+FORMATTED = f"conv_id long, first_turn long, piece long, formatted string, spans {SPANS}, rewrites_history boolean"
 READ_BACK = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 

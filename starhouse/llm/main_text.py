@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray | None = None, html_
     rows.
     """
     weights = fit_block_classifier(pages, html_column=html_column) if weights is None else weights
-    return with_text_fields(pages, html_column, partial(_extract, weights), "text string, n_blocks int, n_kept_blocks int")
+    fields = "text string, n_blocks int, n_kept_blocks int"
+    return with_text_fields(pages, html_column, partial(_extract, weights), fields)
 
 
 def content_blocks(page: Page, weights: np.ndarray) -> list[str]:

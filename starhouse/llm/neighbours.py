@@ -110,7 +110,8 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     # NaN sorts above infinity, so the extremes tell whether all components are finite, and whether all are zero.
     low, high = F.array_min("vector"), F.array_max("vector")
     complete = F.size(F.array_compact("vector")) == F.size("vector")
-    return rows.where(F.isnotnull("vec_id") & complete & (low > -math.inf) & (high < math.inf) & ((low < 0) | (high > 0)))
+    finite, nonzero = (low > -math.inf) & (high < math.inf), (low < 0) | (high > 0)
+    return rows.where(F.isnotnull("vec_id") & complete & finite & nonzero)
 
 
 def _queries(index: Index, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:

@@ -66,7 +66,7 @@ class Packer(NamedTuple):
         for document in documents:
             for start in range(0, document.length, self.length):
                 piece = document.part(start, start + self.length)
-                while piece.length < self.length and len(windows) == self.open_windows and windows[-1].room < piece.length:
+                while len(windows) == self.open_windows and windows[-1].room < piece.length < self.length:
                     fullest = windows.pop(0)
                     if fullest.room > self.max_padding:
                         head, piece = piece.part(0, fullest.room), piece.part(fullest.room, piece.length)

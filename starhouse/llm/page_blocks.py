@@ -61,7 +61,7 @@ class Marks(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``box`` is the nearest element that is laid out as a block; the page's blocks ``first`` to ``stop`` are inside."""
+    """``box`` is the nearest element that is laid out as a block. The blocks ``first`` to ``stop`` are inside."""
 
     tag: str
     marks: Marks

@@ -38,9 +38,9 @@ WITH texts AS (
 ), repeats AS (
     SELECT doc_id, place, true AS repeated FROM windows QUALIFY min(doc_id) OVER (PARTITION BY wording) < doc_id
 ), judged AS (
-    SELECT doc_id, place, word,
-           count(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) > 0 AS gone
+    SELECT doc_id, place, word, count(repeated) OVER behind > 0 AS gone
     FROM placed LEFT JOIN repeats USING (doc_id, place)
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
@@ -97,7 +97,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), item_windows AS (
     SELECT id AS item_id, size, words[place + 1 : place + size] AS wording
     FROM (SELECT *, least(len(words), 10) AS size, unnest(range(greatest(len(words) - 9, 1))) AS place
@@ -108,7 +109,8 @@ WITH texts AS (
           FROM texts, (SELECT DISTINCT size FROM item_windows) WHERE NOT is_item)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM windows JOIN item_windows USING (wording))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word
+          FROM windows JOIN item_windows USING (wording))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

@@ -76,7 +76,7 @@ def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
 
 
 def balanced_parts(neighbours: np.ndarray, count: int) -> np.ndarray:
-    """Each node's part: recursive spectral bisection, then moves of single nodes for as long as they cut fewer edges."""
+    """Each node's part: recursive spectral bisection, then moves of single nodes while they cut fewer edges."""
     nodes = np.arange(len(neighbours))
     edges = np.stack([np.repeat(nodes, neighbours.shape[1]), neighbours.ravel()])
     tails, heads = np.concatenate([edges, edges[::-1]], axis=1)
@@ -97,7 +97,7 @@ def balanced_parts(neighbours: np.ndarray, count: int) -> np.ndarray:
 
 
 def _bisected(size: int, tails: np.ndarray, heads: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Split a graph along its smoothest non-constant signal, found by averaging noise over the edges again and again."""
+    """Split a graph along its smoothest non-constant signal, found by averaging noise over the edges repeatedly."""
     parts = np.zeros(size, np.int64)
     if count == 1:
         return parts
@@ -110,5 +110,6 @@ def _bisected(size: int, tails: np.ndarray, heads: np.ndarray, count: int, rando
     is_upper = np.argsort(np.argsort(signal)) >= size * lower // count
     for side, first, shares in ((~is_upper, 0, lower), (is_upper, lower, count - lower)):
         inside, renumbered = side[tails] & side[heads], np.cumsum(side) - 1
-        parts[side] = first + _bisected(side.sum(), renumbered[tails[inside]], renumbered[heads[inside]], shares, random)
+        edges = renumbered[tails[inside]], renumbered[heads[inside]]
+        parts[side] = first + _bisected(side.sum(), *edges, shares, random)
     return parts

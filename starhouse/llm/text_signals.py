@@ -77,7 +77,7 @@ class Signals:
             text, feature, counts = _tally(self._text, of_word[self._numbers], FEATURE_BITS)
             entries.append((text, feature, counts / self.n_words[text]))
         stutters, repeats = self._total(self._stutters, self._text) / np.maximum(self.n_words, 1), self.repeated_triples
-        shares = {b"same word": stutters, b"next word": 1 - stutters, b"old triple": repeats, b"new triple": 1 - repeats}
+        shares = {b"stutter": stutters, b"next word": 1 - stutters, b"old triple": repeats, b"new triple": 1 - repeats}
         for feature, share in zip(hashes(list(shares)) >> np.uint64(64 - FEATURE_BITS), shares.values()):
             entries.append((np.arange(len(share)), np.full(len(share), feature, np.int64), share))
         text, feature, share = map(np.concatenate, zip(*entries))
