@@ -1,12 +1,11 @@
 """Bounded, repeatable selections of rows for people to look at."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import checkpoint_for_join, lookup
+from starhouse.operators.joins import lookup
 from starhouse.session import shuffle_partitions
 
 
@@ -34,12 +33,8 @@ def stratified_sample(
     Rows that agree in ``identity`` are copies. A hash of it is the row's ticket and the lowest tickets win, so row
     order and the split into files play no part.
     """
-    distinct = rows.select(*dict.fromkeys([*strata, *identity])).distinct()
-    sizes = checkpoint_for_join(distinct.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    columns = list(dict.fromkeys([*strata, *identity]))
+    sizes = rows.select(columns).distinct().groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     ticket = F.xxhash64(*identity, F.lit(seed))
-    # Tickets are uniform, so those that cannot win are not even sorted. With this many expected contenders, the
-    # chance that a stratum has fewer than it needs is below one in 10^20.
-    contenders = size + 10 * math.sqrt(size) + 50
-    can_win = ticket / 2.0**64 + 0.5 <= contenders / F.col("stratum_rows")
-    field = lookup(rows, sizes, strata, match_nulls=True).where(can_win).dropDuplicates([*distinct.columns])
-    return top_per_group(field, strata, [ticket, *identity], size, "_draw").drop("_draw")
+    drawn = top_per_group(rows.dropDuplicates(columns), strata, [ticket, *identity], size, "_draw").drop("_draw")
+    return lookup(drawn, sizes, strata, match_nulls=True)

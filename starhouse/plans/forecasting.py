@@ -5,18 +5,25 @@ and each model gets its typical share of it. That share is the median over the m
 minimises the absolute error and ignores the odd fleet order.
 """
 
+import calendar
+import math
+import statistics
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.facts import sum_by
 from starhouse.operators.joins import filled
 from starhouse.plans.silver import latest_versions
 from starhouse.sources.scratch import checkpoint
 
 YEAR = 12
-HISTORY_MONTHS = 2 * YEAR
+# Growth is estimated as if this many more months had sold just as much as a year before, so that few pairs say little.
+STEADY_MONTHS = 2
+# How much a year counts against the year after it.
+YEARLY_FADE = 0.5
+# A calendar month is forecast from its own past alone once that has sold this share of a usual month.
+ENOUGH_EVIDENCE = 0.5
 
 
 def forecast_units(bronze: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -30,13 +37,14 @@ def forecast_units(bronze: DataFrame, first_month: date, months: int = 3) -> Dat
     monthly = checkpoint(_monthly_units(bronze, start).where(F.col("month") < months))
 
     # One row per month of the history.
-    market = dict(sum_by(monthly.where(f"month BETWEEN {-HISTORY_MONTHS} AND -1"), ["month"], ["units_sold"]).collect())
-    outlook = F.lit([float(_market_forecast(market, month)) for month in range(months)])
+    history = monthly.where("month < 0").groupBy("month").agg(F.sum("units_sold"), F.min("first_day")).collect()
+    market = {month: units for month, units, _ in history}
+    first_day = min((day for _, _, day in history), default=first_month)
+    outlook = F.lit(_market_forecasts(market, first_day, months))
 
-    recent_month = F.when(F.col("month") >= -HISTORY_MONTHS, F.struct("month", "units_sold"))
     models = monthly.groupBy("model_id").agg(
         F.min("month").alias("launched"),
-        F.map_from_entries(F.collect_list(recent_month)).alias("sold"),
+        F.map_from_entries(F.collect_list(F.struct("month", "units_sold"))).alias("sold"),
         F.expr(f"sum(if(month BETWEEN {-YEAR} AND -1, units_sold, 0)) / {YEAR} AS baseline_units"),
     )
     return (
@@ -57,16 +65,16 @@ def _monthly_units(bronze: DataFrame, start: Column) -> DataFrame:
     """Units per model and ``month``. Month 0 is the first one forecast, so the history has negative months."""
     sales = filled(latest_versions(bronze, "model_id", "sale_date", "units_sold"), ["model_id", "sale_date"])
     month = F.months_between(F.trunc("sale_date", "month"), start).cast("int")
-    return sum_by(sales.where("units_sold > 0").withColumn("month", month), ["model_id", "month"], ["units_sold"])
+    by_month = sales.where("units_sold > 0").groupBy("model_id", month.alias("month"))
+    return by_month.agg(F.sum("units_sold").alias("units_sold"), F.min("sale_date").alias("first_day"))
 
 
 def _sorted_shares(market: dict[int, int]) -> Column:
     """A model's share of the market in each month since its launch, but in at least the last year."""
-    shares = [
-        F.expr(f"if({month} >= least(launched, {-YEAR}), coalesce(sold[{month}], 0) / {units}, NULL)")
-        for month, units in market.items()
-    ]
-    return F.sort_array(F.array_compact(F.array(*shares).cast("array<double>")))
+    totals = F.map_from_arrays(*[F.lit(list(side)).cast("array<bigint>") for side in (market, market.values())])
+    counted = F.map_filter(totals, lambda month, _: month >= F.least("launched", F.lit(-YEAR)))
+    shares = F.transform_values(counted, lambda month, units: F.zeroifnull(F.col("sold")[month.cast("int")]) / units)
+    return F.sort_array(F.map_values(shares))
 
 
 def _median(ordered: Column) -> Column:
@@ -74,11 +82,29 @@ def _median(ordered: Column) -> Column:
     return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
 
-def _market_forecast(units: dict[int, int], month: int) -> float:
-    """The same month a year earlier, grown as the other months grew; without that month, the last year's mean."""
-    last_year = [past for past in range(-YEAR, 0) if past in units]
-    if month - YEAR not in units:
-        return sum(units[past] for past in last_year) / max(len(last_year), 1)
-    paired = [past for past in last_year if past - YEAR in units]
-    grown = sum(units[past] for past in paired) / sum(units[past - YEAR] for past in paired) if paired else 1
-    return units[month - YEAR] * grown
+def _market_forecasts(sold: dict[int, int], first_day: date, months: int) -> list[float]:
+    """For each month, the same month of every earlier year, grown to now; as far as those are missing, any month.
+
+    The history's first month is scaled up from the days that it covers. A month counts by how much it sold, up to
+    the usual amount, so such a month counts by its days, and one with a few misdated sales hardly at all.
+    """
+    if not sold:
+        return [0.0] * months
+    days = calendar.monthrange(first_day.year, first_day.month)[1]
+    level = sold | {min(sold): sold[min(sold)] * days / (days - first_day.day + 1)}
+    usual = statistics.median(units for month, units in sold.items() if month > max(sold) - YEAR)
+    evidence = {month: min(1, units / usual) * YEARLY_FADE ** ((-1 - month) // YEAR) for month, units in sold.items()}
+
+    pairs = {month: min(evidence[month], sold[month - YEAR] / usual) for month in sold if month - YEAR in sold}
+    changes = sum(weight * math.log(level[month] / level[month - YEAR]) for month, weight in pairs.items())
+    growth = math.exp(changes / (sum(pairs.values()) + STEADY_MONTHS))
+
+    def forecast(month: int) -> float:
+        grown = {past: level[past] * growth ** ((month - past) / YEAR) for past in sold if evidence[past] > 0}
+        same = [past for past in grown if (month - past) % YEAR == 0]
+        unseasoned = statistics.fmean(grown.values(), [evidence[past] for past in grown]) if grown else 0.0
+        weights = [evidence[past] for past in same]
+        lacking = max(ENOUGH_EVIDENCE - sum(weights), 0)
+        return statistics.fmean([unseasoned, *(grown[past] for past in same)], [lacking, *weights])
+
+    return [forecast(month) for month in range(months)]

@@ -14,6 +14,9 @@ from starhouse.sources.warehouse import Warehouse
 
 TRAITS = ("sale_count", "units_per_sale", "revperunit")
 SEED = 1
+# The fit ends when no centre moves further than this, in standard deviations. One that never gets there is an error.
+SETTLED_MOVE = 0.01
+MAX_ITERATIONS = 10_000
 # A trait that varies by less than this is the same for all dealers, and tells none apart.
 ROUNDING_NOISE = 1e-12
 
@@ -46,7 +49,9 @@ def segment_dealers(bronze: DataFrame, segments: int = 5) -> DataFrame:
         return traits.withColumn("segment_no", F.lit(1))
 
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(traits.withColumns(scaled))
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the segments had not settled after {MAX_ITERATIONS} iterations")
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     return model.transform(points).select(*traits.columns, numbers[F.col("prediction")].alias("segment_no"))

@@ -5,7 +5,7 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -125,6 +125,11 @@ def test_a_sample_is_unbiased_and_ignores_order_and_copies(spark):
     assert bag(stratified_sample(rows.union(rows.where("id < 5000")).repartition(7), ["stratum"], ["id"], 50)) == sample
 
 
+def test_a_stratum_whose_tickets_are_all_high_is_still_filled(spark):
+    unlucky = spark.range(20_000).where(F.xxhash64("id", F.lit(0)) > 2**62).selectExpr("id", "1 AS stratum")
+    assert stratified_sample(unlucky, ["stratum"], ["id"], 50).count() == 50
+
+
 def test_expected_revenue_beats_the_median_price_on_the_held_out_batch(spark, generated_dir):
     columns = "sale_id, batch_no, model_id, revenue, units_sold"
     sales = exact(generated_dir, f"SELECT {columns} FROM {LATEST_SALES} WHERE units_sold > 0")
@@ -186,6 +191,29 @@ def test_the_forecast_reports_exact_figures_and_does_not_look_ahead(spark, data_
     assert_same_rows(unaware.drop("actual_units"), forecast.drop("actual_units"))
 
 
+def forecast_for_october_2024(spark, units_by_day):
+    rows = [sale(number, sale_date=day, units_sold=units) for number, (day, units) in enumerate(units_by_day.items())]
+    return forecasting.forecast_units(sales_frame(spark, rows), date(2024, 10, 1), months=1).first().forecast_units
+
+
+def test_a_history_that_starts_late_in_a_month_does_not_look_like_growth(spark):
+    days = (date(2023, 9, 25) + timedelta(days=number) for number in range(372))
+    assert forecast_for_october_2024(spark, dict.fromkeys(days, 1)) == pytest.approx(31)
+
+
+def test_the_oldest_of_five_years_still_counts(spark):
+    steady = {date(year, month, 1): 100 for year in range(2019, 2025) for month in range(1, 13)}
+    steady = {day: units for day, units in steady.items() if day >= date(2019, 10, 1)}
+    assert forecast_for_october_2024(spark, steady) == pytest.approx(100)
+    assert 101 < forecast_for_october_2024(spark, steady | {date(2019, 10, 1): 300}) < 110
+
+
+def test_segments_that_have_not_settled_are_refused(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="settled"):
+        estimates.dealer_segments(spark, data_dir)
+
+
 def assert_tight_segments(rows):
     rows = sorted(rows, key=lambda row: (row.sale_count, row.dealer_id))
     points = np.log([row[1:4] for row in rows])
