@@ -16,6 +16,15 @@ from starhouse.operators.merge import union_all
 # A sketch overstates a count by at most 3.5 / counters of the rows: with these, a sixth of the share sought.
 COUNTERS_PER_FREQUENT_VALUE = 21
 SKETCH_MERGE_GROUPS = 256
+# What each surrogate key, or each business id, adds to the violations of a check.
+INTEGRITY_CHECKS = {
+    "null_business_key": "if(id IS NULL, bearers, 0)",
+    "duplicate_business_key": "if(id IS NULL, 0, bearers - 1)",
+    "unused_member": "if(facts = 0, listings, 0)",
+    "null_foreign_key": "if(key IS NULL, facts, 0)",
+    "orphan_foreign_key": "if(key IS NOT NULL AND listings = 0, facts, 0)",
+    "duplicate_grain": "facts - grains",
+}
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -100,26 +109,29 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def integrity_report(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per ``subject`` and ``check_name``, the number of ``violations`` in a star; zeros are listed too."""
-    grains = fact.groupBy(*[dimension.surrogate_key for dimension in dimensions]).count()
-    counted = {dimension.name: _key_checks(fact, stored, dimension) for dimension, stored in dimensions.items()}
-    counted["fact"] = grains.agg(total(F.col("count") - 1).alias("duplicate_grain"))
-    return union_all(
-        counts.unpivot([F.lit(subject).alias("subject")], counts.columns, "check_name", "violations")
-        for subject, counts in counted.items()
-    )
+    """Per ``subject`` and ``check_name``, the number of ``violations`` in a star; zeros are listed too.
 
-
-def _key_checks(fact: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    usage = fact.groupBy(F.col(dimension.surrogate_key).alias("used")).agg(F.count("*").alias("fact_rows"))
-    listed = stored.select(F.col(dimension.surrogate_key).alias("listed"), F.col(dimension.key).alias("id"))
-    return listed.join(usage, F.expr("listed = used"), "full").selectExpr(
-        "count_if(listed IS NOT NULL AND id IS NULL) AS null_business_key",
-        "count(id) - count(DISTINCT id) AS duplicate_business_key",
-        "count_if(fact_rows IS NULL) AS unused_member",
-        "coalesce(sum(if(used IS NULL, fact_rows, 0)), 0) AS null_foreign_key",
-        "coalesce(sum(if(used IS NOT NULL AND listed IS NULL, fact_rows, 0)), 0) AS orphan_foreign_key",
+    The fact is scanned once and counted by grain. The use of every key follows from those counts.
+    """
+    keys = ", ".join(f"'{dimension.name}', bigint({dimension.surrogate_key})" for dimension in dimensions)
+    grains = fact.groupBy(*[dimension.surrogate_key for dimension in dimensions]).count()
+    used = grains.selectExpr(f"stack({len(dimensions) + 1}, {keys}, 'fact', NULL) AS (subject, key)", "count AS facts")
+    listed = [
+        stored.selectExpr(
+            f"'{each.name}' AS subject", f"{each.surrogate_key} AS key", "1 AS listings", f"string({each.key}) AS id"
+        )
+        for each, stored in dimensions.items()
+    ]
+    per_key = union_all([used, *listed]).groupBy("subject", "key").agg(
+        total("facts").alias("facts"), F.count("facts").alias("grains"), total("listings").alias("listings")
     )
+    per_id = union_all(listed).groupBy("subject", "id").agg(F.count("*").alias("bearers"))
+    names = ["fact", *(dimension.name for dimension in dimensions)]
+    subjects = fact.sparkSession.range(1).select(F.explode(F.lit(names)).alias("subject"))
+    counts = union_all([per_key, per_id, subjects]).groupBy("subject")
+    counts = counts.agg(*[total(F.expr(amount)).alias(name) for name, amount in INTEGRITY_CHECKS.items()])
+    listed_checks = counts.unpivot(["subject"], list(INTEGRITY_CHECKS), "check_name", "violations")
+    return listed_checks.where("(subject = 'fact') = (check_name = 'duplicate_grain')")
 
 
 def key_high_water(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
