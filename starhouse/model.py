@@ -21,15 +21,11 @@ MEASURES = ["revenue", "units_sold"]
 FACT_COLUMNS = [*MEASURES, "revperunit", *GRAIN]
 WIDE_COLUMNS = [*BUSINESS_GRAIN, "branchname", "dealername", "model_category", *MEASURES, "revperunit"]
 
-SILVER_SALES = Table("silver", "silver_sales")
+SILVER_SALES = Table("silver", "silver_sales", by_path=True)
 DIMENSION_TABLES = {dimension: Table("gold", f"dim_{dimension.name}") for dimension in DIMENSIONS}
-# A load brings the sales of a few days, so bucketing by day leaves most of the fact untouched.
-FACT_SALES = Table("gold", "fact_sales", bucket_by="dim_date_id")
+FACT_SALES = Table("gold", "fact_sales")
 GOLD_TABLES = (*DIMENSION_TABLES.values(), FACT_SALES)
 
-# Sale numbers rise over time, so a load falls into few of these ranges.
-SALE_RANGE = "sale_id div 1000000"
-
 
 def model_category() -> Column:
     """A model id reads ``<category>-<rest>``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import filled, lookup
-from starhouse.sources.scratch import checkpoint, save_pass
+from starhouse.sources.scratch import Passes, checkpoint, write_measured
 
 
 def clusters_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFrame:
@@ -30,7 +30,7 @@ def contract_links(links: DataFrame) -> DataFrame:
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). They never add links, and need a number of passes that is polylogarithmic even on chains.
     """
-    links = checkpoint(links.distinct())
+    links, passes = checkpoint(links.distinct()), Passes()
     while True:
         onward = links.groupBy("high").agg(F.min("low").alias("onward")).withColumnRenamed("high", "low")
         lowered = lookup(links, onward, ["low"]).selectExpr(
@@ -43,7 +43,7 @@ def contract_links(links: DataFrame) -> DataFrame:
             .selectExpr("low AS high", "lowest AS low", "true AS moved")
         )
         rewired = kept.unionByName(handed_down).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, found = save_pass(rewired, moved=F.count_if("moved"))
+        links, found = write_measured(passes.save, rewired, moved=F.count_if("moved"))
         links = links.drop("moved")
         if not found["moved"]:
             return links

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.names import quoted
 from starhouse.operators.joins import filled, lacking_key, lookup
-from starhouse.operators.merge import latest, union_all
+from starhouse.operators.merge import latest
 from starhouse.operators.ordering import number_rows
 from starhouse.session import run_together
 
@@ -55,17 +56,14 @@ def highest_key(stored: DataFrame, column: str) -> int:
     return stored.agg(F.max(column)).first()[0] or 0
 
 
-def new_members(incoming: DataFrame, stored: DataFrame, dimension: Dimension, above: int | None = None) -> DataFrame:
-    """The incoming members that are not stored, with gapless surrogate keys in business key order.
-
-    The keys follow the highest stored one, or ``above`` if that is higher.
-    """
+def new_members(incoming: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The incoming members that are not stored, with gapless keys above the stored ones, in business key order."""
     key = dimension.surrogate_key
     unknown = lacking_key(incoming, key_map(stored, dimension), [dimension.key])
     highest, numbered = run_together(
         incoming.sparkSession, [partial(highest_key, stored, key), partial(number_rows, unknown, [dimension.key], key)]
     )
-    return numbered.withColumn(key, F.col(key) + (highest if above is None else max(highest, above)))
+    return numbered.withColumn(key, F.col(key) + highest)
 
 
 def no_members(incoming: DataFrame, dimension: Dimension) -> DataFrame:
@@ -73,18 +71,17 @@ def no_members(incoming: DataFrame, dimension: Dimension) -> DataFrame:
     return incoming.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint")).select(dimension.columns).limit(0)
 
 
-def refresh(stored: DataFrame, incoming: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
-    """The dimension after a load of ``members``, which are read twice and so should be checkpointed.
+def rows_to_write(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension rows that a load of ``members`` changes, as they will be, and new ones without a surrogate key.
 
-    Every stored row keeps its surrogate key and any columns the source does not supply. Rows of an incoming member
-    take its attributes, even null ones; absent members stay as they are; unknown members are added.
+    A stored row takes its member's attributes, even null ones, and keeps its key and any columns that the source
+    does not supply. Rows that stay as they are, those of absent members too, are not returned.
     """
-    kept = stored
-    if dimension.attributes:
-        updates = incoming.select(dimension.key, F.struct(*dimension.attributes).alias("_update"))
-        overwritten = {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in dimension.attributes}
-        kept = lookup(stored, updates, [dimension.key]).withColumns(overwritten).drop("_update")
-    return union_all([new_members(incoming, stored, dimension, above), kept])
+    key, attributes = dimension.key, dimension.attributes
+    kept = [quoted(name) for name in stored.columns if name.lower() not in (key, *attributes)]
+    differs = "".join(f" OR NOT {name} <=> _stored.{name}" for name in attributes)
+    paired = lookup(incoming, stored.selectExpr(key, "struct(*) AS _stored"), [key])
+    return paired.where(f"_stored IS NULL{differs}").selectExpr(key, *attributes, *[f"_stored.{name}" for name in kept])
 
 
 def compare(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:

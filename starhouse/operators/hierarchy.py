@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import filled, lookup
-from starhouse.sources.scratch import checkpoint, save_pass
+from starhouse.sources.scratch import Passes, checkpoint, write_measured
 
 
 def roll_up(nodes: DataFrame, node: str, parent: str, amount: str) -> DataFrame:
@@ -26,9 +26,9 @@ def roll_up(nodes: DataFrame, node: str, parent: str, amount: str) -> DataFrame:
         # Totals on a cycle double with every pass until they are discarded, so they need room.
         "CAST(own AS DECIMAL(38, 0)) AS total",
     )
-    reach, rooted = 1, 0
+    reach, rooted, passes = 1, 0, Passes()
     while True:
-        state, found = save_pass(linked, rooted=F.count("root"), climbing=F.count("ancestor"))
+        state, found = write_measured(passes.save, linked, rooted=F.count("root"), climbing=F.count("ancestor"))
         if not found["climbing"] or found["rooted"] == rooted:
             break
         linked = _double_reach(state, reach)

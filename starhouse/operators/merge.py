@@ -1,4 +1,4 @@
-"""Combining rows that share a key: upserts, latest versions and unions."""
+"""Combining rows that share a key: latest versions, unions and the check before an upsert."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.names import quoted
-from starhouse.operators.joins import byte_size, filled, lacking_key, with_join_hint
+from starhouse.operators.joins import byte_size, filled, with_join_hint
 from starhouse.sources.scratch import checkpoint_measured
 
 
@@ -43,15 +43,3 @@ def require_unique(source: DataFrame, keys: Sequence[str], match_nulls: bool = F
     repeated, found = checkpoint_measured(counts.where("row_count > 1"), keys=F.count("*"), size=byte_size(counts))
     if found["keys"]:
         raise DuplicateKeyError(keys, with_join_hint(repeated, found["size"]), found["keys"])
-
-
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], match_nulls: bool = False, key_bytes: int | None = None
-) -> DataFrame:
-    """Type 1 merge of a source that has one row per key.
-
-    A source row replaces all target rows of its key, nulls included, or is inserted. Other target rows stay. If
-    the source's keys were measured as few ``key_bytes``, they are broadcast and the target is not shuffled.
-    """
-    replacing = source.select(*keys) if key_bytes is None else with_join_hint(source.select(*keys), key_bytes)
-    return lacking_key(target, replacing, keys, match_nulls).unionByName(source)

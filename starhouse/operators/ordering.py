@@ -8,10 +8,11 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import checkpoint_for_join, filled, lookup
+from starhouse.session import tuning
 from starhouse.sources.scratch import checkpoint_measured
 
 SLICE = "_slice"
@@ -22,6 +23,12 @@ ROW_IN_PARTITION = (1 << 33) - 1
 WIDE_NUMBER = "decimal(38,0)"
 # The values in one bin of a median's histogram differ by about 0.4%.
 BINS_PER_LOG_UNIT = 256
+# Sorting this many rows in one task takes about a second, which is what slicing them would cost.
+HOT_KEY_ROWS = 250_000
+
+
+def rows_for_one_task(spark: SparkSession) -> int:
+    return tuning(spark, "hotKeyRows", HOT_KEY_ROWS)
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -38,8 +45,16 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame
     return sliced, (found["last"] or 0) + 1
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive bigint numbers from ``start``. They depend on ``order`` alone, not on partitioning."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, counted: int | None = None
+) -> DataFrame:
+    """Add consecutive bigint numbers from ``start``. They depend on ``order`` alone, not on partitioning.
+
+    Rows that were ``counted`` and are few make a single slice, which needs no sampling, shuffle or checkpoint.
+    """
+    if counted is not None and counted <= rows_for_one_task(rows.sparkSession):
+        position = F.expr(f"monotonically_increasing_id() & {ROW_IN_PARTITION}")
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, position + start)
     sliced, slices = in_slices(rows, order)
     number = _sum_of_earlier_slices(sliced, slices, F.lit(1), "bigint") + F.col(POSITION) + start
     return sliced.withColumn(name, number).drop(SLICE, POSITION)

@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.joins import byte_size, filled, having_key, lacking_key, with_join_hint
 from starhouse.operators.merge import latest, union_all
-from starhouse.operators.ordering import POSITION, SLICE, in_slices
-from starhouse.session import tuning
+from starhouse.operators.ordering import POSITION, SLICE, in_slices, rows_for_one_task
 from starhouse.sources.scratch import checkpoint_measured
 
-# A window over this many rows takes about a second, which is what slicing them would cost.
-HOT_KEY_ROWS = 250_000
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -42,7 +38,7 @@ class Timeline:
         def untied(part: DataFrame) -> DataFrame:
             return latest(part, [*keys, *order], tie_break) if tie_break else part
 
-        limit = tuning(rows.sparkSession, "hotKeyRows", HOT_KEY_ROWS)
+        limit = rows_for_one_task(rows.sparkSession)
         crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
         crowded, found = checkpoint_measured(crowded, size=byte_size(crowded))
         if not found["size"]:

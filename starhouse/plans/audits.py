@@ -14,8 +14,8 @@ from starhouse.operators.dimensions import Dimension, compare, members, new_memb
 from starhouse.operators.facts import Dimensions, sum_by, with_members
 from starhouse.operators.joins import having_key, lookup
 from starhouse.operators.merge import DuplicateKeyError, union_all
-from starhouse.plans.loading import upsert_table
 from starhouse.plans.silver import latest_versions
+from starhouse.plans.upserts import upsert_table
 from starhouse.session import run_together
 from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Table, Warehouse
@@ -23,7 +23,7 @@ from starhouse.sources.warehouse import Table, Warehouse
 LATE_AFTER_DAYS = 30
 DELAY_PERCENTILES = (50, 95, 99)
 BATCH_GRAIN = ["batch_no", *BUSINESS_GRAIN]
-BATCH_MEASURES = Table("silver", "batch_measures", bucket_by="batch_no, date_id")
+BATCH_MEASURES = Table("silver", "batch_measures")
 
 
 def per_dimension(spark: SparkSession, report: Callable[[Dimension], DataFrame]) -> DataFrame:

@@ -13,15 +13,16 @@ from starhouse.operators.clusters import clusters_by_shared_value
 from starhouse.operators.facts import sum_by
 from starhouse.operators.hierarchy import roll_up
 from starhouse.operators.history import Tracking
-from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key
-from starhouse.operators.merge import latest
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
+from starhouse.operators.merge import latest, union_all
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.silver import enrich, latest_versions
+from starhouse.plans.upserts import exchange, located, pick, stored_for
 from starhouse.session import run_together
 from starhouse.sources import feeds
 from starhouse.sources.catalog import empty
-from starhouse.sources.scratch import checkpoint
+from starhouse.sources.scratch import checkpoint, write_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
 # Rebuilt from the feed alone by every run, so its versions have no keys that other tables could keep.
@@ -29,9 +30,9 @@ FEED_HISTORY = Table("silver", "dealer_feed_history")
 # Continued from run to run; every version keeps its ``version_id``.
 HISTORY = Table("silver", "dealer_history")
 SET_ASIDE = Table("audit", "dealer_changes_set_aside")
-TERRITORY_HISTORY = Table("silver", "dealer_territory_history", bucket_by="dealer_id")
+TERRITORY_HISTORY = Table("silver", "dealer_territory_history")
 TERRITORY_EFFECTS = Table("audit", "dealer_territory_effects")
-MASTER = Table("silver", "dealer_master", bucket_by="dealer_id")
+MASTER = Table("silver", "dealer_master")
 KNOWN_DEALERS = Table("silver", "known_dealers")
 HELD_SALES = Table("silver", "sales_held")
 RELEASED_SALES = Table("silver", "sales_with_dealer")
@@ -86,21 +87,30 @@ def repair_history(warehouse: Warehouse) -> None:
 
 
 def absorb_changes(release: Release, table: Table, changes: DataFrame, attribute: str) -> tuple[DataFrame, DataFrame]:
-    """Update the history of an attribute with changes of any age. Returns their dealers' old and new versions.
+    """Update the history of an attribute with changes of any age. Returns the versions taken out and those put in.
 
-    A history forgets the changes that changed nothing, and a late change can make them matter again. So the
-    changes are kept in a log beside it, and the dealers concerned are recomputed from there.
+    A history forgets the changes that changed nothing, and a late change can make them matter again. So the changes
+    are kept in a log beside it, in order of time. Each dealer concerned restarts from the version that was in force
+    just before its earliest new change; its older versions and changes play no part.
     """
-    log = Table(table.layer, f"{table.name}_changes")
+    log, tracked = Table(table.layer, f"{table.name}_changes"), tracking(attribute)
     usable = filled(changes, ["dealer_id", "changed_at"])
-    changes = release.append(log, usable.select("dealer_id", "changed_at", "change_id", "change_type", attribute))
-    concerned = checkpoint_for_join(changes.select("dealer_id").distinct())
-    after = history.versions(having_key(release.read(log), concerned, ["dealer_id"]), tracking(attribute))
+    usable = usable.select("dealer_id", "changed_at", "change_id", "change_type", attribute)
+    changes, found = write_measured(
+        partial(release.append, log), usable.sortWithinPartitions("changed_at"), since=F.expr("string(min(changed_at))")
+    )
     if not release.layout(table):
-        return after.limit(0), release.replace(table, after)
-    before = release.near(table, changes)
-    written = release.rewrite(table, changes, lambda stored: lacking_key(stored, concerned, ["dealer_id"]).union(after))
-    return having_key(before, concerned, ["dealer_id"]), having_key(written, concerned, ["dealer_id"])
+        after = release.replace(table, history.versions(changes, tracked))
+        return after.limit(0), after
+
+    restarts = checkpoint_for_join(changes.groupBy("dealer_id").agg(F.min("changed_at").alias("_since")))
+    stored = lookup(located(release, table, changes), restarts, ["dealer_id"])
+    before = pick(stored.where("coalesce(valid_to, _since) >= _since"))
+    in_force = before.rows.where("valid_from < _since").selectExpr("dealer_id", "valid_from AS changed_at", attribute)
+    recent = release.read(log).where(F.col("changed_at") >= F.lit(found["since"]).cast("timestamp_ntz"))
+    replayed = lookup(recent, restarts, ["dealer_id"]).where("changed_at >= _since")
+    after = history.versions(union_all([replayed, in_force]), tracked)
+    return before.rows.drop("_since"), exchange(release, table, before, after, ["dealer_id", "valid_from"])
 
 
 def keep_territory_history(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -122,8 +132,9 @@ def keep_master(warehouse: Warehouse, changes: DataFrame) -> None:
 def apply_to_master(release: Release, changes: DataFrame) -> None:
     """Keep each dealer's deciding change. A delete stays as a tombstone, so that no older change can revive it."""
     columns = [*MASTER_COLUMNS, "is_deleted"]
-    incoming = changes.withColumn("is_deleted", F.expr(IS_DELETE)).select(columns)
-    release.rewrite(MASTER, incoming, lambda stored: deciding_changes(stored.unionByName(incoming), columns))
+    incoming = deciding_changes(changes.withColumn("is_deleted", F.expr(IS_DELETE)), columns)
+    stored = stored_for(release, MASTER, incoming, ["dealer_id"])
+    exchange(release, MASTER, stored, deciding_changes(stored.rows.unionByName(incoming), columns), ["dealer_id"])
 
 
 def release_sales_with_dealer(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) -> None:

@@ -5,19 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.model import BUSINESS_GRAIN, MEASURES, SALE_RANGE, model_category, with_unit_price
+from starhouse.model import BUSINESS_GRAIN, MEASURES, model_category, with_unit_price
 from starhouse.operators.facts import sum_by
-from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key
+from starhouse.operators.joins import having_key, lookup
 from starhouse.operators.merge import union_all
 from starhouse.plans.loading import apply_batches
+from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick, stored_for
 from starhouse.session import run_together
-from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
-SALES_BY_GRAIN = Table("gold", "sales_by_grain", bucket_by="date_id")
+SALES_BY_GRAIN = Table("gold", "sales_by_grain")
 SALES_CHANGES = Table("gold", "sales_changes")
 MONTHLY_SUMMARY = Table("gold", "monthly_category_sales")
-SUMMARY_LEDGER = Table("silver", "monthly_category_ledger", bucket_by=SALE_RANGE)
+SUMMARY_LEDGER = Table("silver", "monthly_category_ledger")
 
 OLD_MEASURES = [f"old_{measure}" for measure in MEASURES]
 SUMMARY_GROUPS = ["sale_month", "model_category"]
@@ -26,30 +26,31 @@ SUMMARY_AMOUNTS = ["sale_count", *MEASURES]
 
 def keep_change_feed(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Upsert a fact keyed by business ids, and append what each batch inserted or restated to a change table."""
-    apply_batches(warehouse, SALES_CHANGES.name, publish_changes, bronze)
+    apply_batches(warehouse, SALES_CHANGES.name, _publish_changes, bronze, prepare=_sum_to_grain)
 
 
-def publish_changes(release: Release, batch_no: int, rows: DataFrame) -> None:
-    """Upsert one batch. A single aggregate sums the batch and pairs it with the stored measures, without a join."""
-    rows = rows.select(*BUSINESS_GRAIN, *MEASURES)
-    stored = release.near(SALES_BY_GRAIN, rows).withColumnsRenamed(dict(zip(MEASURES, OLD_MEASURES)))
-    sides = union_all([rows.withColumn("new_rows", F.lit(1)), stored.withColumn("old_rows", F.lit(1))])
-    paired = checkpoint(sum_by(sides, BUSINESS_GRAIN, ["old_rows", *OLD_MEASURES, "new_rows", *MEASURES]))
+def _sum_to_grain(rows: DataFrame) -> DataFrame:
+    return sum_by(rows, BUSINESS_GRAIN, MEASURES)
 
+
+def _publish_changes(release: Release, batch_no: int, grains: DataFrame) -> None:
+    """Upsert one batch's sums. Of the stored fact, only the rows of the batch's grains go further than the scan."""
+    stored = located(release, SALES_BY_GRAIN, grains)
+    stored = having_key(stored, keys_of(grains, BUSINESS_GRAIN), BUSINESS_GRAIN, match_nulls=True)
+    stored = stored.withColumnsRenamed(dict(zip(MEASURES, OLD_MEASURES)))
     restated = " OR ".join(f"NOT {measure} <=> old_{measure}" for measure in MEASURES)
-    changes = paired.where(f"new_rows IS NOT NULL AND (old_rows IS NULL OR {restated})").selectExpr(
-        f"{batch_no} AS batch_no",
-        *BUSINESS_GRAIN,
-        "if(old_rows IS NULL, 'insert', 'update') AS change_kind",
-        *OLD_MEASURES,
-        *MEASURES,
-    )
-    standing = [f"if(new_rows IS NULL, old_{measure}, {measure}) AS {measure}" for measure in MEASURES]
+    paired = lookup(grains, stored, BUSINESS_GRAIN, match_nulls=True).where(f"{FOLDERS} IS NULL OR {restated}")
+    kind = f"if({FOLDERS} IS NULL, 'insert', 'update') AS change_kind"
+    columns = [f"{batch_no} AS batch_no", *BUSINESS_GRAIN, kind, *OLD_MEASURES, *MEASURES]
+    changes = pick(paired.selectExpr(*columns, FOLDERS))
+
+    updates = changes._replace(rows=changes.rows.where("change_kind = 'update'"))
+    standing = changes.rows.select(grains.columns)
     run_together(
         release.spark,
         [
-            partial(release.append, SALES_CHANGES, changes),
-            partial(release.rewrite, SALES_BY_GRAIN, rows, lambda _: paired.selectExpr(*BUSINESS_GRAIN, *standing)),
+            partial(release.append, SALES_CHANGES, changes.rows),
+            partial(exchange, release, SALES_BY_GRAIN, updates, standing, BUSINESS_GRAIN, match_nulls=True),
         ],
     )
 
@@ -72,18 +73,14 @@ def _ledger_entries(rows: DataFrame) -> DataFrame:
 
 def _refresh_summary(release: Release, batch_no: int, entries: DataFrame) -> None:
     """Add one batch to the summary. A ledger remembers each sale's entry, so that a correction can back it out."""
-    superseded = checkpoint_for_join(having_key(release.near(SUMMARY_LEDGER, entries), entries, ["sale_id"]))
-    backed_out = superseded.selectExpr(*SUMMARY_GROUPS, *[f"-{amount} AS {amount}" for amount in SUMMARY_AMOUNTS])
+    superseded = stored_for(release, SUMMARY_LEDGER, entries, ["sale_id"])
+    backed_out = superseded.rows.selectExpr(*SUMMARY_GROUPS, *[f"-{amount} AS {amount}" for amount in SUMMARY_AMOUNTS])
     movements = union_all([release.read(MONTHLY_SUMMARY, like=entries), entries, backed_out])
     summary = with_unit_price(sum_by(movements, SUMMARY_GROUPS, SUMMARY_AMOUNTS).where("sale_count > 0"))
-
-    def corrected(ledger: DataFrame) -> DataFrame:
-        return lacking_key(ledger, superseded, ["sale_id"]).unionByName(entries)
-
     run_together(
         release.spark,
         [
             partial(release.replace, MONTHLY_SUMMARY, summary),
-            partial(release.rewrite, SUMMARY_LEDGER, entries, corrected),
+            partial(exchange, release, SUMMARY_LEDGER, superseded, entries, ["sale_id"]),
         ],
     )

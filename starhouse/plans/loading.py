@@ -1,17 +1,16 @@
-"""What all incremental jobs share: taking batches in order, each exactly once, and upserting into tables."""
+"""What all incremental jobs share: taking batches in order, each exactly once."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import byte_size
-from starhouse.operators.merge import require_unique, union_all, upsert
+from starhouse.operators.merge import union_all
 from starhouse.session import running_ahead
-from starhouse.sources.scratch import checkpoint, checkpoint_measured
-from starhouse.sources.warehouse import Release, Table, Warehouse
+from starhouse.sources.scratch import checkpoint
+from starhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,25 +65,3 @@ def apply_batches(
     with running_ahead(warehouse.spark, [partial(inputs, number) for number in numbers]) as prepared:
         for number, batches in zip(numbers, prepared):
             apply_once(warehouse, job, number, step, number, *batches)
-
-
-def upsert_table(
-    release: Release,
-    table: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    match_nulls: bool = False,
-    known_unique: bool = False,
-) -> None:
-    """Create the table from the source, or merge the source into the buckets that it touches.
-
-    A source that repeats a key is refused with ``DuplicateKeyError`` before anything is written. Pass
-    ``known_unique`` to save that pass when the source was just grouped by the keys.
-    """
-    if not known_unique:
-        require_unique(source, keys, match_nulls)
-    if not release.layout(table):
-        release.replace(table, source)
-        return
-    source, found = checkpoint_measured(source, key_bytes=byte_size(source.select(*keys)))
-    release.rewrite(table, source, lambda stored: upsert(stored, source, keys, match_nulls, found["key_bytes"]))

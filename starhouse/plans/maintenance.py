@@ -10,9 +10,10 @@ from starhouse.operators.dimensions import Dimension, twins
 from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
 from starhouse.operators.merge import union_all
 from starhouse.plans import star
-from starhouse.plans.dealers import latest_territories
+from starhouse.plans.dealers import IS_DELETE, deciding_changes, latest_territories
 from starhouse.plans.loading import batch, batch_numbers
 from starhouse.plans.silver import latest_versions
+from starhouse.plans.upserts import FOLDERS, exchange, located, pick
 from starhouse.session import run_together
 from starhouse.sources.partitioned import PartitionedTable
 from starhouse.sources.scratch import checkpoint
@@ -36,7 +37,7 @@ def merge_twin_members(warehouse: Warehouse) -> DataFrame:
             key = dimension.surrogate_key
             moved = {key: F.coalesce("survivor", key), "was_moved": F.expr("was_moved OR survivor IS NOT NULL")}
             repaired = lookup(repaired, moves, [key]).withColumns(moved).drop("survivor")
-        release.replace(FACT_SALES, repaired.drop("was_moved"), release.estimated_bytes(FACT_SALES))
+        release.replace(FACT_SALES, repaired.drop("was_moved"))
 
     with warehouse.release() as release:
 
@@ -66,14 +67,14 @@ def add_placeholder_members(warehouse: Warehouse) -> DataFrame:
             return labelled.withColumnRenamed(key, "surrogate_key")
 
         added = run_together(warehouse.spark, [partial(complete, dimension) for dimension in DIMENSIONS])
-        release.replace(FACT_SALES, fact, release.estimated_bytes(FACT_SALES))
+        release.replace(FACT_SALES, fact)
     return union_all(added)
 
 
 def backfill_period(warehouse: Warehouse, bronze: DataFrame, first_date_id: str, last_date_id: str) -> None:
     """Rebuild the fact for the stored dates in a range of ids, from the latest version of every sale.
 
-    Stale rows of those dates disappear. Only the buckets that hold these dates are rewritten.
+    Stale rows of those dates disappear. Only the folders that hold these dates are rewritten.
     """
     in_range = F.col("date_id").between(first_date_id, last_date_id)
     with warehouse.release() as release:
@@ -84,9 +85,8 @@ def backfill_period(warehouse: Warehouse, bronze: DataFrame, first_date_id: str,
         newest = bronze.groupBy("sale_id").agg(F.max("batch_no").alias("newest"))
         current = candidates.join(newest, "sale_id").where("batch_no >= newest")
         rebuilt = star.fact_grains(having_key(current, period.select("date_id").distinct(), ["date_id"]), dimensions)
-        release.rewrite(
-            FACT_SALES, period, lambda stored: lacking_key(stored, period, ["dim_date_id"]).unionByName(rebuilt)
-        )
+        dates = located(release, FACT_SALES, rebuilt).select("dim_date_id", FOLDERS).distinct()
+        exchange(release, FACT_SALES, pick(having_key(dates, period, ["dim_date_id"])), rebuilt, ["dim_date_id"])
 
 
 def add_attributes(warehouse: Warehouse, dimension: Dimension, attributes: DataFrame) -> None:
@@ -103,13 +103,17 @@ def add_dealer_territory(warehouse: Warehouse, changes: DataFrame) -> None:
     add_attributes(warehouse, DEALER, latest_territories(changes))
 
 
+def take_master_names(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Upsert the dealer dimension with the master's live dealers. Deleted ones keep their rows, as their sales do."""
+    master = deciding_changes(changes, ["dealername", "change_type"]).where(f"NOT {IS_DELETE}")
+    with warehouse.release() as release:
+        star.upsert_dimensions(release, {DEALER: master.select("dealer_id", "dealername")})
+
+
 def consolidate(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that has been appended to many times, one folder each, as one folder of well-sized files."""
+    """Rewrite a table that appends and upserts have spread over several folders as one folder of well-sized files."""
     with warehouse.release() as release:
-        rows = release.read(table)
-        if release.layout(table).buckets > 1:
-            raise ValueError(f"{warehouse.name(table)} is bucketed, and its upserts already keep its files in shape")
-        release.replace(table, rows.hint("rebalance"))
+        release.replace(table, release.read(table).hint("rebalance"))
 
 
 def keep_sales_by_month(warehouse: Warehouse, bronze: DataFrame) -> PartitionedTable:
@@ -120,8 +124,7 @@ def keep_sales_by_month(warehouse: Warehouse, bronze: DataFrame) -> PartitionedT
     dataset = PartitionedTable(warehouse.spark, place.name, place.home, "sale_month")
     dataset.register(dated.schema)
 
-    (last_appended,) = dataset.read().agg(F.max("batch_no")).first()
-    for number in batch_numbers(bronze, after=last_appended):
-        dataset.append(batch(dated, number))
+    for number in batch_numbers(bronze, after=max(map(int, dataset.appended()), default=None)):
+        dataset.append(batch(dated, number), label=str(number))
     dataset.compact()
     return dataset

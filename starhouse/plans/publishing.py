@@ -106,12 +106,12 @@ def inventory(warehouse: Warehouse, layers: Sequence[str]) -> DataFrame:
 
 
 def export_wide(fact: DataFrame, dimensions: Dimensions, root: str) -> None:
-    """Export the star as flat CSV files, one row per fact row, in place of the earlier export under ``root``."""
+    """Export the star as flat CSV files, one row per fact row, in place of the earlier export in ``root``."""
     with editions.new_edition(fact.sparkSession, root) as folder:
         csv_files.write_export(with_members(fact, dimensions).select(WIDE_COLUMNS), folder)
 
 
-def export_common_model(bronze: DataFrame, changes: DataFrame, root: str) -> None:
+def export_common_model(bronze: DataFrame, changes: DataFrame, root: str, name: str = "Sales") -> None:
     """Export sales and the entities they refer to. Every id is unique, and every id on a sale can be looked up."""
     spark, silver = bronze.sparkSession, enrich(bronze)
     registered = dealers.deciding_changes(changes, [*dealers.MASTER_COLUMNS, "change_type"])
@@ -127,4 +127,4 @@ def export_common_model(bronze: DataFrame, changes: DataFrame, root: str) -> Non
         DEALER_VERSION: history.versions(changes, dealers.tracking("dealername", "territory")),
     }
     with editions.new_edition(spark, root) as folder:
-        common_model.write_folder(spark, folder, "CarSales", content)
+        common_model.write_folder(spark, folder, name, content)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.measures import total
 from starhouse.functions.text import is_missing, labels_of
-from starhouse.model import BUSINESS_GRAIN, SALE_RANGE, SILVER_SALES, model_category, with_unit_price
-from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lacking_key, lookup
+from starhouse.model import BUSINESS_GRAIN, SILVER_SALES, model_category, with_unit_price
+from starhouse.operators.joins import filled, having_key, lookup
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.quality import null_profile
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
+from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick
 from starhouse.session import run_together
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
@@ -20,7 +21,7 @@ NULL_PROFILE = Table("audit", "sales_null_profile")
 FINDINGS = Table("audit", "sales_findings")
 VALID_SALES = Table("silver", "valid_sales")
 QUARANTINE = Table("audit", "sales_quarantine")
-CURRENT_SALES = Table("silver", "current_sales", bucket_by=SALE_RANGE)
+CURRENT_SALES = Table("silver", "current_sales")
 SALES_ARCHIVE = Table("silver", "sales_archive")
 ARCHIVE_RUNS = Table("audit", "sales_archive_runs")
 
@@ -51,7 +52,7 @@ def report_checks(release: Release, silver: DataFrame) -> None:
 
 
 def load(warehouse: Warehouse, bronze: DataFrame, with_checks: bool = True) -> str:
-    """Replace silver with the enriched rows, and return its folder. The checks only report; no row is removed."""
+    """Replace silver with the enriched rows, and return its folder, which never moves. The checks remove no row."""
     with warehouse.release() as release:
         silver = release.replace(SILVER_SALES, enrich(bronze))
         if with_checks:
@@ -93,16 +94,15 @@ def keep_current_sales(warehouse: Warehouse, bronze: DataFrame) -> None:
 def _upsert_current_sales(release: Release, batch_no: int, rows: DataFrame) -> None:
     """Few of a batch's sales are stored already. They are found by id first, so that no wide row is shuffled for it."""
     incoming = rows.selectExpr("*", "1 AS version_count", f"{batch_no} AS first_batch_no")
-    known = release.near(CURRENT_SALES, incoming).selectExpr("sale_id", "struct(version_count, first_batch_no) AS old")
-    superseded = checkpoint_for_join(having_key(known, rows.select("sale_id"), ["sale_id"]))
+    stored = located(release, CURRENT_SALES, incoming)
+    known = stored.selectExpr("sale_id", "struct(version_count, first_batch_no) AS old", FOLDERS)
+    superseded = pick(having_key(known, keys_of(rows, ["sale_id"]), ["sale_id"]))
     continued = {
         "version_count": F.expr("version_count + coalesce(old.version_count, 0)"),
         "first_batch_no": F.coalesce("old.first_batch_no", "first_batch_no"),
     }
-    versions = lookup(incoming, superseded, ["sale_id"]).withColumns(continued).drop("old")
-    release.rewrite(
-        CURRENT_SALES, incoming, lambda stored: lacking_key(stored, superseded, ["sale_id"]).unionByName(versions)
-    )
+    versions = lookup(incoming, superseded.rows, ["sale_id"]).withColumns(continued).drop("old")
+    exchange(release, CURRENT_SALES, superseded, versions, ["sale_id"])
 
 
 def fill_dealer_names(bronze: DataFrame, dealers: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Loading the star: bronze to silver, then the four dimensions, then the fact.
 
-A load has three steps. *Staging* writes silver and its checks and finds the members, without looking at gold. The
-first release publishes those with the upserted dimensions, which the old fact still fits. The second publishes
-the fact with an entry in the load log. A load that stops anywhere can simply be run again.
+A load has three steps. *Staging* writes silver and its checks, without looking at gold. The first release
+publishes those with the upserted dimensions, which the old fact still fits. The second publishes the fact with an
+entry in the load log. A load that stops anywhere can simply be run again.
+
+Only what changes is written: a dimension without news is left alone, and new members and grains are appended.
 """
 
 import logging
@@ -26,22 +28,27 @@ from starhouse.model import (
     WIDE_COLUMNS,
     with_unit_price,
 )
-from starhouse.operators.dimensions import Dimension, members, no_members, refresh
+from starhouse.operators.dimensions import Dimension, members, no_members, rows_to_write
 from starhouse.operators.facts import Dimensions, to_grain, with_members, with_surrogate_keys
+from starhouse.operators.joins import byte_size, filled, lacking_key, with_join_hint
 from starhouse.operators.merge import union_all
+from starhouse.operators.ordering import WIDE_NUMBER, number_rows
 from starhouse.operators.quality import row_changes
 from starhouse.plans import silver
-from starhouse.plans.loading import batch, batch_numbers, upsert_table
+from starhouse.plans.loading import batch, batch_numbers
+from starhouse.plans.upserts import Growth, upsert_table
 from starhouse.session import run_together, running_ahead
-from starhouse.sources import files
-from starhouse.sources.scratch import checkpoint, observed
+from starhouse.sources.scratch import checkpoint_measured, write_measured
 from starhouse.sources.warehouse import NotLoadedError, Release, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 LOAD_LOG = Table("audit", "load_log")
-LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows"]
-STAR_TABLES = (SILVER_SALES, silver.NULL_PROFILE, silver.FINDINGS, *GOLD_TABLES, LOAD_LOG)
+LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows", "fact_rows"]
+# What a stream remembers of the batches that its rows came in, so that the gold tables need not.
+STREAMED_GRAINS = Table("silver", "streamed_grains")
+STREAMED_MEMBERS = {each: Table("silver", f"streamed_{each.name}_members") for each in DIMENSIONS if each.attributes}
+STAR_TABLES = (*GOLD_TABLES, LOAD_LOG, STREAMED_GRAINS, *STREAMED_MEMBERS.values())
 
 # The value of the incremental flag that announces a first load.
 INITIAL_LOAD = "0"
@@ -51,7 +58,8 @@ LAST_BATCH = "star.last_batch"
 KEY_FLOORS = "star.key_floors"
 BEFORE_LOAD = "star.release_before_load"
 FACT_PENDING = "star.fact_pending"
-STAR_NOTES = (LAST_BATCH, KEY_FLOORS, BEFORE_LOAD, FACT_PENDING)
+TOTALS = {table: f"star.totals.{table.name}" for table in GOLD_TABLES}
+STAR_NOTES = (LAST_BATCH, KEY_FLOORS, BEFORE_LOAD, FACT_PENDING, *TOTALS.values())
 
 
 @dataclass(frozen=True)
@@ -59,20 +67,23 @@ class StagedLoad:
     """What is known of a load before gold is looked at."""
 
     silver_tables: Release
-    members: Dimensions
     rows: int
     # None if the load has no rows, or its source does not number its batches.
     first_batch: int | None = None
     last_batch: int | None = None
 
+    @property
+    def version(self) -> str | None:
+        """The column by which rows restate one another. Within a single batch none does, which saves a shuffle."""
+        return None if self.first_batch == self.last_batch else "batch_no"
+
 
 @dataclass(frozen=True)
 class KeyedLoad:
-    """A staged load with the release that holds its silver tables and upserted dimensions, and their row counts."""
+    """A staged load with the release that holds its silver tables and upserted dimensions."""
 
     staged: StagedLoad
     release: Release
-    counts: Mapping[str, int]
 
 
 def run(
@@ -94,7 +105,7 @@ def load(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -
 
     A grain's measures are replaced, not added to, so a batch must carry all rows of every grain it touches.
     """
-    _publish(warehouse, _upsert_dimensions(warehouse.draft(), _stage(warehouse, bronze, batch_no)))
+    _publish(warehouse, _keyed(warehouse.draft(), _stage(warehouse, bronze, batch_no)))
 
 
 def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -106,7 +117,7 @@ def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
     spark, numbers = warehouse.spark, batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
     with running_ahead(spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as staged_loads:
         # One background thread steps through the loads, since each needs the keys that the one before it issued.
-        in_turn = _upsert_dimensions_in_turn(warehouse, staged_loads)
+        in_turn = _keyed_in_turn(warehouse, staged_loads)
         with running_ahead(spark, [partial(next, in_turn) for _ in numbers], at_once=1) as keyed_loads:
             for keyed in keyed_loads:
                 _publish(warehouse, keyed)
@@ -118,7 +129,7 @@ def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
 def load_dimensions(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -> None:
     """Only the first half of a load: publish silver, its checks and the dimensions, and leave the fact pending."""
     with warehouse.release() as release:
-        _upsert_dimensions(release, _stage(warehouse, bronze, batch_no))
+        _keyed(release, _stage(warehouse, bronze, batch_no))
         _note_start(release)
 
 
@@ -129,11 +140,14 @@ def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
             release.restore(table, warehouse.snapshot(0))
         release.notes.update({KEY_FLOORS: None, LAST_BATCH: None})
         _note_start(release)
-        _upsert_fact(release, _upsert_dimensions(release, _stage(warehouse, bronze, None)))
+        _upsert_fact(release, _keyed(release, _stage(warehouse, bronze, None)).staged)
 
 
 def undo_last_load(warehouse: Warehouse) -> None:
-    """Return the star to its state before the latest load, finished or not. No row is read or written."""
+    """Return gold and the log to their state before the latest load, finished or not. No row is read or written.
+
+    A repeat of that load, which changed nothing, does not count as a load of its own.
+    """
     before = _before_last_load(warehouse)
     with warehouse.release(hiding=[FACT_SALES]) as release:
         for table in STAR_TABLES:
@@ -168,11 +182,10 @@ def load_dimension(
     warehouse: Warehouse, dimension: Dimension, silver_location: str, incremental_flag: str = INITIAL_LOAD
 ) -> None:
     """Create or upsert one dimension from a silver folder, as a job of its own."""
-    table = DIMENSION_TABLES[dimension]
-    _check_flag(warehouse, table, incremental_flag)
-    incoming = _find_members(warehouse.spark.read.parquet(silver_location), dimension)
+    _check_flag(warehouse, DIMENSION_TABLES[dimension], incremental_flag)
+    sales = warehouse.spark.read.parquet(silver_location)
     with warehouse.release() as release:
-        upsert_dimension(release, table, dimension, incoming, key_floors(release))
+        upsert_dimensions(release, {dimension: members(sales, dimension, _version_column(sales))})
 
 
 def load_fact(warehouse: Warehouse, silver_location: str) -> None:
@@ -185,8 +198,7 @@ def load_fact(warehouse: Warehouse, silver_location: str) -> None:
         if warehouse.exists(FACT_SALES):
             merge_fact(release, fact_grains(sales, dimensions, _version_column(sales)))
         else:
-            rows = with_surrogate_keys(sales, dimensions).select(FACT_COLUMNS)
-            release.replace(FACT_SALES, rows, expected_bytes=files.size(warehouse.spark, silver_location))
+            release.replace(FACT_SALES, with_surrogate_keys(sales, dimensions).select(FACT_COLUMNS))
 
 
 def read_dimensions(source: Warehouse | Release) -> Dimensions:
@@ -206,26 +218,25 @@ def fact_grains(sales: DataFrame, dimensions: Dimensions, version: str | None =
     return with_unit_price(to_grain(keyed, GRAIN, MEASURES, version)).select(FACT_COLUMNS)
 
 
-def merge_fact(release: Release, grains: DataFrame) -> None:
+def merge_fact(release: Release, grains: DataFrame) -> Growth:
     """Null keys match each other here; otherwise every replay would insert the sales of unknown members again."""
-    upsert_table(release, FACT_SALES, grains, GRAIN, match_nulls=True, known_unique=True)
+    return upsert_table(release, FACT_SALES, grains, GRAIN, match_nulls=True, known_unique=True, amount="revenue")
 
 
-def upsert_dimension(
-    release: Release, table: Table, dimension: Dimension, incoming: DataFrame, floors: Mapping[str, int]
-) -> int:
-    """Create or upsert a dimension table with checkpointed members, and return its number of rows.
+def upsert_dimensions(release: Release, incoming: Dimensions) -> None:
+    """Create or upsert dimension tables with their ``members``, side by side.
 
-    New keys lie above the ``key_floors``.
+    New members get gapless keys in the order of their ids, above all keys that the dimension or the fact has used.
     """
-    stored = release.read(table, like=no_members(incoming, dimension))
-    refreshed = refresh(stored, incoming, dimension, above=floors.get(dimension.surrogate_key, 0))
-    refreshed, written = observed(refreshed, rows=F.count("*"))
-    release.replace(table, refreshed)
-    return written.get["rows"]
+    floors = _key_floors(release)
+    upserts = [
+        partial(_upsert_dimension, release, dimension, rows, floors.get(dimension.surrogate_key, 0))
+        for dimension, rows in incoming.items()
+    ]
+    run_together(release.spark, upserts)
 
 
-def key_floors(release: Release) -> Mapping[str, int]:
+def _key_floors(release: Release) -> Mapping[str, int]:
     """The highest keys of a fact that was loaded elsewhere. Issuing one of them would adopt its orphans.
 
     The fact is scanned once. Later loads only use keys that the dimensions hold.
@@ -239,7 +250,7 @@ def key_floors(release: Release) -> Mapping[str, int]:
 
 def _before_last_load(warehouse: Warehouse) -> Snapshot:
     if BEFORE_LOAD not in warehouse.current.notes:
-        raise NotLoadedError(f"{warehouse.root} has had no load")
+        raise NotLoadedError(f"{warehouse.root} has had no load since it was created or streamed into")
     return warehouse.snapshot(warehouse.current.notes[BEFORE_LOAD])
 
 
@@ -248,48 +259,69 @@ def _version_column(sales: DataFrame) -> str | None:
     return "batch_no" if "batch_no" in map(str.lower, sales.columns) else None
 
 
-def _find_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    return checkpoint(members(sales, dimension, _version_column(sales)))
-
-
 def _stage(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None) -> StagedLoad:
     enriched = silver.enrich(bronze if batch_no is None else batch(bronze, batch_no))
     version = _version_column(enriched)
     batches = {"first_batch": F.min(version), "last_batch": F.max(version)} if version else {}
-    enriched, written = observed(enriched, rows=F.count("*"), **batches)
     draft = warehouse.draft()
-    sales = draft.replace(SILVER_SALES, enriched)
+    sales, written = write_measured(partial(draft.replace, SILVER_SALES), enriched, rows=F.count("*"), **batches)
+    silver.report_checks(draft, sales)
+    return StagedLoad(draft, **written)
 
-    searches = [partial(_find_members, sales, dimension) for dimension in DIMENSIONS]
-    *found, _ = run_together(warehouse.spark, [*searches, partial(silver.report_checks, draft, sales)])
-    return StagedLoad(draft, dict(zip(DIMENSIONS, found)), **written.get)
 
+def _totals(release: Release, table: Table, **aggregates: str) -> Mapping[str, int]:
+    """Whole-number aggregates of a gold table. It is scanned only if another job wrote it since they were noted."""
+    layout, noted = release.layout(table), release.notes.get(TOTALS[table])
+    if not layout:
+        return dict.fromkeys(aggregates, 0)
+    if noted and noted["of"] == layout.digest():
+        return noted
+    measured = release.read(table).selectExpr(*aggregates.values()).first()
+    return {name: int(value or 0) for name, value in zip(aggregates, measured)}
 
-def _upsert_dimensions(release: Release, staged: StagedLoad) -> KeyedLoad:
+
+def _note_totals(release: Release, table: Table, **totals: int) -> None:
+    release.notes[TOTALS[table]] = {"of": release.layout(table).digest(), **totals}
+
+
+def _upsert_dimension(release: Release, dimension: Dimension, incoming: DataFrame, floor: int) -> None:
+    table, key = DIMENSION_TABLES[dimension], dimension.surrogate_key
+    before = _totals(release, table, rows="count(*)", highest=f"max({key})")
+    stored = release.read(table) if release.layout(table) else no_members(incoming, dimension)
+    news = rows_to_write(stored, incoming, dimension)
+    news, found = checkpoint_measured(news, new=F.count_if(F.isnull(key)), changed=F.count(key), size=byte_size(news))
+
+    highest = max(before["highest"], floor)
+    added = number_rows(news.where(f"{key} IS NULL"), [dimension.key], key, highest + 1, counted=found["new"])
+    if found["changed"]:
+        changed = filled(news, [key])
+        replaced = with_join_hint(changed.select(dimension.key, key), found["size"])
+        release.replace(table, union_all([lacking_key(stored, replaced, [dimension.key, key]), changed, added]))
+    elif found["new"] or not release.layout(table):
+        release.append(table, added)
+    _note_totals(release, table, rows=before["rows"] + found["new"], highest=highest + found["new"])
+
+
+def _keyed(release: Release, staged: StagedLoad) -> KeyedLoad:
     release.include(staged.silver_tables)
-    floors = key_floors(release)
-    upserts = [
-        partial(upsert_dimension, release, DIMENSION_TABLES[dimension], dimension, staged.members[dimension], floors)
-        for dimension in DIMENSIONS
-    ]
-    sizes = run_together(release.spark, upserts)
-    counts = {f"{dimension.name}_rows": size for dimension, size in zip(DIMENSIONS, sizes)}
-    return KeyedLoad(staged, release, {"batch_rows": staged.rows, **counts})
+    sales = release.read(SILVER_SALES)
+    upsert_dimensions(release, {dimension: members(sales, dimension, staged.version) for dimension in DIMENSIONS})
+    return KeyedLoad(staged, release)
 
 
-def _upsert_dimensions_in_turn(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> Iterator[KeyedLoad]:
+def _keyed_in_turn(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> Iterator[KeyedLoad]:
     """Each load continues the dimensions of the one before it, whether or not those are published yet."""
     release = None
     for staged in loads:
         release = warehouse.draft(after=release)
-        yield _upsert_dimensions(release, staged)
+        yield _keyed(release, staged)
 
 
 def _publish(warehouse: Warehouse, keyed: KeyedLoad) -> None:
     _note_start(keyed.release)
     warehouse.publish(keyed.release)
     with warehouse.release() as release:
-        _upsert_fact(release, keyed)
+        _upsert_fact(release, keyed.staged)
     log.info("the star is loaded up to batch %s", warehouse.current.notes.get(LAST_BATCH))
 
 
@@ -300,36 +332,36 @@ def _note_start(release: Release) -> None:
         release.notes.update({BEFORE_LOAD: current.number, FACT_PENDING: True})
 
 
-def _upsert_fact(release: Release, keyed: KeyedLoad) -> None:
-    staged = keyed.staged
-    # Within a single batch nothing is restated, which saves the second shuffle.
-    version = None if staged.first_batch == staged.last_batch else "batch_no"
-    grains = fact_grains(release.read(SILVER_SALES), read_dimensions(release), version)
-    if release.layout(FACT_SALES):
-        merge_fact(release, grains)
-    else:
-        release.replace(FACT_SALES, grains, expected_bytes=release.estimated_bytes(SILVER_SALES))
+def _upsert_fact(release: Release, staged: StagedLoad) -> None:
+    before = _totals(release, FACT_SALES, rows="count(*)", revenue=f"sum(CAST(revenue AS {WIDE_NUMBER}))")
+    growth = merge_fact(release, fact_grains(release.read(SILVER_SALES), read_dimensions(release), staged.version))
+    _note_totals(release, FACT_SALES, rows=before["rows"] + growth.rows, revenue=before["revenue"] + growth.amount)
+    release.notes[FACT_PENDING] = None
 
     batch_no, previous = staged.last_batch, release.notes.get(LAST_BATCH)
+    at_start = release.warehouse.snapshot(release.notes[BEFORE_LOAD])
+    changed = any(release.layout(table) != at_start.layouts.get(table.key) for table in GOLD_TABLES)
+    if not changed and previous is not None and (batch_no is None or batch_no <= previous):
+        release.notes[BEFORE_LOAD] = at_start.notes.get(BEFORE_LOAD)
+        return
     if batch_no is None and staged.rows:
         batch_no = (previous or 0) + 1
-    _log_load(release, batch_no, keyed.counts)
-    finished = [number for number in (batch_no, previous) if number is not None]
-    release.notes.update({LAST_BATCH: max(finished, default=None), FACT_PENDING: None})
-
-
-def _log_load(release: Release, batch_no: int | None, counts: Mapping[str, int]) -> None:
-    """Record control totals, measured on the tables as written. A load without rows gets no entry."""
-    number = F.lit(batch_no).cast("int")
-    entry = release.read(FACT_SALES).agg(
-        number.alias("batch_no"),
-        *[F.expr(f"{counts[name]}L AS {name}") for name in LOG_COUNTS],
-        F.count("*").alias("fact_rows"),
-        # A total beyond the range of a bigint is logged as null; it must not fail the load.
-        F.expr("if(count(revenue) = 0, 0, try_sum(revenue)) AS fact_revenue"),
+    _log_load(release, batch_no, staged.rows)
+    release.notes[LAST_BATCH] = max((number for number in (batch_no, previous) if number is not None), default=None)
+
+
+def _log_load(release: Release, batch_no: int | None, batch_rows: int) -> None:
+    """Record the control totals that the upserts have carried forward. A load without rows gets no entry."""
+    number, fact = f"int({'NULL' if batch_no is None else batch_no})", release.notes[TOTALS[FACT_SALES]]
+    counts = {f"{each.name}_rows": release.notes[TOTALS[table]]["rows"] for each, table in DIMENSION_TABLES.items()}
+    counts |= {"batch_rows": batch_rows, "fact_rows": fact["rows"]}
+    entry = release.spark.range(0 if batch_no is None else 1, numPartitions=1).selectExpr(
+        f"{number} AS batch_no",
+        *[f"{counts[name]}L AS {name}" for name in LOG_COUNTS],
+        f"CAST('{fact['revenue']}' AS {WIDE_NUMBER}) AS fact_revenue",
     )
-    others = release.read(LOAD_LOG, like=entry).where(~F.col("batch_no").eqNullSafe(number))
-    release.replace(LOAD_LOG, others.unionByName(entry.where(number.isNotNull())).coalesce(1))
+    others = release.read(LOAD_LOG, like=entry).where(f"NOT batch_no <=> {number}")
+    release.replace(LOAD_LOG, others.unionByName(entry).coalesce(1))
 
 
 def _check_flag(warehouse: Warehouse, table: Table, incremental_flag: str) -> None:

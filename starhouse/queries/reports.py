@@ -15,7 +15,7 @@ from starhouse.queries.inputs import (
     stored_fact,
 )
 from starhouse.queries.sql_fragments import DECIDING_CHANGES, IDS, LATEST_SALES, STORED_WIDE, SUMS, TOTALS, UNIT_PRICE
-from starhouse.sources import common_model, csv_files, editions, feeds, scratch
+from starhouse.sources import common_model, csv_files, feeds, scratch
 from starhouse.sources.warehouse import Warehouse
 
 
@@ -42,7 +42,7 @@ def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored star as flat CSV files, and return them as read back."""
     root = scratch.fresh_folder(spark, "sales_wide")
     publishing.export_wide(stored_fact(spark, data_dir), stored_dimensions(spark, data_dir), root)
-    return csv_files.read_export(spark, editions.current_edition(spark, root), publishing.WIDE_SCHEMA)
+    return csv_files.read_export(spark, root, publishing.WIDE_SCHEMA)
 
 
 SALES_WIDE_EXPORT_SQL = f"""
@@ -60,7 +60,7 @@ def common_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = F.expr(f"stack({len(rows.columns)}, {attributes}) AS (attribute_name, data_type, null_count)")
         return rows.agg(F.lit(name).alias("entity_name"), listed, F.count("*").alias("row_count"))
 
-    entities = common_model.read_folder(spark, editions.current_edition(spark, root))
+    entities = common_model.read_folder(spark, root)
     return union_all(describe(name, rows) for name, rows in entities.items())
 
 

@@ -258,7 +258,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     resumed = warehouse.reopened()
     star.load_new_batches(resumed, bronze)
-    return resumed.read(star.LOAD_LOG)
+    return resumed.read(star.LOAD_LOG).withColumn("fact_revenue", F.col("fact_revenue").cast("bigint"))
 
 
 STAR_LOAD_RESTART_SQL = f"""

@@ -13,9 +13,9 @@ from starhouse.model import (
     SILVER_SALES,
 )
 from starhouse.operators.dimensions import Dimension, members
-from starhouse.operators.joins import filled, lookup
-from starhouse.plans import audits, dealers, publishing, silver, star
-from starhouse.plans.loading import apply_batches, upsert_table
+from starhouse.plans import audits, maintenance, publishing, silver, star
+from starhouse.plans.loading import apply_batches
+from starhouse.plans.upserts import upsert_table
 from starhouse.queries.inputs import bronze_sales, dealer_changes, stored_fact, warehouse_with
 from starhouse.queries.sql_fragments import (
     DECIDING_CHANGES,
@@ -32,7 +32,7 @@ from starhouse.queries.sql_fragments import (
 from starhouse.sources import feeds
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
-DEALER_NAMES = Table("silver", "dealer_names", bucket_by="dealer_id")
+DEALER_NAMES = Table("silver", "dealer_names")
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,12 @@ SELECT 'dealer' AS dimension_name, dealer_id AS business_key, dim_dealer_id AS s
 
 
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a silver table that still holds the raw rows with the enriched ones, and read its folder by path."""
+    """Replace the raw rows in the silver folder with their enriched selves, and read that same path again."""
     warehouse = Warehouse.temporary(spark)
-    with warehouse.release() as release:
-        release.adopt(SILVER_SALES, feeds.location(data_dir, "bronze_sales"))
-    return spark.read.parquet(silver.load(warehouse, warehouse.read(SILVER_SALES), with_checks=False))
+    publishing.publish(warehouse, {SILVER_SALES: bronze_sales(spark, data_dir)})
+    folder = warehouse.location(SILVER_SALES)
+    silver.load(warehouse, spark.read.parquet(folder), with_checks=False)
+    return spark.read.parquet(folder)
 
 
 WRITE_OVERWRITE_SQL = f"SELECT * FROM {SILVER}"
@@ -96,19 +97,21 @@ UNION ALL {for_each_dimension("SELECT 'gold', 'dim_{name}', count(DISTINCT {key}
 
 
 def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dealer dimension with the names of the dealer master written over its own."""
+    """The stored dealer dimension, upserted with the master: live dealers are renamed or added, deleted ones left."""
     table = DIMENSION_TABLES[DEALER]
     warehouse = warehouse_with(spark, data_dir, table)
-    master = dealers.deciding_changes(dealer_changes(spark, data_dir), ["dealername"])
-    with warehouse.release() as release:
-        renamed = filled(lookup(release.read(table).drop("dealername"), master, [DEALER.key]), ["change_id"])
-        upsert_table(release, table, renamed.select(DEALER.columns), [DEALER.surrogate_key])
+    maintenance.take_master_names(warehouse, dealer_changes(spark, data_dir))
     return warehouse.read(table)
 
 
 SCD1_UPSERT_SQL = f"""
+WITH master AS (SELECT * FROM {DECIDING_CHANGES} WHERE change_type IS DISTINCT FROM 'delete')
 SELECT dealer_id, if(change_id IS NULL, stored.dealername, master.dealername) AS dealername, dim_dealer_id
-FROM stored_dim_dealer stored LEFT JOIN {DECIDING_CHANGES} master USING (dealer_id)
+FROM stored_dim_dealer stored LEFT JOIN master USING (dealer_id)
+UNION ALL
+SELECT dealer_id, dealername,
+       row_number() OVER (ORDER BY dealer_id) + (SELECT greatest(max(dim_dealer_id), 0) FROM stored_dim_dealer)
+FROM master ANTI JOIN stored_dim_dealer USING (dealer_id)
 """
 
 

@@ -2,7 +2,8 @@
 
 import hashlib
 import json
-from collections.abc import Mapping
+import os
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ from pyspark.sql.types import StructType
 
 from starhouse.functions.names import literal
 
-PART = "_part"
 OWNER_PROPERTY = "starhouse.home"
-LAYOUT_PROPERTY = "starhouse.layout"
+COLUMNS_PROPERTY = "starhouse.columns"
 
 
 class NameTakenError(RuntimeError):
@@ -27,29 +27,33 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and folders: one folder, or one per numbered partition."""
+    """A table's columns, and its folders, each with the number of appends that it holds; 0 if it was written whole."""
 
     schema: StructType
-    folders: Mapping[int, str]
-    partitioned: bool = False
-    buckets: int = 1
+    folders: Mapping[str, int]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows in the folders, without going through the catalog."""
-        if not self.folders:
-            return empty(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*self.folders.values())
+    @property
+    def location(self) -> str:
+        """One path for all the folders: the folder itself, or a pattern like ``home/{a,b}``."""
+        if len(self.folders) == 1:
+            return next(iter(self.folders))
+        shared = os.path.commonprefix(list(self.folders)).rpartition("/")[0]
+        return shared + "/{" + ",".join(folder[len(shared) + 1 :] for folder in self.folders) + "}"
+
+    def read(self, spark: SparkSession, folders: Iterable[str] | None = None) -> DataFrame:
+        """The rows in all folders, or in some, without going through the catalog."""
+        return spark.read.schema(self.schema).parquet(*(folders or self.folders))
 
     def to_dict(self) -> dict:
-        return {**vars(self), "schema": self.schema.jsonValue(), "folders": sorted(self.folders.items())}
+        return {"schema": self.schema.jsonValue(), "folders": self.folders}
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> "Layout":
-        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"]), "folders": dict(saved["folders"])})
+        return cls(StructType.fromJson(saved["schema"]), saved["folders"])
 
     def digest(self) -> str:
-        """A fingerprint that the catalog entry carries, to tell whether it points to this layout."""
-        return hashlib.sha256(json.dumps(self.to_dict(), sort_keys=True).encode()).hexdigest()
+        """A fingerprint that changes whenever the table is written to."""
+        return _digest(self.location)
 
 
 @dataclass(frozen=True)
@@ -60,41 +64,46 @@ class ExternalTable:
     name: str
     home: str
 
-    def registered_layout(self) -> str | None:
-        """The digest of the layout that the name points to, or None if the name is free."""
+    def registered_columns(self) -> str | None:
+        """A digest of the name's columns, or None if it is free. Raises ``NameTakenError`` if it is another's."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(OWNER_PROPERTY) != self._owner():
+        if properties.get(OWNER_PROPERTY) != _digest(self.home):
             raise NameTakenError(f"{self.name} exists and does not belong to {self.home}")
-        return properties.get(LAYOUT_PROPERTY, "incomplete")
+        return properties[COLUMNS_PROPERTY]
 
-    def require_own_name(self) -> None:
-        """Raise ``NameTakenError`` unless the name is free or already belongs to this table."""
-        self.registered_layout()
+    def shows(self, layout: Layout) -> bool:
+        """Whether the name points to this layout. Files that Spark has listed under the name are listed anew."""
+        if self.registered_columns() != _digest(layout.schema.json()):
+            return False
+        self.spark.catalog.refreshTable(self.name)
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        return json.loads(described)["location"] == layout.location
 
     def register(self, layout: Layout) -> None:
         """Make the name point to a layout, whatever state an earlier run left it in."""
-        registered = self.registered_layout()
-        if registered == layout.digest():
+        columns, registered = _digest(layout.schema.json()), self.registered_columns()
+        if registered == columns:
+            self._move_to(layout)
             return
         if registered:
             self.drop()
-        self._create(layout)
+        self.create_schema()
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING parquet LOCATION {literal(layout.location)} "
+            f"TBLPROPERTIES ('{OWNER_PROPERTY}' = '{_digest(self.home)}', '{COLUMNS_PROPERTY}' = '{columns}')"
+        )
 
     def repoint(self, old: Layout, new: Layout) -> None:
-        """Switch the name between layouts. It stays queryable throughout unless columns are lost or retyped."""
-        kept = len(old.schema)
-        if old.partitioned != new.partitioned or new.schema[:kept] != old.schema:
-            self.register(new)
-            return
-        if len(new.schema) > kept:
-            self._alter(f"ADD COLUMNS ({new.schema[kept:].toDDL()})")
-        if new.partitioned:
-            self._repoint_partitions(old.folders, new.folders)
+        """Switch the name in one catalog call, so that it shows all of the old rows or all of the new, never a mix.
+
+        Only if the columns change is the name missing for a moment in between.
+        """
+        if new.schema == old.schema:
+            self._move_to(new)
         else:
-            self._alter(f"SET LOCATION {literal(new.folders[0])}")
-        self._stamp(new)
+            self.register(new)
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -104,36 +113,9 @@ class ExternalTable:
         schema_name, layer_folder = self.name.rsplit(".", 1)[0], self.home.rsplit("/", 1)[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {literal(layer_folder)}")
 
-    def _create(self, layout: Layout) -> None:
-        self.create_schema()
-        if layout.partitioned:
-            storage = f"PARTITIONED BY ({PART} INT) LOCATION {literal(self.home)}"
-        else:
-            storage = f"LOCATION {literal(layout.folders[0])}"
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING parquet {storage} "
-            f"TBLPROPERTIES ('{OWNER_PROPERTY}' = '{self._owner()}')"
-        )
-        if layout.partitioned:
-            self._repoint_partitions({}, layout.folders)
-        self._stamp(layout)
-
-    def _repoint_partitions(self, old: Mapping[int, str], new: Mapping[int, str]) -> None:
-        added = [f"PARTITION ({PART} = {part}) LOCATION {literal(new[part])}" for part in new if part not in old]
-        dropped = [f"PARTITION ({PART} = {part})" for part in old if part not in new]
-        if added:
-            self._alter("ADD " + " ".join(added))
-        for part in new:
-            if part in old and old[part] != new[part]:
-                self._alter(f"PARTITION ({PART} = {part}) SET LOCATION {literal(new[part])}")
-        if dropped:
-            self._alter("DROP " + ", ".join(dropped))
-
-    def _owner(self) -> str:
-        return hashlib.sha256(self.home.encode()).hexdigest()
-
-    def _stamp(self, layout: Layout) -> None:
-        self._alter(f"SET TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{layout.digest()}')")
-
-    def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {clause}")
+    def _move_to(self, layout: Layout) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(layout.location)}")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

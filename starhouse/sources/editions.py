@@ -1,39 +1,65 @@
-"""Numbered editions under one folder, for exports and other data that is replaced as a whole.
+"""Replacing the content of a folder that others read at a fixed path.
 
-A new edition takes the place of the earlier ones the moment it is complete, so nobody reads half of one.
+Spark's overwrite mode empties the folder first, so a failed write loses the data and a job cannot read what it
+replaces. Here the new edition is written to a *shelf* beside the folder, and takes the old one's place by two renames
+once it is complete. The old one goes to the shelf and is kept.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 from starhouse.sources import files
+from starhouse.sources.scratch import unique_name
 
-COMPLETE = "_COMPLETE"
+# Folders are named after the moment of their making, in UTC.
+FOLDER_TIME = "%Y%m%dT%H%M%S"
+EDITION_MARK = "_EDITION"
 
 
-@contextmanager
-def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
-    """Yield the folder to write to, and make it the current edition if the block ends without an error."""
-    folder = f"{root}/{max(map(int, _editions(spark, root)), default=0) + 1:06d}"
-    yield folder
-    files.create_text(spark, f"{folder}/{COMPLETE}", "")
+def shelf(place: str) -> str:
+    """Where the coming and the former content of a folder lies. Readers of its parent skip names like this."""
+    parent, name = place.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_editions/{name}"
+
+
+def new_folder(parent: str) -> str:
+    return f"{parent}/{unique_name(datetime.now(timezone.utc).strftime(FOLDER_TIME))}"
 
 
-def complete_editions(spark: SparkSession, root: str) -> list[str]:
-    """The folders of the editions that were finished, oldest first."""
-    folders = [f"{root}/{name}" for name in _editions(spark, root)]
-    return [folder for folder in folders if files.exists(spark, f"{folder}/{COMPLETE}")]
+def older_than(spark: SparkSession, parent: str, age: timedelta) -> list[str]:
+    """The folders that ``new_folder`` named under a parent at least this long ago."""
+    cutoff = (datetime.now(timezone.utc) - age).strftime(FOLDER_TIME)
+    names = files.names_in(spark, parent)
+    return [f"{parent}/{name}" for name in names if name[0].isdigit() and name.split("_")[0] <= cutoff]
 
 
-def current_edition(spark: SparkSession, root: str) -> str:
-    """The folder of the newest complete edition."""
-    complete = complete_editions(spark, root)
-    if not complete:
-        raise FileNotFoundError(f"no complete edition under {root}")
-    return complete[-1]
+def put_in_place(spark: SparkSession, written: str, place: str, aside: str | None = None) -> None:
+    """Move a finished folder to ``place``, and what was there ``aside``. If that fails, the old content goes back."""
+    aside, was_taken = aside or new_folder(shelf(place)), files.exists(spark, place)
+    if was_taken:
+        files.move(spark, place, aside)
+    try:
+        files.move(spark, written, place)
+    except BaseException:
+        if was_taken:
+            files.move(spark, aside, place)
+        raise
 
 
-def _editions(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.names_in(spark, root) if name.isdecimal()]
+@contextmanager
+def new_edition(spark: SparkSession, place: str) -> Iterator[str]:
+    """Yield a folder to write to, which replaces ``place`` if the block ends without an error.
+
+    Only an earlier edition or an empty folder is replaced, so that a mistyped path cannot displace other data.
+    """
+    place = files.qualified(spark, place)
+    present = files.names_in(spark, place)
+    if present and EDITION_MARK not in present:
+        raise FileExistsError(f"{place} holds something other than an earlier edition")
+    folder = new_folder(shelf(place))
+    yield folder
+    files.create_text(spark, f"{folder}/{EDITION_MARK}", "")
+    put_in_place(spark, folder, place)

@@ -1,6 +1,7 @@
 """Small file operations through Spark's own Hadoop client, so they reach any store that Spark can."""
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def store(location: str) -> tuple[str, str]:
+    """The scheme and the authority of an absolute URI."""
+    return urlsplit(location)[:2]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
@@ -29,12 +35,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """Bytes stored at or below a location."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
     file_system, path = _resolve(spark, target)
@@ -45,6 +45,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder. Only for one that the caller has itself created in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)

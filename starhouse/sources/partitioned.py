@@ -1,11 +1,14 @@
-"""A partitioned Parquet table that loads append to in place, and the compaction of its small files."""
+"""A partitioned Parquet folder that loads append to, and the compaction of its small files.
 
-from collections.abc import Mapping, Sequence
+Every change is a numbered *step*. It is written in full beside the folder, and only then moved in. A step that
+stopped while it was being moved is finished from that copy before the next begins, so no row is lost or doubled.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +18,7 @@ from starhouse.sources import editions, files
 from starhouse.sources.scratch import checkpoint
 
 ROWS_PER_FILE = 1_000_000
-COMPACTED = "_compacted"
+APPEND, COMPACT = "append", "compact"
 
 
 @dataclass(frozen=True)
@@ -28,21 +31,22 @@ class PartitionedTable:
     column: str
 
     def register(self, schema: StructType) -> None:
-        """Make the catalog show what is stored. Call this first in every run; it also finishes a stopped compaction."""
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"PARTITIONED BY ({self.column}) LOCATION {literal(self.location)}"
-            )
-            if files.exists(self.spark, self.location):
-                self.spark.catalog.recoverPartitions(self.name)
-        self._switch_to(editions.complete_editions(self.spark, f"{self.location}/{COMPACTED}"))
+        """Make the catalog show what is stored. Call this first in every run; it also finishes a stopped step."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self.column}) LOCATION {literal(self.location)}"
+        )
+        self._finish_last_step()
+        self._show_in_catalog()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add the rows. Rebalancing keeps every task from writing to every folder, and splits a hot value."""
-        rows.hint("rebalance", self.column).write.saveAsTable(
-            self.name, format="parquet", mode="append", partitionBy=self.column, path=self.location
-        )
+        self._take_step(f"{APPEND}_{label}", rows.hint("rebalance", self.column).write)
+
+    def appended(self) -> list[str]:
+        """The labels of the appends so far. One that is listed has all its rows stored."""
+        steps = (name.split("_", 2) for name in files.names_in(self.spark, self._steps))
+        return [label for _, kind, label in steps if kind == APPEND and label]
 
     def read(self) -> DataFrame:
         """The rows, each with the ``data_file`` that holds it."""
@@ -51,9 +55,10 @@ class PartitionedTable:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         """Give every partition as few files as the limit allows, and return the partitions that needed it.
 
-        The new files go to a fresh folder, and each partition is switched to them in one catalog call: wherever the
-        job stops, the table has every row once. The old files stay behind, so read the table by name from then on.
+        The small files leave the folder, and stay with the step that replaced them.
         """
+        if self._finish_last_step():
+            self._show_in_catalog()
         sizes = checkpoint(self.read().groupBy(self.column, "data_file").agg(F.count("*").alias("held")))
         scattered = (
             sizes.groupBy(self.column)
@@ -69,23 +74,41 @@ class PartitionedTable:
             return []
 
         regrouped = self._one_task_per_file(sizes, files_needed, rows_per_file)
-        with editions.new_edition(self.spark, f"{self.location}/{COMPACTED}") as folder:
-            regrouped.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=self.column)
-        self._switch_to([folder])
+        self._take_step(f"{COMPACT}_", regrouped.write.option("maxRecordsPerFile", rows_per_file))
         return list(files_needed)
 
-    def _switch_to(self, compactions: Sequence[str]) -> None:
-        """Point each partition to the last of the compactions that holds it."""
-        prefix = f"{self.column}="
-        locations = {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for folder in compactions
-            for name in files.names_in(self.spark, folder)
-            if name.startswith(prefix)
-        }
-        for value, location in locations.items():
-            partition = f"PARTITION ({self.column} = {literal(value)})"
-            self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {literal(location)}")
+    @property
+    def _steps(self) -> str:
+        return f"{editions.shelf(self.location)}/steps"
+
+    def _take_step(self, name: str, writer: DataFrameWriter) -> None:
+        self._finish_last_step()
+        draft = editions.new_folder(editions.shelf(self.location))
+        writer.parquet(draft, partitionBy=self.column)
+        files.move(self.spark, draft, f"{self._steps}/{len(files.names_in(self.spark, self._steps)):010d}_{name}")
+        try:
+            self._finish_last_step()
+        finally:
+            self._show_in_catalog()
+
+    def _finish_last_step(self) -> bool:
+        """Move in whatever the last step still holds, and tell whether there was anything."""
+        partitions = []
+        for name in files.names_in(self.spark, self._steps)[-1:]:
+            step = f"{self._steps}/{name}"
+            partitions = [each for each in files.names_in(self.spark, step) if each.startswith(f"{self.column}=")]
+            for partition in partitions:
+                written, place = f"{step}/{partition}", f"{self.location}/{partition}"
+                if name.split("_")[1] == COMPACT or not files.exists(self.spark, place):
+                    editions.put_in_place(self.spark, written, place, aside=f"{step}/replaced/{partition}")
+                    continue
+                for data_file in files.names_in(self.spark, written):
+                    files.move(self.spark, f"{written}/{data_file}", f"{place}/{data_file}")
+        return bool(partitions)
+
+    def _show_in_catalog(self) -> None:
+        if files.exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _one_task_per_file(self, sizes: DataFrame, files_needed: Mapping[str, int], rows_per_file: int) -> DataFrame:
         """The partitions' rows, with each future file in a task of its own.

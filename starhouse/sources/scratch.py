@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starhouse.sources import files
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OBSERVATION_SECONDS = 60
 
 
 @cache
@@ -57,23 +62,46 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take global aggregates over them in the same pass."""
-    rows, observation = observed(rows, **aggregates)
-    return checkpoint(rows), observation.get
+    return write_measured(checkpoint, rows, **aggregates)
 
 
-def save_pass(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``checkpoint_measured``, but as Parquet files, for a loop that joins its result with itself.
+class Passes:
+    """The results of a loop as Parquet files, of which each is computed from the one before and then replaces it.
 
     A checkpoint keeps Spark's size estimate, and every join multiplies estimates. After a dozen passes the number
     has millions of digits and planning never ends. Files are estimated by their real size.
     """
-    rows, observation = observed(rows, **aggregates)
-    folder = fresh_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
+    def __init__(self):
+        self._latest: str | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. The folder that this object wrote before is removed."""
+        spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "pass")
+        rows.write.parquet(folder)
+        superseded, self._latest = self._latest, folder
+        if superseded:
+            files.remove(spark, superseded)
+        return spark.read.schema(rows.schema).parquet(folder)
 
-def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """The rows, and an observation that holds the aggregates once they have been written."""
-    observation = Observation()
-    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+def save_pass(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpoint_measured``, but as Parquet files that stay, for a loop whose passes are all read again."""
+    return write_measured(Passes().save, rows, **aggregates)
+
+
+def write_measured(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows with ``write``, which returns them as stored, and take global aggregates on the way.
+
+    The values arrive as a listener event, which a full queue drops. Then the stored rows are aggregated instead.
+    """
+    columns, observation = [value.alias(name) for name, value in aggregates.items()], Observation()
+    stored = write(rows.observe(observation, *columns))
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return stored, observation.get
+        time.sleep(0.002)
+    return stored, stored.agg(*columns).first().asDict()

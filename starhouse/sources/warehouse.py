@@ -10,30 +10,25 @@ One application writes to a warehouse at a time; a second one fails when it trie
 application, jobs that share the ``Warehouse`` object may run side by side as long as they write different tables.
 """
 
-import dataclasses
 import json
 import threading
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starhouse.session import tuning
-from starhouse.sources import files, scratch
-from starhouse.sources.catalog import PART, ExternalTable, Layout, empty
+from starhouse.session import run_together
+from starhouse.sources import editions, files, scratch
+from starhouse.sources.catalog import ExternalTable, Layout, empty
 
-BUCKET_COUNTS = (1, 8, 64, 512, 4096)
-# Bucketing costs a shuffle with every write, so it only pays for tables of several gigabytes.
-BUCKET_BYTES = 1 << 30
-FOLDERS_TO_ESTIMATE_SIZE = 16
-# Data folders are named after the moment of their writing, in UTC.
-FOLDER_TIME = "%Y%m%dT%H%M%S"
+# This many folders of equally many appends are merged into one, so n appends leave fewer than 8 log8(8n) folders.
+FOLDERS_PER_MERGE = 8
 
 
 class NotLoadedError(LookupError):
@@ -48,22 +43,18 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """A table's place in the warehouse.
 
-    ``bucket_by`` is a SQL expression over the table's merge key. Once such a table is large it is spread over
-    partitions by a hash of that expression, and an update rewrites only the partitions it touches.
+    A table that jobs read ``by_path`` always lies right in its own folder. It can only be replaced whole, and its
+    earlier states cannot be restored.
     """
 
     layer: str
     name: str
-    bucket_by: str | None = None
+    by_path: bool = False
 
     @property
     def key(self) -> str:
         return f"{self.layer}.{self.name}"
 
-    def bucket(self, buckets: int) -> Column:
-        """The number of the bucket that a row belongs to."""
-        return F.expr(f"CAST(pmod(xxhash64({self.bucket_by}), {buckets}) AS INT)")
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -108,9 +99,8 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table, by its qualified name."""
-        partitioned = self._layout(table).partitioned
-        rows = self.spark.table(self.name(table))
-        return rows.drop(PART) if partitioned else rows
+        self._layout(table)
+        return self.spark.table(self.name(table))
 
     def read_or_empty(self, table: Table, schema: StructType | str) -> DataFrame:
         """The table, or no rows of the given shape if it has not been created yet."""
@@ -119,9 +109,8 @@ class Warehouse:
         return empty(self.spark, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def location(self, table: Table) -> str:
-        """The folder of a table that was written in one piece."""
-        (folder,) = self._layout(table).folders.values()
-        return folder
+        """The path at which Spark reads the table's current files."""
+        return self._layout(table).location
 
     def snapshot(self, number: int) -> Snapshot:
         """The warehouse as of a release; number 0 is the empty warehouse."""
@@ -164,15 +153,10 @@ class Warehouse:
             raise ValueError("the current release must be kept")
         oldest = max(self.current.number - keep + 1, 1)
         kept = [self.snapshot(number) for number in range(oldest, self.current.number + 1)]
-        in_use = {folder for each in kept for layout in each.layouts.values() for folder in layout.folders.values()}
-        cutoff = (datetime.now(timezone.utc) - grace).strftime(FOLDER_TIME)
-        expired = []
-        for home in sorted({self.external(key).home for each in kept for key in each.layouts}):
-            for name in files.names_in(self.spark, home):
-                if name[0].isdigit() and name.split("_")[0] <= cutoff:
-                    pieces = _bucket_folders(self.spark, f"{home}/{name}").values() or [f"{home}/{name}"]
-                    expired += [folder for folder in pieces if folder not in in_use]
-        return expired
+        in_use = {folder for each in kept for layout in each.layouts.values() for folder in layout.folders}
+        homes = sorted({self.external(key).home for each in kept for key in each.layouts})
+        places = [place for home in homes for place in (home, editions.shelf(home))]
+        return [old for place in places for old in editions.older_than(self.spark, place, grace) if old not in in_use]
 
     def external(self, key: str) -> ExternalTable:
         """The catalog entry of the table ``<layer>.<name>``."""
@@ -186,10 +170,14 @@ class Warehouse:
     def _record(self, release: "Release") -> Snapshot:
         """Write the release file. This is the one step that decides whether a job has happened."""
         for key in release.staged:
-            if self.current.layouts.get(key) != release.base.layouts.get(key):
+            if key not in release.by_path and self.current.layouts.get(key) != release.base.layouts.get(key):
                 raise ConcurrentWriteError(f"{key} was changed by another job; run this one again")
             if key not in self.current.layouts:
-                self.external(key).require_own_name()
+                self.external(key).registered_columns()
+        for key in release.by_path:
+            written, home = release.staged[key], self.external(key).home
+            editions.put_in_place(self.spark, written.location, home)
+            release.staged[key] = Layout(written.schema, {home: 0})
         after = release.applied_to(self.current)
         saved = {"tables": {key: layout.to_dict() for key, layout in after.layouts.items()}, "notes": after.notes}
         files.create_text(self.spark, self._release_file(after.number), json.dumps(saved))
@@ -210,11 +198,11 @@ class Warehouse:
         self._in_catalog = self.current
 
     def _catch_up_catalog(self) -> None:
-        """Register what the catalog lacks: everything in a new session, or the rest of an interrupted release."""
+        """Register everything in a new session, or the rest of an interrupted release, without old beside new."""
         behind = {
             self.external(key): layout
             for key, layout in self.current.layouts.items()
-            if self.external(key).registered_layout() != layout.digest()
+            if not self.external(key).shows(layout)
         }
         for external in behind:
             external.drop()
@@ -237,6 +225,7 @@ class Release:
         self.spark = warehouse.spark
         self.base = base
         self.staged: dict[str, Layout | None] = {}
+        self.by_path: set[str] = set()
         self.new_notes: dict[str, Any] = {}
         self.notes = ChainMap(self.new_notes, dict(self.base.notes))
 
@@ -256,6 +245,7 @@ class Release:
     def include(self, draft: "Release") -> None:
         """Take over the tables that a draft has replaced."""
         self.staged.update(draft.staged)
+        self.by_path |= draft.by_path
 
     def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         """The table's files with this release's writes; later releases do not affect the result.
@@ -270,91 +260,59 @@ class Release:
         return like.limit(0)
 
     def adopt(self, table: Table, location: str, schema: str | None = None) -> None:
-        """Start a table from existing Parquet data. It is copied on write: the given files never change."""
+        """Start a table from existing Parquet data, whose files never change. From another store it is copied."""
         columns = StructType.fromDDL(schema) if schema else self.spark.read.parquet(location).schema
-        self.staged[table.key] = Layout(columns, {0: files.qualified(self.spark, location)})
+        layout = Layout(columns, {files.qualified(self.spark, location): 0})
+        if table.by_path or files.store(layout.location) != files.store(self.warehouse.root):
+            self.replace(table, layout.read(self.spark))
+        else:
+            self.staged[table.key] = layout
 
     def restore(self, table: Table, snapshot: Snapshot) -> None:
         """Return a table to its state in an earlier release, without reading or writing any rows."""
         layout = snapshot.layouts.get(table.key)
-        if layout and not all(files.exists(self.spark, folder) for folder in layout.folders.values()):
+        if layout and not all(files.exists(self.spark, folder) for folder in layout.folders):
             raise NotLoadedError(f"the files that {table.key} had in release {snapshot.number} have been removed")
         self.staged[table.key] = layout
 
-    def replace(self, table: Table, rows: DataFrame, expected_bytes: int = 0) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        self.staged[table.key] = self._write(table, rows, self._buckets_for(table, expected_bytes))
+        self.staged[table.key] = self._write(table, rows)
+        if table.by_path:
+            self.by_path.add(table.key)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows as a new partition, widening the table to any new columns. Returns them as written."""
-        written = self._write(table, rows)
-        stored = self.layout(table) or Layout(written.schema, {})
-        folders = {**stored.folders, max(stored.folders, default=0) + 1: written.folders[0]}
-        self.staged[table.key] = Layout(_widened(stored.schema, written.schema), folders, partitioned=True)
-        return written.read(self.spark)
-
-    def near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that an update of the keys rewrites; no rows of the keys' shape if there is no table.
-
-        These are the buckets that the keys fall into, or all of a table that has outgrown its buckets.
-        """
-        return self._touched(table, keys).read(self.spark) if self.layout(table) else keys.limit(0)
-
-    def rewrite(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace ``near(table, keys)`` with ``edit`` of those rows, and return what was written.
+    def append(
+        self, table: Table, rows: DataFrame, edits: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None
+    ) -> DataFrame:
+        """Add the rows in a folder of their own, widening the table to any new columns. Returns them as written.
 
-        ``edit`` may only add rows that fall into the keys' buckets.
+        Each folder in ``edits`` is exchanged for its edited rows at the same time. No other stored file is touched,
+        except that the folders of earlier appends are merged now and then.
         """
-        stored = self.layout(table)
-        if not stored:
-            return self.replace(table, edit(keys.limit(0)))
-        buckets, touched = self._next_buckets(table), self._touched(table, keys)
-        untouched = {part: folder for part, folder in stored.folders.items() if part not in touched.folders}
-        written = self._write(table, edit(touched.read(self.spark)), buckets)
-        if untouched.keys() & written.folders.keys():
-            raise ValueError(f"the update of {table.key} produced rows outside the buckets of its keys")
-        schema = _widened(stored.schema, written.schema) if untouched else written.schema
-        self.staged[table.key] = dataclasses.replace(written, schema=schema, folders=untouched | written.folders)
-        return written.read(self.spark)
-
-    def estimated_bytes(self, table: Table) -> int:
-        """The size of a stored table, extrapolated from a few of its folders."""
-        folders = list(self.layout(table).folders.values())
-        measured = folders[:FOLDERS_TO_ESTIMATE_SIZE]
-        return sum(files.size(self.spark, folder) for folder in measured) * len(folders) // max(len(measured), 1)
-
-    def _next_buckets(self, table: Table) -> int:
-        return max(self.layout(table).buckets, self._buckets_for(table, self.estimated_bytes(table)))
-
-    def _touched(self, table: Table, keys: DataFrame) -> Layout:
-        stored = self.layout(table)
-        if stored.buckets == 1 or self._next_buckets(table) > stored.buckets:
-            return stored
-        wanted = set(keys.agg(F.collect_set(table.bucket(stored.buckets))).first()[0])
-        return dataclasses.replace(stored, folders={n: folder for n, folder in stored.folders.items() if n in wanted})
-
-    def _buckets_for(self, table: Table, size: int) -> int:
-        if not table.bucket_by:
-            return 1
-        worthwhile = max(1, size // tuning(self.spark, "bucketBytes", BUCKET_BYTES))
-        return max(count for count in BUCKET_COUNTS if count <= worthwhile)
-
-    def _write(self, table: Table, rows: DataFrame, buckets: int = 1) -> Layout:
-        name = scratch.unique_name(datetime.now(timezone.utc).strftime(FOLDER_TIME))
-        folder = f"{self.warehouse.external(table.key).home}/{name}"
-        schema = rows.schema.toNullable()
-        if buckets == 1:
-            rows.write.parquet(folder)
-            return Layout(schema, {0: folder})
-        # Rebalancing gathers each bucket into few files, yet splits a hot bucket over many tasks.
-        rows.withColumn(PART, table.bucket(buckets)).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
-        return Layout(schema, _bucket_folders(self.spark, folder), partitioned=True, buckets=buckets)
-
-
-def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
-    names = [name for name in files.names_in(spark, folder) if name.startswith(f"{PART}=")]
-    return {int(name.split("=")[1]): f"{folder}/{name}" for name in names}
+        stored, edits = self.layout(table) or Layout(StructType(), {}), edits or {}
+        contents = [rows, *(edit(stored.read(self.spark, [folder])) for folder, edit in edits.items())]
+        added, *edited = run_together(self.spark, [partial(self._write, table, content) for content in contents])
+        successors = {folder: layout.location for folder, layout in zip(edits, edited)}
+        folders = {successors.get(folder, folder): appends for folder, appends in stored.folders.items()}
+        grown = Layout(_widened(stored.schema, added.schema), folders | {added.location: 1})
+        self.staged[table.key] = self._merged(table, grown)
+        return added.read(self.spark)
+
+    def _merged(self, table: Table, layout: Layout, appends: int = 1) -> Layout:
+        alike = [folder for folder, held in layout.folders.items() if held == appends]
+        if len(alike) < FOLDERS_PER_MERGE:
+            return layout
+        merged = self._write(table, layout.read(self.spark, alike))
+        folders = {folder: held for folder, held in layout.folders.items() if held != appends}
+        appends *= FOLDERS_PER_MERGE
+        return self._merged(table, Layout(layout.schema, folders | {merged.location: appends}), appends)
+
+    def _write(self, table: Table, rows: DataFrame) -> Layout:
+        home = self.warehouse.external(table.key).home
+        folder = editions.new_folder(editions.shelf(home) if table.by_path else home)
+        rows.write.parquet(folder)
+        return Layout(rows.schema.toNullable(), {folder: 0})
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -23,8 +23,16 @@ SMALL_STATE_PARTITIONS = 8
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land at or below a folder. A large backlog is taken in several micro-batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    """The Parquet files that land at or below a folder. A large backlog is taken in several micro-batches.
+
+    The stream gets a session of its own with the same settings, so that what a job sets for it affects nothing else.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    reader = own.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -54,7 +62,7 @@ def to_warehouse(
 def small_state(spark: SparkSession) -> Iterator[None]:
     """Start a stream whose state is small with few state stores, not one per shuffle partition of the cluster.
 
-    The stream copies the session's settings when it starts. Do not start other jobs while this block is open.
+    A stream copies its session's settings when it starts. Pass the session that ``landing_stream`` made for it.
     """
     setting = "spark.sql.shuffle.partitions"
     partitions = spark.conf.get(setting)

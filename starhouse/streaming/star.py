@@ -6,60 +6,64 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.model import (
-    DIMENSION_TABLES,
-    DIMENSIONS,
-    FACT_COLUMNS,
-    FACT_SALES,
-    GRAIN,
-    MEASURES,
-    WIDE_COLUMNS,
-    with_unit_price,
-)
+from starhouse.model import DIMENSIONS, FACT_COLUMNS, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.dimensions import Dimension, members
 from starhouse.operators.facts import to_grain, with_surrogate_keys
-from starhouse.operators.merge import union_all
+from starhouse.operators.joins import checkpoint_for_join, having_key
 from starhouse.plans import dealers, silver, star
+from starhouse.plans.upserts import exchange, stored_for
 from starhouse.session import run_together
-from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
 from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, to_warehouse
 
-NAME_HISTORY = Table("silver", "dealer_name_history", bucket_by="dealer_id")
+NAME_HISTORY = Table("silver", "dealer_name_history")
+STREAMED_AFTER_LOAD = Table("audit", "sales_streamed_after_their_load")
 
 
 def keep_star(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Upsert the dimensions and then the fact with every delivery.
+    """Upsert the dimensions and then the fact with every delivery. Batch loads may take turns with the stream.
 
-    A batch may be spread over deliveries and may come after a higher one. Rows of this star therefore remember the
-    ``batch_no`` they stem from: a higher batch replaces them, the same one adds to them and a lower one is ignored.
+    A batch may be spread over deliveries and may come after a higher one. So side tables in silver remember the
+    batch behind each streamed member and grain: a higher batch replaces it, the same one adds to it and a lower one
+    is ignored. Batches up to the last one that was loaded whole are finished, and their rows are set aside for audit.
     """
-    if warehouse.exists(FACT_SALES) and "batch_no" not in warehouse.read(FACT_SALES).columns:
-        raise ValueError(f"{warehouse.name(FACT_SALES)} was loaded in batches; a stream needs a star of its own")
-    enriched = silver.enrich(sales).select("batch_no", *WIDE_COLUMNS)
-    return to_warehouse(enriched.writeStream, warehouse, "star_stream", _upsert_delivery, trigger)
-
-
-def _upsert_delivery(release: Release, sales: DataFrame) -> None:
-    floors = star.key_floors(release)
-
-    def update(dimension: Dimension) -> None:
-        table = DIMENSION_TABLES[dimension]
-        if dimension.attributes:
-            dimension = replace(dimension, attributes=("batch_no", *dimension.attributes))
-        columns = [dimension.key, *dimension.attributes]
-        descriptions = union_all([sales.select(columns), release.read(table, like=sales).select(columns)])
-        star.upsert_dimension(release, table, dimension, checkpoint(members(descriptions, dimension)), floors)
-
-    run_together(release.spark, [partial(update, dimension) for dimension in DIMENSIONS])
-
-    keyed = with_surrogate_keys(sales, star.read_dimensions(release)).select(*FACT_COLUMNS, "batch_no")
-
-    def merged(stored: DataFrame) -> DataFrame:
-        grains = to_grain(stored.unionByName(keyed), GRAIN, MEASURES, version="batch_no")
-        return with_unit_price(grains).select(keyed.columns)
-
-    release.rewrite(FACT_SALES, keyed, merged)
+    return to_warehouse(silver.enrich(sales).writeStream, warehouse, "star_stream", upsert_delivery, trigger)
+
+
+def upsert_delivery(release: Release, sales: DataFrame) -> None:
+    """Apply one delivery. Of the earlier ones, only what shares a key with it is aggregated again."""
+    if (loaded := release.notes.get(star.LAST_BATCH)) is not None:
+        finished, sales = sales.where(f"batch_no <= {loaded}"), sales.where(f"(batch_no <= {loaded}) IS NOT TRUE")
+        if not finished.isEmpty():
+            release.append(STREAMED_AFTER_LOAD, finished)
+
+    standing = run_together(release.spark, [partial(_standing_members, release, sales, each) for each in DIMENSIONS])
+    star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing)))
+
+    keyed = with_surrogate_keys(sales, star.read_dimensions(release))
+    delivered = checkpoint_for_join(to_grain(keyed, GRAIN, MEASURES, version="batch_no"))
+    earlier = having_key(release.read(star.STREAMED_GRAINS, like=delivered), delivered, GRAIN, match_nulls=True)
+    grains = with_unit_price(to_grain(earlier.union(delivered), GRAIN, MEASURES, version="batch_no"))
+    run_together(
+        release.spark,
+        [
+            partial(star.merge_fact, release, grains.select(FACT_COLUMNS)),
+            partial(release.append, star.STREAMED_GRAINS, delivered),
+        ],
+    )
+    # The stream does not deliver these rows again, so no undo of an earlier load may take them away.
+    release.notes.update({star.BEFORE_LOAD: None, star.FACT_PENDING: None})
+
+
+def _standing_members(release: Release, sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """The delivery's members, each with the description of the highest batch in which the stream has seen it."""
+    if dimension not in star.STREAMED_MEMBERS:
+        return members(sales, dimension)
+    table, key = star.STREAMED_MEMBERS[dimension], [dimension.key]
+    versioned = replace(dimension, attributes=("batch_no", *dimension.attributes))
+    delivered = checkpoint_for_join(members(sales, versioned))
+    earlier = stored_for(release, table, delivered, key)
+    return exchange(release, table, earlier, members(earlier.rows.union(delivered), versioned), key).drop("batch_no")
 
 
 def keep_dealer_names(warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -7,15 +7,15 @@ from contextlib import contextmanager
 import duckdb
 
 from starhouse.sources import feeds
+from starhouse.sources.scratch import unique_name
 
-# No broadcasts, many slices, hot keys and bucketed tables, however little data there is.
+# No broadcasts, many slices and hot keys, however little data there is.
 AT_SCALE = {
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.starhouse.broadcastBytes": "-1",
     "spark.starhouse.hotKeyRows": "6",
-    "spark.starhouse.bucketBytes": "1024",
     "spark.starhouse.crowdedBlockTexts": "3",
 }
 
@@ -42,6 +42,23 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Yields a list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext._jsc.sc(), unique_name("watched"), []
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    # Spark soon forgets the stages that it skipped.
+    known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
+    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
+
+
 def bag(rows) -> Counter:
     """The rows of a DataFrame or a list as a multiset of tuples in which NaN equals NaN."""
     rows = rows.collect() if hasattr(rows, "collect") else rows

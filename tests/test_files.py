@@ -5,12 +5,11 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starhouse.operators.joins import filled, lacking_key
 from starhouse.plans import maintenance, publishing
-from starhouse.sources import common_model, csv_files, editions, feeds
+from starhouse.sources import common_model, csv_files, editions, feeds, files
 from starhouse.sources.partitioned import PartitionedTable
 from starhouse.sources.scratch import unique_name
 from tests.odd_tables import odd_tables, write_tables
@@ -31,14 +30,17 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_path):
+    place = tmp_path / "export"
+
     def export(size, fail=False):
-        with editions.new_edition(spark, str(tmp_path)) as folder:
-            spark.range(size).write.parquet(folder)
+        with editions.new_edition(spark, str(place)) as folder:
+            spark.range(size, numPartitions=1).write.parquet(folder)
             if fail:
                 raise OSError("stopped")
 
     def exported_rows():
-        return spark.read.parquet(editions.current_edition(spark, str(tmp_path))).count()
+        assert len(list(place.rglob("*.parquet"))) == 1
+        return spark.read.parquet(str(place), recursiveFileLookup=True).count()
 
     export(1)
     with pytest.raises(OSError):
@@ -48,20 +50,25 @@ def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_
     assert exported_rows() == 3
 
 
+def test_an_export_does_not_displace_other_data(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError), editions.new_edition(spark, str(tmp_path)):
+        pass
+
+
 def test_common_model_entities_have_unique_keys_and_no_dangling_ids(spark, tmp_path):
     tables = odd_tables(seed=4)
     data_dir, root = write_tables(tmp_path, tables), str(tmp_path / "model")
     bronze, changes = (feeds.read(spark, data_dir, name) for name in ("bronze_sales", "dealer_changes"))
     publishing.export_common_model(bronze, changes, root)
-    folder = editions.current_edition(spark, root)
-    entities = common_model.read_folder(spark, folder)
+    entities = common_model.read_folder(spark, root)
 
     newest = {row[0]: row for row in sorted(tables["bronze_sales"], key=lambda row: row[11])}
     assert_same_rows(entities["Sale"].select("saleId", "amountCents"), [(row[0], row[7]) for row in newest.values()])
     for rows in entities.values():
         keys = [row[0] for row in rows.collect()]
         assert keys and None not in keys and len(set(keys)) == len(keys)
-    relationships = json.loads(Path(folder, common_model.MANIFEST).read_text())["relationships"]
+    relationships = json.loads(Path(root, common_model.MANIFEST).read_text())["relationships"]
     assert len(relationships) == 4
     for link in relationships:
         ids, known = (
@@ -98,19 +105,38 @@ def test_compaction_fills_files_to_the_limit_and_leaves_tidy_months_alone(spark,
     assert bag(scattered.read().drop("data_file")) == before + bag([(-1, "unknown")])
 
 
-def test_a_stop_during_compaction_loses_and_doubles_no_row(scattered, monkeypatch):
-    before, sql = bag(scattered.read().drop("data_file")), SparkSession.sql
+def stop_moving_into(monkeypatch, place, for_good=False):
+    """Fail the first move to a place; or, like a process that has died, that one and all later ones."""
+    move, failed = files.move, []
 
-    def stop_at_second_month(session, statement):
-        if "'unknown'" in statement:
+    def failing(spark, source, target):
+        if for_good if failed else target.startswith(place):
+            failed.append(target)
             raise OSError("stopped")
-        return sql(session, statement)
+        move(spark, source, target)
 
+    monkeypatch.setattr(files, "move", failing)
+
+
+@pytest.mark.parametrize("for_good", [False, True], ids=["error", "death"])
+def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, scattered, monkeypatch, for_good):
+    before = bag(scattered.read().drop("data_file"))
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(SparkSession, "sql", stop_at_second_month)
+        stop_moving_into(patched, f"{scattered.location}/sale_month=unknown", for_good)
         scattered.compact()
-    assert bag(scattered.read().drop("data_file")) == before
-    assert scattered.compact() == ["unknown"]
+    assert for_good or bag(scattered.read().drop("data_file")) == before
+    assert scattered.compact() == []
+    assert bag(scattered.read().drop("data_file")) == bag(spark.read.parquet(scattered.location)) == before
+    assert len(list(Path(scattered.location).rglob("*.parquet"))) == 3
+
+
+def test_a_batch_that_stopped_half_way_in_is_finished_and_not_repeated(spark, warehouse, monkeypatch):
+    bronze = sales_frame(spark, [sale(1), sale(2, batch_no=2), sale(3, batch_no=2, sale_date=None)])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        stop_moving_into(patched, f"{warehouse.root}/bronze/sales_by_month/sale_month=unknown", for_good=True)
+        maintenance.keep_sales_by_month(warehouse, bronze)
+    dataset = maintenance.keep_sales_by_month(warehouse, bronze)
+    assert_same_rows(spark.read.parquet(dataset.location).drop("sale_month"), bronze)
 
 
 def test_rows_appended_after_a_compaction_are_found_again_when_the_catalog_is_lost(spark, scattered):
@@ -118,6 +144,8 @@ def test_rows_appended_after_a_compaction_are_found_again_when_the_catalog_is_lo
     late = spark.range(-1, 0).selectExpr("id", "'unknown' AS sale_month")
     scattered.append(late)
     before = bag(scattered.read())
+    assert spark.read.parquet(scattered.location).count() == before.total() == 308
+    assert len(list(Path(scattered.location).rglob("*.parquet"))) == 4
     spark.sql(f"DROP TABLE {scattered.name}")
     scattered.register(late.schema)
     assert bag(scattered.read()) == before

@@ -1,5 +1,7 @@
 """Jobs that run many times must lose and double nothing, however their input is cut and wherever they stop."""
 
+from datetime import timedelta
+
 import pytest
 
 from starhouse.operators import history
@@ -8,7 +10,7 @@ from starhouse.plans.loading import batch
 from starhouse.sources import feeds, files
 from tests.odd_tables import odd_tables, write_tables
 from tests.sales import change, changes_frame, on, sale, sales_frame
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,24 @@ def test_replaying_the_change_feed_rebuilds_the_fact(warehouse, feed):
     assert_same_rows(warehouse.read(incremental.SALES_BY_GRAIN), [grain + sums for grain, sums in replayed.items()])
 
 
+def test_the_change_feed_does_not_aggregate_the_grains_that_a_batch_does_not_touch(spark, warehouse):
+    for rows in ([sale(number, date_id=f"T{number}") for number in range(3000)], [sale(1, batch_no=2, revenue=5)]):
+        with shuffled_rows(spark) as counts:
+            incremental.keep_change_feed(warehouse, sales_frame(spark, rows))
+    assert max(counts) < 10
+    assert warehouse.read(incremental.SALES_CHANGES).where("change_kind = 'update'").count() == 1
+
+
+def test_a_late_change_replays_only_the_changes_after_it(spark, warehouse):
+    hourly = [change(n, 1, changed_at=on(1) + timedelta(hours=n), territory=f"T{n // 2}") for n in range(700)]
+    for rows in (hourly, [change(700, 30, batch_no=2, territory="late")]):
+        with shuffled_rows(spark) as counts:
+            dealers.keep_territory_history(warehouse, changes_frame(spark, rows))
+    assert max(counts) < 10
+    afresh = history.versions(changes_frame(spark, hourly + rows), dealers.tracking("territory"))
+    assert_same_rows(warehouse.read(dealers.TERRITORY_HISTORY), afresh)
+
+
 def test_a_correction_empties_the_group_that_it_leaves(spark, warehouse):
     correction = sale(1, batch_no=2, model_id="Bex", sale_date=None)
     incremental.keep_monthly_summary(warehouse, sales_frame(spark, [sale(1), correction]))

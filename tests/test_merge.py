@@ -2,19 +2,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
-from starhouse.operators.merge import DuplicateKeyError, latest, require_unique, upsert
-from tests.support import assert_same_rows, executed_plan, settings
+from starhouse.operators.merge import DuplicateKeyError, latest, require_unique
+from starhouse.plans.upserts import upsert_table
+from starhouse.sources.warehouse import Table
+from tests.support import assert_same_rows, executed_plan, settings, shuffled_rows
 
 PAIRS = "key string, value int"
+TARGET = Table("silver", "target")
 
 
-def test_upsert_replaces_all_rows_of_a_key_and_lets_nulls_overwrite(spark):
+@pytest.fixture
+def upsert(warehouse):
+    """Store the target, upsert the source into it, and return the table."""
+
+    def run(target, source, keys, **options):
+        with warehouse.release() as release:
+            release.replace(TARGET, target)
+            upsert_table(release, TARGET, source, keys, **options)
+        return warehouse.read(TARGET)
+
+    return run
+
+
+def test_upsert_replaces_all_rows_of_a_key_and_lets_nulls_overwrite(spark, upsert):
     target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("b", 3)], PAIRS)
     source = spark.createDataFrame([("a", None), ("c", 4)], PAIRS)
     assert_same_rows(upsert(target, source, ["key"]), [("a", None), ("b", 3), ("b", 3), ("c", 4)])
 
 
-def test_null_keys_match_only_on_request(spark):
+def test_null_keys_match_only_on_request(spark, upsert):
     target, source = spark.createDataFrame([(None, 1)], PAIRS), spark.createDataFrame([(None, 2)], PAIRS)
     assert_same_rows(upsert(target, source, ["key"]), [(None, 1), (None, 2)])
     assert_same_rows(upsert(target, source, ["key"], match_nulls=True), [(None, 2)])
@@ -59,6 +75,8 @@ def test_the_measured_size_decides_a_broadcast(spark, text_length, limit, join):
         assert join in executed_plan(lookup(spark.range(100), checkpoint_for_join(table), ["id"]))
 
 
-def test_an_upsert_of_few_keys_does_not_shuffle_the_target(spark):
-    target, source = spark.createDataFrame([("a", 1), ("b", 2)], PAIRS), spark.createDataFrame([("a", 3)], PAIRS)
-    assert "hashpartitioning" not in executed_plan(upsert(target, source, ["key"], key_bytes=17))
+def test_an_upsert_of_few_keys_does_not_shuffle_the_target(spark, upsert):
+    target = spark.range(20_000).selectExpr("string(id) AS key", "1 AS value")
+    with shuffled_rows(spark) as counts:
+        upsert(target, spark.createDataFrame([("7", 3)], PAIRS), ["key"])
+    assert 0 < sum(counts) < 10

@@ -3,10 +3,12 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starhouse.model import DEALER
+from starhouse.model import DEALER, DIMENSION_TABLES
 from starhouse.operators import history
-from starhouse.operators.dimensions import members, refresh
+from starhouse.operators.dimensions import members
 from starhouse.plans.dealers import tracking
+from starhouse.plans.star import upsert_dimensions
+from starhouse.sources.warehouse import Warehouse
 from tests.sales import change, changes_frame
 from tests.support import assert_same_rows
 
@@ -58,4 +60,7 @@ def test_a_refresh_keeps_every_key_and_numbers_new_members_above_them(spark, sto
 
     dimension = spark.createDataFrame(stored, "dealer_id string, dealername string, dim_dealer_id bigint").coalesce(1)
     rows = spark.createDataFrame(sales, "dealer_id string, dealername string, batch_no int").coalesce(2)
-    assert_same_rows(refresh(dimension, members(rows, DEALER, version="batch_no"), DEALER), expected)
+    release = Warehouse.temporary(spark).draft()
+    release.replace(DIMENSION_TABLES[DEALER], dimension)
+    upsert_dimensions(release, {DEALER: members(rows, DEALER, version="batch_no")})
+    assert_same_rows(release.read(DIMENSION_TABLES[DEALER]), expected)

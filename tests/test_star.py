@@ -1,6 +1,18 @@
+from pathlib import Path
+
 import pytest
 
-from starhouse.model import BRANCH, DATE, DEALER, DIMENSION_TABLES, FACT_SALES, GOLD_TABLES, MODEL, SILVER_SALES
+from starhouse.model import (
+    BRANCH,
+    DATE,
+    DEALER,
+    DIMENSION_TABLES,
+    FACT_COLUMNS,
+    FACT_SALES,
+    GOLD_TABLES,
+    MODEL,
+    SILVER_SALES,
+)
 from starhouse.operators.quality import integrity_report
 from starhouse.plans import maintenance, segments, silver, star
 from starhouse.queries.inputs import bronze_sales, warehouse_with
@@ -91,9 +103,9 @@ def test_bronze_needs_only_the_eight_business_columns_in_any_case(spark, warehou
     assert_same_rows(loaded.read(star.LOAD_LOG).select("batch_no", "fact_rows"), [(1, 3), (2, 6)])
 
 
-def test_a_revenue_total_beyond_a_bigint_does_not_fail_the_load(spark, warehouse):
+def test_a_revenue_total_beyond_a_bigint_is_logged_exactly(spark, warehouse):
     star.load(warehouse, sales_frame(spark, [sale(number, date_id=f"T{number}", revenue=2**62) for number in range(3)]))
-    assert_same_rows(warehouse.read(star.LOAD_LOG).select("fact_rows", "fact_revenue"), [(3, None)])
+    assert_same_rows(warehouse.read(star.LOAD_LOG).select("fact_rows", "fact_revenue"), [(3, 3 * 2**62)])
 
 
 def test_a_load_that_fails_at_the_fact_resumes_with_the_same_keys(warehouse, bronze, monkeypatch):
@@ -137,6 +149,66 @@ def test_loads_are_undone_one_by_one_and_can_be_loaded_again(warehouse, bronze):
     assert_same_rows(warehouse.read(FACT_SALES), AFTER_BOTH[FACT_SALES])
 
 
+def test_undo_after_a_repeated_load_returns_to_before_its_first_attempt(warehouse, bronze):
+    star.load(warehouse, bronze, 1)
+    after_first = gold(warehouse)
+    for _ in range(2):
+        star.load(warehouse, bronze, 2)
+    star.undo_last_load(warehouse)
+    assert gold(warehouse) == after_first
+
+
+def test_a_load_writes_only_what_changes_and_its_log_does_not_read_the_fact(spark, odd_dir, monkeypatch):
+    def data_files():
+        return {table: set(spark.table(warehouse.name(table)).inputFiles()) for table in GOLD_TABLES}
+
+    def read_unless_fact(release, table, **options):
+        assert table != FACT_SALES
+        return read(release, table, **options)
+
+    warehouse, read = warehouse_with(spark, odd_dir, *GOLD_TABLES), Release.read
+    bronze = sales_frame(spark, [sale(1, 1, date_id="one"), sale(1, 2, date_id="one"), sale(2, 2, date_id="two")])
+    adopted = data_files()
+    star.load(warehouse, bronze, 1)
+    before = data_files()
+    monkeypatch.setattr(Release, "read", read_unless_fact)
+    star.load(warehouse, bronze, 2)
+    after = data_files()
+    assert adopted[FACT_SALES] < before[FACT_SALES] and all(before[table] <= after[table] for table in GOLD_TABLES)
+    assert [table for table in GOLD_TABLES if before[table] != after[table]] == [DIMENSION_TABLES[DATE], FACT_SALES]
+    star.load(warehouse, bronze, 2)
+    assert data_files() == after
+
+    fact = spark.table(warehouse.name(FACT_SALES))
+    assert fact.columns == FACT_COLUMNS
+    logged = warehouse.read(star.LOAD_LOG).where("batch_no = 2").select("fact_rows", "fact_revenue")
+    assert_same_rows(logged, fact.selectExpr("count(*)", "sum(revenue)"))
+
+
+def test_silver_is_replaced_at_one_fixed_path(spark, warehouse, bronze):
+    folder = Path(warehouse.root.removeprefix("file:"), "silver", "silver_sales")
+    for run in (silver.load, star.load, silver.load):
+        run(warehouse, bronze)
+        assert len(list(folder.rglob("*.parquet"))) == 1
+        assert spark.read.parquet(str(folder)).count() == warehouse.read(SILVER_SALES).count() == len(TWO_BATCHES)
+
+
+def test_the_master_renames_and_adds_dealers_but_a_deleted_one_stays_as_it_is(spark, warehouse, bronze):
+    star.load(warehouse, bronze, 1)
+    changes = [
+        change(1, 1, dealername="Acme Ltd"),
+        change(2, 1, dealer_id="D3", dealername="Renamed"),
+        change(3, 2, dealer_id="D3", dealername=None, change_type="delete"),
+        change(4, 1, dealer_id="D9", dealername="New"),
+        change(5, 1, dealer_id="D8", change_type="delete"),
+    ]
+    maintenance.take_master_names(warehouse, changes_frame(spark, changes))
+    assert_same_rows(
+        warehouse.read(DIMENSION_TABLES[DEALER]),
+        [("D1", "Acme Ltd", 1), ("D2", None, 2), ("D3", "South", 3), ("D9", "New", 4)],
+    )
+
+
 def test_a_full_refresh_never_shows_the_old_fact_beside_new_keys(spark, odd_dir, bronze, monkeypatch):
     warehouse = warehouse_with(spark, odd_dir, *GOLD_TABLES)
     stored = gold(warehouse)

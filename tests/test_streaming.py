@@ -1,13 +1,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starhouse.model import DEALER, DIMENSION_TABLES
+from starhouse.model import DEALER, DIMENSION_TABLES, GOLD_TABLES
 from starhouse.plans.loading import apply_once
-from starhouse.plans.star import load, wide_sales
+from starhouse.plans.silver import enrich
+from starhouse.plans.star import load, undo_last_load, wide_sales
 from starhouse.sources import feeds
 from starhouse.streaming import running, sales, star
 from tests.sales import change, on, sale, sales_frame
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, shuffled_rows
 
 
 @pytest.fixture
@@ -117,5 +118,30 @@ def test_an_id_leaves_the_watch_list_once_it_is_loaded(spark, warehouse, deliver
     watched = deliver(sales.watch_unknown_members, [sale(4)])
     assert watched.read(sales.UNKNOWN_MEMBERS).isEmpty()
     assert watched.read(DIMENSION_TABLES[DEALER]).count() == 2
-    with pytest.raises(ValueError, match="loaded in batches"):
-        deliver(star.keep_star, [])
+
+
+def test_loads_and_a_stream_take_turns_on_one_star(spark, warehouse, deliver):
+    first = [sale(1, 1, dealername="Zed"), sale(2, 1, dealer_id="D2"), sale(3, 1, dealer_id="D3")]
+    load(warehouse, sales_frame(spark, first))
+    columns = {table: warehouse.read(table).columns for table in GOLD_TABLES}
+    deliver(star.keep_star, [sale(4, 3, revenue=7, dealername="Bolt"), sale(5, 2, dealer_id="D0"), first[2]])
+    warehouse = deliver(star.keep_star, [sale(6, 3, revenue=1), sale(7, 2, revenue=500, dealername="Old")])
+    assert_same_rows(warehouse.read(star.STREAMED_AFTER_LOAD).select("sale_id"), [(3,)])
+    with pytest.raises(LookupError, match="streamed"):
+        undo_last_load(warehouse)
+
+    load(warehouse, sales_frame(spark, [sale(8, 4, dealer_id="D0", revenue=9)]))
+    assert_same_rows(
+        wide_sales(warehouse).select("dealer_id", "dealername", "dim_dealer_id", "revenue"),
+        [("D1", "Bolt", 1, 8), ("D2", "Acme", 2, 100), ("D3", "Acme", 3, 100), ("D0", "Acme", 4, 9)],
+    )
+    assert {table: warehouse.read(table).columns for table in GOLD_TABLES} == columns
+
+
+def test_a_delivery_does_not_aggregate_the_grains_that_it_does_not_touch(spark, warehouse):
+    many = [sale(number, branch_id=f"B{number % 70}", date_id=f"T{number // 70}") for number in range(4900)]
+    for rows in (many, many[:1]):
+        with shuffled_rows(spark) as counts, warehouse.release() as release:
+            star.upsert_delivery(release, enrich(sales_frame(spark, rows)))
+    assert max(counts) <= 70
+    assert_same_rows(wide_sales(warehouse).groupBy("revenue").count(), [(100, 4899), (200, 1)])

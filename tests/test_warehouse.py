@@ -4,16 +4,19 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.operators.merge import DuplicateKeyError
-from starhouse.plans.loading import apply_once, upsert_table
+from starhouse.plans.loading import apply_once
 from starhouse.plans.maintenance import consolidate
+from starhouse.plans.upserts import upsert_table
 from starhouse.sources import files, scratch
 from starhouse.sources.catalog import ExternalTable, NameTakenError
 from starhouse.sources.warehouse import ConcurrentWriteError, NotLoadedError, Table, Warehouse
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, bag
 
-NUMBERS = Table("gold", "numbers", bucket_by="id")
+NUMBERS = Table("gold", "numbers")
 OTHER = Table("silver", "other")
 AT_ONCE = timedelta(0)
 
@@ -172,21 +175,55 @@ def test_an_ambiguous_upsert_is_refused_and_leaves_the_table(spark, warehouse):
     assert_same_rows(warehouse.reopened().read(NUMBERS), [(1, "old")])
 
 
-def test_a_grown_table_is_bucketed_and_then_only_touched_buckets_are_rewritten(spark, warehouse):
-    def mark(number):
+def test_an_upsert_rewrites_only_the_folders_that_hold_a_changed_row(spark, warehouse):
+    def upsert(start, stop, note):
         with warehouse.release() as release:
-            upsert_table(release, NUMBERS, spark.range(number, number + 1).selectExpr("id", "'marked' AS note"), ["id"])
-        return warehouse.current.layouts[NUMBERS.key].folders
-
-    fill(warehouse, NUMBERS, spark.range(1000, numPartitions=1).selectExpr("id", "md5(string(id)) AS note"))
-    with settings(spark, {"spark.starhouse.bucketBytes": "2000"}):
-        first, second = mark(1), mark(2)
-    assert len(first) == 8 and sum(first[bucket] != second[bucket] for bucket in first) == 1
+            upsert_table(release, NUMBERS, spark.range(start, stop).selectExpr("id", f"'{note}' AS note"), ["id"])
+        return list(warehouse.current.layouts[NUMBERS.key].folders)
+
+    (low,) = upsert(0, 500, "old")
+    kept, high = upsert(490, 1000, "old")
+    assert kept == low and upsert(0, 1000, "old") == [low, high]
+    after = upsert(700, 702, "marked")
+    assert low in after and high not in after
     assert warehouse.read(NUMBERS).count() == 1000
-    assert_same_rows(warehouse.read(NUMBERS).where("note = 'marked'").select("id"), [(1,), (2,)])
-    assert set(warehouse.expired_folders(1, AT_ONCE)) - set(warehouse.expired_folders(2, AT_ONCE)) == (
-        set(first.values()) - set(second.values())
-    )
+    assert_same_rows(warehouse.read(NUMBERS).where("note = 'marked'").select("id"), [(700,), (701,)])
+    assert set(warehouse.expired_folders(1, AT_ONCE)) - set(warehouse.expired_folders(2, AT_ONCE)) == {high}
+
+
+def test_a_name_shows_the_old_rows_or_the_new_at_every_step_of_publishing(spark, warehouse, monkeypatch):
+    def upsert(rows):
+        with warehouse.release() as release:
+            upsert_table(release, NUMBERS, rows, ["id"])
+
+    def watched(session, statement):
+        seen.append(bag(spark.table(warehouse.name(NUMBERS))))
+        return sql(session, statement)
+
+    for start in (0, 3, 6):
+        upsert(spark.range(start, start + 3).selectExpr("id", "'old' AS note"))
+    old, new = bag(warehouse.read(NUMBERS)), spark.range(10).selectExpr("id", "'new' AS note")
+    seen, sql = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", watched)
+    upsert(new)
+    assert seen == [old]
+    assert_same_rows(spark.table(warehouse.name(NUMBERS)), new)
+
+
+def test_the_folders_of_a_table_do_not_grow_with_its_appends(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starhouse.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    folders = []
+    for number in range(27):
+        with warehouse.release() as release:
+            release.append(OTHER, spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(warehouse.current.layouts[OTHER.key].folders))
+    assert (max(folders), folders[-1]) == (6, 1)
+    assert_same_rows(warehouse.reopened().read(OTHER), spark.range(27))
+
+
+def test_a_lost_observation_is_made_up_for_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0)
+    assert scratch.checkpoint_measured(spark.range(5), rows=F.count("*"), top=F.max("id"))[1] == {"rows": 5, "top": 4}
 
 
 def test_a_step_is_applied_once(spark, warehouse):
@@ -214,3 +251,13 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_like("yarn", {}))
     assert Path(scratch.shared_folder(session_like("local[2]", {}))).is_dir()
+
+
+def test_a_pass_frees_the_one_before_it_only_once_it_is_written(spark):
+    passes = scratch.Passes()
+    first = passes.save(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(PySparkException):
+        passes.save(first.selectExpr("if(id < 2, id, raise_error('disk full')) AS id"))
+    assert_same_rows(passes.save(first.where("id > 0")), [(1,), (2,)])
+    assert not folder.exists()
