@@ -14,12 +14,15 @@ from starhouse.plans import (
     bronze,
     dealers,
     incremental,
+    ledger,
     legacy,
     maintenance,
     publishing,
+    screening,
     segments,
     silver,
     star,
+    territories,
     unified,
 )
 from starhouse.queries.catalogue import all_queries
@@ -32,6 +35,7 @@ from starhouse.streaming.star import keep_dealer_names, keep_star
 
 DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 GOLD_TABLES_BY_NAME = {table.name: table for table in GOLD_TABLES}
+OTHER_FEEDS = {"legacy": "legacy sales", "csv": "landed CSV lines", "json": "landed JSON messages"}
 ROWS_SHOWN = 50
 
 # Each takes the warehouse and the rows of one feed.
@@ -47,10 +51,12 @@ FEED_JOBS = {
     "archive": silver.archive_new_rows,
     "change-feed": incremental.keep_change_feed,
     "monthly-summary": incremental.keep_monthly_summary,
+    "ledger": ledger.book_sales,
     "dealer-history": dealers.build_history,
     "dealer-history-merge": dealers.merge_into_history,
     "territory-history": dealers.keep_territory_history,
     "dealer-master": dealers.keep_master,
+    "dealer-names": maintenance.take_master_names,
     "dealer-territory": maintenance.add_dealer_territory,
     "dealer-segment": segments.add_dealer_segment,
     "sales-by-version": dealers.key_sales_to_versions,
@@ -83,7 +89,14 @@ def parser() -> argparse.ArgumentParser:
         )
 
     command("load", "load all of bronze into silver, the dimensions and the fact", place, source, flag)
-    command("catch-up", "load the unfinished batches one by one; also resumes a stopped load", place, source)
+    catch_up = command("catch-up", "load the unfinished batches one by one; also resumes a stopped load", place, source)
+    screens = "rules: hold back invalid rows and deliveries at abnormal prices\nscores: hold back anomalous deliveries"
+    catch_up.add_argument("--screen", choices=("rules", "scores"), help=screens)
+    all_feeds = command("load-all", "load the complete sales of all four feeds into the star", place, source)
+    for name, feed in OTHER_FEEDS.items():
+        all_feeds.add_argument(f"--{name}", required=True, help=f"Parquet data of the {feed}")
+    by_territory = command("territories", "report the sales per territory after each new batch", place, source)
+    by_territory.add_argument("--changes", required=True, help="Parquet data of the dealer changes")
     command("refresh", "rebuild the star from bronze with new keys", place, source)
     command("silver", "only replace silver and publish its checks", place, source)
     dimension = command("dimension", "only load one dimension from silver", place, flag)
@@ -109,7 +122,7 @@ def parser() -> argparse.ArgumentParser:
     command("diff", "count the rows that the latest load added and removed", place)
     command("undo", "return the star to its state before the latest load", place)
     command("export", "export the star as flat CSV files", place).add_argument("--out", required=True)
-    consolidate = command("consolidate", "merge the many folders of an appended table", place)
+    consolidate = command("consolidate", "merge the folders of a table into one", place)
     consolidate.add_argument("table", type=_table, help="<layer>.<name>")
     expired = command("expired", "list the folders that the latest releases no longer need", place)
     expired.add_argument("--keep", type=int, default=10, help="number of releases that must stay readable")
@@ -153,9 +166,17 @@ def _execute_on(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | N
         case "load":
             loaded = star.run(spark, args.bronze, warehouse.root, args.incremental_flag, warehouse.schema_prefix)
             return loaded.read(star.LOAD_LOG)
+        case "catch-up" if args.screen == "rules":
+            screening.load_screened(warehouse, sales)
+            return warehouse.read(star.LOAD_LOG)
         case "catch-up":
-            star.load_new_batches(warehouse, sales)
+            star.load_new_batches(warehouse, anomalies.screen(warehouse, sales) if args.screen else sales)
             return warehouse.read(star.LOAD_LOG)
+        case "load-all":
+            unified.load_star(warehouse, sales, *[spark.read.parquet(getattr(args, name)) for name in OTHER_FEEDS])
+            return warehouse.read(unified.FEED_BALANCE)
+        case "territories":
+            territories.keep_reports(warehouse, sales, spark.read.parquet(args.changes))
         case "refresh":
             star.full_refresh(warehouse, sales)
             return warehouse.read(star.LOAD_LOG)

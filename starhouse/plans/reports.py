@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import growth, ratio, total
 from starhouse.model import DEALER, MEASURES, model_category, with_unit_price
 from starhouse.operators.facts import Dimensions, sum_by, summarize
-from starhouse.operators.joins import checkpoint_for_join, filled, lookup
+from starhouse.operators.joins import checkpoint_for_join, filled, having_key, lookup
+from starhouse.operators.merge import union_all
 from starhouse.operators.ordering import WIDE_NUMBER, lower_medians, running_totals
 from starhouse.operators.sampling import top_per_group
 from starhouse.plans.dealers import latest_territories
@@ -20,6 +21,7 @@ from starhouse.sources.warehouse import Table
 CATEGORY_SUMMARY = Table("gold", "category_sales")
 SALES_CUBE = Table("gold", "sales_cube")
 CALENDAR = Table("gold", "dim_calendar")
+REVENUE_BRIDGE = Table("gold", "revenue_bridge")
 
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 TRAILING_DAYS = 28
@@ -158,6 +160,46 @@ def market_share(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(bronze: DataFrame) -> DataFrame:
+    """Each model's change in revenue from one year to the next, as the sum of four effects in whole cents.
+
+    *Volume* is what it would have gained by growing like its category, *mix* what its own units add to that, and
+    *price* the rest. A model that sold in only one of the two years changes the *range*. The products are exact
+    and truncated toward zero. An effect beyond a bigint, which takes absurd unit counts, is null.
+    """
+    sales = filled(latest_versions(bronze, "model_id", "sale_date", *MEASURES), ["model_id", "sale_date", "revenue"])
+    sales = sales.where("units_sold > 0").withColumn("sale_year", F.year("sale_date"))
+    yearly = checkpoint(sum_by(sales, ["sale_year", "model_id"], MEASURES))
+    yearly = yearly.withColumn("model_category", model_category())
+    keys, amounts = ["sale_year", "model_id", "model_category"], ["prior_revenue", "prior_units", *MEASURES]
+    prior = yearly.withColumn("sale_year", F.col("sale_year") + 1).withColumnsRenamed(dict(zip(MEASURES, amounts)))
+    comparable = yearly.select("sale_year").intersect(prior.select("sale_year"))
+    paired = having_key(sum_by(union_all([yearly, prior]), keys, amounts), comparable, ["sale_year"]).fillna(0, amounts)
+    markets = paired.groupBy("sale_year", "model_category").agg(
+        F.sum("prior_units").alias("prior_market"), F.sum("units_sold").alias("market")
+    )
+
+    def grown_by(before: str, after: str) -> str:
+        product = f"(CAST(prior_revenue AS {WIDE_NUMBER}) * ({after} - {before}))"
+        return f"if(continued, try_divide({product} - {product} % {before}, {before}), 0)"
+
+    effects = {
+        "volume_effect": "by_market",
+        "mix_effect": "by_units - by_market",
+        "price_effect": "if(continued, change - by_units, 0)",
+        "range_effect": "if(continued, 0, change)",
+    }
+    compared = lookup(paired, markets, ["sale_year", "model_category"]).selectExpr(
+        "*",
+        "prior_units > 0 AND units_sold > 0 AS continued",
+        f"CAST(revenue AS {WIDE_NUMBER}) - prior_revenue AS change",
+        f"{grown_by('prior_market', 'market')} AS by_market",
+        f"{grown_by('prior_units', 'units_sold')} AS by_units",
+    )
+    whole_cents = [f"try_cast({effect} AS BIGINT) AS {name}" for name, effect in effects.items()]
+    return compared.selectExpr(*keys, *amounts, *whole_cents)
+
+
 def price_outliers(bronze: DataFrame) -> DataFrame:
     """The sales priced at over four times, or under a quarter of, their model's exact median."""
     sales = filled(latest_versions(bronze, "model_id", *MEASURES), ["model_id"]).where("revenue > 0 AND units_sold > 0")

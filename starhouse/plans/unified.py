@@ -1,30 +1,47 @@
-"""One silver table for the sales of every source system, so that reports need not know where a sale came from."""
+"""The sales of every source system in one silver table, and from there in one star."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starhouse.functions.text import ascii_upper
-from starhouse.model import BUSINESS_GRAIN, MEASURES
+from starhouse.functions.measures import total
+from starhouse.functions.text import ascii_upper, labels_of, stripped
+from starhouse.model import BUSINESS_GRAIN, DIMENSIONS, FACT_COLUMNS, FACT_SALES, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.conform import FieldRule, conform
+from starhouse.operators.dimensions import Dimension, members
+from starhouse.operators.facts import sum_by, with_surrogate_keys
+from starhouse.operators.joins import checkpoint_for_join, filled, lacking_key, lookup
 from starhouse.operators.merge import union_all
-from starhouse.plans import bronze, legacy
+from starhouse.operators.ordering import WIDE_NUMBER
+from starhouse.plans import bronze, legacy, star
 from starhouse.plans.silver import enrich, latest_versions
-from starhouse.sources.warehouse import Table, Warehouse
+from starhouse.plans.upserts import exchange, stored_for
+from starhouse.session import run_together
+from starhouse.sources.scratch import checkpoint
+from starhouse.sources.warehouse import Release, Table, Warehouse
 
 ALL_SALES = Table("silver", "all_sales")
+HELD_SALES = Table("audit", "incomplete_sales")
+GRAINS_BY_FEED = Table("audit", "grains_by_feed")
+FEED_BALANCE = Table("audit", "feed_balance")
+
+ORIGINS = ("current", "legacy", "csv", "json")
+NO_NAME = "Unknown"
 
 # ``origin``, ``record_id`` and ``line_no`` together lead back to the source record.
 SALE_ENTITY = (
     "origin string, record_id bigint, line_no int, branch_id string, dealer_id string, model_id string, date_id string,"
-    " dealername string, sale_date date, revenue bigint, units_sold bigint"
+    " branchname string, dealername string, sale_date date, revenue bigint, units_sold bigint,"
+    " ingested_at timestamp_ntz"
 )
 COMMON_RULES = {
     "line_no": FieldRule("line_no", default=1),
     "branch_id": FieldRule("branch_id", ascii_upper),
     "dealer_id": FieldRule("dealer_id", ascii_upper),
     "date_id": FieldRule("date_id", ascii_upper),
-    "dealername": FieldRule("dealername", default="Unknown"),
+    "dealername": FieldRule("dealername", default=NO_NAME),
 }
 
 
@@ -38,17 +55,95 @@ def as_sale_entity(rows: DataFrame, origin: str, record_id: str) -> DataFrame:
 
 def from_current_system(sales: DataFrame) -> DataFrame:
     """The latest version of every bronze sale, in the common shape."""
-    versions = latest_versions(sales, *BUSINESS_GRAIN, "dealername", "sale_date", *MEASURES)
-    return as_sale_entity(versions, "current", "sale_id")
+    details = ["branchname", "dealername", "sale_date", "ingested_at"]
+    return as_sale_entity(latest_versions(sales, *BUSINESS_GRAIN, *details, *MEASURES), "current", "sale_id")
+
+
+def take_in_feeds(warehouse: Warehouse, legacy_rows: DataFrame, lines: DataFrame, messages: DataFrame) -> None:
+    """Read the three other raw feeds side by side, quarantining the CSV lines and JSON messages that are unreadable."""
+    timed_entity = f"{legacy.SALE_ENTITY}, ingested_at timestamp_ntz"
+    run_together(
+        warehouse.spark,
+        [
+            partial(legacy.load_conformed, warehouse, legacy_rows, timed_entity),
+            partial(bronze.ingest_csv, warehouse, lines),
+            partial(bronze.ingest_json, warehouse, messages),
+        ],
+    )
 
 
 def load(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Replace the table with the current system's sales and whatever the other feeds have been loaded with."""
+    """Replace the table with the current system's sales and whatever the other feeds have been loaded with.
+
+    Some feeds have only a date id and some only a day. The missing one is that which the current system's sales most
+    often show with the other, and stays null if they never do.
+    """
     others = [
         (bronze.CSV_SALES, "csv", "line_id"),
         (bronze.JSON_SALES, "json", "message_id"),
         (legacy.CONFORMED_SALES, "legacy", "legacy_row_id"),
     ]
+    dates = ["date_id", "sale_date"]
+    tidied = sales.withColumn("date_id", ascii_upper(stripped("date_id")))
+    pairs = checkpoint(filled(tidied, dates).groupBy(dates).count())
     with warehouse.release() as release:
         parts = [as_sale_entity(release.read(table), *source) for table, *source in others if warehouse.exists(table)]
-        release.replace(ALL_SALES, enrich(union_all([from_current_system(sales), *parts])))
+        rows = union_all([from_current_system(sales), *parts])
+        for known, missing in (dates, reversed(dates)):
+            usual = pairs.groupBy(known).agg(F.expr(f"min_by({missing}, struct(-count, {missing})) AS _usual"))
+            rows = lookup(rows, checkpoint_for_join(usual), [known])
+            rows = rows.withColumn(missing, F.coalesce(missing, "_usual")).drop("_usual")
+        release.replace(ALL_SALES, enrich(rows))
+
+
+def load_star(
+    warehouse: Warehouse, sales: DataFrame, legacy_rows: DataFrame, lines: DataFrame, messages: DataFrame
+) -> None:
+    """Take all four raw feeds through silver into the star. A second run changes no row and no key.
+
+    A sale that lacks an id or a measure is held back with its ``reasons``. ``FEED_BALANCE`` states each feed's
+    revenue in silver, in gold and held back.
+    """
+    take_in_feeds(warehouse, legacy_rows, lines, messages)
+    load(warehouse, sales)
+    reasons = labels_of({f"missing_{name}": F.isnull(name) for name in (*BUSINESS_GRAIN, *MEASURES)})
+    with warehouse.release() as release:
+        judged = release.read(ALL_SALES).withColumn("reasons", reasons)
+        held, grains = run_together(
+            warehouse.spark,
+            [
+                partial(release.replace, HELD_SALES, judged.where("reasons != ''")),
+                partial(_load_gold, release, judged.where("reasons = ''")),
+            ],
+        )
+        stages = {"silver_revenue": judged, "gold_revenue": grains, "held_revenue": held}
+        amounts = union_all(rows.select("origin", F.col("revenue").alias(name)) for name, rows in stages.items())
+        sums = [total(F.col(name).cast(WIDE_NUMBER)).alias(name) for name in stages]
+        release.replace(FEED_BALANCE, amounts.groupBy("origin").agg(*sums))
+
+
+def _load_gold(release: Release, sales: DataFrame) -> DataFrame:
+    """Upsert the dimensions and the fact, and return each grain's exact measures per feed.
+
+    Outside senders may write any number. A grain's sum beyond a bigint is null in the fact, and does not stop the load.
+    """
+    star.upsert_dimensions(release, {dimension: _latest_named(sales, dimension) for dimension in DIMENSIONS})
+    exact = sales.withColumns({measure: F.col(measure).cast(WIDE_NUMBER) for measure in MEASURES})
+    by_feed = sum_by(with_surrogate_keys(exact, star.read_dimensions(release)), [*GRAIN, "origin"], MEASURES)
+    earlier, by_feed = release.read(GRAINS_BY_FEED, like=by_feed), release.replace(GRAINS_BY_FEED, by_feed)
+    narrowed = {measure: F.col(measure).try_cast("bigint") for measure in MEASURES}
+    grains = with_unit_price(sum_by(by_feed, GRAIN, MEASURES).withColumns(narrowed)).select(FACT_COLUMNS)
+    star.merge_fact(release, grains)
+    # A correction may have moved the last sale out of a grain that an earlier run loaded.
+    emptied = stored_for(release, FACT_SALES, lacking_key(earlier, by_feed, GRAIN), GRAIN)
+    if emptied.folders:
+        exchange(release, FACT_SALES, emptied, grains.limit(0), GRAIN)
+    return by_feed
+
+
+def _latest_named(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member with the name that landed last. A missing name, or the stand-in for one, displaces no real name."""
+    names = {name: F.nullif(name, F.lit(NO_NAME)) for name in ("branchname", "dealername")}
+    described = sales.withColumns(names).groupBy(dimension.key, *dimension.attributes)
+    has_name = " AND ".join(f"{name} IS NOT NULL" for name in (dimension.key, *dimension.attributes))
+    return members(described.agg(F.expr(f"max(if({has_name}, ingested_at, NULL)) AS named_at")), dimension, "named_at")

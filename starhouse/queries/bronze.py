@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starhouse.model import DEALER
 from starhouse.operators.merge import union_all
 from starhouse.plans import bronze, legacy, unified
-from starhouse.queries.inputs import bronze_sales, stored_dimension
+from starhouse.queries.inputs import bronze_sales, other_feeds, stored_dimension
 from starhouse.queries.sql_fragments import CATEGORY, LATEST_SALES, UNIT_PRICE
 from starhouse.sources import feeds
 from starhouse.sources.json_messages import field_census
@@ -174,9 +174,12 @@ def _as_sale_entity(origin: str, record_id: str, rows: str) -> str:
         SELECT '{origin}' AS origin, {record_id} AS record_id, coalesce(line_no, 1) AS line_no,
                {upper("branch_id")} AS branch_id, {upper("dealer_id")} AS dealer_id,
                nullif(trim(model_id, ' '), '') AS model_id, {upper("date_id")} AS date_id,
-               coalesce(nullif(trim(dealername, ' '), ''), 'Unknown') AS dealername, sale_date, revenue, units_sold
+               nullif(trim(branchname, ' '), '') AS branchname,
+               coalesce(nullif(trim(dealername, ' '), ''), 'Unknown') AS dealername,
+               sale_date, revenue, units_sold, ingested_at
         FROM (({rows}) UNION ALL BY NAME
-              SELECT NULL::INT AS line_no, NULL::VARCHAR AS date_id, NULL::DATE AS sale_date WHERE false)"""
+              SELECT NULL::INT AS line_no, NULL::VARCHAR AS date_id, NULL::VARCHAR AS branchname,
+                     NULL::DATE AS sale_date WHERE false)"""
 
 
 CONFORM_ENTITY_SQL = _as_sale_entity("current", "sale_id", LATEST_SALES)
@@ -185,17 +188,30 @@ CONFORM_ENTITY_SQL = _as_sale_entity("current", "sale_id", LATEST_SALES)
 def silver_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of all four feeds in one silver table of the common sales entity."""
     warehouse = Warehouse.temporary(spark)
-    bronze.ingest_csv(warehouse, feeds.read(spark, data_dir, "landed_csv"))
-    bronze.ingest_json(warehouse, feeds.read(spark, data_dir, "landed_json"))
-    legacy.load_conformed(warehouse, feeds.read(spark, data_dir, "legacy_sales"))
+    unified.take_in_feeds(warehouse, *other_feeds(spark, data_dir))
     unified.load(warehouse, bronze_sales(spark, data_dir))
     return warehouse.read(unified.ALL_SALES)
 
 
+def _landed_sales(origin: str, record_id: str, feed: str, rows: str, accepted: str) -> str:
+    timed = f"({rows}) JOIN (SELECT DISTINCT {record_id}, ingested_at FROM {feed}) USING ({record_id})"
+    return _as_sale_entity(origin, record_id, f"SELECT * FROM {timed} WHERE {accepted}")
+
+
 SILVER_ALL_SOURCES_SQL = f"""
-SELECT *, {CATEGORY} AS model_category, {UNIT_PRICE} AS revperunit FROM (
+WITH sales AS (
     {CONFORM_ENTITY_SQL}
-    UNION ALL {_as_sale_entity("csv", "line_id", f"SELECT * FROM ({BRONZE_INGEST_CSV_SQL}) WHERE outcome = 'loaded'")}
-    UNION ALL {_as_sale_entity("json", "message_id", f"SELECT * FROM ({BRONZE_INGEST_JSON_SQL}) WHERE NOT is_rejected")}
-    UNION ALL {_as_sale_entity("legacy", "legacy_row_id", LEGACY_SALES_CONFORM_SQL)})
+    UNION ALL {_landed_sales("csv", "line_id", "landed_csv", BRONZE_INGEST_CSV_SQL, "outcome = 'loaded'")}
+    UNION ALL {_landed_sales("json", "message_id", "landed_json", BRONZE_INGEST_JSON_SQL, "NOT is_rejected")}
+    UNION ALL {_landed_sales("legacy", "legacy_row_id", "legacy_sales", LEGACY_SALES_CONFORM_SQL, "true")}
+), pairs AS (
+    SELECT date_id AS id, sale_date AS day, count(*) AS n
+    FROM ({_as_sale_entity("current", "sale_id", "SELECT * FROM bronze_sales")})
+    WHERE date_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL
+)
+SELECT sales.* REPLACE (coalesce(date_id, usual_id) AS date_id, coalesce(sale_date, usual_day) AS sale_date),
+       {CATEGORY} AS model_category, {UNIT_PRICE} AS revperunit
+FROM sales
+LEFT JOIN (SELECT day, first(id ORDER BY n DESC, id) AS usual_id FROM pairs GROUP BY day) ON day = sale_date
+LEFT JOIN (SELECT id, first(day ORDER BY n DESC, day) AS usual_day FROM pairs GROUP BY id) ON id = date_id
 """

@@ -18,6 +18,11 @@ def dealer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read(spark, data_dir, "dealer_changes")
 
 
+def other_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The legacy sales, the landed CSV lines and the landed JSON messages."""
+    return [feeds.read(spark, data_dir, name) for name in ("legacy_sales", "landed_csv", "landed_json")]
+
+
 def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read(spark, data_dir, "stored_fact_sales")
 

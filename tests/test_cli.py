@@ -3,7 +3,7 @@ import pytest
 from starhouse import cli
 from starhouse.model import DEALER, DIMENSION_TABLES, FACT_SALES
 from starhouse.plans.incremental import SALES_CHANGES
-from starhouse.sources import editions, feeds
+from starhouse.sources import feeds
 from starhouse.streaming.sales import UNIQUE_SALES
 from tests.odd_tables import write_tables
 from tests.sales import sale, sales_frame
@@ -31,11 +31,17 @@ def test_catch_up_inspect_export_and_undo(spark, run, warehouse, data_dir, tmp_p
     assert run("check").where("violations > 0").isEmpty()
     assert_same_rows(run("diff").where("rows_added > 0"), [("dim_date", 1, 1, 0), ("fact_sales", 1, 1, 0)])
     run("export", "--out", str(tmp_path / "export"))
-    assert spark.read.csv(editions.current_edition(spark, str(tmp_path / "export")), header=True).count() == 2
+    assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 2
     run("undo")
     assert revenues(warehouse) == [200]
 
 
+@pytest.mark.parametrize(("screen", "loaded"), [("rules", [200]), ("scores", [7, 200])])
+def test_catching_up_through_a_screen(run, warehouse, data_dir, screen, loaded):
+    run("catch-up", "--screen", screen, "--bronze", feeds.location(data_dir, "bronze_sales"))
+    assert revenues(warehouse) == loaded
+
+
 def test_the_jobs_of_a_load_can_be_scheduled_one_by_one(run, warehouse, data_dir):
     run("silver", "--bronze", feeds.location(data_dir, "bronze_sales"))
     for name in ("branch", "dealer", "model", "date"):
