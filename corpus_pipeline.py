@@ -15,7 +15,7 @@ from starhouse.llm.simhash import drop_near_duplicates
 from starhouse.llm.substrings import remove_repeated_passages
 from starhouse.llm.tasks import prepare_session
 from starhouse.llm.vocabulary import tokenizer_path
-from starhouse.sources.scratch import fresh_folder
+from starhouse.sources.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,14 +66,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's input is Parquet in the shared folder, so none is computed twice.
 
-    An empty corpus, or one that a stage empties, gives no rows.
+    At most two of these copies of the corpus exist at a time. An empty corpus, or one that a stage empties, gives no
+    rows.
     """
-    docs = corpus.read(spark, sf_dir, "documents")
+    docs, passes = corpus.read(spark, sf_dir, "documents"), Passes()
     *filters, (_, last) = STAGES
-    for name, stage in filters:
-        folder = fresh_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    for _, stage in filters:
+        docs = passes.save(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
