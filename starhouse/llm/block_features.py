@@ -2,33 +2,37 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable
+from itertools import accumulate
 
 from starhouse.llm.page_blocks import HEADINGS, SURROUNDING_TAGS, Block, Element, Page
 
 # Each feature runs from 0 to 1. Its weight before any training is in log-odds for article text.
 PRIOR_WEIGHTS = {
-    "constant": -3.5,
+    "constant": -4.0,
     "size": 1.5,
     "linked_share": -4.0,
     "ends_sentence": 0.5,
     "prose_tag": 0.5,
-    "in_core": 5.0,
-    "is_headline": 5.0,
+    "in_core": 5.5,
+    "beside_core": 3.0,
+    "is_headline": 5.5,
+    "in_record": -7.0,
     "stock_phrase": -1.5,
 }
 ARTICLE, UNMARKED, SURROUNDING = 1, 0, -1
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-# Elements that are parts of a text, not containers of one.
-TEXT_PART_TAGS = PROSE_TAGS | {"li", "ul", "ol", "dl", "dt", "dd", "figure", "figcaption"}
+SENTENCE_ENDS = '.!?…。"”»'
 # Wording that is typical of notices and page furniture.
 STOCK_PHRASE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|newsletter|sign up|log in"
     r"|advertisement|sponsored|read more|share this|follow us"
 )
 STOCK_PHRASE_CHARS = 200
-LEAD_CHARS = 60
+# A block of fewer characters may be a name, a date or a caption; one of more is running text.
+LABEL_CHARS = 60
 # How many times its text counts for a container that opens the text under the headline, or is marked as the article.
 LEAD_FACTOR, MARKED_FACTOR = 8, 4
 
@@ -38,16 +42,21 @@ def describe(page: Page) -> tuple[list[tuple[float, ...]], list[int]]:
     prose = [len(block.text) * (1 - block.linked_share) for block in page.blocks]
     marks = _marks(page, prose)
     headline = _headline(page, marks)
-    in_core = _core(page, prose, marks, headline)
+    in_record = _within(page, _records(page, prose, headline))
+    counted = [0 if mark == SURROUNDING or listed else amount for amount, mark, listed in zip(prose, marks, in_record)]
+    core = _core(page, counted, marks, headline)
+    in_core, around_core = _within(page, core), _within(page, _around(page, core, headline))
     features = [
         (
             1.0,
             min(1.0, math.log(len(block.text)) / math.log(400)),
             block.linked_share,
-            block.text[-1] in ".!?…。\"”»",
+            block.text[-1] in SENTENCE_ENDS,
             block.box.tag in PROSE_TAGS,
             in_core[number],
+            around_core[number] and number != headline and not in_core[number],
             number == headline,
+            in_record[number],
             len(block.text) < STOCK_PHRASE_CHARS and bool(STOCK_PHRASE.search(block.text.lower())),
         )
         for number, block in enumerate(page.blocks)
@@ -58,76 +67,113 @@ def describe(page: Page) -> tuple[list[tuple[float, ...]], list[int]]:
 def container(block: Block) -> Element:
     """The element that gathers this block with its fellow paragraphs."""
     box = block.box
-    if box.parent and box.stop - box.first == 1 and not box.marks.article:
-        box = box.parent
-    while box.tag in TEXT_PART_TAGS:
-        box = box.parent
-    return box
+    is_paragraph = box.parent and box.stop - box.first == 1 and not box.marks.article
+    return (box.parent if is_paragraph else box).container
+
+
+def _within(page: Page, boxes: Iterable[Element]) -> list[bool]:
+    """For each block, whether it lies in any of the boxes."""
+    steps = [0] * (len(page.blocks) + 1)
+    for box in boxes:
+        steps[box.first] += 1
+        steps[box.stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
 def _marks(page: Page, prose: list[float]) -> list[int]:
     """Hand the marks of elements down to their blocks.
 
-    A form, or a class like ``has-sidebar``, may wrap the whole page. Its mark is void if it holds the main element,
-    or most of the prose and a top heading. An article inside another is a comment on it.
+    A form, a layout class or a menu that was never closed may wrap the whole page. Its mark is void if it holds the
+    main element, or most of the prose and a top heading. An article inside another is a comment on it.
     """
-    prose_in, landmarks = defaultdict(float), defaultdict(set)
-    for block, amount in zip(page.blocks, prose):
-        prose_in[block.box] += amount
+    prose_before, landmarks = [0, *accumulate(prose)], defaultdict(set)
     for box in reversed(page.boxes):
-        landmarks[box] |= {box.tag} & {"main", "h1"}
-        prose_in[box.parent] += prose_in[box]
+        landmarks[box] |= {box.tag} & {"main", "h1", "article"}
         landmarks[box.parent] |= landmarks[box]
 
     mark_of, in_article = {None: UNMARKED}, {None: False}
     for box in page.boxes:
-        share, has_headline = prose_in[box] / (prose_in[None] or 1), "h1" in landmarks[box]
-        is_wrapper = "main" in landmarks[box] or (has_headline and (share > 0.5 or box.tag == "article"))
-        is_surrounding = box.marks.surrounding and (box.tag in SURROUNDING_TAGS or not is_wrapper)
-        is_comment = box.tag == "article" and in_article[box.parent] and not has_headline
-        in_article[box] = in_article[box.parent] or (box.tag == "article" and mark_of[box.parent] != SURROUNDING)
-        if box.tag == "h1" and in_article[box]:
+        holds_most = 2 * (prose_before[box.stop] - prose_before[box.first]) > prose_before[-1]
+        signs = {"h1", "article"} if box.tag in SURROUNDING_TAGS else {"h1"}
+        is_wrapper = "main" in landmarks[box] or (signs <= landmarks[box] and (holds_most or box.tag == "article"))
+        is_comment = box.tag == "article" and in_article[box.parent] and "h1" not in landmarks[box]
+        if box.tag == "h1" and in_article[box.parent]:
             mark_of[box] = ARTICLE
-        elif mark_of[box.parent] == SURROUNDING or is_surrounding or is_comment:
+        elif mark_of[box.parent] == SURROUNDING or is_comment or (box.marks.surrounding and not is_wrapper):
             mark_of[box] = SURROUNDING
         else:
             mark_of[box] = ARTICLE if box.marks.article else mark_of[box.parent]
+        in_article[box] = in_article[box.parent] or (box.tag == "article" and mark_of[box] == ARTICLE)
     return [mark_of[block.box] for block in page.blocks]
 
 
 def _headline(page: Page, marks: list[int]) -> int | None:
-    """The first top heading that is no link, preferably one in the marked article."""
-    headings = [
+    """The block that repeats most of the page's title, or else the first top heading; best in the marked article."""
+
+    def likelihood(number: int) -> tuple[int, bool]:
+        block = page.blocks[number]
+        opening = block.text[: len(page.title)]
+        is_titled = opening in page.title and (block.box.tag in HEADINGS or 2 * len(opening) > len(page.title))
+        return is_titled * len(opening), block.box.tag == "h1"
+
+    possible = (
         number
         for number, block in enumerate(page.blocks)
-        if block.box.tag == "h1" and marks[number] != SURROUNDING and (block.linked_share < 0.5 or marks[number])
+        if marks[number] != SURROUNDING and (block.linked_share < 0.5 or marks[number]) and any(likelihood(number))
+    )
+    return max(possible, key=lambda number: (marks[number], *likelihood(number)), default=None)
+
+
+def _records(page: Page, prose: list[float], headline: int | None) -> list[Element]:
+    """Like siblings that each put a name, a date or a link beside some running text, as comments and teasers do."""
+
+    def is_label(block: Block) -> bool:
+        is_caption = len(block.text) < LABEL_CHARS and block.text[-1] not in SENTENCE_ENDS
+        return block.linked_share > 0.5 or (is_caption and block.box.tag not in (*HEADINGS, "li", "td", "th", "dt"))
+
+    def shape(box: Element) -> Hashable:
+        ends = page.blocks[box.first], page.blocks[box.stop - 1]
+        return box.parent, box.tag, *((block.box.tag, block.box.depth, is_label(block)) for block in ends)
+
+    prose_before = [0, *accumulate(prose)]
+    labelled = [
+        box
+        for box in page.boxes
+        if box.stop - box.first > 1
+        and box.tag not in ("p", "tr")
+        and not (headline is not None and box.first <= headline < box.stop)
+        and (is_label(page.blocks[box.first]) or page.blocks[box.stop - 1].linked_share > 0.5)
+        and prose_before[box.stop] - prose_before[box.first] >= LABEL_CHARS
     ]
-    return max(headings, key=marks.__getitem__, default=None)
+    alike = Counter(map(shape, labelled))
+    return [box for box in labelled if alike[shape(box)] > 1]
 
 
-def _core(page: Page, prose: list[float], marks: list[int], headline: int | None) -> list[bool]:
-    """Which blocks lie in the container with the most prose. Siblings of one class, or sections, count as one."""
+def _core(page: Page, prose: list[float], marks: list[int], headline: int | None) -> set[Element]:
+    """The container with the most prose. Like siblings count as one if they have a class or wrap single paragraphs."""
     scores, members, lead = defaultdict(float), defaultdict(set), None
     for number, block in enumerate(page.blocks):
-        if marks[number] == SURROUNDING:
+        if not prose[number]:
             continue
         box = container(block)
-        group = (box.parent, box.tag, box.marks.classes) if box.marks.classes or box.tag == "section" else box
+        is_part = box.marks.classes or box.tag == "section" or (box.stop - box.first == 1 and box.depth > 1)
+        group = (box.parent, box.tag, box.marks.classes) if is_part and box.tag != "article" else box
         scores[group] += prose[number] * (MARKED_FACTOR if marks[number] == ARTICLE else 1)
-        members[group].add(box)
-        is_paragraph = prose[number] >= LEAD_CHARS or (block.box.tag == "p" and block.linked_share < 0.5)
-        if lead is None and headline is not None and number > headline and is_paragraph:
+        members[group].add(box.article or box)
+        is_paragraph = prose[number] >= LABEL_CHARS or (block.box.tag == "p" and block.text[-1] in SENTENCE_ENDS)
+        is_paragraph &= block.box.tag not in HEADINGS
+        if lead is None and headline is not None and number >= headline and is_paragraph:
             lead = group
-    best = max(scores, key=lambda group: scores[group] * (LEAD_FACTOR if group == lead else 1), default=None)
-
-    in_core = [False] * len(page.blocks)
-    for box in {_whole_article(member) for member in members[best]}:
-        in_core[box.first : box.stop] = [True] * (box.stop - box.first)
-    return in_core
-
-
-def _whole_article(box: Element) -> Element:
-    around = box
-    while around and around.tag != "article":
-        around = around.parent
-    return around or box
+    return members[max(scores, key=lambda group: scores[group] * (LEAD_FACTOR if group == lead else 1), default=None)]
+
+
+def _around(page: Page, core: set[Element], headline: int | None) -> list[Element]:
+    """Where the article may go on beyond its core: a box marked as the article, or opened by the headline."""
+    boxes = [box.parent for box in core if box.parent and box.parent.marks.article and not box.marks.article]
+    if headline is not None:
+        box = container(page.blocks[headline])
+        if box in core and page.blocks[headline].box.tag not in HEADINGS and not box.marks.article:
+            box = box.parent or box
+        if box.parent and box.first == headline and any(box.first <= part.first < box.stop for part in core):
+            boxes.append(box)
+    return boxes

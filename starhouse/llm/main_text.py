@@ -33,7 +33,7 @@ CAPACITY_PER_LOG_ODDS = 20
 def fit_block_classifier(pages: DataFrame, sample_size: int = 2000, html_column: str = "html") -> np.ndarray:
     """Logistic regression on the blocks of at most ``sample_size`` pages, labelled by those pages' own markup.
 
-    Features are rounded to ``FEATURE_LEVELS`` steps and equal examples counted, so under 10,000 rows are collected.
+    Features are rounded to ``FEATURE_LEVELS`` steps and equal examples counted, so under 40,000 rows are collected.
     """
     sample = distinct_sample(pages.select(column(html_column).alias("html")), sample_size, pages.count())
     described = with_text_fields(sample, "html", _examples, "examples array<array<tinyint>>")

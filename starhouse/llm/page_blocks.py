@@ -1,7 +1,6 @@
 """Reading HTML, however broken, into its blocks of visible text and the elements around them."""
 
 import re
-from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -16,6 +15,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
     thead tr ul""".split()
 )
+TEXT_PART_TAGS = HEADINGS | frozenset("p pre blockquote li ul ol dl dt dd figure figcaption".split())
 # The open elements that a start tag ends, and the ancestors beyond which it does not look for them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -45,6 +45,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
@@ -54,24 +55,28 @@ class Marks(NamedTuple):
     """What a start tag says about its element."""
 
     unseen: bool = False
+    link: bool = False
     surrounding: bool = False
     article: bool = False
     classes: str = ""
 
 
-@dataclass(slots=True, eq=False)
 class Element:
-    """``box`` is the nearest element that is laid out as a block. The blocks ``first`` to ``stop`` are inside."""
+    """An element, with what it inherits from those around it. The page's blocks ``first`` to ``stop`` lie inside.
 
-    tag: str
-    marks: Marks
-    parent: "Element | None" = None
-    box: "Element | None" = None
-    depth: int = 0
-    unseen: bool = False
-    linked: bool = False
-    first: int = 0
-    stop: int = 0
+    ``box``, ``container`` and ``article`` are the nearest element, itself included, that is laid out as a block, that
+    is more than a part of a text, and that is an article. ``parent`` is the box around it.
+    """
+
+    def __init__(self, tag: str, marks: Marks, around: "Element | None", is_box: bool, first: int):
+        self.tag, self.marks, self.first, self.stop = tag, marks, first, first
+        self.parent = around and around.box
+        self.depth = around.depth + is_box if around else 0
+        self.unseen = marks.unseen or bool(around and around.unseen)
+        self.linked = marks.link or bool(around and around.linked)
+        self.box = self if is_box else around.box
+        self.container = self if is_box and tag not in TEXT_PART_TAGS else around.container
+        self.article = self if is_box and tag == "article" else around and around.article
 
 
 class Block(NamedTuple):
@@ -84,11 +89,11 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``blocks`` of a page in order, and its ``boxes``, each after the one that contains it."""
+    """The ``title`` of a page, its ``blocks`` in order, and its ``boxes``, each after the one that contains it."""
 
     def __init__(self, html: str):
-        root = Element("body", Marks())
-        root.box = root
+        root = Element("body", Marks(), None, is_box=True, first=0)
+        self.title = ""
         self.blocks: list[Block] = []
         self.boxes = [root]
         self._open, self._places = [root], {}
@@ -103,16 +108,19 @@ class Page:
                 continue
             if closes:
                 self._end(tag)
-            elif tag in RAW_TEXT_TAGS:
-                position = position if attributes.endswith("/") else RAW_TEXT_ENDS[tag].search(html, position).end()
-            else:
+            elif tag not in RAW_TEXT_TAGS:
                 self._start(tag, attributes)
+            elif not attributes.endswith("/"):
+                end = RAW_TEXT_ENDS[tag].search(html, position)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[position : end.start()]).split())
+                position = end.end()
         self._add_text(html[position:])
         self._close_from(0)
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].unseen:
-            text = unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = _decoded(text)
             self._parts.append(text)
             self._linked += len(text.strip()) if self._open[-1].linked else 0
 
@@ -128,12 +136,13 @@ class Page:
         if tag in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         around, marks = self._open[-1], _marks(tag, attributes)
-        unseen, linked = around.unseen or marks.unseen, around.linked or (tag == "a" and "href" in attributes.lower())
-        element = Element(tag, marks, around.box, around.box, around.depth, unseen, linked, len(self.blocks))
         # An inline or custom element that is marked as an advert or the like is judged apart from the text around it.
-        if not unseen and (tag in BLOCK_TAGS or (marks.surrounding and not self._innermost(("pre", "code")))):
+        stands_apart = tag in BLOCK_TAGS or (marks.surrounding and not self._innermost(("pre", "code")))
+        is_box = stands_apart and not (marks.unseen or around.unseen)
+        if is_box:
             self._end_block()
-            element.box, element.depth, element.first = element, around.depth + 1, len(self.blocks)
+        element = Element(tag, marks, around, is_box, len(self.blocks))
+        if is_box:
             self.boxes.append(element)
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
@@ -172,15 +181,21 @@ class Page:
         self._parts, self._linked = [], 0
 
 
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 @lru_cache(4096)
 def _marks(tag: str, attributes: str) -> Marks:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     # A heading's id is usually made from its words, and says nothing about its place in the page.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
-    names = {word.lower() for attribute in naming for word in NAME_WORD.findall(values.get(attribute, ""))}
+    named = ABOUT_SOMETHING_ELSE.sub("", " ".join(values.get(attribute, "") for attribute in naming))
+    names = {word.lower() for word in NAME_WORD.findall(named)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or NOT_DISPLAYED.search(values.get("style", ""))
     return Marks(
         unseen=tag in UNSEEN_TAGS or bool(hidden),
+        link=tag == "a" and "href" in values,
         surrounding=tag in SURROUNDING_TAGS or tag == "form" or bool(names & SURROUNDING_NAMES),
         article=tag in ("article", "main") or bool(names & ARTICLE_NAMES),
         classes=values.get("class", ""),

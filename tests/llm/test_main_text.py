@@ -14,6 +14,7 @@ from starhouse.llm.block_features import describe
 from starhouse.llm.main_text import PRIOR, content_blocks, extract_main_text, fit_block_classifier
 from starhouse.llm.min_cut import source_side
 from starhouse.llm.page_blocks import Page
+from tests.llm.pages import STYLES, PageMaker
 from tests.llm.texts import prose
 from tests.support import assert_same_rows
 
@@ -35,6 +36,7 @@ LAYOUTS = {
         {f"<div><b>Kim</b><p>{COMMENT}</p></div>" * 3}</div><div>© A site. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{ASIDE}</p><tr><td>© A site</table>",
     "inside a form": f'<form action="/"><div role="navigation">{LINKS}</div><div>{BODY}</div></form>',
+    "unclosed menu": f"<nav>{LINKS}<article>{BODY}</article><footer>{ASIDE}</footer>",
     "flat": f"{LINKS}{BODY}{LINKS}",
 }
 
@@ -66,6 +68,12 @@ def test_the_article_is_found_in_any_layout(weights, layout):
     assert extracted(f"<html><head><title>Title</title></head><body>{LAYOUTS[layout]}</body></html>", weights) == TEXT
 
 
+@pytest.mark.parametrize(("style", "share"), list(zip(STYLES, (0.99, 0.99, 0.95, 0.95))))
+def test_pages_of_layouts_that_the_classifier_was_not_fitted_on(weights, style, share):
+    pages = [PageMaker(seed, style).page() for seed in range(200)]
+    assert np.mean([extracted(source, weights) == text for source, text in pages]) >= share
+
+
 def test_smoothing_keeps_a_link_amid_paragraphs_that_the_classifier_alone_would_drop():
     page = Page(f'<div><p>{FIRST}</p><p><a href="/source">The source</a></p><p>{SECOND}</p>{LINKS}</div>')
     assert (np.array(describe(page)[0]) @ PRIOR)[1] < 0
