@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starhouse.llm import chat_template
 from starhouse.llm.chat_template import Turn
 from starhouse.llm.tasks import arrow_schema, column, utf8
+from starhouse.operators.joins import checkpoint_for_join, lookup
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -57,8 +58,8 @@ def format_conversations(
     Returns ``conv_id``, ``formatted``, ``spans`` (per turn: its role, its span, its text's span, and whether that is
     under the ``loss`` mask) and ``rewrites_history``.
 
-    No task gathers more than ``part_turns`` turns. A conversation is cut wherever its turn numbers pass a multiple
-    of that, and each part is rendered as a conversation of its own, in a row of its own; ``first_turn`` and then
+    No task gathers more than ``part_turns`` turns. A longer conversation is cut wherever its turn numbers pass a
+    multiple of that, and each part is rendered as a conversation of its own, in a row of its own; ``first_turn`` and
     ``piece`` order them. No turn is dropped, and with the default template the parts add up to the whole.
 
     A null text or role is empty, and a text of any length is kept whole. Rows without a turn number come last. Ties
@@ -67,7 +68,9 @@ def format_conversations(
     """
     texts = [utf8(name).cast("string").alias(name) for name in ("role", "text")]
     rows = turns.select(*[column(name).cast("long").alias(name) for name in ("conv_id", "turn")], *texts)
-    rows = rows.withColumn("part", F.expr(f"turn div {int(part_turns)}"))
+    long = checkpoint_for_join(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    part = F.expr(f"if(count IS NULL, 0, turn div {part_turns:d})")
+    rows = lookup(rows, long, ["conv_id"], match_nulls=True).select(*rows.columns, part.alias("part"))
     ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     work = partial(_format_parts, template, frozenset(loss_roles), part_turns)
     return ordered.mapInArrow(partial(_row_by_row, work, arrow_schema(FORMATTED)), FORMATTED)

@@ -74,7 +74,7 @@ def test_a_template_that_drops_old_reasoning_is_detected_and_its_spans_follow_th
 
 
 def test_the_operator_takes_any_template_and_masks_the_chosen_roles(spark):
-    turns = table(spark, [(1, 1, "bot", "hello"), (1, 0, "user", "hi")])
+    turns = table(spark, [(1, 5000, "bot", "hello"), (1, 0, "user", "hi")])
     (row,) = format_conversations(turns, lambda seen: " ".join(turn.text for turn in seen) + " END", ["bot"]).collect()
     assert (row.formatted, row.rewrites_history) == ("hi hello END", True)
     assert [(span.text_start, span.text_end) for span in row.spans if span.loss] == [(3, 8)]
