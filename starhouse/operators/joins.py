@@ -4,6 +4,7 @@ The table is broadcast only behind a check of its size: Spark's own threshold, o
 ``checkpoint_for_join``. Beyond that both sides are shuffled, and adaptive execution splits a hot key's partition.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from starhouse.sources.scratch import checkpoint_measured
 
 BROADCAST_BYTES = 32 << 20
 WORD_BYTES = 8
+SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
@@ -63,6 +65,9 @@ def with_join_hint(table: DataFrame, size: int) -> DataFrame:
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    for setting in SKEW_SETTINGS:
+        if rows.sparkSession.conf.get(setting).lower() != "true":
+            warnings.warn(f"{setting} is off, so all rows of a hot join key go to one task", RuntimeWarning)
     # Spark does not split a hot partition if the join shares its shuffle with an aggregate or a window on the same
     # key. Comparing expressions instead of bare columns gives the join its own shuffles; greatest(k, k) is just k.
     comparison = "{0} <=> {1}" if match_nulls else "greatest({0}, {0}) = greatest({1}, {1})"

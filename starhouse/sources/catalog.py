@@ -98,12 +98,16 @@ class ExternalTable:
     def repoint(self, old: Layout, new: Layout) -> None:
         """Switch the name in one catalog call, so that it shows all of the old rows or all of the new, never a mix.
 
-        Only if the columns change is the name missing for a moment in between.
+        It stays queryable throughout, unless columns are lost or retyped.
         """
-        if new.schema == old.schema:
-            self._move_to(new)
-        else:
+        kept = len(old.schema)
+        if new.schema[:kept] != old.schema:
             self.register(new)
+            return
+        if len(new.schema) > kept:
+            self._alter(f"ADD COLUMNS ({new.schema[kept:].toDDL()})")
+            self._alter(f"SET TBLPROPERTIES ('{COLUMNS_PROPERTY}' = '{_digest(new.schema.json())}')")
+        self._move_to(new)
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -114,7 +118,10 @@ class ExternalTable:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {literal(layer_folder)}")
 
     def _move_to(self, layout: Layout) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(layout.location)}")
+        self._alter(f"SET LOCATION {literal(layout.location)}")
+
+    def _alter(self, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
 
 def _digest(text: str) -> str:

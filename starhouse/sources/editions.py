@@ -16,13 +16,18 @@ from starhouse.sources.scratch import unique_name
 
 # Folders are named after the moment of their making, in UTC.
 FOLDER_TIME = "%Y%m%dT%H%M%S"
+SHELVES = "_editions"
 EDITION_MARK = "_EDITION"
 
 
 def shelf(place: str) -> str:
     """Where the coming and the former content of a folder lies. Readers of its parent skip names like this."""
     parent, name = place.rstrip("/").rsplit("/", 1)
-    return f"{parent}/_editions/{name}"
+    return f"{parent}/{SHELVES}/{name}"
+
+
+def shelves_in(spark: SparkSession, parent: str) -> list[str]:
+    return [f"{parent}/{SHELVES}/{name}" for name in files.names_in(spark, f"{parent}/{SHELVES}")]
 
 
 def new_folder(parent: str) -> str:

@@ -55,7 +55,7 @@ class PartitionedTable:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         """Give every partition as few files as the limit allows, and return the partitions that needed it.
 
-        The small files leave the folder, and stay with the step that replaced them.
+        The small files leave the folder for its shelf, where a retention job finds them.
         """
         if self._finish_last_step():
             self._show_in_catalog()
@@ -77,13 +77,17 @@ class PartitionedTable:
         self._take_step(f"{COMPACT}_", regrouped.write.option("maxRecordsPerFile", rows_per_file))
         return list(files_needed)
 
+    @property
+    def _shelf(self) -> str:
+        return editions.shelf(self.location)
+
     @property
     def _steps(self) -> str:
-        return f"{editions.shelf(self.location)}/steps"
+        return f"{self._shelf}/steps"
 
     def _take_step(self, name: str, writer: DataFrameWriter) -> None:
         self._finish_last_step()
-        draft = editions.new_folder(editions.shelf(self.location))
+        draft = editions.new_folder(self._shelf)
         writer.parquet(draft, partitionBy=self.column)
         files.move(self.spark, draft, f"{self._steps}/{len(files.names_in(self.spark, self._steps)):010d}_{name}")
         try:
@@ -100,7 +104,7 @@ class PartitionedTable:
             for partition in partitions:
                 written, place = f"{step}/{partition}", f"{self.location}/{partition}"
                 if name.split("_")[1] == COMPACT or not files.exists(self.spark, place):
-                    editions.put_in_place(self.spark, written, place, aside=f"{step}/replaced/{partition}")
+                    editions.put_in_place(self.spark, written, place, aside=editions.new_folder(self._shelf))
                     continue
                 for data_file in files.names_in(self.spark, written):
                     files.move(self.spark, f"{written}/{data_file}", f"{place}/{data_file}")

@@ -154,8 +154,9 @@ class Warehouse:
         oldest = max(self.current.number - keep + 1, 1)
         kept = [self.snapshot(number) for number in range(oldest, self.current.number + 1)]
         in_use = {folder for each in kept for layout in each.layouts.values() for folder in layout.folders}
-        homes = sorted({self.external(key).home for each in kept for key in each.layouts})
-        places = [place for home in homes for place in (home, editions.shelf(home))]
+        places = sorted({self.external(key).home for each in kept for key in each.layouts})
+        for layer in files.names_in(self.spark, self.root):
+            places += editions.shelves_in(self.spark, f"{self.root}/{layer}")
         return [old for place in places for old in editions.older_than(self.spark, place, grace) if old not in in_use]
 
     def external(self, key: str) -> ExternalTable:

@@ -64,6 +64,11 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, join)
         assert "skew=true" in executed_plan(join(rows, table, ["key"]))
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(RuntimeWarning, match="hot join key"):
+        lookup(spark.range(1), spark.range(1), ["id"])
+
+
 @pytest.mark.parametrize(
     ("text_length", "limit", "join"),
     [(1, "5000", "BroadcastHashJoin"), (1000, "5000", "SortMergeJoin"), (1, "-1", "SortMergeJoin")],
