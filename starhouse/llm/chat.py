@@ -71,7 +71,8 @@ def format_conversations(
     long = checkpoint_for_join(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
     part = F.expr(f"if(count IS NULL, 0, turn div {part_turns:d})")
     rows = lookup(rows, long, ["conv_id"], match_nulls=True).select(*rows.columns, part.alias("part"))
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    order = ["conv_id", "part", F.asc_nulls_last("turn"), "role", "text"]
+    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*order)
     work = partial(_format_parts, template, frozenset(loss_roles), part_turns)
     return ordered.mapInArrow(partial(_row_by_row, work, arrow_schema(FORMATTED)), FORMATTED)
 
