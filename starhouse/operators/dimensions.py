@@ -71,17 +71,18 @@ def no_members(incoming: DataFrame, dimension: Dimension) -> DataFrame:
     return incoming.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint")).select(dimension.columns).limit(0)
 
 
-def rows_to_write(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension rows that a load of ``members`` changes, as they will be, and new ones without a surrogate key.
+def as_loaded(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension rows of incoming ``members`` as a load leaves them, each with the ``_verdict`` of ``compare``.
 
     A stored row takes its member's attributes, even null ones, and keeps its key and any columns that the source
-    does not supply. Rows that stay as they are, those of absent members too, are not returned.
+    does not supply. A new member has no surrogate key yet.
     """
     key, attributes = dimension.key, dimension.attributes
-    kept = [quoted(name) for name in stored.columns if name.lower() not in (key, *attributes)]
-    differs = "".join(f" OR NOT {name} <=> _stored.{name}" for name in attributes)
+    kept = [f"_stored.{quoted(name)}" for name in stored.columns if name.lower() not in (key, *attributes)]
+    same = " AND ".join(f"{name} <=> _stored.{name}" for name in attributes) or "true"
+    verdict = f"CASE WHEN _stored IS NULL THEN 'new' WHEN {same} THEN 'unchanged' ELSE 'changed' END AS _verdict"
     paired = lookup(incoming, stored.selectExpr(key, "struct(*) AS _stored"), [key])
-    return paired.where(f"_stored IS NULL{differs}").selectExpr(key, *attributes, *[f"_stored.{name}" for name in kept])
+    return paired.selectExpr(key, *attributes, *kept, verdict)
 
 
 def compare(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:

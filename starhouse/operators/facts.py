@@ -13,8 +13,13 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Swap each business key for its surrogate key. No row is lost or multiplied; an unknown id gives null."""
-    for dimension, stored in dimensions.items():
-        rows = lookup(rows, key_map(stored, dimension), [dimension.key]).drop(dimension.key)
+    return with_mapped_keys(rows, {dimension: key_map(stored, dimension) for dimension, stored in dimensions.items()})
+
+
+def with_mapped_keys(rows: DataFrame, key_maps: Dimensions) -> DataFrame:
+    """The same, given a ``key_map`` for each dimension."""
+    for dimension, keys in key_maps.items():
+        rows = lookup(rows, keys, [dimension.key]).drop(dimension.key)
     return rows
 
 

@@ -7,7 +7,7 @@ The table is broadcast only behind a check of its size: Spark's own threshold, o
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -58,10 +58,13 @@ def byte_size(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({WORD_BYTES * (len(table.columns) + 1)}L{lengths}), 0)")
 
 
+def can_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= tuning(spark, "broadcastBytes", BROADCAST_BYTES)
+
+
 def with_join_hint(table: DataFrame, size: int) -> DataFrame:
     """Have a table of ``size`` bytes broadcast if that is small, and otherwise joined by sorting, which can spill."""
-    is_small = size <= tuning(table.sparkSession, "broadcastBytes", BROADCAST_BYTES)
-    return table.hint("broadcast" if is_small else "merge")
+    return table.hint("broadcast" if can_broadcast(table.sparkSession, size) else "merge")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

@@ -1,20 +1,22 @@
 """From bronze to silver: enriching sales, checking them, and the optional cleansing jobs."""
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import total
+from starhouse.functions.names import quoted
 from starhouse.functions.text import is_missing, labels_of
 from starhouse.model import BUSINESS_GRAIN, SILVER_SALES, model_category, with_unit_price
 from starhouse.operators.joins import filled, having_key, lookup
 from starhouse.operators.merge import latest, union_all
-from starhouse.operators.quality import null_profile
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick
 from starhouse.session import run_together
+from starhouse.sources.scratch import write_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
 NULL_PROFILE = Table("audit", "sales_null_profile")
@@ -45,18 +47,27 @@ def findings(silver: DataFrame) -> DataFrame:
     return silver.where(f"{UNNAMED_DEALER} OR {EQUAL_NAMES}").withColumn("finding", finding)
 
 
-def report_checks(release: Release, silver: DataFrame) -> None:
-    """Publish the three data checks: nulls per column, unnamed dealers, and branches named like their dealer."""
-    reports = {NULL_PROFILE: null_profile(silver), FINDINGS: findings(silver)}
+def write_with_checks(release: Release, bronze: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Write silver and its three checks: nulls per column, unnamed dealers, and branches named like their dealer.
+
+    The nulls are counted while silver is written, and so are the caller's ``aggregates``, which are returned.
+    """
+    enriched = enrich(bronze)
+    nulls = {f"nulls_{place}": F.count_if(F.isnull(quoted(name))) for place, name in enumerate(enriched.columns)}
+    silver, found = write_measured(partial(release.replace, SILVER_SALES), enriched, **nulls, **aggregates)
+    profile = release.spark.range(1, numPartitions=1).selectExpr(*[f"{found.pop(name)}L" for name in nulls])
+    reports = {NULL_PROFILE: profile.toDF(*silver.columns), FINDINGS: findings(silver)}
     run_together(release.spark, [partial(release.replace, table, rows) for table, rows in reports.items()])
+    return found
 
 
 def load(warehouse: Warehouse, bronze: DataFrame, with_checks: bool = True) -> str:
     """Replace silver with the enriched rows, and return its folder, which never moves. The checks remove no row."""
     with warehouse.release() as release:
-        silver = release.replace(SILVER_SALES, enrich(bronze))
         if with_checks:
-            report_checks(release, silver)
+            write_with_checks(release, bronze)
+        else:
+            release.replace(SILVER_SALES, enrich(bronze))
     return warehouse.location(SILVER_SALES)
 
 

@@ -28,23 +28,24 @@ from starhouse.model import (
     WIDE_COLUMNS,
     with_unit_price,
 )
-from starhouse.operators.dimensions import Dimension, members, no_members, rows_to_write
-from starhouse.operators.facts import Dimensions, to_grain, with_members, with_surrogate_keys
-from starhouse.operators.joins import byte_size, filled, lacking_key, with_join_hint
+from starhouse.operators.dimensions import Dimension, as_loaded, key_map, members, no_members
+from starhouse.operators.facts import Dimensions, to_grain, with_mapped_keys, with_members, with_surrogate_keys
+from starhouse.operators.joins import byte_size, can_broadcast, lacking_key, with_join_hint
 from starhouse.operators.merge import union_all
 from starhouse.operators.ordering import WIDE_NUMBER, number_rows
 from starhouse.operators.quality import row_changes
 from starhouse.plans import silver
 from starhouse.plans.loading import batch, batch_numbers
-from starhouse.plans.upserts import Growth, upsert_table
+from starhouse.plans.upserts import Offer, merge, offer, upsert_table
 from starhouse.session import run_together, running_ahead
-from starhouse.sources.scratch import checkpoint_measured, write_measured
+from starhouse.sources.scratch import checkpoint_measured
 from starhouse.sources.warehouse import NotLoadedError, Release, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 LOAD_LOG = Table("audit", "load_log")
 LOG_COUNTS = ["batch_rows", "branch_rows", "dealer_rows", "model_rows", "date_rows", "fact_rows"]
+FACT_TOTALS = {"rows": "count(*)", "revenue": f"sum(CAST(revenue AS {WIDE_NUMBER}))"}
 # What a stream remembers of the batches that its rows came in, so that the gold tables need not.
 STREAMED_GRAINS = Table("silver", "streamed_grains")
 STREAMED_MEMBERS = {each: Table("silver", f"streamed_{each.name}_members") for each in DIMENSIONS if each.attributes}
@@ -80,10 +81,16 @@ class StagedLoad:
 
 @dataclass(frozen=True)
 class KeyedLoad:
-    """A staged load with the release that holds its silver tables and upserted dimensions."""
+    """A staged load, the release that holds its silver tables and upserted dimensions, and its members' keys."""
 
     staged: StagedLoad
     release: Release
+    keys: Dimensions
+
+    def with_grains(self) -> tuple["KeyedLoad", Offer]:
+        """Compute the load's fact rows. Its sales meet the keys of their own members, not the whole dimensions."""
+        sales = with_mapped_keys(self.release.read(SILVER_SALES).drop(*GRAIN), self.keys)
+        return self, offer(_to_fact_grain(sales, self.staged.version), "revenue")
 
 
 def run(
@@ -105,22 +112,24 @@ def load(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None = None) -
 
     A grain's measures are replaced, not added to, so a batch must carry all rows of every grain it touches.
     """
-    _publish(warehouse, _keyed(warehouse.draft(), _stage(warehouse, bronze, batch_no)))
+    _publish(warehouse, *_keyed(warehouse.draft(), _stage(warehouse, bronze, batch_no)).with_grains())
 
 
 def load_new_batches(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Load, one at a time, the batches after the last finished one. This also resumes a load that stopped.
 
-    While a batch's fact is merged, silver and the dimensions of the next ones are already being written. They are
-    published strictly in order, so the result is that of calling ``load`` for each batch.
+    While a batch's fact is merged, silver, the dimensions and the sums of the next ones are already being made.
+    They are published strictly in order, so the result is that of calling ``load`` for each batch.
     """
     spark, numbers = warehouse.spark, batch_numbers(bronze, after=warehouse.current.notes.get(LAST_BATCH))
     with running_ahead(spark, [partial(_stage, warehouse, bronze, number) for number in numbers]) as staged_loads:
         # One background thread steps through the loads, since each needs the keys that the one before it issued.
         in_turn = _keyed_in_turn(warehouse, staged_loads)
         with running_ahead(spark, [partial(next, in_turn) for _ in numbers], at_once=1) as keyed_loads:
-            for keyed in keyed_loads:
-                _publish(warehouse, keyed)
+            summing = map(KeyedLoad.with_grains, keyed_loads)
+            with running_ahead(spark, [partial(next, summing) for _ in numbers], at_once=1) as summed_loads:
+                for keyed, grains in summed_loads:
+                    _publish(warehouse, keyed, grains)
     if not warehouse.exists(LOAD_LOG):
         # Even without any batch, readers should find the tables.
         load(warehouse, bronze.limit(0))
@@ -140,7 +149,7 @@ def full_refresh(warehouse: Warehouse, bronze: DataFrame) -> None:
             release.restore(table, warehouse.snapshot(0))
         release.notes.update({KEY_FLOORS: None, LAST_BATCH: None})
         _note_start(release)
-        _upsert_fact(release, _keyed(release, _stage(warehouse, bronze, None)).staged)
+        _upsert_fact(release, *_keyed(release, _stage(warehouse, bronze, None)).with_grains())
 
 
 def undo_last_load(warehouse: Warehouse) -> None:
@@ -215,16 +224,20 @@ def wide_sales(warehouse: Warehouse) -> DataFrame:
 def fact_grains(sales: DataFrame, dimensions: Dimensions, version: str | None = None) -> DataFrame:
     """Sales as fact rows, one per combination of the four surrogate keys."""
     keyed = with_surrogate_keys(sales.select(*BUSINESS_GRAIN, *MEASURES, *filter(None, [version])), dimensions)
+    return _to_fact_grain(keyed, version)
+
+
+def _to_fact_grain(keyed: DataFrame, version: str | None) -> DataFrame:
     return with_unit_price(to_grain(keyed, GRAIN, MEASURES, version)).select(FACT_COLUMNS)
 
 
-def merge_fact(release: Release, grains: DataFrame) -> Growth:
+def merge_fact(release: Release, grains: DataFrame) -> None:
     """Null keys match each other here; otherwise every replay would insert the sales of unknown members again."""
-    return upsert_table(release, FACT_SALES, grains, GRAIN, match_nulls=True, known_unique=True, amount="revenue")
+    upsert_table(release, FACT_SALES, grains, GRAIN, match_nulls=True, known_unique=True)
 
 
-def upsert_dimensions(release: Release, incoming: Dimensions) -> None:
-    """Create or upsert dimension tables with their ``members``, side by side.
+def upsert_dimensions(release: Release, incoming: Dimensions) -> Dimensions:
+    """Create or upsert dimension tables with their ``members``, side by side, and return those members' ``key_map``.
 
     New members get gapless keys in the order of their ids, above all keys that the dimension or the fact has used.
     """
@@ -233,18 +246,20 @@ def upsert_dimensions(release: Release, incoming: Dimensions) -> None:
         partial(_upsert_dimension, release, dimension, rows, floors.get(dimension.surrogate_key, 0))
         for dimension, rows in incoming.items()
     ]
-    run_together(release.spark, upserts)
+    return dict(zip(incoming, run_together(release.spark, upserts)))
 
 
 def _key_floors(release: Release) -> Mapping[str, int]:
     """The highest keys of a fact that was loaded elsewhere. Issuing one of them would adopt its orphans.
 
-    The fact is scanned once. Later loads only use keys that the dimensions hold.
+    The fact is scanned once, for its totals too. Later loads only use keys that the dimensions hold.
     """
     if release.notes.get(KEY_FLOORS) is None:
-        highest = [f"greatest(max({key}), 0) AS {key}" for key in GRAIN]
-        exists = release.layout(FACT_SALES)
-        release.notes[KEY_FLOORS] = release.read(FACT_SALES).selectExpr(*highest).first().asDict() if exists else {}
+        release.notes[KEY_FLOORS] = {}
+        if release.layout(FACT_SALES):
+            found = _measure(release, FACT_SALES, {key: f"greatest(max({key}), 0)" for key in GRAIN} | FACT_TOTALS)
+            release.notes[KEY_FLOORS] = {key: found.pop(key) for key in GRAIN}
+            _note_totals(release, FACT_SALES, **found)
     return release.notes[KEY_FLOORS]
 
 
@@ -260,13 +275,11 @@ def _version_column(sales: DataFrame) -> str | None:
 
 
 def _stage(warehouse: Warehouse, bronze: DataFrame, batch_no: int | None) -> StagedLoad:
-    enriched = silver.enrich(bronze if batch_no is None else batch(bronze, batch_no))
-    version = _version_column(enriched)
+    rows = bronze if batch_no is None else batch(bronze, batch_no)
+    version = _version_column(rows)
     batches = {"first_batch": F.min(version), "last_batch": F.max(version)} if version else {}
     draft = warehouse.draft()
-    sales, written = write_measured(partial(draft.replace, SILVER_SALES), enriched, rows=F.count("*"), **batches)
-    silver.report_checks(draft, sales)
-    return StagedLoad(draft, **written)
+    return StagedLoad(draft, **silver.write_with_checks(draft, rows, rows=F.count("*"), **batches))
 
 
 def _totals(release: Release, table: Table, **aggregates: str) -> Mapping[str, int]:
@@ -276,6 +289,10 @@ def _totals(release: Release, table: Table, **aggregates: str) -> Mapping[str, i
         return dict.fromkeys(aggregates, 0)
     if noted and noted["of"] == layout.digest():
         return noted
+    return _measure(release, table, aggregates)
+
+
+def _measure(release: Release, table: Table, aggregates: Mapping[str, str]) -> dict[str, int]:
     measured = release.read(table).selectExpr(*aggregates.values()).first()
     return {name: int(value or 0) for name, value in zip(aggregates, measured)}
 
@@ -284,44 +301,56 @@ def _note_totals(release: Release, table: Table, **totals: int) -> None:
     release.notes[TOTALS[table]] = {"of": release.layout(table).digest(), **totals}
 
 
-def _upsert_dimension(release: Release, dimension: Dimension, incoming: DataFrame, floor: int) -> None:
+def _upsert_dimension(release: Release, dimension: Dimension, incoming: DataFrame, floor: int) -> DataFrame:
     table, key = DIMENSION_TABLES[dimension], dimension.surrogate_key
-    before = _totals(release, table, rows="count(*)", highest=f"max({key})")
     stored = release.read(table) if release.layout(table) else no_members(incoming, dimension)
-    news = rows_to_write(stored, incoming, dimension)
-    news, found = checkpoint_measured(news, new=F.count_if(F.isnull(key)), changed=F.count(key), size=byte_size(news))
+    loaded = as_loaded(stored, incoming, dimension)
+    counts = {verdict: F.expr(f"count_if(_verdict = '{verdict}')") for verdict in ("new", "changed")}
+    before, (loaded, found) = run_together(
+        release.spark,
+        [
+            partial(_totals, release, table, rows="count(*)", highest=f"max({key})"),
+            partial(checkpoint_measured, loaded, size=byte_size(loaded), **counts),
+        ],
+    )
 
     highest = max(before["highest"], floor)
-    added = number_rows(news.where(f"{key} IS NULL"), [dimension.key], key, highest + 1, counted=found["new"])
+    added, changed = (loaded.where(f"_verdict = '{verdict}'").drop("_verdict") for verdict in counts)
+    added = number_rows(added, [dimension.key], key, highest + 1, counted=found["new"])
     if found["changed"]:
-        changed = filled(news, [key])
         replaced = with_join_hint(changed.select(dimension.key, key), found["size"])
         release.replace(table, union_all([lacking_key(stored, replaced, [dimension.key, key]), changed, added]))
     elif found["new"] or not release.layout(table):
         release.append(table, added)
     _note_totals(release, table, rows=before["rows"] + found["new"], highest=highest + found["new"])
+    keyed = union_all([loaded.where("_verdict != 'new'"), added])
+    # What is small enough to be broadcast is small enough to be grouped in one task, without a shuffle.
+    keyed = keyed.coalesce(1) if can_broadcast(release.spark, found["size"]) else keyed
+    return with_join_hint(key_map(keyed, dimension), found["size"])
 
 
 def _keyed(release: Release, staged: StagedLoad) -> KeyedLoad:
     release.include(staged.silver_tables)
     sales = release.read(SILVER_SALES)
-    upsert_dimensions(release, {dimension: members(sales, dimension, staged.version) for dimension in DIMENSIONS})
-    return KeyedLoad(staged, release)
+    incoming = {dimension: members(sales, dimension, staged.version) for dimension in DIMENSIONS}
+    return KeyedLoad(staged, release, upsert_dimensions(release, incoming))
 
 
 def _keyed_in_turn(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> Iterator[KeyedLoad]:
     """Each load continues the dimensions of the one before it, whether or not those are published yet."""
-    release = None
+    release = warehouse.draft()
+    _key_floors(release)
     for staged in loads:
+        keyed = _keyed(release, staged)
         release = warehouse.draft(after=release)
-        yield _keyed(release, staged)
+        yield keyed
 
 
-def _publish(warehouse: Warehouse, keyed: KeyedLoad) -> None:
+def _publish(warehouse: Warehouse, keyed: KeyedLoad, grains: Offer) -> None:
     _note_start(keyed.release)
     warehouse.publish(keyed.release)
     with warehouse.release() as release:
-        _upsert_fact(release, keyed.staged)
+        _upsert_fact(release, keyed, grains)
     log.info("the star is loaded up to batch %s", warehouse.current.notes.get(LAST_BATCH))
 
 
@@ -332,27 +361,28 @@ def _note_start(release: Release) -> None:
         release.notes.update({BEFORE_LOAD: current.number, FACT_PENDING: True})
 
 
-def _upsert_fact(release: Release, staged: StagedLoad) -> None:
-    before = _totals(release, FACT_SALES, rows="count(*)", revenue=f"sum(CAST(revenue AS {WIDE_NUMBER}))")
-    growth = merge_fact(release, fact_grains(release.read(SILVER_SALES), read_dimensions(release), staged.version))
-    _note_totals(release, FACT_SALES, rows=before["rows"] + growth.rows, revenue=before["revenue"] + growth.amount)
-    release.notes[FACT_PENDING] = None
-
-    batch_no, previous = staged.last_batch, release.notes.get(LAST_BATCH)
+def _upsert_fact(release: Release, keyed: KeyedLoad, grains: Offer) -> None:
+    before = _totals(release, FACT_SALES, **FACT_TOTALS)
+    upsert = merge(release, FACT_SALES, grains, GRAIN, match_nulls=True)
+    totals = {"rows": before["rows"] + upsert.growth.rows, "revenue": before["revenue"] + upsert.growth.amount}
+    batch_no, previous = keyed.staged.last_batch, release.notes.get(LAST_BATCH)
     at_start = release.warehouse.snapshot(release.notes[BEFORE_LOAD])
-    changed = any(release.layout(table) != at_start.layouts.get(table.key) for table in GOLD_TABLES)
-    if not changed and previous is not None and (batch_no is None or batch_no <= previous):
+    changes = upsert.changes or any(release.layout(table) != at_start.layouts.get(table.key) for table in GOLD_TABLES)
+
+    if not changes and previous is not None and (batch_no is None or batch_no <= previous):
         release.notes[BEFORE_LOAD] = at_start.notes.get(BEFORE_LOAD)
-        return
-    if batch_no is None and staged.rows:
-        batch_no = (previous or 0) + 1
-    _log_load(release, batch_no, staged.rows)
-    release.notes[LAST_BATCH] = max((number for number in (batch_no, previous) if number is not None), default=None)
+    else:
+        if batch_no is None and keyed.staged.rows:
+            batch_no = (previous or 0) + 1
+        run_together(release.spark, [upsert.write, partial(_log_load, release, batch_no, keyed.staged.rows, totals)])
+        release.notes[LAST_BATCH] = max((number for number in (batch_no, previous) if number is not None), default=None)
+    _note_totals(release, FACT_SALES, **totals)
+    release.notes[FACT_PENDING] = None
 
 
-def _log_load(release: Release, batch_no: int | None, batch_rows: int) -> None:
+def _log_load(release: Release, batch_no: int | None, batch_rows: int, fact: Mapping[str, int]) -> None:
     """Record the control totals that the upserts have carried forward. A load without rows gets no entry."""
-    number, fact = f"int({'NULL' if batch_no is None else batch_no})", release.notes[TOTALS[FACT_SALES]]
+    number = f"int({'NULL' if batch_no is None else batch_no})"
     counts = {f"{each.name}_rows": release.notes[TOTALS[table]]["rows"] for each, table in DIMENSION_TABLES.items()}
     counts |= {"batch_rows": batch_rows, "fact_rows": fact["rows"]}
     entry = release.spark.range(0 if batch_no is None else 1, numPartitions=1).selectExpr(

@@ -11,7 +11,7 @@ from starhouse.functions.text import ascii_upper, labels_of, stripped
 from starhouse.model import BUSINESS_GRAIN, DIMENSIONS, FACT_COLUMNS, FACT_SALES, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.conform import FieldRule, conform
 from starhouse.operators.dimensions import Dimension, members
-from starhouse.operators.facts import sum_by, with_surrogate_keys
+from starhouse.operators.facts import sum_by, with_mapped_keys
 from starhouse.operators.joins import checkpoint_for_join, filled, lacking_key, lookup
 from starhouse.operators.merge import union_all
 from starhouse.operators.ordering import WIDE_NUMBER
@@ -127,9 +127,9 @@ def _load_gold(release: Release, sales: DataFrame) -> DataFrame:
 
     Outside senders may write any number. A grain's sum beyond a bigint is null in the fact, and does not stop the load.
     """
-    star.upsert_dimensions(release, {dimension: _latest_named(sales, dimension) for dimension in DIMENSIONS})
+    keys = star.upsert_dimensions(release, {dimension: _latest_named(sales, dimension) for dimension in DIMENSIONS})
     exact = sales.withColumns({measure: F.col(measure).cast(WIDE_NUMBER) for measure in MEASURES})
-    by_feed = sum_by(with_surrogate_keys(exact, star.read_dimensions(release)), [*GRAIN, "origin"], MEASURES)
+    by_feed = sum_by(with_mapped_keys(exact, keys), [*GRAIN, "origin"], MEASURES)
     earlier, by_feed = release.read(GRAINS_BY_FEED, like=by_feed), release.replace(GRAINS_BY_FEED, by_feed)
     narrowed = {measure: F.col(measure).try_cast("bigint") for measure in MEASURES}
     grains = with_unit_price(sum_by(by_feed, GRAIN, MEASURES).withColumns(narrowed)).select(FACT_COLUMNS)

@@ -4,7 +4,7 @@ The stored rows are only scanned, and matched with the incoming keys; none of th
 a new folder. A stored folder is written again only if it holds a row that has to go.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from starhouse.functions.names import quoted
 from starhouse.operators.joins import byte_size, having_key, lacking_key, lookup, with_join_hint
 from starhouse.operators.merge import require_unique, union_all
 from starhouse.operators.ordering import WIDE_NUMBER
-from starhouse.sources.scratch import checkpoint_measured, write_measured
+from starhouse.sources.scratch import checkpoint_measured
 from starhouse.sources.warehouse import Release, Table
 
 # The folders that hold a row, as one bit for each of its table's.
@@ -29,13 +29,30 @@ class Stored(NamedTuple):
     folders: int
 
 
-class Growth(NamedTuple):
-    """What an upsert added to a table's number of rows, and to its total of one amount."""
+class Totals(NamedTuple):
+    """A number of rows and their total of one amount, or by how much those have grown."""
 
     rows: int
     amount: int
 
 
+class Offer(NamedTuple):
+    """The checkpointed source of a merge, with one row per key, and what was measured of it."""
+
+    rows: DataFrame
+    size: int
+    amount: str
+    totals: Totals
+
+
+class Merge(NamedTuple):
+    """By how much a merge lets its table grow, whether it changes anything, and the job that carries it out."""
+
+    growth: Totals
+    changes: bool
+    write: Callable[[], object]
+
+
 def located(release: Release, table: Table, like: DataFrame) -> DataFrame:
     """A table's rows, each with the bit of its folder. A missing table has no rows, in the shape of ``like``."""
     layout = release.layout(table)
@@ -83,26 +100,35 @@ def upsert_table(
     keys: Sequence[str],
     match_nulls: bool = False,
     known_unique: bool = False,
-    amount: str = "0",
-) -> Growth:
-    """Type 1 merge: a source row replaces all stored rows of its key, nulls included, or is inserted.
-
-    A missing table is created. A source row that is stored already, exactly and once, is skipped, so merging the
-    same rows again writes nothing. ``amount`` is a whole-number SQL expression whose total the caller follows.
+) -> None:
+    """Create the table from the source, or ``merge`` the source into it.
 
     A source that repeats a key is refused with ``DuplicateKeyError`` before anything is written. Pass
     ``known_unique`` to save that pass when the source was just grouped by the keys.
     """
     if not known_unique:
         require_unique(source, keys, match_nulls)
-    totals = {"rows": F.count("*"), "amount": _exact_total(amount)}
-    if not release.layout(table):
-        _, offered = write_measured(partial(release.replace, table), source, **totals)
-        return Growth(offered["rows"], int(offered["amount"]))
+    if release.layout(table):
+        merge(release, table, offer(source), keys, match_nulls).write()
+    else:
+        release.replace(table, source)
+
+
+def offer(source: DataFrame, amount: str = "0") -> Offer:
+    """Compute the source of a merge. ``amount`` is a whole-number SQL expression whose total the caller follows."""
+    rows, found = checkpoint_measured(source, size=byte_size(source), rows=F.count("*"), total=_exact_total(amount))
+    return Offer(rows, found["size"], amount, Totals(found["rows"], int(found["total"])))
+
 
-    source, offered = checkpoint_measured(source, size=byte_size(source), **totals)
-    stored = located(release, table, source)
-    matches = _matches(stored, with_join_hint(source, offered["size"]), keys, match_nulls, amount)
+def merge(release: Release, table: Table, source: Offer, keys: Sequence[str], match_nulls: bool = False) -> Merge:
+    """Work out a Type 1 merge: a source row replaces all stored rows of its key, nulls included, or is inserted.
+
+    A source row that is stored already, exactly and once, is skipped, so merging the same rows again writes nothing.
+    """
+    if not release.layout(table):
+        return Merge(source.totals, True, partial(release.replace, table, source.rows))
+    stored = located(release, table, source.rows)
+    matches = _matches(stored, with_join_hint(source.rows, source.size), keys, match_nulls, source.amount)
     matches, met = checkpoint_measured(
         matches,
         rows=_exact_total("_rows"),
@@ -111,11 +137,13 @@ def upsert_table(
         folders=F.expr(f"coalesce(bit_or(if(_same, 0, {FOLDERS})), 0)"),
         size=byte_size(matches),
     )
-    if met["unchanged"] < offered["rows"]:
-        matches = with_join_hint(matches, met["size"])
-        news = lacking_key(source, matches.where("_same"), keys, match_nulls) if met["unchanged"] else source
-        exchange(release, table, Stored(matches.where("NOT _same"), met["folders"]), news, keys, match_nulls)
-    return Growth(offered["rows"] - int(met["rows"]), int(offered["amount"]) - int(met["amount"]))
+    growth = Totals(source.totals.rows - int(met["rows"]), source.totals.amount - int(met["amount"]))
+    if met["unchanged"] == source.totals.rows:
+        return Merge(growth, False, lambda: None)
+    matches = with_join_hint(matches, met["size"])
+    news = lacking_key(source.rows, matches.where("_same"), keys, match_nulls) if met["unchanged"] else source.rows
+    outgoing = Stored(matches.where("NOT _same"), met["folders"])
+    return Merge(growth, True, partial(exchange, release, table, outgoing, news, keys, match_nulls))
 
 
 def _matches(stored: DataFrame, source: DataFrame, keys: Sequence[str], match_nulls: bool, amount: str) -> DataFrame:

@@ -20,6 +20,12 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats a few hundred generated classes with every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without their stage's number in the name, equal classes from different plans are compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # All sessions use the same jars, so they can share those classes too; every stream has a session of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each sort and hash table starts by clearing one page. This size still lets a task address 32 GiB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +33,8 @@ START_SETTINGS = {
 SQL_DEFAULTS = {
     # Shipping a dimension of this size costs far less than shuffling the sales to meet it.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Spark describes a plan for its web page whenever it adapts it, even with that page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

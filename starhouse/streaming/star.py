@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.model import DIMENSIONS, FACT_COLUMNS, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.dimensions import Dimension, members
-from starhouse.operators.facts import to_grain, with_surrogate_keys
+from starhouse.operators.facts import to_grain, with_mapped_keys
 from starhouse.operators.joins import checkpoint_for_join, having_key
 from starhouse.plans import dealers, silver, star
 from starhouse.plans.upserts import exchange, stored_for
@@ -38,9 +38,7 @@ def upsert_delivery(release: Release, sales: DataFrame) -> None:
             release.append(STREAMED_AFTER_LOAD, finished)
 
     standing = run_together(release.spark, [partial(_standing_members, release, sales, each) for each in DIMENSIONS])
-    star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing)))
-
-    keyed = with_surrogate_keys(sales, star.read_dimensions(release))
+    keyed = with_mapped_keys(sales, star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing))))
     delivered = checkpoint_for_join(to_grain(keyed, GRAIN, MEASURES, version="batch_no"))
     earlier = having_key(release.read(star.STREAMED_GRAINS, like=delivered), delivered, GRAIN, match_nulls=True)
     grains = with_unit_price(to_grain(earlier.union(delivered), GRAIN, MEASURES, version="batch_no"))
