@@ -36,6 +36,18 @@ def lacking_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nu
     return _join(rows, table, keys, "left_anti", match_nulls)
 
 
+def narrowed(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """At least the rows whose key is in the table, nulls matching; for an exact join to follow.
+
+    Hashes of the keys can be broadcast long after the table cannot. Beyond that too, all rows are returned.
+    """
+    if not can_broadcast(rows.sparkSession, 2 * WORD_BYTES * table_rows):
+        return rows
+    alike = [F.col(quoted(field.name)).try_cast(field.dataType) for field in rows.select(*map(quoted, keys)).schema]
+    hashes = F.broadcast(table.select(F.xxhash64(*alike).alias("_hash")))
+    return rows.join(hashes, F.xxhash64(*map(quoted, keys)) == F.col("_hash"), "left_semi")
+
+
 def filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
     return rows.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
@@ -51,11 +63,11 @@ def checkpoint_for_join(table: DataFrame) -> DataFrame:
     return with_join_hint(stored, found["size"])
 
 
-def byte_size(table: DataFrame) -> Column:
-    """An aggregate for the memory that a table's columns take: a word per row and per value, plus all text."""
+def byte_size(table: DataFrame, where: str = "true") -> Column:
+    """An aggregate for the memory that some rows of a table take: a word per row and per value, plus all text."""
     texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, FIXED_WIDTH_TYPES)]
     lengths = "".join(f" + coalesce(octet_length(string({name})), 0)" for name in texts)
-    return F.expr(f"coalesce(sum({WORD_BYTES * (len(table.columns) + 1)}L{lengths}), 0)")
+    return F.expr(f"coalesce(sum(if({where}, {WORD_BYTES * (len(table.columns) + 1)}L{lengths}, 0)), 0)")
 
 
 def can_broadcast(spark: SparkSession, size: int) -> bool:

@@ -113,25 +113,26 @@ def integrity_report(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     The fact is scanned once and counted by grain. The use of every key follows from those counts.
     """
-    keys = ", ".join(f"'{dimension.name}', bigint({dimension.surrogate_key})" for dimension in dimensions)
-    grains = fact.groupBy(*[dimension.surrogate_key for dimension in dimensions]).count()
-    used = grains.selectExpr(f"stack({len(dimensions) + 1}, {keys}, 'fact', NULL) AS (subject, key)", "count AS facts")
-    listed = [
-        stored.selectExpr(
-            f"'{each.name}' AS subject", f"{each.surrogate_key} AS key", "1 AS listings", f"string({each.key}) AS id"
-        )
-        for each, stored in dimensions.items()
-    ]
-    per_key = union_all([used, *listed]).groupBy("subject", "key").agg(
-        total("facts").alias("facts"), F.count("facts").alias("grains"), total("listings").alias("listings")
+    keys = [dimension.surrogate_key for dimension in dimensions]
+    grains = fact.groupBy(*keys).agg(F.count("*").alias("facts"))
+    used = grains.select(F.posexplode(F.array(*keys)).alias("dimension", "key"), "facts")
+    listed = union_all(
+        stored.selectExpr(f"{place} AS dimension", f"{each.surrogate_key} AS key", f"string({each.key}) AS id")
+        for place, (each, stored) in enumerate(dimensions.items())
     )
-    per_id = union_all(listed).groupBy("subject", "id").agg(F.count("*").alias("bearers"))
-    names = ["fact", *(dimension.name for dimension in dimensions)]
-    subjects = fact.sparkSession.range(1).select(F.explode(F.lit(names)).alias("subject"))
-    counts = union_all([per_key, per_id, subjects]).groupBy("subject")
+    per_key = union_all([used, listed.withColumn("listings", F.lit(1))]).groupBy("dimension", "key")
+    sums = [total(name).alias(name) for name in ("facts", "listings")]
+    per_key = per_key.agg(*sums, F.count("facts").alias("grains"))
+    per_id = listed.groupBy("dimension", "id").agg(F.count("*").alias("bearers"))
+    every_dimension = fact.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS dimension")
+    counts = union_all([per_key, per_id, every_dimension]).groupBy("dimension")
     counts = counts.agg(*[total(F.expr(amount)).alias(name) for name, amount in INTEGRITY_CHECKS.items()])
-    listed_checks = counts.unpivot(["subject"], list(INTEGRITY_CHECKS), "check_name", "violations")
-    return listed_checks.where("(subject = 'fact') = (check_name = 'duplicate_grain')")
+
+    # Every dimension has seen all grains, so any one of them can report their repeats.
+    of_fact, name = F.col("check_name") == "duplicate_grain", F.lit([each.name for each in dimensions])
+    checks = counts.unpivot(["dimension"], list(INTEGRITY_CHECKS), "check_name", "violations")
+    subject = F.when(of_fact, "fact").otherwise(name[F.col("dimension")]).alias("subject")
+    return checks.where(~of_fact | (F.col("dimension") == 0)).select(subject, "check_name", "violations")
 
 
 def key_high_water(fact: DataFrame, dimensions: Dimensions) -> DataFrame:

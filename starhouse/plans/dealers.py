@@ -105,12 +105,12 @@ def absorb_changes(release: Release, table: Table, changes: DataFrame, attribute
 
     restarts = checkpoint_for_join(changes.groupBy("dealer_id").agg(F.min("changed_at").alias("_since")))
     stored = lookup(located(release, table, changes), restarts, ["dealer_id"])
-    before = pick(stored.where("coalesce(valid_to, _since) >= _since"))
+    before = pick(stored.where("coalesce(valid_to, _since) >= _since"), ["dealer_id", "valid_from"])
     in_force = before.rows.where("valid_from < _since").selectExpr("dealer_id", "valid_from AS changed_at", attribute)
     recent = release.read(log).where(F.col("changed_at") >= F.lit(found["since"]).cast("timestamp_ntz"))
     replayed = lookup(recent, restarts, ["dealer_id"]).where("changed_at >= _since")
     after = history.versions(union_all([replayed, in_force]), tracked)
-    return before.rows.drop("_since"), exchange(release, table, before, after, ["dealer_id", "valid_from"])
+    return before.rows.drop("_since"), exchange(release, table, before, after)
 
 
 def keep_territory_history(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -132,9 +132,9 @@ def keep_master(warehouse: Warehouse, changes: DataFrame) -> None:
 def apply_to_master(release: Release, changes: DataFrame) -> None:
     """Keep each dealer's deciding change. A delete stays as a tombstone, so that no older change can revive it."""
     columns = [*MASTER_COLUMNS, "is_deleted"]
-    incoming = deciding_changes(changes.withColumn("is_deleted", F.expr(IS_DELETE)), columns)
+    incoming = checkpoint(deciding_changes(changes.withColumn("is_deleted", F.expr(IS_DELETE)), columns))
     stored = stored_for(release, MASTER, incoming, ["dealer_id"])
-    exchange(release, MASTER, stored, deciding_changes(stored.rows.unionByName(incoming), columns), ["dealer_id"])
+    exchange(release, MASTER, stored, deciding_changes(stored.rows.unionByName(incoming), columns))
 
 
 def release_sales_with_dealer(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starhouse.model import BUSINESS_GRAIN, MEASURES, model_category, with_unit_price
 from starhouse.operators.facts import sum_by
-from starhouse.operators.joins import having_key, lookup
+from starhouse.operators.joins import lookup
 from starhouse.operators.merge import union_all
 from starhouse.plans.loading import apply_batches
-from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick, stored_for
+from starhouse.plans.upserts import FOLDERS, exchange, located_near, pick, stored_for
 from starhouse.session import run_together
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
@@ -34,23 +34,20 @@ def _sum_to_grain(rows: DataFrame) -> DataFrame:
 
 
 def _publish_changes(release: Release, batch_no: int, grains: DataFrame) -> None:
-    """Upsert one batch's sums. Of the stored fact, only the rows of the batch's grains go further than the scan."""
-    stored = located(release, SALES_BY_GRAIN, grains)
-    stored = having_key(stored, keys_of(grains, BUSINESS_GRAIN), BUSINESS_GRAIN, match_nulls=True)
+    """Upsert one batch's sums. They are looked up in the stored fact, of which nothing is aggregated again."""
+    stored = located_near(release, SALES_BY_GRAIN, grains, BUSINESS_GRAIN)
     stored = stored.withColumnsRenamed(dict(zip(MEASURES, OLD_MEASURES)))
     restated = " OR ".join(f"NOT {measure} <=> old_{measure}" for measure in MEASURES)
     paired = lookup(grains, stored, BUSINESS_GRAIN, match_nulls=True).where(f"{FOLDERS} IS NULL OR {restated}")
     kind = f"if({FOLDERS} IS NULL, 'insert', 'update') AS change_kind"
     columns = [f"{batch_no} AS batch_no", *BUSINESS_GRAIN, kind, *OLD_MEASURES, *MEASURES]
-    changes = pick(paired.selectExpr(*columns, FOLDERS))
-
-    updates = changes._replace(rows=changes.rows.where("change_kind = 'update'"))
+    changes = pick(paired.selectExpr(*columns, FOLDERS), BUSINESS_GRAIN)
     standing = changes.rows.select(grains.columns)
     run_together(
         release.spark,
         [
             partial(release.append, SALES_CHANGES, changes.rows),
-            partial(exchange, release, SALES_BY_GRAIN, updates, standing, BUSINESS_GRAIN, match_nulls=True),
+            partial(exchange, release, SALES_BY_GRAIN, changes, standing, match_nulls=True),
         ],
     )
 
@@ -81,6 +78,6 @@ def _refresh_summary(release: Release, batch_no: int, entries: DataFrame) -> Non
         release.spark,
         [
             partial(release.replace, MONTHLY_SUMMARY, summary),
-            partial(exchange, release, SUMMARY_LEDGER, superseded, entries, ["sale_id"]),
+            partial(exchange, release, SUMMARY_LEDGER, superseded, entries),
         ],
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.model import MEASURES
-from starhouse.operators.joins import having_key, lookup
+from starhouse.operators.joins import lookup
 from starhouse.plans.loading import apply_batches
-from starhouse.plans.upserts import exchange, keys_of, located, pick
+from starhouse.plans.upserts import exchange, located_near, pick
 from starhouse.session import run_together
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
@@ -38,9 +38,8 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 def _book(open_days: int, release: Release, batch_no: int, versions: DataFrame) -> None:
     as_booked = ["sale_id", "new AS booked"]
-    booked = located(release, BOOKED_SALES, versions.selectExpr(*as_booked))
-    earlier = having_key(booked, keys_of(versions, ["sale_id"]), ["sale_id"])
-    posting = pick(lookup(versions, earlier, ["sale_id"]).where("NOT new <=> booked"))
+    earlier = located_near(release, BOOKED_SALES, versions.selectExpr(*as_booked), ["sale_id"])
+    posting = pick(lookup(versions, earlier, ["sale_id"]).where("NOT new <=> booked"), ["sale_id"])
 
     entries = F.expr(
         "inline(if(booked IS NULL, array(('sale' AS entry_kind, new AS entry, 1 AS sign)),"
@@ -55,11 +54,10 @@ def _book(open_days: int, release: Release, batch_no: int, versions: DataFrame)
         f"trunc(greatest(entry.sale_date, CAST(ingested_at AS DATE) - {open_days:d}), 'month') AS booked_month",
         *[f"sign * coalesce(entry.{measure}, 0) AS {measure}" for measure in MEASURES],
     )
-    corrected = posting._replace(rows=posting.rows.where("booked IS NOT NULL"))
     run_together(
         release.spark,
         [
             partial(release.append, LEDGER, posted),
-            partial(exchange, release, BOOKED_SALES, corrected, posting.rows.selectExpr(*as_booked), ["sale_id"]),
+            partial(exchange, release, BOOKED_SALES, posting, posting.rows.selectExpr(*as_booked)),
         ],
     )

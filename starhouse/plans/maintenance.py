@@ -86,7 +86,7 @@ def backfill_period(warehouse: Warehouse, bronze: DataFrame, first_date_id: str,
         current = candidates.join(newest, "sale_id").where("batch_no >= newest")
         rebuilt = star.fact_grains(having_key(current, period.select("date_id").distinct(), ["date_id"]), dimensions)
         dates = located(release, FACT_SALES, rebuilt).select("dim_date_id", FOLDERS).distinct()
-        exchange(release, FACT_SALES, pick(having_key(dates, period, ["dim_date_id"])), rebuilt, ["dim_date_id"])
+        exchange(release, FACT_SALES, pick(having_key(dates, period, ["dim_date_id"]), ["dim_date_id"]), rebuilt)
 
 
 def add_attributes(warehouse: Warehouse, dimension: Dimension, attributes: DataFrame) -> None:

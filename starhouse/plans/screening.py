@@ -55,7 +55,7 @@ def _screen(release: Release, batch_no: int, rows: DataFrame) -> None:
         [
             partial(release.append, PASSED, judged.where("outcome IS NULL").drop("reasons", "outcome")),
             partial(release.append, QUARANTINE, refused),
-            partial(exchange, release, DEALER_TOTALS, earlier, totals, ["dealer_id"]),
+            partial(exchange, release, DEALER_TOTALS, earlier, totals),
         ],
     )
 

@@ -14,7 +14,7 @@ from starhouse.operators.joins import filled, having_key, lookup
 from starhouse.operators.merge import latest, union_all
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
-from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick
+from starhouse.plans.upserts import FOLDERS, exchange, located_near, pick
 from starhouse.session import run_together
 from starhouse.sources.scratch import write_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
@@ -105,15 +105,15 @@ def keep_current_sales(warehouse: Warehouse, bronze: DataFrame) -> None:
 def _upsert_current_sales(release: Release, batch_no: int, rows: DataFrame) -> None:
     """Few of a batch's sales are stored already. They are found by id first, so that no wide row is shuffled for it."""
     incoming = rows.selectExpr("*", "1 AS version_count", f"{batch_no} AS first_batch_no")
-    stored = located(release, CURRENT_SALES, incoming)
+    stored = located_near(release, CURRENT_SALES, incoming, ["sale_id"])
     known = stored.selectExpr("sale_id", "struct(version_count, first_batch_no) AS old", FOLDERS)
-    superseded = pick(having_key(known, keys_of(rows, ["sale_id"]), ["sale_id"]))
+    superseded = pick(having_key(known, rows.select("sale_id"), ["sale_id"]), ["sale_id"])
     continued = {
         "version_count": F.expr("version_count + coalesce(old.version_count, 0)"),
         "first_batch_no": F.coalesce("old.first_batch_no", "first_batch_no"),
     }
     versions = lookup(incoming, superseded.rows, ["sale_id"]).withColumns(continued).drop("old")
-    exchange(release, CURRENT_SALES, superseded, versions, ["sale_id"])
+    exchange(release, CURRENT_SALES, superseded, versions)
 
 
 def fill_dealer_names(bronze: DataFrame, dealers: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starhouse.model import MEASURES
 from starhouse.operators.facts import sum_by
-from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, lacking_key, lookup, narrowed
 from starhouse.operators.merge import union_all
 from starhouse.operators.timeline import as_of
 from starhouse.plans.dealers import absorb_changes
 from starhouse.plans.loading import apply_batches
-from starhouse.plans.upserts import FOLDERS, exchange, keys_of, located, pick
+from starhouse.plans.upserts import FOLDERS, exchange, located, pick
 from starhouse.session import run_together
 from starhouse.sources.scratch import checkpoint
 from starhouse.sources.warehouse import Release, Table, Warehouse
@@ -50,13 +50,12 @@ def _load_batch(release: Release, batch_no: int, sales: DataFrame, changes: Data
     placed = as_of(candidates, starts, ["dealer_id"], "sale_date", ["sale_id"], "begun").selectExpr(
         *candidates.columns, "if(CAST(begun.valid_to AS DATE) <= sale_date, NULL, begun.territory) AS territory"
     )
-    news = pick(placed.where(~F.struct(*SALE, "territory").eqNullSafe(F.col("old"))))
-    replaced = news._replace(rows=news.rows.where("old IS NOT NULL"))
+    news = pick(placed.where(~F.struct(*SALE, "territory").eqNullSafe(F.col("old"))), ["sale_id"])
     run_together(
         release.spark,
         [
             partial(release.append, REPORTS, _report(release, batch_no, news.rows)),
-            partial(exchange, release, PLACED_SALES, replaced, news.rows.select(*SALE, "territory"), ["sale_id"]),
+            partial(exchange, release, PLACED_SALES, news, news.rows.select(*SALE, "territory")),
         ],
     )
 
@@ -67,9 +66,8 @@ def _to_be_placed(release: Release, sales: DataFrame, changes: DataFrame) -> Dat
     stored = located(release, PLACED_SALES, shape).select(*SALE, F.struct(*shape.columns).alias("old"), FOLDERS)
     since = checkpoint_for_join(changes.groupBy("dealer_id").agg(F.expr("CAST(min(changed_at) AS DATE) AS since")))
     unsettled = lookup(stored, since, ["dealer_id"]).where("sale_date >= since").drop("since")
-    delivered_ids = keys_of(sales, ["sale_id"])
-    superseded = having_key(stored.select("sale_id", "old", FOLDERS), delivered_ids, ["sale_id"])
-    return checkpoint(lookup(sales, superseded, ["sale_id"]).union(lacking_key(unsettled, delivered_ids, ["sale_id"])))
+    superseded = narrowed(stored.select("sale_id", "old", FOLDERS), sales, ["sale_id"], sales.count())
+    return checkpoint(lookup(sales, superseded, ["sale_id"]).union(lacking_key(unsettled, sales, ["sale_id"])))
 
 
 def _report(release: Release, batch_no: int, news: DataFrame) -> DataFrame:

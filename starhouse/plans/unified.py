@@ -137,7 +137,7 @@ def _load_gold(release: Release, sales: DataFrame) -> DataFrame:
     # A correction may have moved the last sale out of a grain that an earlier run loaded.
     emptied = stored_for(release, FACT_SALES, lacking_key(earlier, by_feed, GRAIN), GRAIN)
     if emptied.folders:
-        exchange(release, FACT_SALES, emptied, grains.limit(0), GRAIN)
+        exchange(release, FACT_SALES, emptied, grains.limit(0))
     return by_feed
 
 

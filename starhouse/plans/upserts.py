@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.names import quoted
-from starhouse.operators.joins import byte_size, having_key, lacking_key, lookup, with_join_hint
+from starhouse.operators.joins import byte_size, having_key, lacking_key, lookup, narrowed, with_join_hint
 from starhouse.operators.merge import require_unique, union_all
 from starhouse.operators.ordering import WIDE_NUMBER
 from starhouse.sources.scratch import checkpoint_measured
@@ -23,9 +23,10 @@ FOLDERS = "_folders"
 
 
 class Stored(NamedTuple):
-    """Some rows of a table, checkpointed and ready to be joined, and the bits of the folders that they lie in."""
+    """Checkpointed rows, the keys of those that are stored in a table, and the bits of the folders they lie in."""
 
     rows: DataFrame
+    keys: DataFrame
     folders: int
 
 
@@ -60,35 +61,33 @@ def located(release: Release, table: Table, like: DataFrame) -> DataFrame:
     return union_all(rows.selectExpr("*", f"{1 << place}L AS {FOLDERS}") for place, rows in enumerate(parts))
 
 
-def keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of checkpointed rows, measured, so that a table is not shuffled to meet few of them."""
-    wanted = incoming.select(*keys)
-    return with_join_hint(wanted, wanted.agg(byte_size(wanted)).first()[0])
+def located_near(release: Release, table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``located`` rows that may have the key of an incoming row, so that the others need not be shuffled."""
+    stored = located(release, table, incoming)
+    return narrowed(stored, incoming, keys, incoming.count()) if release.layout(table) else stored
 
 
-def pick(chosen: DataFrame) -> Stored:
-    """Compute a choice of ``located`` rows once."""
-    measures = {"folders": F.bit_or(FOLDERS), "size": byte_size(chosen)}
-    rows, found = checkpoint_measured(chosen, **measures)
-    return Stored(with_join_hint(rows.drop(FOLDERS), found["size"]), found["folders"] or 0)
+def pick(chosen: DataFrame, keys: Sequence[str]) -> Stored:
+    """Compute a choice of rows once. Those with a folder are stored rows, or stand for them."""
+    is_stored = f"{FOLDERS} IS NOT NULL"
+    rows, found = checkpoint_measured(
+        chosen, folders=F.bit_or(FOLDERS), size=byte_size(chosen), key_size=byte_size(chosen.select(*keys), is_stored)
+    )
+    stored_keys = with_join_hint(rows.where(is_stored).select(*keys), found["key_size"])
+    return Stored(with_join_hint(rows.drop(FOLDERS), found["size"]), stored_keys, found["folders"] or 0)
 
 
 def stored_for(release: Release, table: Table, incoming: DataFrame, keys: Sequence[str]) -> Stored:
     """The stored rows that have the key of an incoming row."""
-    return pick(having_key(located(release, table, incoming), keys_of(incoming, keys), keys))
+    return pick(having_key(located_near(release, table, incoming, keys), incoming.select(*keys), keys), keys)
 
 
 def exchange(
-    release: Release,
-    table: Table,
-    outgoing: Stored,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    match_nulls: bool = False,
+    release: Release, table: Table, outgoing: Stored, incoming: DataFrame, match_nulls: bool = False
 ) -> DataFrame:
     """Take the rows with the outgoing keys out of a table and add the incoming ones. Returns those as written."""
     folders = release.layout(table).folders if outgoing.folders else ()
-    without = partial(lacking_key, table=outgoing.rows.select(*keys), keys=keys, match_nulls=match_nulls)
+    without = partial(lacking_key, table=outgoing.keys, keys=outgoing.keys.columns, match_nulls=match_nulls)
     edits = {folder: without for place, folder in enumerate(folders) if outgoing.folders >> place & 1}
     return release.append(table, incoming, edits)
 
@@ -135,15 +134,17 @@ def merge(release: Release, table: Table, source: Offer, keys: Sequence[str], ma
         amount=_exact_total("_amount"),
         unchanged=F.count_if("_same"),
         folders=F.expr(f"coalesce(bit_or(if(_same, 0, {FOLDERS})), 0)"),
-        size=byte_size(matches),
+        same_size=byte_size(matches.select(*keys), "_same"),
+        stale_size=byte_size(matches.select(*keys), "NOT _same"),
     )
     growth = Totals(source.totals.rows - int(met["rows"]), source.totals.amount - int(met["amount"]))
     if met["unchanged"] == source.totals.rows:
         return Merge(growth, False, lambda: None)
-    matches = with_join_hint(matches, met["size"])
-    news = lacking_key(source.rows, matches.where("_same"), keys, match_nulls) if met["unchanged"] else source.rows
-    outgoing = Stored(matches.where("NOT _same"), met["folders"])
-    return Merge(growth, True, partial(exchange, release, table, outgoing, news, keys, match_nulls))
+    same = with_join_hint(matches.where("_same").select(*keys), met["same_size"])
+    stale = with_join_hint(matches.where("NOT _same").select(*keys), met["stale_size"])
+    news = lacking_key(source.rows, same, keys, match_nulls) if met["unchanged"] else source.rows
+    outgoing = Stored(stale, stale, met["folders"])
+    return Merge(growth, True, partial(exchange, release, table, outgoing, news, match_nulls))
 
 
 def _matches(stored: DataFrame, source: DataFrame, keys: Sequence[str], match_nulls: bool, amount: str) -> DataFrame:

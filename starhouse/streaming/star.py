@@ -40,8 +40,10 @@ def upsert_delivery(release: Release, sales: DataFrame) -> None:
     standing = run_together(release.spark, [partial(_standing_members, release, sales, each) for each in DIMENSIONS])
     keyed = with_mapped_keys(sales, star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing))))
     delivered = checkpoint_for_join(to_grain(keyed, GRAIN, MEASURES, version="batch_no"))
-    earlier = having_key(release.read(star.STREAMED_GRAINS, like=delivered), delivered, GRAIN, match_nulls=True)
-    grains = with_unit_price(to_grain(earlier.union(delivered), GRAIN, MEASURES, version="batch_no"))
+    earlier = release.read(star.STREAMED_GRAINS, like=delivered)
+    # A grain has one of these rows per delivery, so none is hot, and both steps of the sum can share a shuffle.
+    sums = having_key(earlier, delivered, GRAIN, match_nulls=True).union(delivered).repartition(*GRAIN)
+    grains = with_unit_price(to_grain(sums, GRAIN, MEASURES, version="batch_no"))
     run_together(
         release.spark,
         [
@@ -61,7 +63,7 @@ def _standing_members(release: Release, sales: DataFrame, dimension: Dimension)
     versioned = replace(dimension, attributes=("batch_no", *dimension.attributes))
     delivered = checkpoint_for_join(members(sales, versioned))
     earlier = stored_for(release, table, delivered, key)
-    return exchange(release, table, earlier, members(earlier.rows.union(delivered), versioned), key).drop("batch_no")
+    return exchange(release, table, earlier, members(earlier.rows.union(delivered), versioned)).drop("batch_no")
 
 
 def keep_dealer_names(warehouse: Warehouse, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

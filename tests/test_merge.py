@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup
+from starhouse.operators.joins import checkpoint_for_join, having_key, lacking_key, lookup, narrowed
 from starhouse.operators.merge import DuplicateKeyError, latest, require_unique
 from starhouse.plans.upserts import upsert_table
 from starhouse.sources.warehouse import Table
@@ -64,6 +64,13 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, join)
         assert "skew=true" in executed_plan(join(rows, table, ["key"]))
 
 
+@pytest.mark.parametrize(("limit", "kept"), [("32", [(None, 1), ("a", 2)]), ("31", [(None, 1), ("a", 2), ("b", 3)])])
+def test_narrowing_never_loses_a_match_whatever_the_widths_of_the_keys(spark, limit, kept):
+    rows = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "key string, value bigint")
+    with settings(spark, {"spark.starhouse.broadcastBytes": limit}):
+        assert_same_rows(narrowed(rows, spark.createDataFrame([(None, 1), ("a", 2)], PAIRS), rows.columns, 2), kept)
+
+
 def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(RuntimeWarning, match="hot join key"):
         lookup(spark.range(1), spark.range(1), ["id"])
