@@ -25,6 +25,8 @@ Template = Callable[[Sequence[Turn]], str]
 
 # Two stand-in texts that differ at both ends and that no template should want to escape or trim.
 PROBES = "a", "b"
+# A stand-in for the turns before a later part of a conversation.
+LEAD_IN = Turn("user", PROBES[0]), Turn("assistant", PROBES[1])
 BATCH_ROWS = 256
 
 SPANS = "array<struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"
@@ -59,18 +61,25 @@ def format_conversations(
     under the ``loss`` mask) and ``rewrites_history``.
 
     No task gathers more than ``part_turns`` turns. A longer conversation is cut wherever its turn numbers pass a
-    multiple of that, and each part is rendered as a conversation of its own, in a row of its own; ``first_turn`` and
-    ``piece`` order them. No turn is dropped, and with the default template the parts add up to the whole.
+    multiple of that, and each part gets a row of its own; ``first_turn`` and ``piece`` order them. No turn is dropped.
+    The parts add up to the whole, with one preamble and all separators, unless a turn's output depends on the
+    content or the number of the turns before it. Where history is rewritten, each part is a conversation of its own.
 
     A null text or role is empty, and a text of any length is kept whole. Rows without a turn number come last. Ties
     are ordered by role and text, and repeated rows are each a turn. Rows without an id form one conversation. Other
     columns are ignored, and an empty table gives no rows.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     texts = [utf8(name).cast("string").alias(name) for name in ("role", "text")]
     rows = turns.select(*[column(name).cast("long").alias(name) for name in ("conv_id", "turn")], *texts)
-    long = checkpoint_for_join(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    part = F.expr(f"if(count IS NULL, 0, turn div {part_turns:d})")
-    rows = lookup(rows, long, ["conv_id"], match_nulls=True).select(*rows.columns, part.alias("part"))
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("count"), F.min("turn").alias("opening"))
+    long = checkpoint_for_join(sizes.where(F.col("count") > part_turns))
+    rows = lookup(rows, long, ["conv_id"], match_nulls=True).selectExpr(
+        *rows.columns,
+        f"if(count IS NULL, 0, turn div {part_turns:d}) AS part",
+        f"count IS NULL OR (turn div {part_turns:d}) <=> (opening div {part_turns:d}) AS is_first",
+    )
     order = ["conv_id", "part", F.asc_nulls_last("turn"), "role", "text"]
     ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*order)
     work = partial(_format_parts, template, frozenset(loss_roles), part_turns)
@@ -99,13 +108,31 @@ def render_incrementally(template: Template, turns: Sequence[Turn]) -> Rendering
     for count in range(1, len(turns) + 1):
         before, formatted = formatted, template(turns[:count])
         if not formatted.startswith(before):
-            formatted = template(turns)
-            texts = (_text_span(template, turns, number, formatted) for number in range(len(turns)))
-            return Rendering(formatted, [Span(*span, *span) for span in texts], True)
+            return _render_at_once(template, turns)
         spans.append(Span(len(before), len(formatted), *_text_span(template, turns[:count], count - 1, formatted)))
     return Rendering(formatted, spans, False)
 
 
+def render_continuation(template: Template, turns: Sequence[Turn]) -> Rendering:
+    """What these turns add to a conversation that has begun. Stand-in turns take the place of its beginning.
+
+    Nothing can be added under a template that rewrites history, so there the turns are rendered alone.
+    """
+    lead_in = LEAD_IN[:1] if turns[0].role == "assistant" else LEAD_IN
+    formatted, spans, rewrites_history = render_incrementally(template, [*lead_in, *turns])
+    if rewrites_history:
+        return _render_at_once(template, turns)
+    spans = spans[len(lead_in) :]
+    cut = spans[0].start
+    return Rendering(formatted[cut:], [Span(*(place - cut for place in span)) for span in spans], False)
+
+
+def _render_at_once(template: Template, turns: Sequence[Turn]) -> Rendering:
+    formatted = template(turns)
+    texts = (_text_span(template, turns, number, formatted) for number in range(len(turns)))
+    return Rendering(formatted, [Span(*span, *span) for span in texts], True)
+
+
 def _text_span(template: Template, turns: Sequence[Turn], number: int, formatted: str) -> tuple[int, int]:
     """The stretch of the output that depends on one turn's text: all but what stays when that text is exchanged."""
     probed = ([*turns[:number], Turn(turns[number].role, probe), *turns[number + 1 :]] for probe in PROBES)
@@ -125,11 +152,12 @@ def _shared_start(one: str, other: str) -> int:
 
 
 def _format_parts(template: Template, loss_roles: frozenset, part_turns: int, rows: Iterable[dict]) -> Iterator[tuple]:
-    for (conv_id, _), part in groupby(rows, itemgetter("conv_id", "part")):
+    for (conv_id, _, is_first), part in groupby(rows, itemgetter("conv_id", "part", "is_first")):
         # Only repeated turn numbers can give a part more than one piece.
         for piece, some in enumerate(_in_lists(part, part_turns)):
             turns = [Turn(row["role"], row["text"]) for row in some]
-            formatted, spans, rewrites_history = render_incrementally(template, turns)
+            render = render_incrementally if is_first and not piece else render_continuation
+            formatted, spans, rewrites_history = render(template, turns)
             described = [(turn.role, *span, turn.role in loss_roles) for turn, span in zip(turns, spans)]
             yield conv_id, some[0]["turn"], piece, formatted, described, rewrites_history
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starhouse.llm import corpus
-from starhouse.llm.chat import format_conversations, read_back, render_incrementally
+from starhouse.llm.chat import format_conversations, read_back, render_continuation, render_incrementally
 from starhouse.llm.chat_template import CONTROL_STRINGS, Turn, escape, parse, render, unescape
 from tests.llm.texts import prose
 from tests.support import assert_same_rows
@@ -80,6 +80,26 @@ def test_the_operator_takes_any_template_and_masks_the_chosen_roles(spark):
     assert [(span.text_start, span.text_end) for span in row.spans if span.loss] == [(3, 8)]
 
 
+def test_the_parts_of_a_long_conversation_add_up_under_a_template_with_a_preamble_and_separators(spark):
+    def template(turns):
+        if any(turn.role != ("user", "assistant")[number % 2] for number, turn in enumerate(turns)):
+            raise ValueError("roles must alternate, starting with the user")
+        return "BEGIN\n" + "\n--\n".join(f"{role}: {text}" for role, text in turns)
+
+    said = [Turn(("user", "assistant")[number % 2], f"text {number}") for number in range(21)]
+    rows = [(1, None if number == 20 else 40 + number, *turn) for number, turn in enumerate(said)]
+    formatted = format_conversations(table(spark, rows), template, part_turns=3)
+    parts = formatted.orderBy(formatted.first_turn.asc_nulls_last()).collect()
+    assert len(parts) == 8 and "".join(part.formatted for part in parts) == template(said)
+    masked = [part.formatted[span.text_start : span.text_end] for part in parts for span in part.spans if span.loss]
+    assert masked == [text for role, text in said if role == "assistant"]
+
+
+def test_rewritten_history_is_detected_in_a_later_part_of_a_single_turn():
+    rendering = render_continuation(lambda seen: " ".join(turn.text for turn in seen) + " END", [Turn("user", "hi")])
+    assert (rendering.formatted, rendering.rewrites_history, texts_of(rendering)) == ("hi END", True, ["hi"])
+
+
 def test_the_generated_conversations_read_back(spark, corpus_dir):
     turns = corpus.read(spark, corpus_dir, "conversations")
     assert_same_rows(read_back(format_conversations(turns)), list(digests(turns.collect())))
