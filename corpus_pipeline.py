@@ -4,17 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 before it kept. All but the last return the columns of the documents.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import corpus
+from starhouse.llm import corpus, runs
 from starhouse.llm.decontamination import find_contamination
-from starhouse.llm.packing import pack_documents
+from starhouse.llm.packing import assemble_sequences, pack_documents
 from starhouse.llm.quality import score_quality
 from starhouse.llm.simhash import drop_near_duplicates
 from starhouse.llm.substrings import remove_repeated_passages
 from starhouse.llm.tasks import prepare_session
 from starhouse.llm.vocabulary import tokenizer_path
+from starhouse.session import build_session
 from starhouse.sources.scratch import Passes
 
 
@@ -76,6 +81,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def write_sequences(spark: SparkSession, corpus_dir: str, out_dir: str, pad_id: int = 0) -> dict[str, DataFrame]:
+    """Keep every stage's result under ``out_dir``, and the padded training sequences in ``<out_dir>/sequences``.
+
+    Running it again finishes a run that stopped. Returns the documents and all results by name.
+    """
+
+    def assemble(spark: SparkSession, pieces: DataFrame, corpus_dir: str) -> DataFrame:
+        return assemble_sequences(pieces, pad_id, corpus.SEQUENCE_TOKENS)
+
+    return runs.run_stages(spark, [*STAGES, ("sequences", assemble)], corpus_dir, out_dir, pad_id=pad_id)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline in a new session, and show what each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="a new folder, or that of a run which is to be finished")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills up short sequences")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starhouse").setLevel(logging.INFO)
+    try:
+        results = write_sequences(build_session(), args.corpus, args.out, args.pad_id)
+    except FileExistsError as error:
+        parser.error(str(error))
+    runs.yields(results).show(truncate=False)
+
+
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with their other columns renamed, so that no operator's results can take their place."""
     prepare_session(spark)
@@ -88,3 +121,7 @@ def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _safe_names(docs: DataFrame) -> list[str]:
     return [name if name in ("doc_id", "text", "n_chars") else f"other_{n}" for n, name in enumerate(docs.columns)]
+
+
+if __name__ == "__main__":
+    main()
