@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.tasks import column, utf8, with_text_fields
 from starhouse.llm.words import Words, character_spans, merge_intervals
 from starhouse.operators.ordering import running_totals
-from starhouse.sources.scratch import checkpoint
+from starhouse.sources.scratch import Passes, checkpoint
 
 SEPARATORS = bytes(set(range(128)) - set((string.ascii_lowercase + string.digits).encode()))
 # An automaton takes about 250 bytes of each worker's memory for each byte of benchmark text.
@@ -102,10 +102,12 @@ def find_contamination(
     texts = F.explode(F.array(*map(utf8, fields))).alias("text")
     items = benchmark.select(column(item_column).cast("string").alias("item_id"), texts).distinct()
     so_far = [F.array().cast(SPANS), F.array().cast("array<string>")]
-    shared = None
+    shared, passes = None, Passes()
     for part in _parts(items, benchmark_bytes):
         if shared is not None:
-            docs, so_far = checkpoint(docs), [F.col("hit_words"), F.col("item_ids")]
+            # Parquet needs distinct column names. Each copy of the corpus replaces the one before it.
+            saved = passes.save(docs.toDF(*[f"column_{place}" for place in range(len(docs.columns))]))
+            docs, so_far = saved.toDF(*docs.columns), [F.col("hit_words"), F.col("item_ids")]
             shared.unpersist()
         automaton = BenchmarkAutomaton([(item_id, bytes(text)) for item_id, text in part.collect()], window)
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
