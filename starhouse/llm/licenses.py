@@ -7,8 +7,9 @@ collision retrieves a template and a place, and the template's shingles are then
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,15 +72,15 @@ def find_licenses(
     those of two versions do, only the best counts. Ties are all reported, each at its first place.
 
     Null and empty texts declare nothing, and a text of any length is scanned whole. Rows that share an id, null
-    included, count as one document. Other columns are ignored, and an empty table gives no rows. Only the stretches
-    that collide are shuffled.
+    included, count as one document. Other columns are ignored, and an empty table gives no rows. The texts are read
+    once, and only the stretches that collide are shuffled.
     """
     if not (0 < min_containment <= 1 and 0 < recall < 1):
         raise ValueError("min_containment must be above 0 and at most 1, and recall between 0 and 1")
     catalogue = _catalogue(docs.sparkSession, templates)
     texts = docs.select(column(id_column).alias("doc_id"), _words(column(text_column)).alias("words"))
-    retrieved = (_retrieve(texts, catalogue, banding(piece, min_containment, recall)) for piece in PIECE_SHINGLES)
-    candidates = reduce(DataFrame.union, retrieved).join(F.broadcast(catalogue), "template")
+    bandings = [banding(piece, min_containment, recall) for piece in PIECE_SHINGLES]
+    candidates = _retrieve(texts, catalogue, bandings).join(F.broadcast(catalogue), "template")
 
     compared = candidates.withColumn("present", _shingles(F.col("stretch")))
     compared = compared.withColumn("shared", F.array_intersect("present", "shingles"))
@@ -122,36 +123,64 @@ def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> D
     return rows.withColumn("piece", F.array_max(fitting))
 
 
-def _band_keys(rows: DataFrame, starts: Column, shingles: int, bands: Banding) -> DataFrame:
-    """The rows once for each ``start`` and band, with the ``key`` of the shingles of their ``words`` from there.
+def _by_piece(bandings: list[Banding], value: Callable[[Banding], object]) -> Column:
+    """A value of the banding that a row's ``piece`` size calls for. Those of the others are not computed."""
+    chosen = F.lit(value(bandings[-1]))
+    for bands in bandings[:-1]:
+        chosen = F.when(F.col("piece") == bands.piece, F.lit(value(bands))).otherwise(chosen)
+    return chosen
 
-    Shingles are columns and bands are rows, not arrays, so that all of this is compiled into one tight loop.
+
+def _seeds(bands: Banding) -> Column:
+    """For each band, the seeds of its hash functions. No two functions of any banding share one."""
+
+    def of_band(band: int) -> str:
+        return ", ".join(f"hash({bands.piece}, {band}, {row}) AS seed_{row}" for row in range(bands.rows))
+
+    return F.array(*[F.expr(f"struct({of_band(band)})") for band in range(bands.bands)])
+
+
+def _band_keys(rows: DataFrame, starts: Column, width: Callable[[Banding], int], bandings: list[Banding]) -> DataFrame:
+    """The rows once for each ``start`` and band, with the ``key`` of ``width`` shingles of their ``words`` from there.
+
+    Shingles are columns and bands are rows, not arrays, so that all of this is compiled into one tight loop. Hashes
+    of 32 bits suffice for them: where two agree by chance, a stretch is only verified in vain.
     """
-    windows = rows.withColumn("start", F.explode(starts))
-    hashed = {
-        f"shingle_{place}": F.xxhash64(*[F.get("words", F.col("start") + place + n) for n in range(SHINGLE_WORDS)])
-        for place in range(shingles)
-    }
-    banded = windows.withColumns(hashed).withColumn("band", F.explode(F.lit(list(range(bands.bands)))))
-    seeds = {f"seed_{row}": F.xxhash64("band", F.lit(row)) for row in range(bands.rows)}
-    permuted = [[F.xxhash64(F.col(seed).bitwiseXOR(F.col(shingle))) for shingle in hashed] for seed in seeds]
-    minima = [F.least(*values) if shingles > 1 else values[0] for values in permuted]
-    return banded.withColumns(seeds).select(*rows.columns, "start", F.xxhash64(*minima).alias("key"))
-
-
-def _retrieve(texts: DataFrame, catalogue: DataFrame, bands: Banding) -> DataFrame:
-    """The distinct stretches of text in which a window collides with a piece of a template of this piece size."""
-    templates = catalogue.where(F.col("piece") == bands.piece).select("template", "words")
-    last_piece = F.size("words") - (SHINGLE_WORDS - 1) - bands.piece
-    every_stride = F.sequence(F.lit(0), F.greatest(last_piece, F.lit(0)), F.lit(bands.stride))
-    pieces = _band_keys(templates, F.array_union(every_stride, F.array(last_piece)), bands.piece, bands)
+
+    def word(place: int) -> Column:
+        is_inside = F.col("width") > place - SHINGLE_WORDS + 1
+        return F.when(is_inside, F.hash(F.get("words", F.col("start") + place))).otherwise(0)
+
+    def shingle(place: int) -> Column:
+        return reduce(Column.bitwiseXOR, [F.shiftleft(f"word_{place + n}", n) for n in range(SHINGLE_WORDS)])
+
+    def key(bands: Banding) -> Column:
+        shingles = [F.col(f"shingle_{place}") for place in range(width(bands))]
+        permuted = [[F.hash(F.col(f"seed_{row}").bitwiseXOR(each)) for each in shingles] for row in range(bands.rows)]
+        return F.xxhash64(*[F.least(*values) if len(shingles) > 1 else values[0] for values in permuted])
+
+    widest = max(map(width, bandings))
+    windows = rows.withColumn("width", _by_piece(bandings, width)).withColumn("start", F.explode(starts))
+    hashed = windows.withColumns({f"word_{place}": word(place) for place in range(widest + SHINGLE_WORDS - 1)})
+    hashed = hashed.withColumns({f"shingle_{place}": shingle(place) for place in range(widest)})
+    banded = hashed.select("*", F.inline(_by_piece(bandings, _seeds)))
+    return banded.select(*windows.columns, _by_piece(bandings, key).alias("key"))
+
+
+def _retrieve(texts: DataFrame, catalogue: DataFrame, bandings: list[Banding]) -> DataFrame:
+    """The distinct stretches of text in which a window collides with a piece of a template."""
+    last_piece = F.size("words") - (SHINGLE_WORDS - 1) - F.col("piece")
+    every_stride = F.sequence(F.lit(0), F.greatest(last_piece, F.lit(0)), _by_piece(bandings, attrgetter("stride")))
+    piece_starts = F.array_union(every_stride, F.array(last_piece))
+    pieces = _band_keys(catalogue.select("template", "words", "piece"), piece_starts, attrgetter("piece"), bandings)
     pieces = pieces.select("key", "template", F.col("start").alias("piece_start"), F.size("words").alias("length"))
-    collisions = _band_keys(texts, every_stride, bands.window, bands).join(F.broadcast(pieces), "key")
+    at_each_size = texts.withColumn("piece", F.explode(F.lit([bands.piece for bands in bandings])))
+    collisions = _band_keys(at_each_size, every_stride, attrgetter("window"), bandings).join(F.broadcast(pieces), "key")
 
     # The shared shingles may lie anywhere in the window and in the piece, so the notice's place is known only so far.
     slack = F.ceil(F.col("length") * SLACK).cast("int")
-    start = F.greatest(F.col("start") - F.col("piece_start") - (bands.piece - 1) - slack, F.lit(0))
-    stop = F.col("start") - F.col("piece_start") + (bands.window - 1) + F.col("length") + slack
+    start = F.greatest(F.col("start") - F.col("piece_start") - (F.col("piece") - 1) - slack, F.lit(0))
+    stop = F.col("start") - F.col("piece_start") + (F.col("width") - 1) + F.col("length") + slack
     stretch = F.slice("words", start + 1, stop - start)
     return collisions.select("doc_id", "template", start.alias("stretch_start"), stretch.alias("stretch")).distinct()
 

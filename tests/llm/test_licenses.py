@@ -56,6 +56,19 @@ def test_the_query_finds_the_notices_that_a_plain_search_finds(spark, corpus_dir
     assert_same_rows(queries.license_notices(spark, corpus_dir).select("doc_id", "license"), expected)
 
 
+def test_the_texts_are_read_once(spark, corpus_dir):
+    assert physical_plan(queries.license_notices(spark, corpus_dir)).count("Scan parquet") == 1
+
+
+def test_a_single_band_collides_as_often_as_the_similarity_predicts(spark):
+    # Each made-up notice has three of the four shingles of its text's only window.
+    texts = [[f"w{number}x{place}" for place in range(6)] for number in range(400)]
+    templates = {str(number): [" ".join(text[:5])] for number, text in enumerate(texts)}
+    chosen = banding(3, 0.8, recall=0.5)
+    found = find_licenses(documents(spark, list(enumerate(map(" ".join, texts)))), templates, recall=0.5)
+    assert chosen.bands == 1 and found.count() / len(texts) == pytest.approx(chosen.collision_probability, abs=0.075)
+
+
 def test_odd_rows(spark):
     both, reserved = "ALL RIGHTS\nRESERVED. CC BY-NC 4.0. All rights reserved", "LicenseRef-All-Rights-Reserved"
     rows = [(1, None), (2, ""), (3, "all rights"), (None, "CC BY 4.0"), (5, both), (5, both)]
