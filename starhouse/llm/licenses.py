@@ -7,6 +7,7 @@ collision retrieves a template and a place, and the template's shingles are then
 """
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import attrgetter
@@ -109,15 +110,12 @@ def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> D
     entries = [(name, wording) for name, wordings in templates.items() for wording in wordings]
     if not 0 < sum(len(wording) for _, wording in entries) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have from 1 to {MAX_TEMPLATE_CHARS} characters; scan for more in turns")
+    for _, wording in entries:
+        if len(re.findall(r"[^\W_]+", wording)) < SHINGLE_WORDS:
+            raise ValueError(f"a template needs {SHINGLE_WORDS} words: {wording}")
     listed = F.array(*[F.array(F.lit(name), F.lit(wording)) for name, wording in entries])
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    words = _words(F.col("entry")[1])
-    too_short = F.raise_error(F.concat(F.lit(f"a template needs {SHINGLE_WORDS} words: "), F.col("entry")[1]))
-    rows = rows.select(
-        "template",
-        F.col("entry")[0].alias("license"),
-        F.when(F.size(words) >= SHINGLE_WORDS, words).otherwise(too_short).alias("words"),
-    )
+    rows = rows.select("template", F.col("entry")[0].alias("license"), _words(F.col("entry")[1]).alias("words"))
     rows = rows.withColumn("shingles", _shingles(F.col("words")))
     fitting = F.filter(F.lit(list(PIECE_SHINGLES)), lambda size: size <= F.size("shingles"))
     return rows.withColumn("piece", F.array_max(fitting))

@@ -2,7 +2,6 @@ import random
 import re
 
 import pytest
-from pyspark.errors import PySparkException
 
 from starhouse.llm import corpus, queries
 from starhouse.llm.license_templates import TEMPLATES
@@ -82,5 +81,5 @@ def test_odd_rows(spark):
 
 
 def test_a_template_shorter_than_a_shingle_is_refused(spark):
-    with pytest.raises(PySparkException, match="needs 3 words"):
-        find_licenses(documents(spark, [(1, "any text at all")]), {"MIT": ["MIT License"]}).collect()
+    with pytest.raises(ValueError, match="needs 3 words"):
+        find_licenses(documents(spark, [(1, "any text at all")]), {"MIT": ["MIT License"]})
