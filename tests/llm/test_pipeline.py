@@ -62,5 +62,16 @@ def test_the_whole_pipeline_packs_exactly_the_texts_that_survive(spark, planted,
     assert packed == {doc_id: [*token_ids(text), 1] for doc_id, text in SURVIVORS.items()}
 
 
+def test_the_command_writes_sequences_that_hold_every_surviving_token(spark, planted, token_ids, tmp_path, capsys):
+    corpus_pipeline.main(["--corpus", planted, "--out", str(tmp_path), "--pad-id", "7"])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    packed = sorted(token for row in sequences for token in row.input_ids[: row.n_tokens])
+    assert packed == sorted(token for text in SURVIVORS.values() for token in [*token_ids(text), 1])
+    assert {token for row in sequences for token in row.input_ids[row.n_tokens :]} == {7}
+    assert "benchmark_decontamination" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--corpus", planted, "--out", str(tmp_path), "--pad-id", "8"])
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).collect() == []
