@@ -137,10 +137,13 @@ class FMIndex:
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling. Separators rank by position, so no comparison runs past one."""
     closing = symbols == SEPARATOR
-    ranks = np.where(closing, np.cumsum(closing) - 1, symbols.astype(np.int64) + closing.sum())
+    ranks = np.where(closing, np.cumsum(closing) - 1, symbols + closing.sum()).astype(np.int32)
     span = 1
     while True:
-        distinct, ranks = np.unique(ranks << 32 | np.roll(ranks, -span), return_inverse=True)
-        if len(distinct) == len(symbols):
-            return np.argsort(ranks)
+        pairs = ranks.astype(np.int64) << 32 | np.roll(ranks, -span)
+        order = np.argsort(pairs).astype(np.int32)
+        pairs = pairs[order]
+        ranks[order[:1]], ranks[order[1:]] = 0, np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
+        if ranks.max(initial=-1) == len(symbols) - 1:
+            return order
         span *= 2

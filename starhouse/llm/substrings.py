@@ -32,6 +32,8 @@ from starhouse.sources.scratch import checkpoint_and_free, unique_name
 SHARD_BYTES = 3 << 20
 # Longer passages travel in overlapping pieces, so that shards of equally many rows are of similar size.
 PASSAGE_WINDOWS = 256
+# Spelled out one by one, a shard's windows are many times its size, so only this many are at a time.
+BATCH_WINDOWS = 8192
 
 # ``row`` tells apart different texts under one id; ``first`` and ``stop`` count words, or windows by their first word.
 ANCHORS = "anchor long, doc long, row long, first int, stop int"
@@ -168,25 +170,35 @@ def _shards_of_windows(filled: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Re
 
 
 def _search_shards(window, shard_bytes, schema, shards_of, batches) -> Iterator[pa.RecordBatch]:
-    """Index and search each shard. Repeated intervals come without text, and undecided windows with theirs."""
     for shard, is_open in shards_of(_filled(batches, shard_bytes)):
-        words = Words(shard["text"].to_pylist())
-        symbols = np.insert(words.numbered()[0] + 1, words.bounds[1:], SEPARATOR)
-        doc_ranks = np.unique(shard["doc"].to_numpy(), return_inverse=True)[1].astype(np.int32)
-        owners = np.repeat(doc_ranks, words.counts + 1)
-        starts, stops = FMIndex(symbols, owners).long_matches(symbols, owners, window)
-
-        passage, place = expand(words.counts + 1)
-        is_undecided = is_open[passage] & (place + window <= words.counts[passage])
-        match, step = expand(stops - starts)
-        is_undecided[starts[match] + step] = False
-        undecided = np.flatnonzero(is_undecided)
-        word = undecided - passage[undecided]
-        texts = [None] * len(starts) + [b" ".join(text.split()) for text in words.passages(word, word + window)]
-        starts, stops = np.concatenate([starts, undecided]), np.concatenate([stops, undecided + 1])
-        first = shard["first"].to_numpy()[passage[starts]] + place[starts]
-        ids = shard.select(["doc", "row"]).take(passage[starts]).columns
-        yield pa.record_batch([*ids, first, first + stops - starts + window - 1, texts], schema=schema)
+        yield from _search_shard(window, schema, shard, is_open)
+        pa.default_memory_pool().release_unused()
+
+
+def _search_shard(window, schema, shard: pa.RecordBatch, is_open: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Index and search a shard. Repeated intervals come without text, and undecided windows with theirs."""
+    words = Words(shard["text"].to_pylist())
+    symbols = np.insert(words.numbered()[0] + 1, words.bounds[1:], SEPARATOR)
+    origins = words.bounds + np.arange(len(words.bounds))
+    doc_ranks = np.unique(shard["doc"].to_numpy(), return_inverse=True)[1].astype(np.int32)
+    owners = np.repeat(doc_ranks, words.counts + 1)
+
+    def findings(starts: np.ndarray, stops: np.ndarray, texts: list[bytes | None]) -> pa.RecordBatch:
+        passage = np.searchsorted(origins, starts, "right") - 1
+        first = shard["first"].to_numpy()[passage] + starts - origins[passage]
+        ids = shard.select(["doc", "row"]).take(passage).columns
+        return pa.record_batch([*ids, first, first + stops - starts + window - 1, texts], schema=schema)
+
+    starts, stops = FMIndex(symbols, owners).long_matches(symbols, owners, window)
+    yield findings(starts, stops, [None] * len(starts))
+
+    passage, place = expand(np.maximum(words.counts - window + 1, 0) * is_open)
+    for done in range(0, len(place), BATCH_WINDOWS):
+        some = slice(done, done + BATCH_WINDOWS)
+        at = origins[passage[some]] + place[some]
+        is_new = np.searchsorted(starts, at, "right") == np.searchsorted(stops, at, "right")
+        at, word = at[is_new], (at - passage[some])[is_new]
+        yield findings(at, at + 1, [b" ".join(text.split()) for text in words.passages(word, word + window)])
 
 
 def _cut_out(texts: list[bytes], intervals: pa.Array) -> dict:
