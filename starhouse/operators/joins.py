@@ -2,10 +2,13 @@
 
 The table is broadcast only behind a check of its size: Spark's own threshold, or a measurement taken by
 ``checkpoint_for_join``. Beyond that both sides are shuffled, and adaptive execution splits a hot key's partition.
+Where few rows match, a digest of the table's keys is broadcast instead, and keeps the others out of the shuffle.
 """
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +16,27 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 
 from starhouse.functions.names import quoted
 from starhouse.session import tuning
-from starhouse.sources.scratch import checkpoint_measured
+from starhouse.sources.scratch import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = 32 << 20
 WORD_BYTES = 8
 SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+# A key sets one bit in each word of its block of a Bloom filter. With 16 keys a block lets about 0.3% of all other
+# keys through; with 128 it lets over half through, and no longer pays.
+BLOCK_WORDS = 4
+KEYS_PER_BLOCK = 16
+MOST_KEYS_PER_BLOCK = 128
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class Sized(NamedTuple):
+    """Rows that are cheap to read again, with their number and their ``byte_size``."""
+
+    rows: DataFrame
+    length: int
+    size: int
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
@@ -39,13 +57,48 @@ def lacking_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nu
 def narrowed(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """At least the rows whose key is in the table, nulls matching; for an exact join to follow.
 
-    Hashes of the keys can be broadcast long after the table cannot. Beyond that too, all rows are returned.
+    A digest of the keys can be broadcast long after the table cannot. Beyond that too, all rows are returned.
+    """
+    digest = _key_digest(rows, table, keys, table_rows)
+    return rows.join(*digest, "left_semi") if digest else rows
+
+
+def overlap(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Two large sides, each ``narrowed`` by the other, so that joining them costs what their matches do."""
+    near, found = checkpoint_measured(narrowed(rows, table, keys, table_rows), rows=F.count("*"))
+    return near, checkpoint_for_join(narrowed(table, near, keys, found["rows"]))
+
+
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``having_key``, for when few rows match. The table is read several times."""
+    table, table_rows = table.select(*map(quoted, keys)), table.count()
+    if _can_broadcast_hashes(rows.sparkSession, table_rows):
+        return having_key(narrowed(rows, table, keys, table_rows), table, keys)
+    return having_key(*overlap(rows, table, keys, table_rows), keys)
+
+
+def only_near(step: Step, like: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> Step:
+    """Lead the rows whose key is surely not in the table past a step that would leave them as they are.
+
+    The result takes rows in the shape of ``like`` and reads them twice. Columns that the step adds are null for those.
     """
-    if not can_broadcast(rows.sparkSession, 2 * WORD_BYTES * table_rows):
-        return rows
-    alike = [F.col(quoted(field.name)).try_cast(field.dataType) for field in rows.select(*map(quoted, keys)).schema]
-    hashes = F.broadcast(table.select(F.xxhash64(*alike).alias("_hash")))
-    return rows.join(hashes, F.xxhash64(*map(quoted, keys)) == F.col("_hash"), "left_semi")
+    digest = _key_digest(like, table, keys, table_rows)
+
+    def split(rows: DataFrame) -> DataFrame:
+        near, others = rows.join(*digest, "left_semi"), rows.join(*digest, "left_anti")
+        return step(near).unionByName(others, allowMissingColumns=True)
+
+    return split if digest else step
+
+
+def sparse_join(
+    join: Callable[..., DataFrame], like: DataFrame, table: Sized, keys: Sequence[str], match_nulls: bool = False
+) -> Step:
+    """``lookup`` or ``lacking_key`` as a step that shuffles at most the rows that may have a key of the table."""
+    step = partial(join, table=with_join_hint(table.rows, table.size), keys=keys, match_nulls=match_nulls)
+    if can_broadcast(like.sparkSession, table.size):
+        return step
+    return only_near(step, like, table.rows, keys, table.length)
 
 
 def filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,7 +124,7 @@ def byte_size(table: DataFrame, where: str = "true") -> Column:
 
 
 def can_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= tuning(spark, "broadcastBytes", BROADCAST_BYTES)
+    return size <= _broadcast_limit(spark)
 
 
 def with_join_hint(table: DataFrame, size: int) -> DataFrame:
@@ -79,6 +132,50 @@ def with_join_hint(table: DataFrame, size: int) -> DataFrame:
     return table.hint("broadcast" if can_broadcast(table.sparkSession, size) else "merge")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return tuning(spark, "broadcastBytes", BROADCAST_BYTES)
+
+
+def _can_broadcast_hashes(spark: SparkSession, count: int) -> bool:
+    return can_broadcast(spark, 2 * WORD_BYTES * count)
+
+
+def _key_digest(
+    like: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int
+) -> tuple[DataFrame, Column] | None:
+    """A table within the broadcast limit, and a condition by which every row with one of the keys joins it.
+
+    It holds the keys' hashes while those fit, and then the blocks of a Bloom filter. None if neither is of use.
+    """
+    spark, fields = like.sparkSession, like.select(*map(quoted, keys)).schema
+    if any(getattr(field.dataType, "collation", "UTF8_BINARY") != "UTF8_BINARY" for field in fields):
+        # Texts that are equal under a collation may differ in their hashes.
+        return None
+    own = F.xxhash64(*map(quoted, keys))
+    theirs = F.xxhash64(*[F.col(quoted(field.name)).try_cast(field.dataType) for field in fields])
+    if _can_broadcast_hashes(spark, table_rows):
+        return F.broadcast(table.select(theirs.alias("_hash"))), own == F.col("_hash")
+
+    blocks = min(table_rows // KEYS_PER_BLOCK + 1, _broadcast_limit(spark) // (WORD_BYTES * (BLOCK_WORDS + 2)))
+    if blocks < 1 or table_rows > blocks * MOST_KEYS_PER_BLOCK:
+        return None
+    # A key's place is its block, followed by six bits per word that say which of the word's 64 it sets.
+    places = blocks << 6 * BLOCK_WORDS
+    block, bits = _block_and_bits(F.col("_place"))
+    # Places are shuffled rather than each task's blocks, which are five times as wide and hardly fewer.
+    placed = table.select(F.pmod(theirs, F.lit(places)).alias("_place")).repartition(block)
+    bloom = placed.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    block, bits = _block_and_bits(F.pmod(own, F.lit(places)))
+    all_set = F.least(*[F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    return F.broadcast(checkpoint(bloom)), (block == F.col("_block")) & all_set
+
+
+def _block_and_bits(place: Column) -> tuple[Column, dict[str, Column]]:
+    positions = {f"_word_{word}": F.shiftright(place, 6 * word).bitwiseAND(63) for word in range(BLOCK_WORDS)}
+    bits = {word: F.call_function("shiftleft", F.expr("1L"), at.cast("int")) for word, at in positions.items()}
+    return F.shiftright(place, 6 * BLOCK_WORDS), bits
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     for setting in SKEW_SETTINGS:
         if rows.sparkSession.conf.get(setting).lower() != "true":

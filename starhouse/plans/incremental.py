@@ -9,6 +9,7 @@ from starhouse.model import BUSINESS_GRAIN, MEASURES, model_category, with_unit_
 from starhouse.operators.facts import sum_by
 from starhouse.operators.joins import lookup
 from starhouse.operators.merge import union_all
+from starhouse.operators.repeats import without_copies
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.upserts import FOLDERS, exchange, located_near, pick, stored_for
 from starhouse.session import run_together
@@ -59,13 +60,14 @@ def keep_monthly_summary(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 def _ledger_entries(rows: DataFrame) -> DataFrame:
     """What each sale of a batch contributes to the summary."""
-    return rows.select(
+    entries = rows.select(
         "sale_id",
         F.trunc("sale_date", "month").alias("sale_month"),
         model_category().alias("model_category"),
         F.lit(1).alias("sale_count"),
         *[F.coalesce(measure, F.lit(0)).alias(measure) for measure in MEASURES],
-    ).distinct()
+    )
+    return without_copies(entries, ["sale_id"])
 
 
 def _refresh_summary(release: Release, batch_no: int, entries: DataFrame) -> None:

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.names import quoted
-from starhouse.operators.joins import byte_size, having_key, lacking_key, lookup, narrowed, with_join_hint
+from starhouse.operators.joins import (
+    Sized,
+    byte_size,
+    lacking_key,
+    lookup,
+    matching,
+    narrowed,
+    sparse_join,
+    with_join_hint,
+)
 from starhouse.operators.merge import require_unique, union_all
 from starhouse.operators.ordering import WIDE_NUMBER
 from starhouse.sources.scratch import checkpoint_measured
@@ -23,10 +32,11 @@ FOLDERS = "_folders"
 
 
 class Stored(NamedTuple):
-    """Checkpointed rows, the keys of those that are stored in a table, and the bits of the folders they lie in."""
+    """Checkpointed rows and their size, the keys of those that are stored in a table, and their folders' bits."""
 
     rows: DataFrame
-    keys: DataFrame
+    size: int
+    keys: Sized
     folders: int
 
 
@@ -71,23 +81,30 @@ def pick(chosen: DataFrame, keys: Sequence[str]) -> Stored:
     """Compute a choice of rows once. Those with a folder are stored rows, or stand for them."""
     is_stored = f"{FOLDERS} IS NOT NULL"
     rows, found = checkpoint_measured(
-        chosen, folders=F.bit_or(FOLDERS), size=byte_size(chosen), key_size=byte_size(chosen.select(*keys), is_stored)
+        chosen,
+        folders=F.bit_or(FOLDERS),
+        size=byte_size(chosen),
+        keys=F.count(FOLDERS),
+        key_size=byte_size(chosen.select(*keys), is_stored),
     )
-    stored_keys = with_join_hint(rows.where(is_stored).select(*keys), found["key_size"])
-    return Stored(with_join_hint(rows.drop(FOLDERS), found["size"]), stored_keys, found["folders"] or 0)
+    stored_keys = Sized(rows.where(is_stored).select(*keys), found["keys"], found["key_size"])
+    return Stored(with_join_hint(rows.drop(FOLDERS), found["size"]), found["size"], stored_keys, found["folders"] or 0)
 
 
 def stored_for(release: Release, table: Table, incoming: DataFrame, keys: Sequence[str]) -> Stored:
     """The stored rows that have the key of an incoming row."""
-    return pick(having_key(located_near(release, table, incoming, keys), incoming.select(*keys), keys), keys)
+    stored = located(release, table, incoming)
+    return pick(matching(stored, incoming, keys) if release.layout(table) else stored, keys)
 
 
 def exchange(
     release: Release, table: Table, outgoing: Stored, incoming: DataFrame, match_nulls: bool = False
 ) -> DataFrame:
     """Take the rows with the outgoing keys out of a table and add the incoming ones. Returns those as written."""
-    folders = release.layout(table).folders if outgoing.folders else ()
-    without = partial(lacking_key, table=outgoing.keys, keys=outgoing.keys.columns, match_nulls=match_nulls)
+    if not outgoing.folders:
+        return release.append(table, incoming)
+    folders = release.layout(table).folders
+    without = sparse_join(lacking_key, release.read(table), outgoing.keys, outgoing.keys.rows.columns, match_nulls)
     edits = {folder: without for place, folder in enumerate(folders) if outgoing.folders >> place & 1}
     return release.append(table, incoming, edits)
 
@@ -133,6 +150,7 @@ def merge(release: Release, table: Table, source: Offer, keys: Sequence[str], ma
         rows=_exact_total("_rows"),
         amount=_exact_total("_amount"),
         unchanged=F.count_if("_same"),
+        stale=F.count_if(~F.col("_same")),
         folders=F.expr(f"coalesce(bit_or(if(_same, 0, {FOLDERS})), 0)"),
         same_size=byte_size(matches.select(*keys), "_same"),
         stale_size=byte_size(matches.select(*keys), "NOT _same"),
@@ -141,9 +159,9 @@ def merge(release: Release, table: Table, source: Offer, keys: Sequence[str], ma
     if met["unchanged"] == source.totals.rows:
         return Merge(growth, False, lambda: None)
     same = with_join_hint(matches.where("_same").select(*keys), met["same_size"])
-    stale = with_join_hint(matches.where("NOT _same").select(*keys), met["stale_size"])
+    stale = Sized(matches.where("NOT _same").select(*keys), met["stale"], met["stale_size"])
     news = lacking_key(source.rows, same, keys, match_nulls) if met["unchanged"] else source.rows
-    outgoing = Stored(stale, stale, met["folders"])
+    outgoing = Stored(stale.rows, stale.size, stale, met["folders"])
     return Merge(growth, True, partial(exchange, release, table, outgoing, news, match_nulls))
 
 
