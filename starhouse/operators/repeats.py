@@ -16,12 +16,17 @@ from starhouse.session import shuffle_partitions
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, found in tasks of bounded size. Few different rows should share their ``keys``."""
-    return _in_small_parts(rows, keys, rows.count()).distinct()
+    return _ready_to_group(rows, keys, rows.count()).distinct()
 
 
-def _in_small_parts(rows: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
+def in_small_parts(rows: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
     """Deal rows out by key, so that each task gets a bounded share of at most so many groups."""
     parts = math.ceil(groups / max(rows_for_one_task(rows.sparkSession), 1))
     if parts <= 1:
-        return rows
+        return rows.repartition(*map(quoted, keys))
     return rows.repartition(max(parts, shuffle_partitions(rows.sparkSession)), *map(quoted, keys))
+
+
+def _ready_to_group(rows: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
+    """Few groups fit any task, and are left to shrink there before they are shuffled."""
+    return rows if groups <= rows_for_one_task(rows.sparkSession) else in_small_parts(rows, keys, groups)

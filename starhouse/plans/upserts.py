@@ -15,10 +15,12 @@ from starhouse.functions.names import quoted
 from starhouse.operators.joins import (
     Sized,
     byte_size,
+    can_broadcast,
     lacking_key,
     lookup,
     matching,
     narrowed,
+    overlap,
     sparse_join,
     with_join_hint,
 )
@@ -144,7 +146,11 @@ def merge(release: Release, table: Table, source: Offer, keys: Sequence[str], ma
     if not release.layout(table):
         return Merge(source.totals, True, partial(release.replace, table, source.rows))
     stored = located(release, table, source.rows)
-    matches = _matches(stored, with_join_hint(source.rows, source.size), keys, match_nulls, source.amount)
+    if can_broadcast(release.spark, source.size):
+        offered = with_join_hint(source.rows, source.size)
+    else:
+        stored, offered = overlap(stored, source.rows, keys, source.totals.rows)
+    matches = _matches(stored, offered, keys, match_nulls, source.amount)
     matches, met = checkpoint_measured(
         matches,
         rows=_exact_total("_rows"),

@@ -3,16 +3,20 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.model import DIMENSIONS, FACT_COLUMNS, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.dimensions import Dimension, members
 from starhouse.operators.facts import to_grain, with_mapped_keys
-from starhouse.operators.joins import checkpoint_for_join, having_key
+from starhouse.operators.joins import checkpoint_for_join, narrowed
+from starhouse.operators.merge import union_all
+from starhouse.operators.repeats import in_small_parts
 from starhouse.plans import dealers, silver, star
 from starhouse.plans.upserts import exchange, stored_for
 from starhouse.session import run_together
+from starhouse.sources.scratch import checkpoint_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
 from starhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, to_warehouse
 
@@ -39,10 +43,8 @@ def upsert_delivery(release: Release, sales: DataFrame) -> None:
 
     standing = run_together(release.spark, [partial(_standing_members, release, sales, each) for each in DIMENSIONS])
     keyed = with_mapped_keys(sales, star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing))))
-    delivered = checkpoint_for_join(to_grain(keyed, GRAIN, MEASURES, version="batch_no"))
-    earlier = release.read(star.STREAMED_GRAINS, like=delivered)
-    # A grain has one of these rows per delivery, so none is hot, and both steps of the sum can share a shuffle.
-    sums = having_key(earlier, delivered, GRAIN, match_nulls=True).union(delivered).repartition(*GRAIN)
+    delivered, found = checkpoint_measured(to_grain(keyed, GRAIN, MEASURES, version="batch_no"), rows=F.count("*"))
+    sums = _with_earlier_sums(release, delivered, found["rows"])
     grains = with_unit_price(to_grain(sums, GRAIN, MEASURES, version="batch_no"))
     run_together(
         release.spark,
@@ -55,6 +57,17 @@ def upsert_delivery(release: Release, sales: DataFrame) -> None:
     release.notes.update({star.BEFORE_LOAD: None, star.FACT_PENDING: None})
 
 
+def _with_earlier_sums(release: Release, delivered: DataFrame, count: int) -> DataFrame:
+    """The delivery's sums, and those of earlier deliveries for the same grains, partitioned by grain."""
+    if not release.layout(star.STREAMED_GRAINS):
+        return in_small_parts(delivered, GRAIN, count)
+    earlier = narrowed(release.read(star.STREAMED_GRAINS), delivered, GRAIN, count)
+    # A grain has few of these rows per delivery, so none is hot, and choosing and summing them can share a shuffle.
+    sums = in_small_parts(union_all([earlier, delivered.withColumn("_delivered", F.lit(True))]), GRAIN, count)
+    touched = F.bool_or("_delivered").over(Window.partitionBy(*GRAIN))
+    return sums.withColumn("_delivered", touched).where("_delivered").drop("_delivered")
+
+
 def _standing_members(release: Release, sales: DataFrame, dimension: Dimension) -> DataFrame:
     """The delivery's members, each with the description of the highest batch in which the stream has seen it."""
     if dimension not in star.STREAMED_MEMBERS:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.model import FACT_SALES
 from starhouse.operators.joins import Sized, having_key, lacking_key, lookup, matching, narrowed, sparse_join
-from starhouse.plans import incremental
+from starhouse.plans import incremental, silver, star
+from starhouse.streaming.star import upsert_delivery
 from tests.sales import sale, sales_frame
 from tests.support import assert_same_rows, bag, settings, shuffled_rows
 
@@ -61,3 +63,17 @@ def test_a_batchs_ledger_entries_are_made_in_small_tasks(spark, warehouse, small
     incremental.keep_monthly_summary(warehouse, sales(spark, [*range(2000), 7]))
     assert warehouse.read(incremental.SUMMARY_LEDGER).count() == 2000
     assert largest_file(warehouse.read(incremental.SUMMARY_LEDGER)) < 150
+
+
+def deliver(warehouse, rows):
+    with warehouse.release() as release:
+        upsert_delivery(release, silver.enrich(rows))
+
+
+def test_large_loads_and_deliveries_take_turns_without_shuffling_what_is_stored(spark, warehouse, small_broadcasts):
+    deliver(warehouse, sales(spark, STORED, revenue=7))
+    star.load(warehouse, sales(spark, STORED, 2))
+    with shuffled_rows(spark) as counts:
+        deliver(warehouse, sales(spark, BATCH, 3, revenue=1))
+    assert max(counts) < 2 * len(BATCH)
+    assert_same_rows(warehouse.read(FACT_SALES).groupBy("revenue").count(), [(100, 4500), (1, 600)])
