@@ -18,6 +18,7 @@ from starhouse.operators.merge import latest, union_all
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.silver import enrich, latest_versions
+from starhouse.plans.silver import distinct_sales
 from starhouse.plans.upserts import exchange, located, pick, stored_for
 from starhouse.session import run_together
 from starhouse.sources import feeds
@@ -139,7 +140,7 @@ def apply_to_master(release: Release, changes: DataFrame) -> None:
 
 def release_sales_with_dealer(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) -> None:
     """Pass on each batch's sales whose dealer is known, hold the others, and retry those with every batch."""
-    apply_batches(warehouse, HELD_SALES.name, _release_sales, bronze, changes, prepare=lambda rows: rows.distinct())
+    apply_batches(warehouse, HELD_SALES.name, _release_sales, bronze, changes, prepare=distinct_sales)
 
 
 def _release_sales(release: Release, batch_no: int, sales: DataFrame, changes: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.model import MEASURES
 from starhouse.operators.joins import lookup
+from starhouse.operators.repeats import without_copies
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.upserts import exchange, located_near, pick
 from starhouse.session import run_together
@@ -33,7 +34,8 @@ def book_sales(warehouse: Warehouse, bronze: DataFrame, open_days: int = 14) ->
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    return rows.select("sale_id", F.struct(*DETAILS, *MEASURES).alias("new"), "ingested_at").distinct()
+    versions = rows.select("sale_id", F.struct(*DETAILS, *MEASURES).alias("new"), "ingested_at")
+    return without_copies(versions, ["sale_id"])
 
 
 def _book(open_days: int, release: Release, batch_no: int, versions: DataFrame) -> None:

@@ -10,11 +10,12 @@ from starhouse.functions.measures import total
 from starhouse.functions.names import quoted
 from starhouse.functions.text import is_missing, labels_of
 from starhouse.model import BUSINESS_GRAIN, SILVER_SALES, model_category, with_unit_price
-from starhouse.operators.joins import filled, having_key, lookup
+from starhouse.operators.joins import Sized, filled, lookup, matching, sparse_join
 from starhouse.operators.merge import latest, union_all
+from starhouse.operators.repeats import without_copies
 from starhouse.operators.timeline import as_of
 from starhouse.plans.loading import apply_batches
-from starhouse.plans.upserts import FOLDERS, exchange, located_near, pick
+from starhouse.plans.upserts import FOLDERS, exchange, located, pick
 from starhouse.session import run_together
 from starhouse.sources.scratch import write_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
@@ -41,6 +42,11 @@ def latest_versions(bronze: DataFrame, *columns: str) -> DataFrame:
     return latest(bronze.select("sale_id", "batch_no", *columns), ["sale_id"], ["batch_no"])
 
 
+def distinct_sales(bronze: DataFrame) -> DataFrame:
+    """The rows without their redelivered copies."""
+    return without_copies(bronze, ["sale_id"])
+
+
 def findings(silver: DataFrame) -> DataFrame:
     """The sales to take up with the source, each with its ``finding``."""
     finding = F.expr(f"if({UNNAMED_DEALER}, 'unnamed_dealer', 'equal_names')")
@@ -99,20 +105,22 @@ def validate(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 def keep_current_sales(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Keep one row per sale: copies are dropped, and a later version replaces the earlier one whole."""
-    apply_batches(warehouse, CURRENT_SALES.name, _upsert_current_sales, bronze, prepare=lambda rows: rows.distinct())
+    apply_batches(warehouse, CURRENT_SALES.name, _upsert_current_sales, bronze, prepare=distinct_sales)
 
 
 def _upsert_current_sales(release: Release, batch_no: int, rows: DataFrame) -> None:
     """Few of a batch's sales are stored already. They are found by id first, so that no wide row is shuffled for it."""
     incoming = rows.selectExpr("*", "1 AS version_count", f"{batch_no} AS first_batch_no")
-    stored = located_near(release, CURRENT_SALES, incoming, ["sale_id"])
+    stored = located(release, CURRENT_SALES, incoming)
     known = stored.selectExpr("sale_id", "struct(version_count, first_batch_no) AS old", FOLDERS)
-    superseded = pick(having_key(known, rows.select("sale_id"), ["sale_id"]), ["sale_id"])
+    superseded = pick(matching(known, rows, ["sale_id"]) if release.layout(CURRENT_SALES) else known, ["sale_id"])
     continued = {
         "version_count": F.expr("version_count + coalesce(old.version_count, 0)"),
         "first_batch_no": F.coalesce("old.first_batch_no", "first_batch_no"),
     }
-    versions = lookup(incoming, superseded.rows, ["sale_id"]).withColumns(continued).drop("old")
+    earlier = Sized(superseded.rows, superseded.keys.length, superseded.size)
+    with_old = sparse_join(lookup, incoming, earlier, ["sale_id"])
+    versions = with_old(incoming).withColumns(continued).drop("old")
     exchange(release, CURRENT_SALES, superseded, versions)
 
 

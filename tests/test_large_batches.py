@@ -77,3 +77,15 @@ def test_large_loads_and_deliveries_take_turns_without_shuffling_what_is_stored(
         deliver(warehouse, sales(spark, BATCH, 3, revenue=1))
     assert max(counts) < 2 * len(BATCH)
     assert_same_rows(warehouse.read(FACT_SALES).groupBy("revenue").count(), [(100, 4500), (1, 600)])
+
+
+def test_current_sales_are_kept_in_small_tasks(spark, warehouse, small_broadcasts, small_tasks):
+    silver.keep_current_sales(warehouse, sales(spark, [*range(2000), 7]))
+    assert largest_file(warehouse.read(silver.CURRENT_SALES)) < 150
+    with shuffled_rows(spark) as counts:
+        silver.keep_current_sales(warehouse, sales(spark, range(1600, 2200), 2, revenue=None))
+    assert max(counts) <= 600
+    assert_same_rows(
+        warehouse.read(silver.CURRENT_SALES).groupBy("revenue", "version_count", "first_batch_no").count(),
+        [(100, 1, 1, 1600), (None, 2, 1, 400), (None, 1, 2, 200)],
+    )
