@@ -8,7 +8,7 @@ from starhouse.operators.joins import Sized, having_key, lacking_key, lookup, ma
 from starhouse.plans import incremental, silver, star
 from starhouse.streaming.star import upsert_delivery
 from tests.sales import sale, sales_frame
-from tests.support import assert_same_rows, bag, settings, shuffled_rows
+from tests.support import assert_same_rows, bag, physical_plan, settings, shuffled_rows
 
 STORED = range(4900)
 # The last 400 stored sales again, and 200 new ones.
@@ -89,3 +89,11 @@ def test_current_sales_are_kept_in_small_tasks(spark, warehouse, small_broadcast
         warehouse.read(silver.CURRENT_SALES).groupBy("revenue", "version_count", "first_batch_no").count(),
         [(100, 1, 1, 1600), (None, 2, 1, 400), (None, 1, 2, 200)],
     )
+
+
+def test_long_names_do_not_make_a_load_shuffle_its_sales_for_their_keys(spark, warehouse, small_broadcasts):
+    with shuffled_rows(spark) as counts:
+        star.load(warehouse, sales(spark, STORED, branchname="North" * 20))
+    assert counts.count(len(STORED)) == 1
+    first_join = physical_plan(star.wide_sales(warehouse)).rpartition("SortMergeJoin")[2]
+    assert "dim_branch_id" in first_join.splitlines()[0]
