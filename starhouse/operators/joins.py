@@ -39,9 +39,14 @@ class Sized(NamedTuple):
     size: int
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
-    """Every row, with the table's other columns; they are null where the key is unknown."""
-    return _join(rows, table, keys, "left", match_nulls)
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False, hot_keys: bool = True
+) -> DataFrame:
+    """Every row, with the table's other columns; they are null where the key is unknown.
+
+    Without ``hot_keys`` among the rows, a table that was just grouped by the keys is not shuffled again.
+    """
+    return _join(rows, table, keys, "left", match_nulls, hot_keys)
 
 
 def having_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
@@ -176,13 +181,16 @@ def _block_and_bits(place: Column) -> tuple[Column, dict[str, Column]]:
     return F.shiftright(place, 6 * BLOCK_WORDS), bits
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, hot_keys: bool = True
+) -> DataFrame:
     for setting in SKEW_SETTINGS:
         if rows.sparkSession.conf.get(setting).lower() != "true":
             warnings.warn(f"{setting} is off, so all rows of a hot join key go to one task", RuntimeWarning)
     # Spark does not split a hot partition if the join shares its shuffle with an aggregate or a window on the same
     # key. Comparing expressions instead of bare columns gives the join its own shuffles; greatest(k, k) is just k.
-    comparison = "{0} <=> {1}" if match_nulls else "greatest({0}, {0}) = greatest({1}, {1})"
+    equality = "greatest({0}, {0}) = greatest({1}, {1})" if hot_keys else "{0} = {1}"
+    comparison = "{0} <=> {1}" if match_nulls else equality
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     condition = " AND ".join(comparison.format(quoted(key), alias) for key, alias in aliases.items())
     table = (table if match_nulls else filled(table, keys)).withColumnsRenamed(aliases)

@@ -8,10 +8,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhouse.functions.names import quoted
+from starhouse.operators.joins import Step, only_near
 from starhouse.operators.ordering import rows_for_one_task
 from starhouse.session import shuffle_partitions
+from starhouse.sources.scratch import checkpoint_measured
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,6 +22,23 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _ready_to_group(rows, keys, rows.count()).distinct()
 
 
+def collapse_repeats(rows: DataFrame, keys: Sequence[str], collapse: Step) -> DataFrame:
+    """Apply a step that works key by key and leaves a key's only row as it is, without shuffling those rows.
+
+    The keys alone are shuffled to find the repeated ones. The rows are read several times, so pass a plain scan.
+    """
+    count, names = rows.count(), [quoted(key) for key in keys]
+    if count <= rows_for_one_task(rows.sparkSession):
+        return collapse(rows)
+    counts = in_small_parts(rows.select(names), keys, count).groupBy(names).agg(F.count("*").alias("_rows"))
+    repeated, found = checkpoint_measured(counts.where("_rows > 1").select(names), keys=F.count("*"))
+
+    def collapsed(near: DataFrame) -> DataFrame:
+        return collapse(_ready_to_group(near, keys, found["keys"]))
+
+    return only_near(collapsed, rows, repeated, keys, found["keys"])(rows)
+
+
 def in_small_parts(rows: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
     """Deal rows out by key, so that each task gets a bounded share of at most so many groups."""
     parts = math.ceil(groups / max(rows_for_one_task(rows.sparkSession), 1))

@@ -30,7 +30,7 @@ from starhouse.model import (
 )
 from starhouse.operators.dimensions import Dimension, as_loaded, key_map, members, no_members
 from starhouse.operators.facts import Dimensions, to_grain, with_mapped_keys, with_members, with_surrogate_keys
-from starhouse.operators.joins import byte_size, can_broadcast, lacking_key, with_join_hint
+from starhouse.operators.joins import byte_size, can_broadcast, lacking_key, lookup, with_join_hint
 from starhouse.operators.merge import union_all
 from starhouse.operators.ordering import WIDE_NUMBER, number_rows
 from starhouse.operators.quality import row_changes
@@ -215,10 +215,16 @@ def read_dimensions(source: Warehouse | Release) -> Dimensions:
     return {dimension: source.read(table) for dimension, table in DIMENSION_TABLES.items()}
 
 
-def wide_sales(warehouse: Warehouse) -> DataFrame:
-    """Each fact row with the ids and attributes that its keys point to, followed by those keys."""
+def wide_sales(warehouse: Warehouse, per_grain: DataFrame | None = None) -> DataFrame:
+    """Each fact row with the ids and attributes that its keys point to, followed by those keys.
+
+    The other columns of ``per_grain`` come last. They are looked up first, while the fact's rows are still narrow.
+    """
     dimensions = {dimension: rows.select(dimension.columns) for dimension, rows in read_dimensions(warehouse).items()}
-    return with_members(warehouse.read(FACT_SALES), dimensions).select(*WIDE_COLUMNS, *GRAIN)
+    fact, further = warehouse.read(FACT_SALES), []
+    if per_grain is not None:
+        fact, further = lookup(fact, per_grain, GRAIN, hot_keys=False), per_grain.drop(*GRAIN).columns
+    return with_members(fact, dimensions).select(*WIDE_COLUMNS, *GRAIN, *further)
 
 
 def fact_grains(sales: DataFrame, dimensions: Dimensions, version: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from starhouse.operators.facts import sum_by, with_mapped_keys
 from starhouse.operators.joins import checkpoint_for_join, filled, lacking_key, lookup
 from starhouse.operators.merge import union_all
 from starhouse.operators.ordering import WIDE_NUMBER
+from starhouse.operators.repeats import collapse_repeats, in_small_parts
 from starhouse.plans import bronze, legacy, star
 from starhouse.plans.silver import enrich, latest_versions
 from starhouse.plans.upserts import exchange, stored_for
@@ -55,8 +56,10 @@ def as_sale_entity(rows: DataFrame, origin: str, record_id: str) -> DataFrame:
 
 def from_current_system(sales: DataFrame) -> DataFrame:
     """The latest version of every bronze sale, in the common shape."""
-    details = ["branchname", "dealername", "sale_date", "ingested_at"]
-    return as_sale_entity(latest_versions(sales, *BUSINESS_GRAIN, *details, *MEASURES), "current", "sale_id")
+    columns = [*BUSINESS_GRAIN, "branchname", "dealername", "sale_date", "ingested_at", *MEASURES]
+    versions = sales.select("sale_id", "batch_no", *columns)
+    newest = collapse_repeats(versions, ["sale_id"], lambda rows: latest_versions(rows, *columns))
+    return as_sale_entity(newest, "current", "sale_id")
 
 
 def take_in_feeds(warehouse: Warehouse, legacy_rows: DataFrame, lines: DataFrame, messages: DataFrame) -> None:
@@ -122,6 +125,11 @@ def load_star(
         release.replace(FEED_BALANCE, amounts.groupBy("origin").agg(*sums))
 
 
+def by_grain(by_feed: DataFrame) -> DataFrame:
+    """Deal the rows of ``GRAINS_BY_FEED`` out to be summed per grain. A grain has one per feed, so none is hot."""
+    return in_small_parts(by_feed, GRAIN, by_feed.count())
+
+
 def _load_gold(release: Release, sales: DataFrame) -> DataFrame:
     """Upsert the dimensions and the fact, and return each grain's exact measures per feed.
 
@@ -132,7 +140,7 @@ def _load_gold(release: Release, sales: DataFrame) -> DataFrame:
     by_feed = sum_by(with_mapped_keys(exact, keys), [*GRAIN, "origin"], MEASURES)
     earlier, by_feed = release.read(GRAINS_BY_FEED, like=by_feed), release.replace(GRAINS_BY_FEED, by_feed)
     narrowed = {measure: F.col(measure).try_cast("bigint") for measure in MEASURES}
-    grains = with_unit_price(sum_by(by_feed, GRAIN, MEASURES).withColumns(narrowed)).select(FACT_COLUMNS)
+    grains = with_unit_price(sum_by(by_grain(by_feed), GRAIN, MEASURES).withColumns(narrowed)).select(FACT_COLUMNS)
     star.merge_fact(release, grains)
     # A correction may have moved the last sale out of a grain that an earlier run loaded.
     emptied = stored_for(release, FACT_SALES, lacking_key(earlier, by_feed, GRAIN), GRAIN)

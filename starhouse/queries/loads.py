@@ -35,8 +35,8 @@ def star_all_sources_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four feeds into one star. Returns its facts and the held sales, each with its revenue per feed."""
     warehouse = Warehouse.temporary(spark)
     unified.load_star(warehouse, bronze_sales(spark, data_dir), *other_feeds(spark, data_dir))
-    shares = warehouse.read(unified.GRAINS_BY_FEED).groupBy(GRAIN).agg(*map(F.expr, FEED_SUMS))
-    loaded = lookup(star.wide_sales(warehouse), shares, GRAIN)
+    shares = unified.by_grain(warehouse.read(unified.GRAINS_BY_FEED)).groupBy(GRAIN).agg(*map(F.expr, FEED_SUMS))
+    loaded = star.wide_sales(warehouse, per_grain=shares)
     held = warehouse.read(unified.HELD_SALES).groupBy(BUSINESS_GRAIN).agg(*map(F.expr, MEASURE_SUMS + FEED_SUMS))
     both = union_all([loaded.withColumn("is_held", F.lit(False)), held.withColumn("is_held", F.lit(True))])
     return both.select("is_held", *WIDE_COLUMNS, *FEED_COLUMNS.values())

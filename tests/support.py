@@ -42,9 +42,18 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yields a list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def shuffled_bytes(spark):
+    """The same in bytes."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def _per_stage(spark, measure):
     context, tag, counts = spark.sparkContext._jsc.sc(), unique_name("watched"), []
     spark.sparkContext.addJobTag(tag)
     try:
@@ -56,7 +65,7 @@ def shuffled_rows(spark):
     stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
     # Spark soon forgets the stages that it skipped.
     known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
-    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
+    counts += [measure(context.statusStore().lastStageAttempt(stage)) for stage in known]
 
 
 def bag(rows) -> Counter:

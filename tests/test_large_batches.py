@@ -1,18 +1,21 @@
 """What loads shuffle and hold once a batch is too large to broadcast. All sales are made up for these tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.model import FACT_SALES
 from starhouse.operators.joins import Sized, having_key, lacking_key, lookup, matching, narrowed, sparse_join
-from starhouse.plans import incremental, silver, star
+from starhouse.plans import incremental, silver, star, unified
 from starhouse.streaming.star import upsert_delivery
 from tests.sales import sale, sales_frame
-from tests.support import assert_same_rows, bag, physical_plan, settings, shuffled_rows
+from tests.support import assert_same_rows, bag, physical_plan, settings, shuffled_bytes, shuffled_rows
 
 STORED = range(4900)
 # The last 400 stored sales again, and 200 new ones.
 BATCH = range(4500, 5100)
+NAME_BYTES = 1000
 
 
 @pytest.fixture
@@ -97,3 +100,16 @@ def test_long_names_do_not_make_a_load_shuffle_its_sales_for_their_keys(spark, w
     assert counts.count(len(STORED)) == 1
     first_join = physical_plan(star.wide_sales(warehouse)).rpartition("SortMergeJoin")[2]
     assert "dim_branch_id" in first_join.splitlines()[0]
+
+
+def wide_sale(number, batch_no=1, **differences):
+    """A sale with a long name of random digits, which no shuffle can compress."""
+    return sale(number, batch_no, branchname=random.Random(number).randbytes(NAME_BYTES // 2).hex(), **differences)
+
+
+def test_only_sales_with_several_rows_are_shuffled_to_find_their_latest(spark, small_tasks):
+    rows = [*map(wide_sale, range(1000)), wide_sale(1), wide_sale(2, 2, revenue=None)]
+    with shuffled_bytes(spark) as sizes:
+        newest = unified.from_current_system(sales_frame(spark, rows)).collect()
+    assert sum(sizes) < len(rows) * NAME_BYTES / 10
+    assert sorted((row.record_id, row.revenue) for row in newest) == [(n, None if n == 2 else 100) for n in range(1000)]
