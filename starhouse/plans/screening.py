@@ -9,6 +9,7 @@ from starhouse.model import MEASURES
 from starhouse.operators.facts import sum_by
 from starhouse.operators.joins import checkpoint_for_join, lookup
 from starhouse.operators.ordering import WIDE_NUMBER
+from starhouse.operators.repeats import collapse_repeats
 from starhouse.plans import silver, star
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.upserts import exchange, stored_for
@@ -34,7 +35,8 @@ def load_screened(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def _with_reasons(rows: DataFrame) -> DataFrame:
-    return rows.distinct().withColumn("reasons", silver.broken_rules())
+    distinct = collapse_repeats(rows, ["sale_id"], lambda near: near.distinct())
+    return distinct.withColumn("reasons", silver.broken_rules())
 
 
 def _screen(release: Release, batch_no: int, rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.model import FACT_SALES
 from starhouse.operators.joins import Sized, having_key, lacking_key, lookup, matching, narrowed, sparse_join
-from starhouse.plans import incremental, silver, star, unified
+from starhouse.plans import incremental, screening, silver, star, unified
 from starhouse.streaming.star import upsert_delivery
 from tests.sales import sale, sales_frame
 from tests.support import assert_same_rows, bag, physical_plan, settings, shuffled_bytes, shuffled_rows
@@ -113,3 +113,12 @@ def test_only_sales_with_several_rows_are_shuffled_to_find_their_latest(spark, s
         newest = unified.from_current_system(sales_frame(spark, rows)).collect()
     assert sum(sizes) < len(rows) * NAME_BYTES / 10
     assert sorted((row.record_id, row.revenue) for row in newest) == [(n, None if n == 2 else 100) for n in range(1000)]
+
+
+def test_the_screen_shuffles_only_repeated_sales_to_drop_their_copies(spark, warehouse, small_tasks):
+    rows = [wide_sale(number, units_sold=int(number < 3)) for number in (*range(1000), 1, 5)]
+    with shuffled_bytes(spark) as sizes:
+        screening.load_screened(warehouse, sales_frame(spark, rows))
+    assert sum(sizes) < len(rows) * NAME_BYTES / 10
+    assert_same_rows(warehouse.read(screening.PASSED).select("sale_id"), [(0,), (1,), (2,)])
+    assert_same_rows(warehouse.read(screening.QUARANTINE).select("sale_id"), [(n,) for n in range(3, 1000)])
