@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from starhouse.model import MEASURES
 from starhouse.operators.facts import sum_by
-from starhouse.operators.joins import checkpoint_for_join, lacking_key, lookup, narrowed
+from starhouse.operators.joins import Sized, byte_size, checkpoint_for_join, lacking_key, lookup, matching, sparse_join
 from starhouse.operators.merge import union_all
+from starhouse.operators.repeats import without_copies
 from starhouse.operators.timeline import as_of
 from starhouse.plans.dealers import absorb_changes
 from starhouse.plans.loading import apply_batches
 from starhouse.plans.upserts import FOLDERS, exchange, located, pick
 from starhouse.session import run_together
-from starhouse.sources.scratch import checkpoint
+from starhouse.sources.scratch import checkpoint, checkpoint_measured
 from starhouse.sources.warehouse import Release, Table, Warehouse
 
 HISTORY = Table("silver", "reported_territory_history")
@@ -37,7 +38,7 @@ def keep_reports(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) ->
 
 
 def _sales(rows: DataFrame) -> DataFrame:
-    return rows.select(SALE).distinct().fillna(0, MEASURES)
+    return without_copies(rows.select(SALE), ["sale_id"]).fillna(0, MEASURES)
 
 
 def _load_batch(release: Release, batch_no: int, sales: DataFrame, changes: DataFrame) -> None:
@@ -63,11 +64,18 @@ def _load_batch(release: Release, batch_no: int, sales: DataFrame, changes: Data
 def _to_be_placed(release: Release, sales: DataFrame, changes: DataFrame) -> DataFrame:
     """Each sale concerned in its latest version, with the ``old`` row that is stored for it."""
     shape = sales.withColumn("territory", F.lit(None).cast("string"))
-    stored = located(release, PLACED_SALES, shape).select(*SALE, F.struct(*shape.columns).alias("old"), FOLDERS)
+    stored, old = located(release, PLACED_SALES, shape), F.struct(*shape.columns).alias("old")
     since = checkpoint_for_join(changes.groupBy("dealer_id").agg(F.expr("CAST(min(changed_at) AS DATE) AS since")))
     unsettled = lookup(stored, since, ["dealer_id"]).where("sale_date >= since").drop("since")
-    superseded = narrowed(stored.select("sale_id", "old", FOLDERS), sales, ["sale_id"], sales.count())
-    return checkpoint(lookup(sales, superseded, ["sale_id"]).union(lacking_key(unsettled, sales, ["sale_id"])))
+    resent = matching(stored, sales, ["sale_id"]) if release.layout(PLACED_SALES) else stored
+    resent, found = checkpoint_measured(
+        resent, rows=F.count("*"), size=byte_size(resent), id_size=byte_size(resent.select("sale_id"))
+    )
+    superseded = Sized(resent.select("sale_id", old, FOLDERS), found["rows"], found["size"])
+    superseded_ids = Sized(resent.select("sale_id"), found["rows"], found["id_size"])
+    with_old = sparse_join(lookup, sales, superseded, ["sale_id"])
+    not_resent = sparse_join(lacking_key, unsettled, superseded_ids, ["sale_id"])
+    return checkpoint(with_old(sales).union(not_resent(unsettled).select(*SALE, old, FOLDERS)))
 
 
 def _report(release: Release, batch_no: int, news: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starhouse.model import FACT_SALES
 from starhouse.operators.joins import Sized, having_key, lacking_key, lookup, matching, narrowed, sparse_join
-from starhouse.plans import incremental, screening, silver, star, unified
+from starhouse.plans import incremental, screening, silver, star, territories, unified
 from starhouse.streaming.star import upsert_delivery
-from tests.sales import sale, sales_frame
+from tests.sales import change, changes_frame, sale, sales_frame
 from tests.support import assert_same_rows, bag, physical_plan, settings, shuffled_bytes, shuffled_rows
 
 STORED = range(4900)
@@ -122,3 +122,18 @@ def test_the_screen_shuffles_only_repeated_sales_to_drop_their_copies(spark, war
     assert sum(sizes) < len(rows) * NAME_BYTES / 10
     assert_same_rows(warehouse.read(screening.PASSED).select("sale_id"), [(0,), (1,), (2,)])
     assert_same_rows(warehouse.read(screening.QUARANTINE).select("sale_id"), [(n,) for n in range(3, 1000)])
+
+
+def test_a_large_batch_shuffles_only_the_placed_sales_that_it_concerns(spark, warehouse, small_broadcasts):
+    moving = sales(spark, [-1, -2], dealer_id="D2")
+    changes = changes_frame(spark, [change(1, 1), change(2, 1, dealer_id="D2")])
+    territories.keep_reports(warehouse, sales(spark, STORED).union(moving), changes)
+    late = changes_frame(spark, [change(3, 1, batch_no=2, dealer_id="D2", territory="South")])
+    with shuffled_rows(spark) as counts:
+        territories.keep_reports(warehouse, sales(spark, [-1, *BATCH], 2, revenue=1), late)
+    assert max(counts) < 2 * len(BATCH)
+    report = warehouse.read(territories.REPORTS).where("batch_no = 2")
+    assert_same_rows(
+        report.select("territory", "sale_count", "revenue", "moved_in_count"),
+        [("North", 5101, 450_601, 0), ("South", 1, 100, 1)],
+    )
