@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.model import DIMENSIONS, FACT_COLUMNS, GRAIN, MEASURES, with_unit_price
 from starhouse.operators.dimensions import Dimension, members
-from starhouse.operators.facts import to_grain, with_mapped_keys
+from starhouse.operators.facts import sum_by, to_grain, with_mapped_keys
 from starhouse.operators.joins import checkpoint_for_join, narrowed
 from starhouse.operators.merge import union_all
 from starhouse.operators.repeats import in_small_parts
@@ -43,7 +43,7 @@ def upsert_delivery(release: Release, sales: DataFrame) -> None:
 
     standing = run_together(release.spark, [partial(_standing_members, release, sales, each) for each in DIMENSIONS])
     keyed = with_mapped_keys(sales, star.upsert_dimensions(release, dict(zip(DIMENSIONS, standing))))
-    delivered, found = checkpoint_measured(to_grain(keyed, GRAIN, MEASURES, version="batch_no"), rows=F.count("*"))
+    delivered, found = checkpoint_measured(sum_by(keyed, [*GRAIN, "batch_no"], MEASURES), rows=F.count("*"))
     sums = _with_earlier_sums(release, delivered, found["rows"])
     grains = with_unit_price(to_grain(sums, GRAIN, MEASURES, version="batch_no"))
     run_together(

@@ -137,3 +137,11 @@ def test_a_large_batch_shuffles_only_the_placed_sales_that_it_concerns(spark, wa
         report.select("territory", "sale_count", "revenue", "moved_in_count"),
         [("North", 5101, 450_601, 0), ("South", 1, 100, 1)],
     )
+
+
+def test_a_delivery_of_several_batches_is_shuffled_only_twice(spark, warehouse):
+    with shuffled_rows(spark) as counts:
+        deliver(warehouse, sales(spark, STORED).union(sales(spark, [0, 0], 2, revenue=1)))
+    assert len([count for count in counts if count >= len(STORED)]) == 2
+    deliver(warehouse, sales(spark, [0, 1]).union(sales(spark, [0], 2, revenue=1)))
+    assert_same_rows(warehouse.read(FACT_SALES).groupBy("revenue").count(), [(100, 4898), (200, 1), (3, 1)])
